@@ -21,11 +21,8 @@ FEED_OFFSET = 2 * HOUR
 # The zone that the local clock really follows.
 RAILWAY_ZONE = "Europe/Rome"
 
-_FEED_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
-_FEED_TIME = _FEED_DATE + r" (?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
-_ISO_TIME = (
-    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}Z\z"
-)
+_FEED_TIME = r"^\d\d?+/\d\d?+/(?!0000)\d\d\d\d (?:2[0-3]|[01]?\d):[0-5]?\d:[0-5]?\d\z"
+_ISO_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\dT(?:2[0-3]|[01]\d):[0-5]\d:[0-5]\d\.\d\d\dZ\z"
 _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -35,15 +32,23 @@ def micros(span: timedelta) -> int:
 
 
 def parse_feed_time(text: ColumnOrName) -> Column:
-    """The clock time written as ``d/M/yyyy H:m:s``, or null unless that is a real date and time."""
+    """The clock time written as ``d/M/yyyy H:m:s``, or null unless it is a real date and time."""
     text = as_column(text)
-    year_first = F.regexp_replace(text, _FEED_DATE, "$3-$2-$1")
-    return F.when(text.rlike(_FEED_TIME), year_first.try_cast("timestamp_ntz"))
+    reordered = F.concat_ws(" ", _year_first(text), F.substring_index(text, " ", -1))
+    return F.when(text.rlike(_FEED_TIME), reordered.try_cast("timestamp_ntz"))
 
 
 def feed_day(text: ColumnOrName) -> Column:
     """The date of a feed time, or null if the text is no feed time."""
-    return parse_feed_time(text).cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(_FEED_TIME), _year_first(text).try_cast("date"))
+
+
+def _year_first(text: Column) -> Column:
+    """A feed time's date as ``yyyy-M-d``. Casting that is twice as fast as parsing by pattern."""
+    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.concat_ws("-", year, month, F.substring_index(text, "/", 1))
 
 
 def parse_iso_time(text: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """The wire formats: CSV records in the feed and JSON objects on the topic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from signalbox.schemas import MESSAGE_KEYS
 _CSV_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _CSV_QUOTES = r'^"|"\z|(")"'
 
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_WIRE_KEY = "|".join(MESSAGE_KEYS.values())
-_NUMERIC_MEMBER = rf'("(?=\s*:\s*[-0-9])(?<="(?:{_WIRE_KEY})")\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+_NUMERIC_KEYS = [MESSAGE_KEYS[name] for name in ("train_id", "dep_delay", "arr_delay")]
+_JSON_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_BARE_NUMBER = rf'("(?:{"|".join(_NUMERIC_KEYS)})"\s*:\s*)({_JSON_NUMBER})'
 
 _EVENT_TYPE = "struct<" + ", ".join(f"`{key}`: string" for key in MESSAGE_KEYS.values()) + ">"
 _NAMED_EVENT_TYPE = "struct<" + ", ".join(f"{name}: string" for name in MESSAGE_KEYS) + ">"
@@ -51,14 +53,27 @@ def payload_text(payload: ColumnOrName) -> Column:
 def decode_event(text: ColumnOrName) -> Column:
     """A struct of the message fields as text, or null unless ``text`` is one whole JSON object.
 
-    Spark's parser stops at the end of the first value and reformats numbers. So the text is parsed
-    inside an envelope, which only closes properly if nothing trails the object, and numbers are
-    quoted first so that they keep the digits they were sent with.
+    Spark reformats a bare number with a fraction or exponent, turning ``1e2`` into ``100.0``. The
+    few messages in which that may have happened are read again with their numbers quoted.
     """
-    exact = F.regexp_replace(text, _NUMERIC_MEMBER, '$1"$2"')
-    enveloped = F.concat(F.lit('{"events":['), exact, F.lit('],"closed":true}'))
-    parsed = F.from_json(enveloped, _ENVELOPE_SCHEMA, _STRICT_JSON)
-    return F.transform(F.array(parsed), _only_event)[0].cast(_NAMED_EVENT_TYPE)
+
+    def as_sent(event: Column) -> Column:
+        has_fraction = F.concat_ws("", *(event[key] for key in _NUMERIC_KEYS)).contains(".")
+        quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+        return F.when(has_fraction, _whole_object(quoted)).otherwise(event)
+
+    return _let(_whole_object(text), as_sent).cast(_NAMED_EVENT_TYPE)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _whole_object(text: ColumnOrName) -> Column:
+    """Spark ignores whatever trails the first value, so parse inside an envelope that must close."""
+    enveloped = F.concat(F.lit('{"events":['), text, F.lit('],"closed":true}'))
+    return _let(F.from_json(enveloped, _ENVELOPE_SCHEMA, _STRICT_JSON), _only_event)
 
 
 def _only_event(envelope: Column) -> Column:

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.models.dictionaries import (
@@ -107,20 +107,27 @@ def centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
     return small_table(spark, rows, TABLE_SCHEMAS["saved_centres"])
 
 
-def nearest_centre(centres: Centres) -> Column:
-    """The ``squared_distance`` to the nearest centre and its ``cluster_id``; low ids win ties."""
-    candidates = []
-    for cluster_id, centre in centres.items():
-        gaps = [f"({name} - {value!r}D)" for name, value in zip(SCALED, centre, strict=True)]
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        candidates.append(f"struct({distance} AS squared_distance, {cluster_id}L AS cluster_id)")
-    return F.expr(f"array_min(array({', '.join(candidates)}))")
-
-
 def assign_clusters(points: DataFrame, centres: Centres) -> DataFrame:
-    """Add ``cluster_id`` and ``squared_distance`` to scaled rows, without a join or a shuffle."""
-    nearest = points.withColumn("nearest", nearest_centre(centres))
-    return nearest.select(*points.columns, "nearest.cluster_id", "nearest.squared_distance")
+    """Add the nearest centre's ``cluster_id`` and ``squared_distance``; low ids win ties."""
+    literals = {key: [f"{value!r}D" for value in centre] for key, centre in centres.items()}
+    return _assign(points, literals)
+
+
+def _assign(points: DataFrame, centres: dict[int, list[str]]) -> DataFrame:
+    """Centres are given as SQL expressions, so there is neither a join nor a shuffle."""
+    names = {key: f"to_centre_{place}" for place, key in enumerate(sorted(centres))}
+    distances = []
+    for key, name in names.items():
+        gaps = [f"({axis} - {value})" for axis, value in zip(SCALED, centres[key], strict=True)]
+        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS {name}")
+    least = f"least({', '.join(names.values())}, NULL)"
+    nearest = " ".join(f"WHEN {name} THEN {key}L" for key, name in names.items())
+    return (
+        points.selectExpr("*", *distances)
+        .withColumn("squared_distance", F.expr(least))
+        .withColumn("cluster_id", F.expr(f"CASE squared_distance {nearest} END"))
+        .drop(*names.values())
+    )
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
@@ -139,9 +146,16 @@ def refine_centres(points: DataFrame, centres: Centres) -> Centres:
     """Move given centres to the means of their rows until they rest; an empty cluster's stays.
 
     ``KMeans`` takes no starting centres, so each step is one aggregate. Cache ``points`` first.
+    The centres enter as data and not as literals, so all steps share one piece of compiled code.
     """
+    cells = {
+        key: [f"centres[{place * len(AXES) + axis}]" for axis in range(len(AXES))]
+        for place, key in enumerate(centres)
+    }
     for _ in range(MAX_ITERATIONS):
-        means = points.groupBy(nearest_centre(centres)["cluster_id"]).avg(*SCALED)
+        values = [value for centre in centres.values() for value in centre]
+        current = small_table(points.sparkSession, [[values]], "centres array<double>").scalar()
+        means = _assign(points.withColumn("centres", current), cells).groupBy("cluster_id").avg(*SCALED)
         moved = {cluster_id: tuple(mean) for cluster_id, *mean in means.collect()}
         longest = max((math.dist(centres[key], moved[key]) for key in moved), default=0)
         centres = {**centres, **moved}

@@ -44,15 +44,6 @@ class DelayModel:
     model_id: int | None = None
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A fitted model with the number of rows it was fitted on and its error on them."""
-
-    model: DelayModel
-    row_count: int
-    rmse: float
-
-
 def linear_prediction(
     intercept: float | Column,
     weights: Sequence[float | Column],
@@ -71,7 +62,7 @@ def encode_for_training(rows: DataFrame) -> tuple[DataFrame, Dictionaries]:
 
 def fit_delay_model(
     encoded: DataFrame, dictionaries: Dictionaries, penalty: Penalty = DEFAULT_PENALTY
-) -> Fit:
+) -> DelayModel:
     """Fit the model on rows that hold the feature columns and ``arr_delay``.
 
     The normal-equation solver reads the rows once and iterates on a 5 x 5 system, so a tight
@@ -82,10 +73,9 @@ def fit_delay_model(
         regParam=penalty.strength,
         elasticNetParam=penalty.l1_ratio,
         solver="normal",
-        tol=1e-12,
+        tol=1e-10,
     ).fit(assemble(encoded.select(*FEATURES, "arr_delay"), FEATURES))
-    model = DelayModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), dictionaries)
-    return Fit(model, fitted.summary.numInstances, fitted.summary.rootMeanSquaredError)
+    return DelayModel(fitted.intercept, tuple(map(float, fitted.coefficients)), dictionaries)
 
 
 def predict_delay(runs: DataFrame, model: DelayModel) -> DataFrame:

@@ -15,8 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from signalbox.models.dictionaries import Dictionaries, fit_labels, index_keep
 from signalbox.models.linear import FEATURES, Penalty
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS
+from signalbox.workspace import materialise
 
 _VARIABLES = ("1", *FEATURES, "arr_delay")
 _PAIRS = list(combinations_with_replacement(range(len(_VARIABLES)), 2))
@@ -35,8 +37,15 @@ def label_cells(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, *LABEL_FIELDS).agg(F.count("*").alias("row_count"), *sums)
 
 
-def moments_of_cells() -> Column:
-    """An aggregate over ``label_cells`` with index columns; see ``Moments.of``."""
+def summarise(rows: DataFrame, *keys: str) -> tuple[DataFrame, Dictionaries]:
+    """Read typed rows once: fit their dictionaries, and total their ``moments`` per ``keys``."""
+    cells = materialise(label_cells(rows, *keys))
+    dictionaries = fit_labels(cells, LABEL_FIELDS, weight="row_count")
+    return total_cells(cells, dictionaries, *keys), dictionaries
+
+
+def total_cells(cells: DataFrame, dictionaries: Dictionaries, *keys: str) -> DataFrame:
+    """Total ``label_cells`` per ``keys`` into the column ``moments``; see ``Moments.of``."""
     sums = []
     for pair in _PAIRS:
         variables = [_VARIABLES[place] for place in pair]
@@ -44,11 +53,12 @@ def moments_of_cells() -> Column:
         indices = [name for name in variables if name not in NUMBER_FIELDS]
         factors = [f"CAST({_cell_column(numbers)} AS decimal(38, 0))", *indices]
         sums.append(f"sum({' * '.join(factors)})")
-    return F.expr(f"array({', '.join(sums)}) AS moments")
+    moments = F.expr(f"array({', '.join(sums)}) AS moments")
+    return index_keep(cells, dictionaries, LABEL_FIELDS).groupBy(*keys).agg(moments)
 
 
 def moments_of_rows() -> Column:
-    """The same aggregate over single rows with index columns."""
+    """An aggregate giving the same column from single rows that have their index columns."""
     sums = [_exact_sum([_VARIABLES[place] for place in pair]) for pair in _PAIRS]
     return F.expr(f"array({', '.join(sums)}) AS moments")
 
@@ -86,6 +96,13 @@ class Moments:
         """How many rows the set has."""
         return self.sums[0, 0]
 
+    def covariance(self) -> np.ndarray:
+        """The population covariances of the features and, last, the label."""
+        count, totals = self.row_count, self.sums[0, 1:]
+        if not count:
+            raise ValueError("there is no usable row to fit on")
+        return ((self.sums[1:, 1:] * count - np.outer(totals, totals)) / count**2).astype(float)
+
     def rmse(self, intercept: float, weights: Sequence[float]) -> float:
         """The root mean squared error of a linear model on the set."""
         error = np.array([Fraction(value) for value in (intercept, *weights, -1)], dtype=object)
@@ -97,10 +114,8 @@ class Moments:
         This is coordinate descent on standardised features, as in Friedman, Hastie and Tibshirani,
         "Regularization Paths for Generalized Linear Models via Coordinate Descent" (2010).
         """
-        count, totals = self.row_count, self.sums[0, 1:]
-        means = (totals / count).astype(float)
-        centred = self.sums[1:, 1:] * count - np.outer(totals, totals)
-        covariance = (centred / count**2).astype(float)
+        covariance = self.covariance()
+        means = (self.sums[0, 1:] / self.row_count).astype(float)
         *spreads, label_spread = np.sqrt(covariance.diagonal())
         scales = np.array([1 / spread if spread else 0.0 for spread in spreads])
         correlation = covariance[:-1, :-1] * np.outer(scales, scales)

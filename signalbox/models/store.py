@@ -129,4 +129,4 @@ def import_mllib_model(spark: SparkSession, regression: str, indexers: Sequence[
         for index, label in enumerate(StringIndexerModel.load(path).labelsArray[0])
     ]
     dictionaries = Dictionaries.of(small_table(spark, labels, LABEL_SCHEMA))
-    return DelayModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), dictionaries)
+    return DelayModel(fitted.intercept, tuple(map(float, fitted.coefficients)), dictionaries)

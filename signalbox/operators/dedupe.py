@@ -4,7 +4,7 @@ These are aggregates rather than ranking windows: every task reduces its own row
 before the shuffle, so a key with a billion copies costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,14 @@ def first_seen(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:
     """The row that comes first in ``order`` for each key, with any aggregates of the whole group."""
-    return _pick(rows, key, order, F.min_by, measures)
+    return _pick(rows, key, order, "min_by", measures)
 
 
 def last_seen(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:
     """The row that comes last in ``order`` for each key, with any aggregates of the whole group."""
-    return _pick(rows, key, order, F.max_by, measures)
+    return _pick(rows, key, order, "max_by", measures)
 
 
 def new_runs(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,13 +33,14 @@ def _pick(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    choose: Callable[..., Column],
+    choose: str,
     measures: dict[str, Column],
 ) -> DataFrame:
-    rest = [name for name in rows.columns if name not in key]
-    position = order[0] if len(order) == 1 else F.struct(*order)
-    picked = rows.groupBy(*key).agg(
-        choose(F.struct(*rest), position).alias("picked"),
-        *(value.alias(name) for name, value in measures.items()),
-    )
-    return picked.select(*key, "picked.*", *measures)
+    rest = [name for name in rows.columns if name not in key and name not in measures]
+    totals = [value.alias(name) for name, value in measures.items()]
+    groups = rows.groupBy(*key)
+    if len(order) == 1:
+        # Picking numbers one by one, outside a struct, lets Spark hash the groups and not sort them.
+        return groups.agg(*(F.expr(f"{choose}({name}, {order[0]}) AS {name}") for name in rest), *totals)
+    picked = F.expr(f"{choose}(struct({', '.join(rest)}), struct({', '.join(order)})) AS picked")
+    return groups.agg(picked, *totals).select(*key, "picked.*", *measures)

@@ -3,11 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.functions.times import parse_iso_time
 from signalbox.operators.dedupe import last_seen
+from signalbox.schemas import DOCUMENT_KEYS
 
 DOCUMENT_KEY = ("train_id", "dep_time")
 
 
+def to_indexed_runs(scored: DataFrame) -> DataFrame:
+    """Give the output of scoring the shape that the reports read: an id and typed times.
+
+    The id is the message's offset. Messages from a folder have none, but are never resent either,
+    so any unique number serves. Documents whose times are not ISO times cannot be placed.
+    """
+    times = {name: parse_iso_time(name) for name in ("dep_time", "arr_time")}
+    doc_id = F.coalesce("msg_offset", F.monotonically_increasing_id()).alias("doc_id")
+    return scored.withColumns(times).dropna(subset=list(times)).select(doc_id, *DOCUMENT_KEYS)
+
+
 def latest_documents(documents: DataFrame, *columns: str) -> DataFrame:
     """The key, ``doc_id`` and ``columns`` of the newest document of each train and departure."""
     return last_seen(documents.select(*DOCUMENT_KEY, "doc_id", *columns), DOCUMENT_KEY, ["doc_id"])

@@ -7,7 +7,7 @@ has at least the ten run fields and both of its times can be read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import FEED_ZONE, format_iso, parse_feed_time, to_utc
+from signalbox.functions.times import FEED_ZONE, feed_day, format_iso, parse_feed_time, to_utc
 from signalbox.functions.wire import csv_cells, encode_event, unquote
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.project import evaluate_once
@@ -33,18 +33,16 @@ def name_fields(lines: DataFrame) -> DataFrame:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add the named fields, the ``service_day`` and the ``reason`` why a line is invalid, if so."""
-    timed = evaluate_once(
-        name_fields(lines),
-        dep_clock=parse_feed_time("dep_time"),
-        arr_clock=parse_feed_time("arr_time"),
+    dated = evaluate_once(
+        name_fields(lines), service_day=feed_day("dep_time"), arr_day=feed_day("arr_time")
     )
-    return timed.selectExpr(
+    return dated.selectExpr(
         *lines.columns,
         *RUN_FIELDS,
-        "CAST(dep_clock AS date) AS service_day",
+        "service_day",
         f"""CASE WHEN field_count < {len(RUN_FIELDS)} THEN 'too_few_fields'
-                 WHEN dep_clock IS NULL THEN 'bad_dep_time'
-                 WHEN arr_clock IS NULL THEN 'bad_arr_time' END AS reason""",
+                 WHEN service_day IS NULL THEN 'bad_dep_time'
+                 WHEN arr_day IS NULL THEN 'bad_arr_time' END AS reason""",
     )
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from signalbox.models.clustering import (
     cluster_sizes,
     fit_clusters,
     load_centres,
-    nearest_centre,
     refine_centres,
 )
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, clustering_rows
@@ -129,15 +128,15 @@ def refresh_clustering(history: DataFrame, centres: Centres, folder: str) -> Dat
 
 
 def sweep_cluster_counts(history: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
-    """Fit k-means for each number of clusters side by side, and measure them all in one pass."""
+    """Fit k-means for each number of clusters side by side, and measure every cluster."""
     spark = history.sparkSession
     with _cached_points(history) as (points, _):
         row_count = points.count()
         fits = concurrently(spark, [partial(fit_clusters, points, k) for k in counts])
         centres = dict(zip(counts, fits, strict=True))
-        nearest = [nearest_centre(centres[k]).withField("k", F.lit(k)) for k in counts]
+        assigned = (assign_clusters(points, centres[k]).withColumn("k", F.lit(k)) for k in counts)
         clusters = (
-            points.select(F.inline(F.array(*nearest)))
+            reduce(DataFrame.union, assigned)
             .groupBy("k", "cluster_id")
             .agg(F.count("*"), F.sum("squared_distance").alias("error"))
             .collect()

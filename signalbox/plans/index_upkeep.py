@@ -153,10 +153,10 @@ class DailyRollup:
 
     def catch_up(self, documents: DataFrame, increments: int = CATCH_UP_INCREMENTS) -> None:
         """Work off a backlog in increments of about equal size, so a failure costs at most one."""
-        shares = [step / increments for step in range(1, increments + 1)]
-        cuts = self.pending(documents).agg(F.percentile_approx("doc_id", shares, 100)).first()[0]
-        for cut in cuts or []:
-            self.apply(documents.where(F.col("doc_id") <= cut))
+        shares = [step / increments for step in range(1, increments)]
+        for cut in self.pending(documents).approxQuantile("doc_id", shares, 0.01):
+            self.apply(documents.where(f"doc_id <= {int(cut)}"))
+        self.apply(documents)
 
 
 @query

@@ -51,6 +51,14 @@ class RunFilter:
 
     def condition(self) -> Column:
         """Whether a document meets all the conditions that are set."""
+        if self.station is None:
+            return self.comparisons()
+        part = ascii_lower(F.lit(self.station))
+        origin, destination = ascii_lower("dep_station"), ascii_lower("arr_station")
+        return self.comparisons() & (origin.contains(part) | destination.contains(part))
+
+    def comparisons(self) -> Column:
+        """All conditions but the station test. Parquet can skip row groups by these."""
         tests = (
             ("train_id", operator.eq, self.train_id),
             ("dep_region", _is_among, self.regions),
@@ -63,10 +71,6 @@ class RunFilter:
             ("arr_delay", operator.le, self.max_arr_delay),
         )
         conditions = [test(F.col(name), value) for name, test, value in tests if value is not None]
-        if self.station is not None:
-            part = ascii_lower(F.lit(self.station))
-            origin, destination = ascii_lower("dep_station"), ascii_lower("arr_station")
-            conditions.append(origin.contains(part) | destination.contains(part))
         return reduce(operator.and_, conditions, F.lit(True))
 
 
@@ -91,10 +95,9 @@ SAVED_SEARCHES = {
 
 def run_searches(documents: DataFrame, searches: Mapping[str, RunFilter]) -> DataFrame:
     """One row per search and matching document. All searches share one scan, which they prune."""
-    conditions = {name: search.condition() for name, search in searches.items()}
-    matched = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    matched = F.array(*(F.when(search.condition(), name) for name, search in searches.items()))
     return (
-        documents.where(reduce(operator.or_, conditions.values()))
+        documents.where(reduce(operator.or_, (each.comparisons() for each in searches.values())))
         .select(F.explode(matched).alias("search_name"), *RESULT_COLUMNS)
         .where("search_name IS NOT NULL")
     )

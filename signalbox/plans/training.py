@@ -2,8 +2,7 @@
 
 import logging
 import operator
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 from statistics import fmean
@@ -12,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
-from signalbox.models.dictionaries import Dictionaries, fit_labels, index_keep
+from signalbox.models.dictionaries import fit_labels
 from signalbox.models.features import is_held_out
 from signalbox.models.linear import (
     DEFAULT_PENALTY,
-    FEATURES,
     TERMS,
     DelayModel,
     Penalty,
@@ -24,7 +22,7 @@ from signalbox.models.linear import (
     fit_delay_model,
     predict_delay,
 )
-from signalbox.models.moments import Moments, label_cells, moments_of_cells
+from signalbox.models.moments import Moments, label_cells, summarise, total_cells
 from signalbox.models.store import ModelStore
 from signalbox.operators.documents import rmse
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS, dated_rows, training_rows
@@ -44,12 +42,6 @@ PENALTY_GRID = tuple(
 _CARRY_OVER = tuple(float(term == "dep_delay") for term in TERMS)
 
 
-@contextmanager
-def _usable_rows(history: DataFrame) -> Iterator[DataFrame]:
-    with cached(training_rows(history).select("row_id", *NUMBER_FIELDS, *LABEL_FIELDS)) as rows:
-        yield rows
-
-
 def train_with_holdout(
     history: DataFrame, store: ModelStore, penalty: Penalty = DEFAULT_PENALTY
 ) -> DataFrame:
@@ -59,9 +51,9 @@ def train_with_holdout(
     model as reloaded from the store, and with the RMSE over the held-out rows.
     """
     is_test = is_held_out(["row_id"])
-    with _usable_rows(history) as rows:
+    with cached(training_rows(history).select("row_id", *NUMBER_FIELDS, *LABEL_FIELDS)) as rows:
         encoded, dictionaries = encode_for_training(rows)
-        store.replace(fit_delay_model(encoded.where(~is_test), dictionaries, penalty).model)
+        store.replace(fit_delay_model(encoded.where(~is_test), dictionaries, penalty))
         predicted = predict_delay(rows, store.load())
         scored = materialise(
             predicted.select("row_id", is_test.alias("is_test"), "arr_delay", "prediction")
@@ -82,18 +74,17 @@ def release_model(
     A term's ``effect`` is its weight times its feature's standard deviation, which makes terms
     comparable.
     """
-    with _usable_rows(history) as rows:
-        encoded, dictionaries = encode_for_training(rows)
-        fit = fit_delay_model(encoded, dictionaries, penalty)
-        spreads = encoded.agg(*map(F.stddev_pop, FEATURES)).first()
-    model_id = store.publish(fit.model)
-    log.info("published model %d: RMSE %.4f on %d rows", model_id, fit.rmse, fit.row_count)
-    slopes = zip(TERMS, fit.model.weights, spreads, strict=True)
-    terms = [("intercept", fit.model.intercept, None)]
-    terms += [(term, weight, weight * spread) for term, weight, spread in slopes]
+    totals, dictionaries = summarise(training_rows(history))
+    moments = Moments.of(totals.first())
+    intercept, weights = moments.fit(penalty)
+    error = moments.rmse(intercept, weights)
+    model_id = store.publish(DelayModel(intercept, weights, dictionaries))
+    log.info("published model %d: RMSE %.4f on %d rows", model_id, error, moments.row_count)
+    effects = moments.covariance().diagonal()[:-1] ** 0.5 * weights
+    terms = [("intercept", intercept, None), *zip(TERMS, weights, effects, strict=True)]
     return small_table(
         history.sparkSession,
-        [(*term, fit.row_count, fit.rmse) for term in terms],
+        [(*term, moments.row_count, error) for term in terms],
         "term string, weight double, effect double, row_count bigint, rmse double",
     )
 
@@ -107,9 +98,8 @@ def cross_validate(
     and the first counts as the best.
     """
     rows = training_rows(history).withColumn("fold", F.expr(f"abs(train_number % {FOLDS})"))
-    cells = materialise(label_cells(rows, "fold"))
-    dictionaries = fit_labels(cells, LABEL_FIELDS, weight="row_count")
-    folds = list(_moments_by(cells, dictionaries, "fold").values())
+    totals, dictionaries = summarise(rows, "fold")
+    folds = [Moments.of(row) for row in totals.take(FOLDS)]
     if not folds:
         raise ValueError("the history has no usable row")
     whole = reduce(operator.add, folds)
@@ -151,7 +141,8 @@ def backtest(history: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFram
         .withColumn("is_test", F.expr("month = trial"))
     )
     dictionaries = fit_labels(trials.where("NOT is_test"), LABEL_FIELDS, "row_count", "trial")
-    moments = _moments_by(trials, dictionaries, "trial", "is_test")
+    totals = collect_small(total_cells(trials, dictionaries, "trial", "is_test"), "months")
+    moments = {(row.trial, row.is_test): Moments.of(row) for row in totals}
     results = []
     for month in months[1:]:
         train, test = moments[month, False], moments[month, True]
@@ -160,11 +151,6 @@ def backtest(history: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFram
     return small_table(spark, results, schema)
 
 
-def _moments_by(cells: DataFrame, dictionaries: Dictionaries, *keys: str) -> dict[tuple, Moments]:
-    totals = index_keep(cells, dictionaries, LABEL_FIELDS).groupBy(*keys).agg(moments_of_cells())
-    return {row[: len(keys)]: Moments.of(row) for row in collect_small(totals, "sets of rows")}
-
-
 @query
 def refit_delay_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay model refitted on the whole history: its weights and what each contributes."""

@@ -21,7 +21,7 @@ class BatchTable:
 
     def next_number(self) -> int:
         """The number that follows the last batch that was written in full."""
-        numbers = [int(name.partition("=")[2]) for name in self.folder.names("batch=*")]
+        numbers = [int(path.rpartition("=")[2]) for path in self.folder.paths("batch=*")]
         last = max(numbers, default=0)
         return last + 1 if self.folder.has(f"batch={last}/_SUCCESS") else last
 

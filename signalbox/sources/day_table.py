@@ -46,8 +46,7 @@ class DayTable:
 
     def days(self) -> list[Day]:
         """The days that have a folder; None stands for the rows without a day."""
-        values = (name.partition("=")[2] for name in self.folder.names(f"{self.day}=*"))
-        return [_parse_day(value) for value in values]
+        return [_parse_day(path.rpartition("=")[2]) for path in self.folder.paths(f"{self.day}=*")]
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The whole table, or some days without listing the others."""
@@ -121,7 +120,7 @@ class DayTable:
         return f"{self.folder.path}/{self._name(day)}"
 
     def _stored(self, days: Iterable[Day]) -> list[Day]:
-        return [day for day in days if self.folder.has(self._name(day))]
+        return list(set(days).intersection(self.days()))
 
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
@@ -135,11 +134,13 @@ class DayTable:
 
     def _rewrite(self, rows: DataFrame, stored_days: list[Day]) -> None:
         """Replace days by ``rows``. Spark skips a day that has no row left, so empty that one."""
-        files = {day: self.folder.names(f"{self._name(day)}/part-*") for day in stored_days}
+        pattern = f"{{{','.join(map(self._name, stored_days))}}}/part-*"
+        old_files = set(self.folder.paths(pattern)) if stored_days else set()
         self.replace_days(rows)
-        for day, before in files.items():
-            if self.folder.names(f"{self._name(day)}/part-*") == before:
-                self._empty().drop(self.day).write.parquet(self._path(day), mode="overwrite")
+        if old_files:
+            survivors = old_files.intersection(self.folder.paths(pattern))
+            for day_folder in {file.rpartition("/")[0] for file in survivors}:
+                self._empty().drop(self.day).write.parquet(day_folder, mode="overwrite")
 
     def _keep_for_undo(self, stored_days: list[Day]) -> DataFrame:
         if not stored_days:

@@ -29,10 +29,20 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted base names of everything that matches a glob pattern inside the folder."""
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths of everything inside the folder that matches a glob pattern."""
         matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().toString() for match in matches)
+
+    def file_sizes(self, limit: int) -> list[int]:
+        """The sizes of up to ``limit`` data files, without listing the rest."""
+        sizes: list[int] = []
+        files = self._files.listFiles(self._root, True) if self.exists() else None
+        while files is not None and len(sizes) < limit and files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                sizes.append(file.getLen())
+        return sizes
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""

@@ -8,9 +8,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalbox.schemas import TABLE_SCHEMAS
+from signalbox.sources.files import Folder
 
 MAX_COLLECTED_ROWS = 100_000
 
+# Tables of raw text, whose parsing costs far more than shuffling them does.
+_RAW_TABLES = ("run_history", "feed_lines", "run_messages")
+# Below this range one task is quick enough; above it a file has row groups for many tasks.
+_SPREAD_BYTES = range(256 * 1024, 256 * 1024 * 1024)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -19,12 +25,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), name, path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: first the files it holds, then each file that is added."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    path = table_path(data_dir, name)
+    return _spread(stream_parquet(spark, path, TABLE_SCHEMAS[name]), name, path)
+
+
+def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """Deal raw rows out by id if their few files would leave most cores idle.
+
+    Large tables have files and splits enough, and are never shuffled here.
+    """
+    if name not in _RAW_TABLES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = Folder(rows.sparkSession, path).file_sizes(limit=cores)
+    if 2 * len(sizes) < cores and sum(sizes) in _SPREAD_BYTES:
+        return rows.repartition(min(cores, 2 * sum(sizes) // _SPREAD_BYTES.start), rows.columns[0])
+    return rows
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live alerts on stations and trains. Only messages logged within a day of departure count."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -130,23 +132,26 @@ def start_repeat_late_alerts(messages: DataFrame, output: str, schedule: Schedul
     late = drop_blank(timely_runs(messages), ["train_id"]).where(
         lenient_double("arr_delay") > LATE_MINUTES
     )
-    runs = with_departure_watermark(late.select("train_id", "dep_time")).dropDuplicates()
     slot = NEXT_DAY_LATEST - NEXT_DAY_EARLIEST
-    earliest, latest = (shift("previous_dep_time", gap) for gap in (NEXT_DAY_EARLIEST, NEXT_DAY_LATEST))
-    current = runs.withColumn("slot", floor_time("dep_time", slot))
-    previous = runs.toDF("previous_train_id", "previous_dep_time").withColumn(
-        "next_slot", F.explode(F.array(floor_time(earliest, slot), floor_time(latest, slot)))
-    )
+
+    def runs_by_slot(*gaps: timedelta) -> DataFrame:
+        """Each side is deduplicated on its own: a shuffle shared by both hides the watermark."""
+        slots = F.array(*(floor_time(shift("dep_time", gap), slot) for gap in gaps))
+        runs = late.select("train_id", "dep_time", F.explode(slots).alias("slot"))
+        return with_departure_watermark(runs).dropDuplicates()
+
+    current = runs_by_slot(timedelta())
+    previous = runs_by_slot(NEXT_DAY_EARLIEST, NEXT_DAY_LATEST)
+    departs, departed = F.col("dep_time"), F.col("previous_dep_time")
     # Spark works out what to forget from interval bounds. Intervals follow the session's calendar,
-    # so they leave an hour to spare, and the exact bounds are applied to the few pairs found.
+    # so these leave an hour to spare around the exact bounds.
     pairs = current.join(
-        previous,
+        previous.toDF("previous_train_id", "previous_dep_time", "next_slot"),
         F.expr("train_id = previous_train_id AND slot = next_slot")
-        & (F.col("dep_time") >= F.col("previous_dep_time") + (NEXT_DAY_EARLIEST - HOUR))
-        & (F.col("dep_time") <= F.col("previous_dep_time") + (NEXT_DAY_LATEST + HOUR)),
+        & departs.between(departed + (NEXT_DAY_EARLIEST - HOUR), departed + (NEXT_DAY_LATEST + HOUR))
+        & departs.between(shift(departed, NEXT_DAY_EARLIEST), shift(departed, NEXT_DAY_LATEST)),
     )
-    alerts = pairs.where(F.col("dep_time").between(earliest, latest))
-    return append_to_table(alerts.select("train_id", "dep_time", "previous_dep_time"), output, schedule)
+    return append_to_table(pairs.select("train_id", departs, departed), output, schedule)
 
 
 @query

@@ -79,11 +79,12 @@ def start_run_state(lines: DataFrame, output: str, schedule: Schedule) -> Stream
     """Keep a table of each run's latest delays and of when it was seen, in any order of batches."""
     sightings = valid_lines(lines).selectExpr(
         *RUN_KEY,
-        *FEED_ORDER,
         "dep_delay",
         "arr_delay",
         "measures",
         "polled_at AS first_seen",
+        "polled_at AS last_seen",
+        "line_id",
         "1L AS line_count",
     )
 
@@ -99,12 +100,8 @@ def start_run_state(lines: DataFrame, output: str, schedule: Schedule) -> Stream
 
 
 def _one_state_per_run(states: DataFrame) -> DataFrame:
-    latest = last_seen(
-        states, RUN_KEY, FEED_ORDER, earliest=F.min("first_seen"), lines=F.sum("line_count")
-    )
-    return latest.drop("first_seen", "line_count").withColumnsRenamed(
-        {"earliest": "first_seen", "lines": "line_count"}
-    )
+    totals = {"first_seen": F.min("first_seen"), "line_count": F.sum("line_count")}
+    return last_seen(states, RUN_KEY, ["last_seen", "line_id"], **totals)
 
 
 @query
@@ -118,5 +115,5 @@ def stream_daily_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each run's latest reported delays."""
     states = run_once(start_run_state, stream_table(spark, data_dir, "feed_lines"))
-    seen = ("first_seen", "polled_at AS last_seen", "line_count")
-    return states.selectExpr(*RUN_KEY, "dep_delay", "arr_delay", "measures", *seen)
+    seen = ("first_seen", "last_seen", "line_count")
+    return states.select(*RUN_KEY, "dep_delay", "arr_delay", "measures", *seen)

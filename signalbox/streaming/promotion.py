@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from signalbox.catalog import query
 from signalbox.functions.times import DAY, utc_day
-from signalbox.models.dictionaries import Dictionaries, fit_labels, index_keep
+from signalbox.models.dictionaries import Dictionaries, index_keep
 from signalbox.models.linear import DEFAULT_PENALTY, DelayModel, Penalty, predict_delay
-from signalbox.models.moments import Moments, label_cells, moments_of_cells, moments_of_rows
+from signalbox.models.moments import Moments, moments_of_rows, summarise
 from signalbox.models.store import ModelStore
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.operators.messages import scorable_runs
@@ -30,7 +30,6 @@ from signalbox.sources.tables import (
     stream_table,
 )
 from signalbox.streaming.runner import Schedule, StreamJob, run_once
-from signalbox.workspace import materialise
 
 TRIAL_SCHEMA = (
     "log_day date, labelled bigint, fitted_rows bigint, serving_model_id bigint, "
@@ -69,12 +68,9 @@ class Baseline:
         store = ModelStore(spark, folder)
         if not Folder(spark, folder).has("moments/_SUCCESS"):
             store.replace(incumbent)
-            cells = materialise(label_cells(training_rows(history)))
-            dictionaries = fit_labels(cells, LABEL_FIELDS, weight="row_count")
-            store_table(dictionaries.table, f"{folder}/labels")
-            encoded = index_keep(cells, dictionaries, LABEL_FIELDS)
-            moments = store_table(encoded.agg(moments_of_cells()), f"{folder}/moments")
-            return cls(incumbent, dictionaries, Moments.of(moments.first()))
+            totals, fitted = summarise(training_rows(history))
+            store_table(fitted.table, f"{folder}/labels")
+            store_table(totals, f"{folder}/moments")
         dictionaries = Dictionaries.of(spark.read.parquet(f"{folder}/labels"))
         moments = Moments.of(spark.read.parquet(f"{folder}/moments").first())
         return cls(store.load(), dictionaries, moments)

@@ -1,7 +1,10 @@
 """Comparing results, and evaluating SQL definitions with DuckDB."""
 
 import math
-from collections.abc import Iterable
+import shutil
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -78,3 +81,31 @@ def _close(first: object, second: object) -> bool:
     if isinstance(first, float) and isinstance(second, int | float):
         return math.isclose(first, second, rel_tol=1e-8, abs_tol=1e-8)
     return first == second
+
+
+@contextmanager
+def started_together(request, argument: str, run: Callable) -> Iterator[dict[object, Future]]:
+    """Start ``run(case)`` for each selected case of a module's test, a few at a time.
+
+    On tiny tables a job mostly waits for planning and scheduling, so jobs overlap well.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    specs = [item.callspec.params for item in items if hasattr(item, "callspec")]
+    cases = dict.fromkeys(params[argument] for params in specs if argument in params)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(run, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def stopped_before_commit(checkpoint: Path, copy: Path) -> str:
+    """Copy a checkpoint as it would be had its streams died before committing their last batch."""
+
+    def last_commit(folder: str, names: list[str]) -> list[str]:
+        if Path(folder).name != "commits":
+            return []
+        last = max(int(name) for name in names if name.isdigit())
+        return [str(last), f".{last}.crc"]
+
+    return str(shutil.copytree(checkpoint, copy, ignore=last_commit))
