@@ -130,7 +130,7 @@ TERMS = {
         FROM topic WHERE has_core_fields AND loose_train IS NOT NULL AND loose_dep IS NOT NULL""",
     "scored_topic": _predicted("scorable"),
     "history": f"""
-        SELECT *, ({_feed_time("dep_time")})::date AS service_day,
+        SELECT *, {_feed_time("dep_time")} AS dep_clock, dep_clock::date AS service_day,
                {_strict("train_id")} AS strict_train, {_strict("dep_delay")} AS strict_dep,
                {_strict("arr_delay")} AS strict_arr, {_loose("train_id")} AS loose_train,
                {_loose("dep_delay")} AS loose_dep, {_loose("arr_delay")} AS loose_arr,

@@ -1,10 +1,11 @@
 """K-means clusters of runs by train number, delays and stations."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.models.dictionaries import (
@@ -15,7 +16,7 @@ from signalbox.models.dictionaries import (
     index_column,
     index_keep,
 )
-from signalbox.models.features import assemble
+from signalbox.models.features import assemble, require_rows
 from signalbox.operators.history import ROUTE
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.tables import collect_small, read_table, small_table, table_path
@@ -109,17 +110,27 @@ def centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
 
 def assign_clusters(points: DataFrame, centres: Centres) -> DataFrame:
     """Add the nearest centre's ``cluster_id`` and ``squared_distance``; low ids win ties."""
-    literals = {key: [f"{value!r}D" for value in centre] for key, centre in centres.items()}
-    return _assign(points, literals)
+    return _assign(points, {key: _literals(centre) for key, centre in centres.items()})
+
+
+def squared_distance_to(centre: Sequence[float]) -> Column:
+    """The squared Euclidean distance from a scaled row to a point."""
+    return F.expr(_squared_distance(_literals(centre)))
+
+
+def _literals(centre: Sequence[float]) -> list[str]:
+    return [f"{value!r}D" for value in centre]
+
+
+def _squared_distance(centre: list[str]) -> str:
+    gaps = [f"({axis} - {value})" for axis, value in zip(SCALED, centre, strict=True)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def _assign(points: DataFrame, centres: dict[int, list[str]]) -> DataFrame:
     """Centres are given as SQL expressions, so there is neither a join nor a shuffle."""
     names = {key: f"to_centre_{place}" for place, key in enumerate(sorted(centres))}
-    distances = []
-    for key, name in names.items():
-        gaps = [f"({axis} - {value})" for axis, value in zip(SCALED, centres[key], strict=True)]
-        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS {name}")
+    distances = [f"{_squared_distance(centres[key])} AS {name}" for key, name in names.items()]
     least = f"least({', '.join(names.values())}, NULL)"
     nearest = " ".join(f"WHEN {name} THEN {key}L" for key, name in names.items())
     return (
@@ -137,7 +148,8 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
 
 def fit_clusters(points: DataFrame, k: int = 2, seed: int = CLUSTER_SEED) -> Centres:
     """Fit k-means on scaled rows. Centres are numbered in sorted order, so ids do not swap."""
-    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    require_rows(points)
+    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     fitted = kmeans.fit(assemble(points.select(*SCALED), SCALED))
     return dict(enumerate(sorted(tuple(centre.tolist()) for centre in fitted.clusterCenters())))
 

@@ -20,6 +20,12 @@ def assemble(rows: DataFrame, columns: Sequence[str], skip_invalid: bool = False
     ).transform(rows)
 
 
+def require_rows(rows: DataFrame) -> None:
+    """Stop a fit that has nothing to learn from, before it can replace a saved model."""
+    if rows.isEmpty():
+        raise ValueError("there is no usable row to fit on")
+
+
 def is_held_out(key: Sequence[str], share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
     """Whether a row is on the test side, which depends on nothing but its key and the seed.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import parse_feed_time
 from signalbox.models.dictionaries import stack_labels
+from signalbox.models.features import require_rows
 from signalbox.operators.history import LABEL_FIELDS
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.project import evaluate_once
@@ -75,6 +76,7 @@ class KindModel:
         cls, rows: DataFrame, numbers: Sequence[str], target: Column, estimator: Estimator
     ) -> "KindModel":
         """Fit ``estimator`` on the columns ``numbers`` and on the kinds' effects on ``target``."""
+        require_rows(rows)
         effects = fit_effects(rows, target)
         assembler = VectorAssembler(inputCols=[*numbers, *EFFECTS], outputCol="features")
         return cls(effects, Pipeline(stages=[assembler, estimator]).fit(add_effects(rows, effects)))

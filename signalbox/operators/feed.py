@@ -1,18 +1,22 @@
-"""From lines of the polled feed to published messages. Every step works on streams too.
+"""From lines of the polled feed to published messages.
 
 A snapshot is all lines with one ``polled_at``; each repeats its day so far. A line is valid if it
 has at least the ten run fields and both of its times can be read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import FEED_ZONE, feed_day, format_iso, parse_feed_time, to_utc
 from signalbox.functions.wire import csv_cells, encode_event, unquote
+from signalbox.operators.dedupe import first_seen
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.project import evaluate_once
 from signalbox.operators.regions import add_region
 from signalbox.schemas import MESSAGE_KEYS, RUN_FIELDS
+from signalbox.workspace import materialise
 
 FEED_ORDER = ("polled_at", "line_id")
 TRAIN_KEY = ("train_id",)
@@ -58,6 +62,20 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return split_rejects(check_lines(lines))[0]
 
 
+def first_lines_and_rejects(lines: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each key's first valid line, and every reject, from one pass over a batch of lines.
+
+    A reject passes through the reduction as a key of its own, and only survivors are split in full.
+    """
+    claims = check_lines(lines).selectExpr(
+        *lines.columns,
+        *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in key),
+        f"if(reason IS NULL, NULL, struct({', '.join(FEED_ORDER)})) AS reject",
+    )
+    survivors = first_seen(claims, [*key, "reject"], FEED_ORDER).select(*lines.columns)
+    return split_rejects(check_lines(materialise(survivors)))
+
+
 def to_events(valid: DataFrame, regions: Lookup, zone: str = FEED_ZONE) -> DataFrame:
     """Give valid lines the form they are published in: ISO times in UTC, and a region."""
     times = ("dep_time", "arr_time")

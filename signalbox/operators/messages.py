@@ -21,13 +21,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def scorable_runs(messages: DataFrame) -> DataFrame:
-    """The messages that have all core fields, and a readable train number and departure delay.
+    """The messages that can be scored, decoded and typed."""
+    return typed_for_scoring(decode_messages(messages))
+
+
+def typed_for_scoring(events: DataFrame) -> DataFrame:
+    """The events that have all core fields, and a readable train number and departure delay.
 
     Those two are cut to whole numbers. Nulls are dropped before the numbers are read, so an
     arrival delay that is present but unreadable becomes null and its run is still scored.
     """
     typed = evaluate_once(
-        drop_incomplete(decode_messages(messages), CORE_FIELDS),
+        drop_incomplete(events, CORE_FIELDS),
         train_number=lenient_int("train_id").cast("double"),
         dep_delay=lenient_int("dep_delay").cast("double"),
         arr_delay=lenient_double("arr_delay"),

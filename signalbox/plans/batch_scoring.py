@@ -1,4 +1,4 @@
-"""Applying saved delay models to the history."""
+"""Applying saved delay models in batch."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from signalbox.catalog import query
 from signalbox.models.linear import DelayModel, linear_prediction, predict_delay
 from signalbox.models.store import ModelStore
+from signalbox.operators.dedupe import first_seen
+from signalbox.operators.feed import FEED_ORDER, RUN_KEY, to_events, valid_lines
 from signalbox.operators.history import LABEL_FIELDS, predictable_rows, training_rows
 from signalbox.operators.lookup import Lookup
-from signalbox.sources.tables import read_table, small_table, store_table
+from signalbox.operators.messages import typed_for_scoring
+from signalbox.operators.regions import region_lookup
+from signalbox.schemas import DOCUMENT_KEYS
+from signalbox.sources.tables import read_table, store_table, with_rows
 from signalbox.workspace import concurrently, materialise, scratch_folder
 
 MISMATCH_MINUTES = 1e-6
@@ -26,6 +31,13 @@ def store_predictions(history: DataFrame, model: DelayModel, path: str) -> DataF
     return stored.selectExpr("row_id", f"{model.model_id}L AS model_id", "* EXCEPT (row_id)")
 
 
+def score_archive(lines: DataFrame, regions: Lookup, model: DelayModel) -> DataFrame:
+    """The documents that daily ingest and scoring would make of a feed, without using a topic."""
+    valid = valid_lines(lines).drop("measures", "variations")
+    runs = typed_for_scoring(to_events(first_seen(valid, RUN_KEY, FEED_ORDER), regions))
+    return predict_delay(runs, model).select("service_day", *DOCUMENT_KEYS)
+
+
 def save_and_reload(spark: SparkSession, model: DelayModel, folder: str) -> DelayModel:
     """Make a model the only one in ``folder``, and read it back."""
     store = ModelStore(spark, folder)
@@ -75,9 +87,8 @@ def compare_models(
     compared = predict_with_each(rows, models).selectExpr(
         f"stack({len(pairs)}, {cases}) AS (model_a, model_b, a, b)", "arr_delay"
     )
-    every_pair = [(*pair[:2], None, None, None) for pair in pairs]
     return (
-        compared.union(small_table(rows.sparkSession, every_pair, compared.schema))
+        with_rows(compared, [(*pair[:2], None, None, None) for pair in pairs])
         .withColumn("gap", F.expr(f"if(abs(a - b) > {MISMATCH_MINUTES}, abs(a - b), NULL)"))
         .groupBy("model_a", "model_b")
         .agg(
@@ -108,3 +119,11 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, [partial(save_and_reload, spark, m, f"{folder}/{m.model_id}") for m in models]
     )
     return compare_models(training_rows(read_table(spark, data_dir, "run_history")), models, copies)
+
+
+@query
+def score_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run in the archived feed with its prediction, to refill the index after an outage."""
+    regions = region_lookup(read_table(spark, data_dir, "station_regions"))
+    model = ModelStore(spark, data_dir).load()
+    return score_archive(read_table(spark, data_dir, "feed_lines"), regions, model)

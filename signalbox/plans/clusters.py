@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from signalbox.catalog import query
 from signalbox.models.clustering import (
+    AXES,
     COORDINATES,
     SCALED,
     Centres,
@@ -21,10 +22,11 @@ from signalbox.models.clustering import (
     fit_clusters,
     load_centres,
     refine_centres,
+    squared_distance_to,
 )
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, clustering_rows
 from signalbox.operators.lookup import Lookup
-from signalbox.sources.tables import read_table, small_table
+from signalbox.sources.tables import collect_small, read_table, small_table
 from signalbox.workspace import cached, concurrently, materialise, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -117,6 +119,49 @@ def describe_clusters(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
+def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
+    """Per cluster with rows, how much nearer they are to each other than to the next cluster.
+
+    This is the silhouette under squared distance. A row's mean squared distance to a cluster is its
+    squared distance to that cluster's mean plus the cluster's variance, so no pairs are formed.
+    """
+    assigned = assign_clusters(points, centres)
+    shapes = assigned.groupBy("cluster_id").agg(
+        F.count("*"), sum(map(F.var_pop, SCALED)), *map(F.avg, SCALED)
+    )
+    nothing = F.lit(None).cast("double")
+    within, others = [nothing], [nothing, nothing]
+    for cluster_id, size, variance, *mean in collect_small(shapes, "clusters"):
+        is_own = F.col("cluster_id") == cluster_id
+        distance = squared_distance_to(mean) + variance
+        others.append(F.when(~is_own, distance))
+        if size > 1:
+            within.append(F.when(is_own, distance * size / (size - 1)))
+    return (
+        assigned.withColumns({"own": F.coalesce(*within), "other": F.least(*others)})
+        .withColumn("silhouette", F.expr("coalesce(try_divide(other - own, greatest(own, other)), 0)"))
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("cluster_size"),
+            F.avg("silhouette").alias("silhouette"),
+            F.expr("count_if(silhouette < 0) AS misplaced"),
+        )
+    )
+
+
+def report_centres(points: DataFrame, clustering: Clustering) -> DataFrame:
+    """Each centre feature by feature, scaled and in the feature's own unit, with its cluster's size."""
+    coordinates = [
+        (cluster_id, axis, value, value * divisor if divisor else None)
+        for cluster_id, centre in clustering.centres.items()
+        for axis, value, divisor in zip(AXES, centre, clustering.scaling.divisors, strict=True)
+    ]
+    schema = "cluster_id bigint, feature string, scaled_value double, plain_value double"
+    sizes = cluster_sizes(assign_clusters(points, clustering.centres))
+    table = small_table(points.sparkSession, coordinates, schema)
+    return table.join(sizes, "cluster_id", "left").fillna({"cluster_size": 0})
+
+
 def refresh_clustering(history: DataFrame, centres: Centres, folder: str) -> DataFrame:
     """Refit a clustering from its old centres, so that ids keep their meaning, and save it."""
     with _cached_points(history) as (points, scaling):
@@ -186,3 +231,17 @@ def refine_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusterings of two to six clusters with their errors, as evidence for how many to use."""
     return sweep_cluster_counts(read_table(spark, data_dir, "run_history"))
+
+
+@query
+def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centres and sizes of two freshly fitted clusters, in scaled and in plain units."""
+    points, scaling = scale_history(read_table(spark, data_dir, "run_history"))
+    return report_centres(points, Clustering(scaling, fit_clusters(points)))
+
+
+@query
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved clusters still separate the runs of the history."""
+    points, _ = scale_history(read_table(spark, data_dir, "run_history"))
+    return silhouettes(points, load_centres(spark, data_dir))

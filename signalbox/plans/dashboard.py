@@ -13,7 +13,7 @@ from signalbox.operators.documents import arrival_measures
 from signalbox.operators.history import ROUTE
 from signalbox.operators.quantiles import exact_quantiles
 from signalbox.schemas import LATE_MINUTES
-from signalbox.sources.tables import read_table
+from signalbox.sources.tables import read_table, with_rows
 
 TREND_DAYS = 7
 
@@ -48,18 +48,21 @@ def region_category_overview(documents: DataFrame) -> DataFrame:
         F.max("arr_delay").alias("max_arr_delay"),
         F.sum("prediction").alias("total_prediction"),
     )
+    grains = cells.selectExpr(
+        """stack(4, 'both', dep_region, category, 'region', dep_region, '*',
+                    'category', '*', category, 'total', '*', '*') AS (grain, dep_region, category)""",
+        "* EXCEPT (dep_region, category)",
+    )
     return (
-        cells.cube("dep_region", "category")
+        with_rows(grains, [("total", "*", "*", 0, 0, None, None, None)])
+        .groupBy("grain", "dep_region", "category")
         .agg(
-            F.expr("elt(int(grouping_id()) + 1, 'both', 'region', 'category', 'total') AS grain"),
             F.sum("documents").alias("documents"),
             F.sum("measured").alias("measured"),
-            F.try_divide(F.sum("total_delay"), F.sum("measured")).alias("mean_arr_delay"),
+            F.expr("try_divide(sum(total_delay), sum(measured)) AS mean_arr_delay"),
             F.max("max_arr_delay").alias("max_arr_delay"),
-            (F.sum("total_prediction") / F.sum("documents")).alias("mean_prediction"),
+            F.expr("try_divide(sum(total_prediction), sum(documents)) AS mean_prediction"),
         )
-        .fillna("*", ["dep_region", "category"])
-        .selectExpr("grain", "* EXCEPT (grain)")
     )
 
 

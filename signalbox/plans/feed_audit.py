@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
-from signalbox.functions.times import utc_day
+from signalbox.functions.numbers import lenient_double
+from signalbox.functions.times import HOUR, RAILWAY_ZONE, micros, parse_feed_time, to_utc, utc_day
 from signalbox.operators.dedupe import first_seen
 from signalbox.operators.feed import FEED_ORDER, RUN_KEY, valid_lines
 from signalbox.schemas import RUN_FIELDS
@@ -100,6 +101,34 @@ def loss_from_publishing_once(lines: DataFrame) -> DataFrame:
     )
 
 
+def settling_curve(lines: DataFrame, earliest: int = -3, latest: int = 6) -> DataFrame:
+    """By whole hours since the scheduled arrival, how near a reported delay is to the run's last.
+
+    Runs whose last report is no number are left out. The outer hours are open.
+    """
+    due = to_utc(parse_feed_time("state.arr_time"), RAILWAY_ZONE)
+    hours = F.floor((F.unix_micros("polled_at") - F.unix_micros(due)) / micros(HOUR))
+    newest_first = Window.partitionBy(*RUN_KEY).orderBy(F.desc("polled_at"))
+    return (
+        _sightings(lines, ("arr_time", "arr_delay"))
+        .select(
+            *RUN_KEY,
+            "polled_at",
+            F.least(F.greatest(hours, F.lit(earliest)), F.lit(latest)).cast("int").alias("hours_after"),
+            lenient_double("state.arr_delay").alias("reported"),
+        )
+        .withColumn("last_reported", F.first("reported").over(newest_first))
+        .where("last_reported IS NOT NULL")
+        .groupBy("hours_after")
+        .agg(
+            F.count("*").alias("sightings"),
+            F.count("reported").alias("measured"),
+            F.expr("count_if(reported = last_reported) / count(*) AS settled_share"),
+            F.expr("avg(abs(reported - last_reported)) AS mean_revision"),
+        )
+    )
+
+
 @query
 def run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's reported delays changed, as versions with validity periods."""
@@ -116,3 +145,9 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs and delay updates lost by publishing each train number only once."""
     return loss_from_publishing_once(read_table(spark, data_dir, "feed_lines"))
+
+
+@query
+def delay_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its scheduled arrival a run's reported delay can be trusted as a label."""
+    return settling_curve(read_table(spark, data_dir, "feed_lines"))

@@ -16,6 +16,7 @@ from signalbox.operators.feed import (
     TRAIN_KEY,
     VALID_LINE_SCHEMA,
     check_lines,
+    first_lines_and_rejects,
     name_fields,
     split_rejects,
     to_events,
@@ -28,7 +29,7 @@ from signalbox.operators.running import sum_before
 from signalbox.schemas import RUN_FIELDS, WIRE_KEYS
 from signalbox.sources.batches import BatchTable
 from signalbox.sources.history_csv import CSV_DIALECT, write_history
-from signalbox.sources.tables import read_table, store_table
+from signalbox.sources.tables import arrange_for_folders, read_table, store_table
 from signalbox.workspace import concurrently, materialise, scratch_folder
 
 POLL_LOG_SCHEMA = (
@@ -44,25 +45,19 @@ def backfill(
     Messages go to one folder per service day under ``target``, and invalid lines to one folder per
     poll day under ``quarantine``. A rerun replaces its own days, so give it whole days.
     """
-    valid, rejects = split_rejects(check_lines(lines))
-
-    def publish() -> DataFrame:
-        events = materialise(to_events(first_seen(valid, RUN_KEY, FEED_ORDER), regions, zone))
-        messages = to_messages(events).select("service_day", payload_text("payload"))
-        _replace_folders(messages, "service_day", "text", target)
-        return events
-
-    def set_aside() -> None:
-        dated = rejects.withColumn("poll_day", utc_day("polled_at"))
-        _replace_folders(dated, "poll_day", "parquet", quarantine)
-
-    events, _ = concurrently(lines.sparkSession, [publish, set_aside])
+    firsts, rejects = first_lines_and_rejects(lines, RUN_KEY)
+    events = to_events(firsts, regions, zone)
+    messages = to_messages(arrange_for_folders(events, "service_day"))
+    _replace_folders(messages.select(payload_text("payload"), "service_day"), "text", target)
+    dated = rejects.withColumn("poll_day", utc_day("polled_at"))
+    _replace_folders(arrange_for_folders(dated, "poll_day"), "parquet", quarantine)
     return events
 
 
-def _replace_folders(rows: DataFrame, column: str, file_format: str, path: str) -> None:
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.save(path, file_format, mode="overwrite", partitionBy=column)
+def _replace_folders(rows: DataFrame, file_format: str, path: str) -> None:
+    """Write one folder per value of the last column, leaving other values' folders alone."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.save(path, file_format, mode="overwrite", partitionBy=rows.columns[-1])
 
 
 def first_seen_delay_by_region(lines: DataFrame, regions: Lookup) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from signalbox.catalog import query
 from signalbox.functions.times import HOUR, floor_time, micros, parse_iso_time
 from signalbox.models.dictionaries import Dictionaries, stack_labels
+from signalbox.models.linear import DelayModel, predict_delay
 from signalbox.models.store import ModelStore
+from signalbox.operators.documents import DOCUMENT_KEY, rmse
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.operators.messages import decode_messages, scorable_runs
-from signalbox.operators.project import evaluate_once
+from signalbox.operators.project import drop_incomplete, evaluate_once
 from signalbox.operators.running import max_before
-from signalbox.sources.tables import read_table, small_table
+from signalbox.sources.tables import read_table, with_rows
 from signalbox.workspace import materialise
 
 SLOW_MILLISECONDS = 60_000
@@ -62,6 +64,51 @@ def loss_by_allowed_lateness(messages: DataFrame, hours: Sequence[int] = ALLOWED
     )
 
 
+def hourly_resends(messages: DataFrame) -> DataFrame:
+    """Per UTC hour, the messages that bring a new run, new delays for a known run, or nothing new.
+
+    A burst of the last two kinds is the mark of a producer that restarted and sent its day again.
+    """
+    version = [*DOCUMENT_KEY, "dep_delay", "arr_delay"]
+    sent = materialise(
+        drop_incomplete(decode_messages(messages), DOCUMENT_KEY)
+        .groupBy(*version, floor_time("logged_at", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("messages"))
+    )
+
+    def debuts(key: Sequence[str]) -> DataFrame:
+        return sent.groupBy(*key).agg(F.min("hour_start").alias("hour_start"))
+
+    return (
+        sent.selectExpr("hour_start", "messages", "0 AS versions", "0 AS runs")
+        .union(debuts(version).selectExpr("hour_start", "0", "1", "0"))
+        .union(debuts(DOCUMENT_KEY).selectExpr("hour_start", "0", "0", "1"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("runs").alias("new_runs"),
+            F.expr("sum(versions - runs) AS revised"),
+            F.expr("sum(messages - versions) AS repeated"),
+        )
+    )
+
+
+def error_by_unfamiliarity(runs: DataFrame, model: DelayModel) -> DataFrame:
+    """The model's error by the number of labels it has not seen: the price of stale dictionaries."""
+    error = F.expr("prediction - arr_delay")
+    return (
+        predict_delay(runs, model)
+        .groupBy("unseen_count")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count("arr_delay").alias("measured"),
+            F.avg(error).alias("bias"),
+            rmse(error).alias("rmse"),
+            rmse(F.expr("dep_delay - arr_delay")).alias("baseline_rmse"),
+        )
+    )
+
+
 def labels_missing_from(runs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """The labels of scorable runs that the dictionaries lack, and the index they get instead."""
     live = (
@@ -95,9 +142,8 @@ def drift_between(history_rows: DataFrame, live_runs: DataFrame) -> DataFrame:
     past_share = F.try_divide("past", F.lit(past_rows if comparable else 0))
     live_share = F.try_divide("live", F.lit(live_rows if comparable else 0))
 
-    every_field = [(field, None, 0, 0) for field in DRIFT_FIELDS]
     return (
-        buckets.union(small_table(buckets.sparkSession, every_field, buckets.schema))
+        with_rows(buckets, [(field, None, 0, 0) for field in DRIFT_FIELDS])
         .groupBy("field_name")
         .agg(
             F.expr("count_if(past > 0) AS history_buckets"),
@@ -134,3 +180,16 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         training_rows(read_table(spark, data_dir, "run_history")),
         scorable_runs(read_table(spark, data_dir, "run_messages")),
     )
+
+
+@query
+def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, revised and repeated messages hour by hour, which shows when the producer restarted."""
+    return hourly_resends(read_table(spark, data_dir, "run_messages"))
+
+
+@query
+def unseen_label_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the serving model does on messages with labels that it has never seen."""
+    runs = scorable_runs(read_table(spark, data_dir, "run_messages"))
+    return error_by_unfamiliarity(runs, ModelStore(spark, data_dir).load())

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from signalbox.operators.dedupe import last_seen
 from signalbox.sources.files import Folder
-from signalbox.sources.tables import collect_small, small_table
+from signalbox.sources.tables import arrange_for_folders, collect_small, small_table
 from signalbox.workspace import cached
 
 Day = date | None
@@ -126,8 +126,7 @@ class DayTable:
         return small_table(self.spark, [], self.schema)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        """Rebalancing gives a quiet day one file and spreads a busy day over many tasks."""
-        writer = rows.select(*self.schema.names).hint("rebalance", self.day).write
+        writer = arrange_for_folders(rows.select(*self.schema.names), self.day).write
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.folder.path, mode="overwrite", partitionBy=self.day
         )

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,14 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def arrange_for_folders(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows for writing one folder per value of ``column``.
+
+    Tasks get equal ranges, so a quiet folder ends up as one file and a busy one is written by many.
+    """
+    return rows.repartitionByRange(column, F.xxhash64(*rows.columns))
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
@@ -70,6 +79,11 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_rows(table: DataFrame, rows: Iterable[Sequence]) -> DataFrame:
+    """Add a few neutral rows, so that an aggregate also reports the groups that have no data."""
+    return table.union(small_table(table.sparkSession, rows, table.schema))
+
+
 def collect_small(table: DataFrame, what: str) -> list[Row]:
     """All rows of a table of parameters or totals. Fails rather than fetch an unbounded number."""
     rows = table.take(MAX_COLLECTED_ROWS + 1)

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.functions.times import FEED_ZONE
 from signalbox.models.linear import DelayModel
-from signalbox.operators.dedupe import first_seen, new_runs
+from signalbox.operators.dedupe import new_runs
 from signalbox.operators.feed import (
-    FEED_ORDER,
     REJECT_SCHEMA,
     TRAIN_KEY,
     VALID_LINE_SCHEMA,
-    check_lines,
-    split_rejects,
+    first_lines_and_rejects,
     to_events,
     to_messages,
 )
@@ -25,7 +23,7 @@ from signalbox.sources.snapshots import number_lines, stream_snapshots
 from signalbox.sources.topics import FolderTopic, KafkaTopic, Publisher
 from signalbox.streaming.runner import Schedule, StreamJob
 from signalbox.streaming.scoring import start_scoring
-from signalbox.workspace import cached, materialise
+from signalbox.workspace import materialise
 
 POLL_INTERVAL = "120 seconds"
 
@@ -72,11 +70,9 @@ def start_ingest(
     published, quarantine = feed.published(spark), feed.quarantine(spark)
 
     def publish(raw: DataFrame, number: int) -> None:
-        with cached(check_lines(number_lines(raw))) as checked:
-            valid, rejects = split_rejects(checked)
-            firsts = first_seen(valid, feed.key, FEED_ORDER)
-            new = published.write(new_runs(firsts, published.read(before=number), feed.key), number)
-            quarantine.write(rejects, number)
+        firsts, rejects = first_lines_and_rejects(number_lines(raw), feed.key)
+        quarantine.write(rejects, number)
+        new = published.write(new_runs(firsts, published.read(before=number), feed.key), number)
         messages = to_messages(to_events(new, regions, feed.zone))
         if echo:
             messages = materialise(messages)

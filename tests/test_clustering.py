@@ -5,7 +5,7 @@ import logging
 import numpy as np
 import pytest
 
-from signalbox.models.clustering import COORDINATES, Clustering, load_centres
+from signalbox.models.clustering import AXES, COORDINATES, Clustering, load_centres
 from signalbox.plans import clusters
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.tables import read_table, small_table
@@ -78,3 +78,37 @@ def test_every_number_of_clusters_is_measured_on_all_rows(spark, folder):
         assert fit["cluster_size"].tolist() == np.bincount(owners).tolist()
         assert fit["squared_error"].tolist() == pytest.approx(np.bincount(owners, distances**2))
         assert set(fit["row_count"]) == {len(points)}
+
+
+def test_reported_centres_are_the_means_of_their_rows_in_plain_units(spark, folder):
+    _, points = points_of(folder)
+    delays = select("SELECT arr_delay FROM points ORDER BY row_id", folder)["arr_delay"].to_numpy()
+
+    report = clusters.cluster_centres(spark, folder).toPandas()
+
+    centres = report.pivot(index="cluster_id", columns="feature", values="scaled_value")[list(AXES)]
+    owners, _ = nearest(points, centres.to_numpy())
+    for centre in report[report["feature"] == "arr_delay"].itertuples():
+        own = delays[owners == centre.cluster_id]
+        assert (centre.cluster_size, centre.plain_value) == pytest.approx((len(own), own.mean()), abs=0.01)
+
+
+def test_silhouettes_equal_those_from_all_pairs(spark, odd_data):
+    _, points = points_of(odd_data)
+    centres = load_centres(spark, odd_data)
+    owners = np.array(list(centres))[nearest(points, np.array(list(centres.values())))[0]]
+    squared = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    expected = []
+    for cluster_id in set(owners):
+        rows = squared[owners == cluster_id]
+        own = rows[:, owners == cluster_id].sum(axis=1) / (len(rows) - 1)
+        other = np.min([rows[:, owners == o].mean(axis=1) for o in set(owners) - {cluster_id}], 0)
+        scores = (other - own) / np.maximum(own, other)
+        expected.append((cluster_id, len(rows), scores.mean(), (scores < 0).sum()))
+
+    assert_rows(clusters.cluster_silhouette(spark, odd_data), expected)
+
+
+def test_an_empty_history_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="no usable row"):
+        clusters.cluster_history(small_table(spark, [], TABLE_SCHEMAS["run_history"]), str(tmp_path))

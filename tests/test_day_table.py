@@ -82,3 +82,13 @@ def test_a_table_that_was_never_written_is_empty(spark, rows, tmp_path):
 
     assert table.upsert(rows(), ["key"]) == []
     assert table.read().collect() == []
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, table, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    day = F.when(F.col("id") < 100, MONDAY).otherwise(TUESDAY).alias("service_day")
+
+    table.replace(spark.range(8000).select(F.expr("string(id) AS key"), F.lit(2**40).alias("amount"), day))
+
+    assert len(list(tmp_path.glob(f"table/*={MONDAY}/part-*"))) == 1
+    assert len(list(tmp_path.glob(f"table/*={TUESDAY}/part-*"))) == 8
