@@ -73,8 +73,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Run ingest and scoring together, from snapshots to the index."""
     topic, model = open_topic(args.topic), ModelStore(spark, args.models).load()
-    job = start_live_system(spark, _feed(args), topic, model, args.index, _schedule(args), args.echo)
-    job.wait()
+    feed, schedule = _feed(args), _schedule(args)
+    start_live_system(spark, feed, topic, model, args.index, schedule, args.echo).wait()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -95,7 +95,7 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
-    """Fit the delay model on 80% of the history, report its error, and replace the saved one."""
+    """Fit the delay model on most of the history, test it on the rest, and save it."""
     history = read_history(spark, args.history, args.multiline)
     train_with_holdout(history, ModelStore(spark, args.models), _penalty(args))
 
@@ -203,7 +203,7 @@ def build_parser() -> Parser:
     commands.add_parser("list", help="List the named queries.")
 
     def command(name: str, job: Callable, *options: Callable[[Parser], None]) -> Callable:
-        own = commands.add_parser(name, help=job.__doc__.replace("%", "%%"), description=job.__doc__)
+        own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         own.set_defaults(job=job)
         for add_options in options:
             add_options(own)
@@ -253,7 +253,7 @@ def build_parser() -> Parser:
 def _snapshot_options(parser: Parser) -> None:
     parser.add_argument("--landing", required=True, help="folder of CSV snapshots")
     parser.add_argument("--regions", required=True, help="JSON object from stations to regions")
-    parser.add_argument("--zone", default=FEED_ZONE, help=f"{FEED_ZONE} (default) or {RAILWAY_ZONE}")
+    parser.add_argument("--zone", default=FEED_ZONE, help=f"such as {RAILWAY_ZONE} (%(default)s)")
 
 
 def _publishing_options(parser: Parser) -> None:

@@ -71,7 +71,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _whole_object(text: ColumnOrName) -> Column:
-    """Spark ignores whatever trails the first value, so parse inside an envelope that must close."""
+    """Spark ignores what trails the first value, so parse inside an envelope that must close."""
     enveloped = F.concat(F.lit('{"events":['), text, F.lit('],"closed":true}'))
     return _let(F.from_json(enveloped, _ENVELOPE_SCHEMA, _STRICT_JSON), _only_event)
 

@@ -8,18 +8,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.models.dictionaries import (
-    LABEL_COLUMNS,
-    LABEL_SCHEMA,
-    Dictionaries,
-    fit_labels,
-    index_column,
-    index_keep,
-)
-from signalbox.models.features import assemble, require_rows
+from signalbox.models.dictionaries import Dictionaries, fit_labels, index_column, index_keep
+from signalbox.models.features import assemble
 from signalbox.operators.history import ROUTE
 from signalbox.schemas import TABLE_SCHEMAS
-from signalbox.sources.tables import collect_small, read_table, small_table, table_path
+from signalbox.sources.tables import collect_small, read_table, small_table, store_table, table_path
 
 AXES = ("train_number", "arr_delay", "dep_delay", *ROUTE)
 SCALED = tuple(f"s_{axis}" for axis in AXES)
@@ -57,16 +50,15 @@ class Scaling:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaling":
         """Read what ``save`` wrote."""
-        labels = spark.read.schema(LABEL_SCHEMA).parquet(table_path(folder, "station_labels"))
+        dictionaries = Dictionaries.load(spark, table_path(folder, "station_labels"))
         divisors = spark.read.schema(_DIVISOR_SCHEMA).parquet(table_path(folder, "divisors"))
-        return cls(Dictionaries.of(labels), tuple(divisors.first()))
+        return cls(dictionaries, tuple(divisors.first()))
 
     def save(self, folder: str) -> None:
         """Write the dictionaries and the divisors, replacing earlier ones."""
-        labels = self.dictionaries.table.select(*LABEL_COLUMNS)
-        labels.write.parquet(table_path(folder, "station_labels"), mode="overwrite")
+        labels = self.dictionaries.save(table_path(folder, "station_labels"))
         divisors = small_table(labels.sparkSession, [self.divisors], _DIVISOR_SCHEMA)
-        divisors.write.parquet(table_path(folder, "divisors"), mode="overwrite")
+        store_table(divisors, table_path(folder, "divisors"))
 
     def scale(self, rows: DataFrame) -> DataFrame:
         """Add the scaled features to typed rows, in a batch or on a stream."""
@@ -93,7 +85,7 @@ class Clustering:
         """Write the scaling and the centres, replacing earlier ones."""
         self.scaling.save(folder)
         centres = centre_table(self.scaling.dictionaries.table.sparkSession, self.centres)
-        centres.write.parquet(table_path(folder, "saved_centres"), mode="overwrite")
+        store_table(centres, table_path(folder, "saved_centres"))
 
 
 def load_centres(spark: SparkSession, folder: str) -> Centres:
@@ -148,7 +140,6 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
 
 def fit_clusters(points: DataFrame, k: int = 2, seed: int = CLUSTER_SEED) -> Centres:
     """Fit k-means on scaled rows. Centres are numbered in sorted order, so ids do not swap."""
-    require_rows(points)
     kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     fitted = kmeans.fit(assemble(points.select(*SCALED), SCALED))
     return dict(enumerate(sorted(tuple(centre.tolist()) for centre in fitted.clusterCenters())))
@@ -167,7 +158,8 @@ def refine_centres(points: DataFrame, centres: Centres) -> Centres:
     for _ in range(MAX_ITERATIONS):
         values = [value for centre in centres.values() for value in centre]
         current = small_table(points.sparkSession, [[values]], "centres array<double>").scalar()
-        means = _assign(points.withColumn("centres", current), cells).groupBy("cluster_id").avg(*SCALED)
+        assigned = _assign(points.withColumn("centres", current), cells)
+        means = assigned.groupBy("cluster_id").avg(*SCALED)
         moved = {cluster_id: tuple(mean) for cluster_id, *mean in means.collect()}
         longest = max((math.dist(centres[key], moved[key]) for key in moved), default=0)
         centres = {**centres, **moved}

@@ -8,12 +8,13 @@ names keep coming, so these dictionaries are tables: ranked and joined by Spark
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalbox.models.features import NothingToFit
 from signalbox.operators.lookup import Lookup, total_bytes
 from signalbox.operators.running import sum_before
-from signalbox.sources.tables import collect_small
+from signalbox.sources.tables import collect_small, store_table
 from signalbox.workspace import materialise
 
 LABEL_SCHEMA = "field_name string, label_text string, label_index int"
@@ -52,6 +53,20 @@ class Dictionaries:
         sizes = {(key, field): count for key, field, count, _ in rows}
         return cls(Lookup(labels, sum(size for *_, size in rows)), sizes, version)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Dictionaries":
+        """Read what ``save`` wrote, once: replacing the files later does not affect the result."""
+        return cls.of(materialise(spark.read.schema(LABEL_SCHEMA).parquet(path)))
+
+    def save(self, path: str) -> DataFrame:
+        """Write the labels, replacing earlier ones, and return them as stored."""
+        return store_table(self.table, path)
+
+    def require_labels(self) -> None:
+        """Stop a fit that has nothing to learn from, before it can replace a saved model."""
+        if not self.sizes:
+            raise NothingToFit
+
     @property
     def table(self) -> DataFrame:
         """The labels, one row each."""
@@ -69,7 +84,8 @@ class Dictionaries:
         if not self.version or not sizes:
             return F.lit(sizes.get(None, 0))
         by_version = F.map_from_arrays(F.lit([str(key) for key in sizes]), F.lit([*sizes.values()]))
-        return F.coalesce(F.try_element_at(by_version, F.col(self.version).cast("string")), F.lit(0))
+        size = F.try_element_at(by_version, F.col(self.version).cast("string"))
+        return F.coalesce(size, F.lit(0))
 
     def look_up(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Add each field's index column, which is null for an unseen label."""

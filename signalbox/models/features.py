@@ -11,8 +11,15 @@ TEST_SHARE = 0.2
 _SPLIT_BUCKETS = 1_000_000
 
 
+class NothingToFit(ValueError):
+    """The input holds no row that a model could learn from."""
+
+    def __init__(self) -> None:
+        super().__init__("there is no usable row to fit on")
+
+
 def assemble(rows: DataFrame, columns: Sequence[str], skip_invalid: bool = False) -> DataFrame:
-    """Add the vector ``features``. A null or NaN stops the job, or with ``skip_invalid`` its row."""
+    """Add the vector ``features``. A null or NaN is an error, unless such rows are skipped."""
     return VectorAssembler(
         inputCols=list(columns),
         outputCol="features",
@@ -20,12 +27,6 @@ def assemble(rows: DataFrame, columns: Sequence[str], skip_invalid: bool = False
     ).transform(rows)
 
 
-def require_rows(rows: DataFrame) -> None:
-    """Stop a fit that has nothing to learn from, before it can replace a saved model."""
-    if rows.isEmpty():
-        raise ValueError("there is no usable row to fit on")
-
-
 def is_held_out(key: Sequence[str], share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
     """Whether a row is on the test side, which depends on nothing but its key and the seed.
 

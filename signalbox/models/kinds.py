@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import parse_feed_time
 from signalbox.models.dictionaries import stack_labels
-from signalbox.models.features import require_rows
+from signalbox.models.features import NothingToFit
 from signalbox.operators.history import LABEL_FIELDS
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.project import evaluate_once
-from signalbox.sources.tables import table_path
+from signalbox.sources.tables import store_table, table_path
 from signalbox.workspace import materialise
 
 KINDS = (*LABEL_FIELDS, "dep_hour", "weekday")
@@ -50,6 +50,8 @@ def fit_effects(rows: DataFrame, target: Column) -> Lookup:
         .agg(F.sum("target").alias("total"), F.count("*").alias("row_count"))
     )
     mean = totals.selectExpr("sum(total) / sum(row_count)").first()[0]
+    if mean is None:
+        raise NothingToFit
     excess = F.col("total") - F.col("row_count") * mean
     effect = (excess / (F.col("row_count") + PRIOR_ROWS)).alias("effect")
     return Lookup.measure(totals.select("field_name", "label_text", effect))
@@ -76,7 +78,6 @@ class KindModel:
         cls, rows: DataFrame, numbers: Sequence[str], target: Column, estimator: Estimator
     ) -> "KindModel":
         """Fit ``estimator`` on the columns ``numbers`` and on the kinds' effects on ``target``."""
-        require_rows(rows)
         effects = fit_effects(rows, target)
         assembler = VectorAssembler(inputCols=[*numbers, *EFFECTS], outputCol="features")
         return cls(effects, Pipeline(stages=[assembler, estimator]).fit(add_effects(rows, effects)))
@@ -89,7 +90,7 @@ class KindModel:
 
     def save(self, folder: str) -> None:
         """Write the effects and the model, replacing earlier ones."""
-        self.effects.table.write.parquet(table_path(folder, "effects"), mode="overwrite")
+        store_table(self.effects.table, table_path(folder, "effects"))
         self.pipeline.write().overwrite().save(f"{folder}/pipeline")
 
     def transform(self, rows: DataFrame) -> DataFrame:

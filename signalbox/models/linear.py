@@ -15,7 +15,7 @@ from signalbox.models.dictionaries import (
     index_keep,
     index_strict,
 )
-from signalbox.models.features import assemble, require_rows
+from signalbox.models.features import assemble
 from signalbox.operators.history import LABEL_FIELDS
 
 # The terms of the model and the columns that hold them. Label indices count as magnitudes.
@@ -68,7 +68,7 @@ def fit_delay_model(
     The normal-equation solver reads the rows once and iterates on a 5 x 5 system, so a tight
     tolerance costs no further pass.
     """
-    require_rows(encoded)
+    dictionaries.require_labels()
     fitted = LinearRegression(
         labelCol="arr_delay",
         regParam=penalty.strength,

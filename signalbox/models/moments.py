@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalbox.models.dictionaries import Dictionaries, fit_labels, index_keep
+from signalbox.models.features import NothingToFit
 from signalbox.models.linear import FEATURES, Penalty
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS
 from signalbox.workspace import materialise
@@ -100,9 +101,17 @@ class Moments:
         """The population covariances of the features and, last, the label."""
         count, totals = self.row_count, self.sums[0, 1:]
         if not count:
-            raise ValueError("there is no usable row to fit on")
+            raise NothingToFit
         return ((self.sums[1:, 1:] * count - np.outer(totals, totals)) / count**2).astype(float)
 
+    def correlation(self, first: int, second: int) -> float | None:
+        """The correlation of two variables, by place in ``covariance``; None if one is constant."""
+        if not self.row_count:
+            return None
+        covariance = self.covariance()
+        spreads = (covariance[first, first] * covariance[second, second]) ** 0.5
+        return float(covariance[first, second] / spreads) if spreads else None
+
     def rmse(self, intercept: float, weights: Sequence[float]) -> float:
         """The root mean squared error of a linear model on the set."""
         error = np.array([Fraction(value) for value in (intercept, *weights, -1)], dtype=object)

@@ -16,6 +16,7 @@ from signalbox.operators.history import LABEL_FIELDS
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import collect_small, read_table, small_table, table_path
+from signalbox.workspace import materialise
 
 WEIGHT_COLUMNS = tuple(f"w_{term}" for term in TERMS)
 
@@ -40,7 +41,7 @@ class ModelStore:
         return self._read("model_labels")
 
     def load(self, model_id: int | None = None) -> DelayModel:
-        """The model with that id, or the newest."""
+        """The model with that id, or the newest. It does not read the store's files again."""
         weights = self.weights()
         if model_id is not None:
             weights = weights.where(F.col("model_id") == model_id)
@@ -97,7 +98,7 @@ class ModelStore:
     def _load(self, weights: DataFrame) -> list[DelayModel]:
         rows = collect_small(weights.select("model_id", "intercept", *WEIGHT_COLUMNS), "models")
         labels = self.labels().where(F.col("model_id").isin([row.model_id for row in rows]))
-        dictionaries = Dictionaries.of(labels, version="model_id")
+        dictionaries = Dictionaries.of(materialise(labels), version="model_id")
         return [
             DelayModel(intercept, tuple(slopes), dictionaries.pick(model_id), model_id)
             for model_id, intercept, *slopes in sorted(rows)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 def first_seen(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:
-    """The row that comes first in ``order`` for each key, with any aggregates of the whole group."""
+    """Each key's first row in ``order``, with any ``measures`` aggregated over all its rows."""
     return _pick(rows, key, order, "min_by", measures)
 
 
 def last_seen(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:
-    """The row that comes last in ``order`` for each key, with any aggregates of the whole group."""
+    """Each key's last row in ``order``, with any ``measures`` aggregated over all its rows."""
     return _pick(rows, key, order, "max_by", measures)
 
 
@@ -40,7 +40,8 @@ def _pick(
     totals = [value.alias(name) for name, value in measures.items()]
     groups = rows.groupBy(*key)
     if len(order) == 1:
-        # Picking numbers one by one, outside a struct, lets Spark hash the groups and not sort them.
-        return groups.agg(*(F.expr(f"{choose}({name}, {order[0]}) AS {name}") for name in rest), *totals)
+        # Outside a struct, numbers can be aggregated in a hash table rather than by sorting.
+        picks = [F.expr(f"{choose}({name}, {order[0]}) AS {name}") for name in rest]
+        return groups.agg(*picks, *totals)
     picked = F.expr(f"{choose}(struct({', '.join(rest)}), struct({', '.join(order)})) AS picked")
     return groups.agg(picked, *totals).select(*key, "picked.*", *measures)

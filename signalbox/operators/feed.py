@@ -16,7 +16,7 @@ from signalbox.operators.lookup import Lookup
 from signalbox.operators.project import evaluate_once
 from signalbox.operators.regions import add_region
 from signalbox.schemas import MESSAGE_KEYS, RUN_FIELDS
-from signalbox.workspace import materialise
+from signalbox.workspace import scratch_table
 
 FEED_ORDER = ("polled_at", "line_id")
 TRAIN_KEY = ("train_id",)
@@ -73,7 +73,7 @@ def first_lines_and_rejects(lines: DataFrame, key: Sequence[str]) -> tuple[DataF
         f"if(reason IS NULL, NULL, struct({', '.join(FEED_ORDER)})) AS reject",
     )
     survivors = first_seen(claims, [*key, "reject"], FEED_ORDER).select(*lines.columns)
-    return split_rejects(check_lines(materialise(survivors)))
+    return split_rejects(check_lines(scratch_table(survivors)))
 
 
 def to_events(valid: DataFrame, regions: Lookup, zone: str = FEED_ZONE) -> DataFrame:

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.operators.lookup import Lookup
+from signalbox.operators.running import sum_before
 from signalbox.workspace import materialise
 
+CROWDED_BAND = 1_000_000
+
+_SLICES = 4096
 _BANDS_PER_DOUBLING = 256
 _SMALLEST_EXPONENT = -1075
 
@@ -19,24 +23,30 @@ def exact_quantiles(
 
     A quantile is the smallest value with at least that percentage of the group at or below it.
     Spark's ``percentile`` holds a group's distinct values in one task. Instead, a first pass counts
-    the values in narrow bands, and a second ranks only the band in which each quantile falls.
-    Keys must not be null.
+    the values in narrow bands, and a second ranks only the band in which each quantile falls. A
+    band that is crowded all the same is ranked in slices. Keys must not be null.
     """
     banded = rows.where(F.col(value).isNotNull()).select(*keys, value, _band(value).alias("band"))
-    wanted = Lookup.measure(materialise(_bands_of_quantiles(banded, keys, set(percents.values()))))
+    wanted = materialise(_bands_of_quantiles(banded, keys, value, set(percents.values())))
+    position = f"coalesce(try_divide({value} - lowest, highest - lowest), 0)"
     candidates = (
-        wanted.join(banded, [*keys, "band"], "inner")
-        .groupBy(*keys, "percent", "rank_in_band", value)
+        Lookup.measure(wanted)
+        .join(banded, [*keys, "band"], "inner")
+        .withColumn("slice", F.expr(f"floor({position} * {_SLICES})"))
+        .groupBy(*keys, "percent", "rank_in_band", "slice", value)
         .count()
     )
-    reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value))
+    if wanted.where(F.col("band_size") > CROWDED_BAND).isEmpty():
+        levels = [value]
+    else:
+        candidates, levels = materialise(candidates), ["slice", value]
     quantiles = [
         F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return (
-        candidates.withColumn("reached", reached)
-        .where("reached >= rank_in_band")
+        sum_before(candidates, [*keys, "percent"], levels, "count", "below")
+        .where("below + count >= rank_in_band")
         .groupBy(*keys)
         .agg(*quantiles)
     )
@@ -48,18 +58,18 @@ def _band(value: str) -> Column:
     return F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0))
 
 
-def _bands_of_quantiles(banded: DataFrame, keys: Sequence[str], percents: set[int]) -> DataFrame:
+def _bands_of_quantiles(
+    banded: DataFrame, keys: Sequence[str], value: str, percents: set[int]
+) -> DataFrame:
     group = Window.partitionBy(*keys)
-    bands = banded.groupBy(*keys, "band").count()
+    bands = banded.groupBy(*keys, "band").agg(
+        F.count("*").alias("band_size"), F.min(value).alias("lowest"), F.max(value).alias("highest")
+    )
     return (
-        bands.withColumns(
-            {
-                "total": F.sum("count").over(group),
-                "below": F.sum("count").over(group.orderBy("band")) - F.col("count"),
-            }
-        )
+        bands.withColumn("total", F.sum("band_size").over(group))
+        .withColumn("below", F.sum("band_size").over(group.orderBy("band")) - F.col("band_size"))
         .withColumn("percent", F.explode(F.lit(sorted(percents))))
         .withColumn("rank_in_band", F.expr("greatest((total * percent + 99) div 100, 1) - below"))
-        .where("rank_in_band BETWEEN 1 AND count")
-        .select(*keys, "band", "percent", "rank_in_band")
+        .where("rank_in_band BETWEEN 1 AND band_size")
+        .drop("total", "below")
     )

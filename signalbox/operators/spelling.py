@@ -28,7 +28,7 @@ def one_edit_links(words: DataFrame) -> DataFrame:
 def near_matches(words: DataFrame, vocabulary: DataFrame, max_edits: int) -> DataFrame:
     """Join ``words.word`` to ``vocabulary.known`` within ``max_edits``, adding ``edits``.
 
-    A known word is cut into ``max_edits + 1`` pieces, at least one of which no edit can touch (Li et
+    A known word is cut into ``max_edits + 1`` pieces, one of which must escape all edits (Li et
     al., "Pass-Join", 2011). Only words that contain a piece near its place are compared. A pair is
     returned once for every piece it shares, so aggregate the result.
     """

@@ -23,7 +23,7 @@ MISMATCH_MINUTES = 1e-6
 
 
 def store_predictions(history: DataFrame, model: DelayModel, path: str) -> DataFrame:
-    """Score every row that has the features, replacing this model's rows in the table at ``path``."""
+    """Score every row that has the features, replacing this model's rows in a table."""
     scored = predict_delay(predictable_rows(history), model).selectExpr(
         "row_id", "arr_delay", "prediction", "arr_delay - prediction AS residual"
     )
@@ -46,7 +46,7 @@ def save_and_reload(spark: SparkSession, model: DelayModel, folder: str) -> Dela
 
 
 def predict_with_each(rows: DataFrame, models: Sequence[DelayModel]) -> DataFrame:
-    """Add the array ``predictions``, one per model, with three joins however many models there are."""
+    """Add the array ``predictions``, one per model, with three joins for any number of models."""
     labels = reduce(
         DataFrame.unionByName,
         (m.dictionaries.table.withColumn("place", F.lit(place)) for place, m in enumerate(models)),

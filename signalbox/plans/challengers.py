@@ -16,7 +16,7 @@ from signalbox.operators.documents import rmse
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, training_rows
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table, store_table
-from signalbox.workspace import cached, materialise, scratch_folder
+from signalbox.workspace import cached, materialise, scratch_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def fit_route_lines(history: DataFrame) -> DataFrame:
     A route with only one departure delay keeps that delay, plus its mean change. The error is
     summed from residuals, which stays accurate for a perfect fit where a shortcut would not.
     """
-    levels = (
+    levels = materialise(
         training_rows(history)
         .groupBy(*ROUTE, "dep_delay")
         .agg(
@@ -42,7 +42,6 @@ def fit_route_lines(history: DataFrame) -> DataFrame:
             F.var_pop("arr_delay").alias("scatter"),
         )
     )
-    levels = materialise(levels)
     means = levels.groupBy(*ROUTE).agg(
         F.expr("sum(n * double(dep_delay)) / sum(n) AS mean_dep"),
         F.expr("sum(n * arr_delay) / sum(n) AS mean_arr"),
@@ -87,7 +86,7 @@ def challenge_with_kinds(
         model = KindModel.fit(train, ["dep_delay"], added, regression)
         mean_added = train.agg(F.avg(added)).first()[0]
         predicted = model.transform(rows.where(is_test))
-        scored = materialise(predicted.select("row_id", "dep_delay", "arr_delay", "prediction"))
+        scored = scratch_table(predicted.select("row_id", "dep_delay", "arr_delay", "prediction"))
     model.save(folder)
     errors = scored.agg(rmse(F.expr("prediction - arr_delay")), rmse(added - mean_added)).first()
     log.info("held-out RMSE: %s, against %s for the baseline", *errors)
@@ -103,12 +102,13 @@ def classify_late_arrivals(
     """
     added = F.expr("double(arr_delay) - dep_delay")
     is_test = F.col("service_day") >= first_test_day
-    labelled = _dated_inputs(history).withColumn("label", F.expr(f"int(arr_delay > {LATE_MINUTES})"))
-    with cached(labelled) as rows:
-        classifier = LogisticRegression(regParam=_RIDGE, tol=1e-4)
+    label = (F.col("arr_delay") > LATE_MINUTES).cast("int")
+    classifier = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
+    with cached(_dated_inputs(history).withColumn("label", label)) as rows:
         model = KindModel.fit(rows.where(~is_test), ["dep_delay"], added, classifier)
         probability = vector_to_array(F.col("probability"))[1].alias("late_probability")
-        scored = materialise(model.transform(rows.where(is_test)).select("row_id", "label", probability))
+        predicted = model.transform(rows.where(is_test))
+        scored = scratch_table(predicted.select("row_id", "label", probability))
     model.save(folder)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
     log.info("held-out area under the ROC curve: %.4f", evaluator.evaluate(scored))

@@ -27,17 +27,21 @@ from signalbox.models.clustering import (
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, clustering_rows
 from signalbox.operators.lookup import Lookup
 from signalbox.sources.tables import collect_small, read_table, small_table
-from signalbox.workspace import cached, concurrently, materialise, scratch_folder
+from signalbox.workspace import cached, concurrently, materialise, scratch_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
 OUTLIER_FACTOR = 3
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
+SWEEP_SCHEMA = (
+    f"k int, cluster_id int, {' double, '.join(COORDINATES)} double, "
+    "cluster_size bigint, squared_error double, row_count bigint"
+)
 
 
 def scale_history(history: DataFrame) -> tuple[DataFrame, Scaling]:
     """The usable rows with their scaled features, and the scaling fitted on them."""
-    rows = materialise(clustering_rows(history).select("row_id", *NUMBER_FIELDS, *ROUTE))
+    rows = scratch_table(clustering_rows(history).select("row_id", *NUMBER_FIELDS, *ROUTE))
     scaling = Scaling.fit(rows)
     return scaling.scale(rows), scaling
 
@@ -49,13 +53,19 @@ def _cached_points(history: DataFrame) -> Iterator[tuple[DataFrame, Scaling]]:
         yield kept, scaling
 
 
+def fit_clustering(history: DataFrame, k: int = 2) -> tuple[DataFrame, Clustering]:
+    """The usable rows with their scaled features, and ``k`` clusters fitted on them."""
+    points, scaling = scale_history(history)
+    scaling.dictionaries.require_labels()
+    return points, Clustering(scaling, fit_clusters(points, k))
+
+
 def cluster_history(history: DataFrame, folder: str, k: int = 2) -> DataFrame:
     """Fit k-means, save it to ``folder`` and return each row's cluster, distance and cluster size.
 
     Fails unless the saved clustering, read back, has the same centres and labels every row alike.
     """
-    points, scaling = scale_history(history)
-    fitted = Clustering(scaling, fit_clusters(points, k))
+    points, fitted = fit_clustering(history, k)
     fitted.save(folder)
     saved = Clustering.load(history.sparkSession, folder)
 
@@ -87,9 +97,8 @@ def flag_outliers(points: DataFrame, centres: Centres) -> DataFrame:
     return (
         Lookup.measure(materialise(radii))
         .join(assigned.withColumn("distance", F.sqrt("squared_distance")), ["cluster_id"])
-        .selectExpr(
-            "row_id", "cluster_id", "distance", f"distance > {OUTLIER_FACTOR} * radius AS is_outlier"
-        )
+        .withColumn("is_outlier", F.col("distance") > OUTLIER_FACTOR * F.col("radius"))
+        .select("row_id", "cluster_id", "distance", "is_outlier")
     )
 
 
@@ -139,7 +148,8 @@ def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
             within.append(F.when(is_own, distance * size / (size - 1)))
     return (
         assigned.withColumns({"own": F.coalesce(*within), "other": F.least(*others)})
-        .withColumn("silhouette", F.expr("coalesce(try_divide(other - own, greatest(own, other)), 0)"))
+        .withColumn("silhouette", F.expr("try_divide(other - own, greatest(own, other))"))
+        .fillna({"silhouette": 0.0})
         .groupBy("cluster_id")
         .agg(
             F.count("*").alias("cluster_size"),
@@ -150,7 +160,7 @@ def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def report_centres(points: DataFrame, clustering: Clustering) -> DataFrame:
-    """Each centre feature by feature, scaled and in the feature's own unit, with its cluster's size."""
+    """Each centre feature by feature, in scaled and plain units, with its cluster's size."""
     coordinates = [
         (cluster_id, axis, value, value * divisor if divisor else None)
         for cluster_id, centre in clustering.centres.items()
@@ -175,7 +185,8 @@ def refresh_clustering(history: DataFrame, centres: Centres, folder: str) -> Dat
 def sweep_cluster_counts(history: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
     """Fit k-means for each number of clusters side by side, and measure every cluster."""
     spark = history.sparkSession
-    with _cached_points(history) as (points, _):
+    with _cached_points(history) as (points, scaling):
+        scaling.dictionaries.require_labels()
         row_count = points.count()
         fits = concurrently(spark, [partial(fit_clusters, points, k) for k in counts])
         centres = dict(zip(counts, fits, strict=True))
@@ -188,13 +199,8 @@ def sweep_cluster_counts(history: DataFrame, counts: Sequence[int] = CLUSTER_COU
         )
     for k in counts:
         log.info("%d clusters: squared error %.1f", k, sum(c.error for c in clusters if c.k == k))
-    coordinates = ", ".join(f"{name} double" for name in COORDINATES)
-    return small_table(
-        spark,
-        [(k, key, *centres[k][key], size, error, row_count) for k, key, size, error in sorted(clusters)],
-        f"k int, cluster_id int, {coordinates}, cluster_size bigint, squared_error double, "
-        "row_count bigint",
-    )
+    rows = [(k, key, *centres[k][key], size, error, row_count) for k, key, size, error in clusters]
+    return small_table(spark, sorted(rows), SWEEP_SCHEMA)
 
 
 @query
@@ -236,8 +242,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres and sizes of two freshly fitted clusters, in scaled and in plain units."""
-    points, scaling = scale_history(read_table(spark, data_dir, "run_history"))
-    return report_centres(points, Clustering(scaling, fit_clusters(points)))
+    return report_centres(*fit_clustering(read_table(spark, data_dir, "run_history")))
 
 
 @query

@@ -50,7 +50,8 @@ def region_category_overview(documents: DataFrame) -> DataFrame:
     )
     grains = cells.selectExpr(
         """stack(4, 'both', dep_region, category, 'region', dep_region, '*',
-                    'category', '*', category, 'total', '*', '*') AS (grain, dep_region, category)""",
+                    'category', '*', category, 'total', '*', '*')
+           AS (grain, dep_region, category)""",
         "* EXCEPT (dep_region, category)",
     )
     return (

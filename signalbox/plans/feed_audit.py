@@ -107,14 +107,15 @@ def settling_curve(lines: DataFrame, earliest: int = -3, latest: int = 6) -> Dat
     Runs whose last report is no number are left out. The outer hours are open.
     """
     due = to_utc(parse_feed_time("state.arr_time"), RAILWAY_ZONE)
-    hours = F.floor((F.unix_micros("polled_at") - F.unix_micros(due)) / micros(HOUR))
+    elapsed = F.floor((F.unix_micros("polled_at") - F.unix_micros(due)) / micros(HOUR))
+    hours = F.least(F.greatest(elapsed, F.lit(earliest)), F.lit(latest))
     newest_first = Window.partitionBy(*RUN_KEY).orderBy(F.desc("polled_at"))
     return (
         _sightings(lines, ("arr_time", "arr_delay"))
         .select(
             *RUN_KEY,
             "polled_at",
-            F.least(F.greatest(hours, F.lit(earliest)), F.lit(latest)).cast("int").alias("hours_after"),
+            hours.cast("int").alias("hours_after"),
             lenient_double("state.arr_delay").alias("reported"),
         )
         .withColumn("last_reported", F.first("reported").over(newest_first))

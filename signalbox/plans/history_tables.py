@@ -14,7 +14,7 @@ from signalbox.operators.history import current_runs
 from signalbox.operators.project import drop_blank
 from signalbox.schemas import RUN_FIELDS
 from signalbox.sources.day_table import DayTable
-from signalbox.sources.tables import read_table, small_table
+from signalbox.sources.tables import read_table, with_rows
 from signalbox.workspace import scratch_folder
 
 RUN_RECORD_SCHEMA = (
@@ -31,7 +31,6 @@ def profile_columns(history: DataFrame) -> DataFrame:
     """
     cells = history.unpivot([], list(RUN_FIELDS), "column_name", "text")
     texts = cells.groupBy("column_name", blank_to_null("text").alias("text")).count()
-    every_field = small_table(history.sparkSession, [(f, None, 0) for f in RUN_FIELDS], texts.schema)
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -49,7 +48,7 @@ def profile_columns(history: DataFrame) -> DataFrame:
     inferred_type = """CASE present WHEN 0 THEN 'string' WHEN strict_integers THEN 'int'
                                     WHEN numbers THEN 'double' ELSE 'string' END"""
     return (
-        texts.union(every_field)
+        with_rows(texts, [(field, None, 0) for field in RUN_FIELDS])
         .groupBy("column_name")
         .agg(*(value.alias(name) for name, value in counts.items()))
         .withColumn("inferred_type", F.expr(inferred_type))

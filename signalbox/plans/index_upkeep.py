@@ -16,7 +16,7 @@ from signalbox.operators.regions import add_region, region_lookup
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import read_table, store_table
-from signalbox.workspace import materialise, scratch_folder
+from signalbox.workspace import scratch_folder, scratch_table
 
 CATCH_UP_INCREMENTS = 3
 
@@ -24,7 +24,7 @@ CATCH_UP_INCREMENTS = 3
 def remove_copies(documents: DataFrame, folder: str) -> DataFrame:
     """Store each run's newest document under ``kept`` and the other ids under ``removed``.
 
-    A kept document also says how many ``copies`` there were, and whether their delay was ``revised``.
+    A kept document also has the number of ``copies``, and whether their delay was ``revised``.
     """
     newest = last_seen(
         documents, DOCUMENT_KEY, ["doc_id"], copies=F.count("*"), revised=values_differ("arr_delay")
@@ -68,7 +68,7 @@ def outdated_regions(documents: DataFrame, regions: Lookup) -> DataFrame:
 
 def repair_regions(index: DayTable, regions: Lookup) -> DataFrame:
     """Bring a stored index in line with the region map, and return the changes."""
-    changes = materialise(
+    changes = scratch_table(
         outdated_regions(index.read(), regions).selectExpr(
             "doc_id", "dep_station", "dep_region AS old_region", "new_region", "service_day"
         )

@@ -180,7 +180,8 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def new_trains_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each poll held, and how many trains it was the first to deliver."""
-    return ingest_new_polls(read_table(spark, data_dir, "feed_lines"), scratch_folder(spark, "polls"))
+    lines = read_table(spark, data_dir, "feed_lines")
+    return ingest_new_polls(lines, scratch_folder(spark, "polls"))
 
 
 @query

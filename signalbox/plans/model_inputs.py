@@ -10,8 +10,9 @@ from signalbox.functions.times import feed_day
 from signalbox.models.dictionaries import fit_labels
 from signalbox.models.features import is_held_out
 from signalbox.models.linear import FEATURES, TERMS, encode_for_training
+from signalbox.models.moments import Moments, summarise
 from signalbox.operators.history import LABEL_FIELDS, training_rows
-from signalbox.sources.tables import read_table, store_table
+from signalbox.sources.tables import read_table, small_table, store_table
 from signalbox.workspace import scratch_folder
 
 
@@ -30,24 +31,24 @@ def split_by_run(history: DataFrame) -> DataFrame:
     return rows.withColumn("is_test", is_held_out(["train_number", "service_day"]))
 
 
-def correlations(features: DataFrame) -> DataFrame:
+def correlations(history: DataFrame) -> DataFrame:
     """Pearson's correlation of each pair of features and label; null if either is constant."""
-    columns = dict(zip((*TERMS, "arr_delay"), (*FEATURES, "arr_delay"), strict=True))
-    spread = {name: f"if(min({c}) < max({c}), stddev_pop({c}), NULL)" for name, c in columns.items()}
-    pairs = ", ".join(
-        f"""struct('{a}' AS variable_a, '{b}' AS variable_b,
-                   covar_pop({columns[a]}, {columns[b]}) / {spread[a]} / {spread[b]} AS correlation)"""
-        for a, b in combinations(sorted(columns), 2)
-    )
-    totals = features.selectExpr(f"array({pairs}) AS pairs", "count(*) AS row_count")
-    return totals.select(F.inline("pairs"), "row_count")
+    totals, _ = summarise(training_rows(history))
+    moments = Moments.of(totals.first())
+    places = {name: place for place, name in enumerate((*TERMS, "arr_delay"))}
+    pairs = [
+        (first, second, moments.correlation(places[first], places[second]), moments.row_count)
+        for first, second in combinations(sorted(places), 2)
+    ]
+    schema = "variable_a string, variable_b string, correlation double, row_count bigint"
+    return small_table(history.sparkSession, pairs, schema)
 
 
 @query
 def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency-ranked dictionaries of origins, destinations and categories."""
     rows = training_rows(read_table(spark, data_dir, "run_history"))
-    return store_table(fit_labels(rows, LABEL_FIELDS).table, scratch_folder(spark, "dictionaries"))
+    return fit_labels(rows, LABEL_FIELDS).save(scratch_folder(spark, "dictionaries"))
 
 
 @query
@@ -66,4 +67,4 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the model's features go with each other and with the arrival delay."""
-    return correlations(feature_table(read_table(spark, data_dir, "run_history")))
+    return correlations(read_table(spark, data_dir, "run_history"))

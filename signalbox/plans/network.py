@@ -15,13 +15,16 @@ from signalbox.operators.project import drop_blank
 from signalbox.operators.temporal import as_of_join, count_pairs_in_window, open_at_starts
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table
-from signalbox.workspace import materialise
+from signalbox.workspace import materialise, scratch_table
 
 MIN_TURNAROUND = MINUTE
 MAX_TURNAROUND = 60 * MINUTE
 MIN_CHANGE = 5 * MINUTE
 MAX_CHANGE = 30 * MINUTE
 
+# About the longest delay that can be added to a timestamp without overflow.
+_FOREVER_MINUTES = 10**11
+
 
 def daily_peaks(documents: DataFrame) -> DataFrame:
     """Per region and UTC day, the most trains under way at once and when that was first reached.
@@ -31,7 +34,8 @@ def daily_peaks(documents: DataFrame) -> DataFrame:
     """
 
     def actual(time: str, delay: str) -> Column:
-        return F.expr(f"timestamp_micros(unix_micros({time}) + bigint({delay}) * {micros(MINUTE)})")
+        minutes = f"bigint(least(greatest({delay}, -{_FOREVER_MINUTES}), {_FOREVER_MINUTES}))"
+        return F.expr(f"timestamp_micros(unix_micros({time}) + {minutes} * {micros(MINUTE)})")
 
     runs = latest_documents(documents, "dep_region", "dep_delay", "arr_time", "arr_delay")
     journeys = runs.select(
@@ -54,7 +58,7 @@ def match_inbounds(documents: DataFrame, only: Column | None = None) -> DataFram
 
     ``only`` limits the runs that are matched; any run can still be an inbound.
     """
-    runs = materialise(latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay"))
+    runs = scratch_table(latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay"))
     has_left = F.timestamp_micros(F.unix_micros("dep_time") + 1)
     inbounds = runs.select(
         F.col("arr_station").alias("dep_station"),
@@ -109,7 +113,7 @@ def broken_connections(documents: DataFrame) -> DataFrame:
     def actual(time: Column, delay: str) -> Column:
         return (F.unix_micros(time) + F.rint(F.col(delay) * micros(MINUTE))).alias("level")
 
-    runs = materialise(latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay"))
+    runs = scratch_table(latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay"))
     ready = shift("arr_time", MIN_CHANGE)
     arrivals = drop_blank(runs.where("arr_delay IS NOT NULL"), ["arr_station"]).select(
         F.col("arr_station").alias("station"), ready.alias("at"), actual(ready, "arr_delay")

@@ -4,7 +4,7 @@ Every window here runs over rows already reduced to one per day or month, so its
 the calendar and not on how busy a train, region or category is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
@@ -16,7 +16,7 @@ from signalbox.operators.project import drop_blank
 from signalbox.operators.regions import add_region, region_lookup
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table
-from signalbox.workspace import materialise
+from signalbox.workspace import materialise, scratch_table
 
 LOOK_BACK_DAYS = 28
 MIN_BASELINE_DAYS = 14
@@ -26,7 +26,7 @@ MIN_STREAK_DAYS = 3
 
 
 def punctuality_by_month(history: DataFrame) -> DataFrame:
-    """Runs, cancellations and the on-time share per month and category, against the month before."""
+    """Runs, cancellations and on-time share per month and category, against the month before."""
     runs = current_runs(
         history,
         category=null_to_blank("category"),
@@ -108,7 +108,7 @@ def delay_by_note_term(history: DataFrame) -> DataFrame:
 
 def forecast_from_recent_days(history: DataFrame) -> DataFrame:
     """Forecast each run by its train's mean delay in the weeks before, or else the network's."""
-    runs = materialise(current_runs(history, arr_delay=lenient_int("arr_delay")))
+    runs = scratch_table(current_runs(history, arr_delay=lenient_int("arr_delay")))
     network = (
         runs.groupBy("service_day")
         .agg(F.sum("arr_delay").alias("total"), F.count("arr_delay").alias("measured"))
@@ -129,7 +129,7 @@ def forecast_from_recent_days(history: DataFrame) -> DataFrame:
     )
 
 
-def _days_before(key: str):
+def _days_before(key: str) -> WindowSpec:
     by_day = Window.partitionBy(key).orderBy(F.unix_date("service_day"))
     return by_day.rangeBetween(-LOOK_BACK_DAYS, -1)
 

@@ -28,7 +28,11 @@ def shared_train_ids(history: DataFrame) -> DataFrame:
     return (
         _departures(history)
         .groupBy(*RUN_KEY)
-        .agg(F.count("*").alias("row_count"), F.min("minute").alias("first"), F.max("minute").alias("last"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("minute").alias("first"),
+            F.max("minute").alias("last"),
+        )
         .where("first < last")
         .selectExpr(
             *RUN_KEY,
@@ -61,11 +65,10 @@ def timetable_periods(history: DataFrame) -> DataFrame:
 
 
 def gaps_in_weekly_pattern(history: DataFrame) -> DataFrame:
-    """Per day, the trains that ran a week before and a week after, and those of them not on record."""
+    """Per day, the trains that ran a week before and a week after, and how many are missing."""
     same_weekday = Window.partitionBy("train_id", F.weekday("service_day")).orderBy("service_day")
-    gap, next_gap = (
-        F.datediff(F.lead("service_day", ahead).over(same_weekday), "service_day") for ahead in (1, 2)
-    )
+    gap = F.datediff(F.lead("service_day").over(same_weekday), "service_day")
+    next_gap = F.datediff(F.lead("service_day", 2).over(same_weekday), "service_day")
     return (
         dated_rows(drop_blank(history, ["train_id"]))
         .select(*RUN_KEY)

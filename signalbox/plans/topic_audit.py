@@ -16,7 +16,7 @@ from signalbox.operators.messages import decode_messages, scorable_runs
 from signalbox.operators.project import drop_incomplete, evaluate_once
 from signalbox.operators.running import max_before
 from signalbox.sources.tables import read_table, with_rows
-from signalbox.workspace import materialise
+from signalbox.workspace import materialise, scratch_table
 
 SLOW_MILLISECONDS = 60_000
 ALLOWED_HOURS = (1, 3, 6, 12, 24, 48, 96)
@@ -44,13 +44,13 @@ def hourly_lag(messages: DataFrame, slow_milliseconds: int = SLOW_MILLISECONDS)
     )
 
 
-def loss_by_allowed_lateness(messages: DataFrame, hours: Sequence[int] = ALLOWED_HOURS) -> DataFrame:
+def loss_by_lateness(messages: DataFrame, hours: Sequence[int] = ALLOWED_HOURS) -> DataFrame:
     """For each allowance, the messages that depart longer than that before an earlier message.
 
     The topic is one sequence, so its running latest departure is computed in blocks of offsets.
     """
     timed = evaluate_once(decode_messages(messages), dep=F.unix_micros(parse_iso_time("dep_time")))
-    departures = materialise(timed.where("dep IS NOT NULL").select("msg_offset", "dep")).selectExpr(
+    departures = scratch_table(timed.select("msg_offset", "dep").dropna()).selectExpr(
         "*",
         f"shiftright(msg_offset, {_OFFSET_BLOCK_BITS}) AS block",
         f"shiftright(msg_offset, {2 * _OFFSET_BLOCK_BITS}) AS range",
@@ -70,7 +70,7 @@ def hourly_resends(messages: DataFrame) -> DataFrame:
     A burst of the last two kinds is the mark of a producer that restarted and sent its day again.
     """
     version = [*DOCUMENT_KEY, "dep_delay", "arr_delay"]
-    sent = materialise(
+    sent = scratch_table(
         drop_incomplete(decode_messages(messages), DOCUMENT_KEY)
         .groupBy(*version, floor_time("logged_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("messages"))
@@ -94,7 +94,7 @@ def hourly_resends(messages: DataFrame) -> DataFrame:
 
 
 def error_by_unfamiliarity(runs: DataFrame, model: DelayModel) -> DataFrame:
-    """The model's error by the number of labels it has not seen: the price of stale dictionaries."""
+    """The model's error by the number of unseen labels: the price of stale dictionaries."""
     error = F.expr("prediction - arr_delay")
     return (
         predict_delay(runs, model)
@@ -163,7 +163,7 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each choice of watermark would lose."""
-    return loss_by_allowed_lateness(read_table(spark, data_dir, "run_messages"))
+    return loss_by_lateness(read_table(spark, data_dir, "run_messages"))
 
 
 @query

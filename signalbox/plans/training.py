@@ -28,7 +28,7 @@ from signalbox.operators.documents import rmse
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS, dated_rows, training_rows
 from signalbox.operators.ranking import preview
 from signalbox.sources.tables import collect_small, read_table, small_table
-from signalbox.workspace import cached, materialise, scratch_folder
+from signalbox.workspace import cached, materialise, scratch_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,9 @@ FOLDS = 3
 PENALTY_GRID = tuple(
     Penalty(strength, l1_ratio) for strength in (0.01, 0.1, 1.0) for l1_ratio in (0.0, 0.5, 1.0)
 )
+BACKTEST_SCHEMA = (
+    "month_start date, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double"
+)
 
 # The weights of the model that expects a train to arrive as late as it left.
 _CARRY_OVER = tuple(float(term == "dep_delay") for term in TERMS)
@@ -55,7 +58,7 @@ def train_with_holdout(
         encoded, dictionaries = encode_for_training(rows)
         store.replace(fit_delay_model(encoded.where(~is_test), dictionaries, penalty))
         predicted = predict_delay(rows, store.load())
-        scored = materialise(
+        scored = scratch_table(
             predicted.select("row_id", is_test.alias("is_test"), "arr_delay", "prediction")
         )
     held_out = scored.where("is_test")
@@ -99,9 +102,8 @@ def cross_validate(
     """
     rows = training_rows(history).withColumn("fold", F.expr(f"abs(train_number % {FOLDS})"))
     totals, dictionaries = summarise(rows, "fold")
+    dictionaries.require_labels()
     folds = [Moments.of(row) for row in totals.take(FOLDS)]
-    if not folds:
-        raise ValueError("there is no usable row to fit on")
     whole = reduce(operator.add, folds)
 
     def score(penalty: Penalty) -> float | None:
@@ -128,15 +130,14 @@ def backtest(history: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFram
     The history is read once and reduced to cells; only those are copied to the months they train.
     """
     spark = history.sparkSession
-    schema = "month_start date, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double"
     rows = dated_rows(training_rows(history)).withColumn("month", F.trunc("service_day", "month"))
     cells = materialise(label_cells(rows, "month"))
     months = sorted(month for (month,) in collect_small(cells.select("month").distinct(), "months"))
     if len(months) < 2:
-        return small_table(spark, [], schema)
+        return small_table(spark, [], BACKTEST_SCHEMA)
 
     trials = (
-        cells.withColumn("trial", F.explode(F.lit(months[1:])))
+        cells.withColumn("trial", F.explode(F.lit([*map(str, months[1:])]).cast("array<date>")))
         .where("month <= trial")
         .withColumn("is_test", F.expr("month = trial"))
     )
@@ -148,7 +149,7 @@ def backtest(history: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFram
         train, test = moments[month, False], moments[month, True]
         errors = test.rmse(*train.fit(penalty)), test.rmse(0, _CARRY_OVER)
         results.append((month, train.row_count, test.row_count, *errors))
-    return small_table(spark, results, schema)
+    return small_table(spark, results, BACKTEST_SCHEMA)
 
 
 @query

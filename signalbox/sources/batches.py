@@ -1,5 +1,7 @@
 """A table that grows by numbered batches, so that writing a batch again doubles nothing."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,17 @@ from signalbox.sources.files import Folder
 from signalbox.sources.tables import small_table, store_table
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch of one streaming query. The id lasts as long as the checkpoint."""
+
+    query_id: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.number:010d}-{self.query_id}"
+
+
 class BatchTable:
     """A Parquet table with one folder per batch."""
 

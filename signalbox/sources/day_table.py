@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalbox.operators.dedupe import last_seen
+from signalbox.sources.batches import Batch
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import arrange_for_folders, collect_small, small_table
 from signalbox.workspace import cached
@@ -21,14 +21,6 @@ _NOTE = "_last_merge.json"
 _UNDO = "_undo"
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch of one streaming query."""
-
-    query_id: str
-    number: int
-
-
 class DayTable:
     """A table partitioned by the date column ``day``. It may have one writer at a time.
 
@@ -48,6 +40,10 @@ class DayTable:
         """The days that have a folder; None stands for the rows without a day."""
         return [_parse_day(path.rpartition("=")[2]) for path in self.folder.paths(f"{self.day}=*")]
 
+    def days_of(self, rows: DataFrame) -> list[Day]:
+        """The days that ``rows`` belong to."""
+        return [day for (day,) in collect_small(rows.select(self.day).distinct(), "days")]
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The whole table, or some days without listing the others."""
         if days is None:
@@ -94,14 +90,14 @@ class DayTable:
         Pass ``batch`` when combining twice would count twice; a replay is then skipped. ``reach``
         names further days that updates of the given days may change.
         """
-        last_batch = self._recover()
+        last_batch = self.recover()
         if batch and last_batch:
             if batch.query_id != last_batch.query_id:
                 raise ValueError(f"{self.folder.path} was built from another checkpoint")
             if batch.number <= last_batch.number:
                 return []
         with cached(updates):
-            days = [day for (day,) in collect_small(updates.select(self.day).distinct(), "days")]
+            days = self.days_of(updates)
             if not days:
                 return []
             if reach:
@@ -113,6 +109,19 @@ class DayTable:
             self._note(batch or last_batch)
         return days
 
+    def recover(self) -> Batch | None:
+        """Undo a merge that was stopped, and return the last batch that was merged in full."""
+        text = self.folder.read_note(_NOTE)
+        if text is None:
+            return None
+        note = json.loads(text)
+        batch = note["batch"] and Batch(*note["batch"])
+        if note["open_days"]:
+            days = self._stored(map(_parse_day, note["open_days"]))
+            self._rewrite(self._undo_rows() if note["undo"] else self._empty(), days)
+            self._note(batch)
+        return batch
+
     def _name(self, day: Day) -> str:
         return f"{self.day}={day or _NO_DAY}"
 
@@ -126,6 +135,7 @@ class DayTable:
         return small_table(self.spark, [], self.schema)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self.folder.require_replaceable()
         writer = arrange_for_folders(rows.select(*self.schema.names), self.day).write
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.folder.path, mode="overwrite", partitionBy=self.day
@@ -158,19 +168,6 @@ class DayTable:
         }
         self.folder.write_note(_NOTE, json.dumps(note))
 
-    def _recover(self) -> Batch | None:
-        """Undo a merge that was stopped, and return the last batch that was merged in full."""
-        text = self.folder.read_note(_NOTE)
-        if text is None:
-            return None
-        note = json.loads(text)
-        batch = note["batch"] and Batch(*note["batch"])
-        if note["open_days"]:
-            days = self._stored(map(_parse_day, note["open_days"]))
-            self._rewrite(self._undo_rows() if note["undo"] else self._empty(), days)
-            self._note(batch)
-        return batch
-
 
 def _parse_day(text: str) -> Day:
     return None if text == _NO_DAY else date.fromisoformat(text)

@@ -1,7 +1,13 @@
 """Listing folders and keeping small notes, on any file system that Spark can reach."""
 
+import itertools
+import re
+
 from pyspark.sql import SparkSession
 
+_TABLE_ENTRY = re.compile(r"_|\.spark-staging-|\..*\.crc$|part-|\w+=")
+_INSPECTED_ENTRIES = 1000
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store, through Hadoop's file system API."""
@@ -44,6 +50,13 @@ class Folder:
                 sizes.append(file.getLen())
         return sizes
 
+    def require_replaceable(self) -> None:
+        """Fail if the folder holds anything but a table, so that a wrong path destroys nothing."""
+        entries = self._files.listStatus(self._root) if self.exists() else []
+        for entry in itertools.islice(entries, _INSPECTED_ENTRIES):
+            if not _TABLE_ENTRY.match(name := entry.getPath().getName()):
+                raise FileExistsError(f"will not replace {self.path}: {name} is no part of a table")
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
         if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):

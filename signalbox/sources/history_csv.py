@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from signalbox.schemas import RUN_FIELDS, WIRE_KEYS
+from signalbox.sources.files import Folder
 from signalbox.sources.positions import number_rows, with_file_split
 
 # Quotes are doubled, backslashes are plain text and nothing is trimmed.
@@ -40,12 +41,14 @@ def read_history_inferred(spark: SparkSession, path: str, multiline: bool = Fals
     type would change data: a station called ``007`` would turn into 7 and ``1e2`` into 100.
     """
     inferred = _reader(spark, multiline).csv(path, inferSchema=True)
-    types = {key: t for key, t in inferred.dtypes if key in _NUMERIC_KEYS and t in ("int", "bigint")}
+    whole = {key: kind for key, kind in inferred.dtypes if kind in ("int", "bigint")}
+    types = {key: kind for key, kind in whole.items() if key in _NUMERIC_KEYS}
     return _read(_reader(spark, multiline), path, inferred.columns, types)
 
 
 def write_history(runs: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write runs under the wire-key header. With ``folders``, only those written are replaced."""
+    Folder(runs.sparkSession, path).require_replaceable()
     writer = runs.withColumnsRenamed(WIRE_KEYS).write.partitionBy(*folders)
     writer.options(**CSV_DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(
         path, mode="overwrite"

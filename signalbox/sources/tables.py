@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalbox.schemas import TABLE_SCHEMAS
@@ -58,6 +57,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as stored."""
+    Folder(rows.sparkSession, path).require_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -75,8 +75,8 @@ def small_table(
 ) -> DataFrame:
     """A table of a few local values, such as a model's weights, that needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), struct.names), struct)
 
 
 def with_rows(table: DataFrame, rows: Iterable[Sequence]) -> DataFrame:

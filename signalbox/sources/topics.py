@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.wire import payload_text
 from signalbox.schemas import TABLE_SCHEMAS
+from signalbox.sources.batches import Batch
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import stream_parquet
 
@@ -17,9 +18,9 @@ _PARTITION_BITS = 48
 
 
 class Publisher(Protocol):
-    """Anything that takes numbered batches of messages."""
+    """Anything that takes batches of messages."""
 
-    def publish(self, messages: DataFrame, batch_number: int) -> None:
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Publish the ``payload`` of every row."""
 
 
@@ -45,11 +46,11 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, spread over all cores even if it has a single partition."""
-        cores = spark.sparkContext.defaultParallelism
-        reader = spark.readStream.format("kafka").options(**self.read_options(), minPartitions=cores)
+        options = {**self.read_options(), "minPartitions": spark.sparkContext.defaultParallelism}
+        reader = spark.readStream.format("kafka").options(**options)
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame, batch_number: int) -> None:
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Send keyless messages."""
         records = messages.select(F.col("payload").alias("value"))
         records.write.format("kafka").options(**self.write_options()).save()
@@ -72,16 +73,16 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages there are and those to come."""
-        return _from_lines(spark.readStream.option("recursiveFileLookup", True).text(self._made(spark)))
+        return _from_lines(spark.readStream.text(self._made(spark), recursiveFileLookup=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages there are."""
-        return _from_lines(spark.read.option("recursiveFileLookup", True).text(self._made(spark)))
+        return _from_lines(spark.read.text(self._made(spark), recursiveFileLookup=True))
 
-    def publish(self, messages: DataFrame, batch_number: int) -> None:
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Publish a batch exactly once: it is written out of sight and then renamed."""
         folder = Folder(messages.sparkSession, self.path)
-        name = f"batch-{batch_number:010d}"
+        name = f"batch-{batch}"
         if not folder.has(name):
             lines = messages.select(payload_text("payload"))
             lines.write.mode("overwrite").text(f"{folder.path}/_{name}")
@@ -103,7 +104,7 @@ def _from_lines(lines: DataFrame) -> DataFrame:
 class ConsoleEcho:
     """Prints messages to standard output, for debugging a small feed."""
 
-    def publish(self, messages: DataFrame, batch_number: int) -> None:
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Print one message per line, fetching one partition at a time."""
         for (text,) in messages.select(payload_text("payload")).toLocalIterator():
             sys.stdout.write(f"{text}\n")

@@ -55,7 +55,7 @@ def start_station_alerts(messages: DataFrame, output: str, schedule: Schedule) -
         "dep_station",
         "train_id",
         F.window("dep_time", ALERT_WINDOW, ALERT_STEP),
-        F.expr(f"explode(if(dep_delay > {LATE_MINUTES}, array(false, true), array(false))) AS late"),
+        F.expr(f"explode(array_distinct(array(false, dep_delay > {LATE_MINUTES}))) AS late"),
     )
     windows = (
         marks.dropDuplicates()
@@ -145,10 +145,11 @@ def start_repeat_late_alerts(messages: DataFrame, output: str, schedule: Schedul
     departs, departed = F.col("dep_time"), F.col("previous_dep_time")
     # Spark works out what to forget from interval bounds. Intervals follow the session's calendar,
     # so these leave an hour to spare around the exact bounds.
+    loose = departed + (NEXT_DAY_EARLIEST - HOUR), departed + (NEXT_DAY_LATEST + HOUR)
     pairs = current.join(
         previous.toDF("previous_train_id", "previous_dep_time", "next_slot"),
         F.expr("train_id = previous_train_id AND slot = next_slot")
-        & departs.between(departed + (NEXT_DAY_EARLIEST - HOUR), departed + (NEXT_DAY_LATEST + HOUR))
+        & departs.between(*loose)
         & departs.between(shift(departed, NEXT_DAY_EARLIEST), shift(departed, NEXT_DAY_LATEST)),
     )
     return append_to_table(pairs.select("train_id", departs, departed), output, schedule)

@@ -2,39 +2,44 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalbox.functions.times import FEED_ZONE
 from signalbox.models.linear import DelayModel
 from signalbox.operators.dedupe import new_runs
 from signalbox.operators.feed import (
     REJECT_SCHEMA,
+    RUN_KEY,
     TRAIN_KEY,
-    VALID_LINE_SCHEMA,
     first_lines_and_rejects,
     to_events,
     to_messages,
 )
 from signalbox.operators.regions import region_lookup
-from signalbox.sources.batches import BatchTable
+from signalbox.sources.batches import Batch, BatchTable
+from signalbox.sources.day_table import DayTable
 from signalbox.sources.region_map import read_region_map
 from signalbox.sources.snapshots import number_lines, stream_snapshots
 from signalbox.sources.topics import FolderTopic, KafkaTopic, Publisher
-from signalbox.streaming.runner import Schedule, StreamJob
+from signalbox.streaming.runner import Schedule, StreamJob, for_each_batch
 from signalbox.streaming.scoring import start_scoring
 from signalbox.workspace import materialise
 
 POLL_INTERVAL = "120 seconds"
 
+_PUBLISHED_SCHEMA = "train_id string, batch string, service_day date"
+
 
 @dataclass(frozen=True)
 class Feed:
     """Where the feed comes from and how it is published.
 
-    ``state`` is a folder for the lines already published and for the quarantine; it belongs with
-    the stream's checkpoint. Under the default ``key`` a train is published once and for all, and
-    under ``RUN_KEY`` once per service day.
+    ``state`` is a folder for the keys already published and for the quarantine. Under the default
+    ``key`` a train is published once and for all, and under ``RUN_KEY`` once per service day.
     """
 
     landing: str
@@ -44,9 +49,9 @@ class Feed:
     zone: str = FEED_ZONE
     retire_to: str | None = None
 
-    def published(self, spark: SparkSession) -> BatchTable:
-        """The first line of every key that has been published."""
-        return BatchTable(spark, f"{self.state}/published", VALID_LINE_SCHEMA)
+    def published(self, spark: SparkSession) -> DayTable:
+        """The runs that have been published, each with the batch that did so."""
+        return DayTable(spark, f"{self.state}/published", StructType.fromDDL(_PUBLISHED_SCHEMA))
 
     def quarantine(self, spark: SparkSession) -> BatchTable:
         """The invalid lines, with their reasons."""
@@ -62,25 +67,31 @@ def start_ingest(
 ) -> StreamJob:
     """Publish the first valid line of each train in the snapshots as they land.
 
-    A batch is compared only with what earlier batches published, so a replay after a stop arrives
+    A batch is compared only with what other batches published, so a replay after a stop arrives
     at the same messages. One stream feeds the topic, the quarantine and the echo, which makes it
     safe to retire a snapshot as soon as its batch is done.
     """
     regions = region_lookup(materialise(read_region_map(spark, feed.region_map)))
     published, quarantine = feed.published(spark), feed.quarantine(spark)
 
-    def publish(raw: DataFrame, number: int) -> None:
+    def unpublished(firsts: DataFrame, batch: Batch) -> DataFrame:
+        published.recover()
+        seen = published.read(published.days_of(firsts) if published.day in feed.key else None)
+        return materialise(new_runs(firsts, seen.where(F.col("batch") != str(batch)), feed.key))
+
+    def publish(raw: DataFrame, batch: Batch) -> None:
         firsts, rejects = first_lines_and_rejects(number_lines(raw), feed.key)
-        quarantine.write(rejects, number)
-        new = published.write(new_runs(firsts, published.read(before=number), feed.key), number)
-        messages = to_messages(to_events(new, regions, feed.zone))
-        if echo:
-            messages = materialise(messages)
-            echo.publish(messages, number)
-        topic.publish(messages, number)
+        quarantine.write(rejects, batch.number)
+        new = unpublished(firsts, batch)
+        if new.isEmpty():
+            return
+        messages = to_messages(to_events(new, regions, feed.zone), F.lit(datetime.now(UTC)))
+        for target in filter(None, [topic, echo]):
+            target.publish(messages, batch)
+        published.upsert(new.select(*RUN_KEY, F.lit(str(batch)).alias("batch")), RUN_KEY)
 
     snapshots = stream_snapshots(spark, feed.landing, feed.retire_to)
-    return StreamJob([schedule.start(snapshots.writeStream.foreachBatch(publish))])
+    return StreamJob([schedule.start(for_each_batch(snapshots, publish))])
 
 
 def start_live_system(

@@ -18,6 +18,7 @@ from signalbox.models.dictionaries import Dictionaries, index_keep
 from signalbox.models.linear import DEFAULT_PENALTY, DelayModel, Penalty, predict_delay
 from signalbox.models.moments import Moments, moments_of_rows, summarise
 from signalbox.models.store import ModelStore
+from signalbox.operators.documents import rmse
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.operators.messages import scorable_runs
 from signalbox.sources.day_table import DayTable
@@ -47,7 +48,8 @@ class PromotionRule:
 
     def favours(self, labelled: int, serving_rmse: float, challenger_rmse: float) -> bool:
         """Whether the challenger cut the error by the required share on enough messages."""
-        return labelled >= self.min_labelled and challenger_rmse < (1 - self.min_gain) * serving_rmse
+        is_better = challenger_rmse < (1 - self.min_gain) * serving_rmse
+        return is_better and labelled >= self.min_labelled
 
 
 DEFAULT_RULE = PromotionRule()
@@ -63,15 +65,15 @@ class Baseline:
 
     @classmethod
     def prepare(cls, history: DataFrame, incumbent: DelayModel, folder: str) -> "Baseline":
-        """Compute the baseline on the first start, and read the same one back on every later one."""
+        """Compute the baseline on the first start; every later start reads the same one."""
         spark = history.sparkSession
         store = ModelStore(spark, folder)
         if not Folder(spark, folder).has("moments/_SUCCESS"):
             store.replace(incumbent)
             totals, fitted = summarise(training_rows(history))
-            store_table(fitted.table, f"{folder}/labels")
+            fitted.save(f"{folder}/labels")
             store_table(totals, f"{folder}/moments")
-        dictionaries = Dictionaries.of(spark.read.parquet(f"{folder}/labels"))
+        dictionaries = Dictionaries.load(spark, f"{folder}/labels")
         moments = Moments.of(spark.read.parquet(f"{folder}/moments").first())
         return cls(store.load(), dictionaries, moments)
 
@@ -96,7 +98,7 @@ def daily_evidence(messages: DataFrame, baseline: Baseline) -> DataFrame:
     return (
         index_keep(labelled, baseline.dictionaries, LABEL_FIELDS)
         .groupBy(utc_day("logged_at").alias("log_day"))
-        .agg(moments_of_rows(), F.expr("sqrt(avg(pow(prediction - arr_delay, 2))) AS incumbent_rmse"))
+        .agg(moments_of_rows(), rmse(F.expr("prediction - arr_delay")).alias("incumbent_rmse"))
     )
 
 
@@ -110,8 +112,9 @@ def hold_trials(
         today = Moments.of(day)
         if seen.row_count:
             fitted = seen.fit(rule.penalty)
-            serving_rmse = today.rmse(serving.intercept, serving.weights) if winners else day.incumbent_rmse
-            errors = serving_rmse, today.rmse(*fitted)
+            # The incumbent has dictionaries of its own, so the day's sums cannot judge it.
+            by_sums = today.rmse(serving.intercept, serving.weights)
+            errors = (by_sums if winners else day.incumbent_rmse), today.rmse(*fitted)
             promoted = rule.favours(today.row_count, *errors)
             counts = today.row_count, seen.row_count
             trials.append((day.log_day, *counts, serving.model_id, *errors, promoted))

@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from signalbox.sources.day_table import Batch, Combine, Day, DayTable
+from signalbox.sources.batches import Batch
+from signalbox.sources.day_table import Combine, Day, DayTable
 from signalbox.workspace import scratch_folder
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -17,7 +18,7 @@ class Schedule:
     """Where a stream keeps its progress, and how often it looks for input.
 
     Without ``every`` (such as ``"120 seconds"``), it works off what is there and stops. Started
-    again with the same checkpoint, it carries on where it left off.
+    again with the same checkpoint and output, it carries on where it left off.
     """
 
     checkpoint: str
@@ -65,6 +66,24 @@ def run_once(start: Callable[..., StreamJob], stream: DataFrame, *inputs: object
     return start(stream, *inputs, f"{folder}/output", Schedule(f"{folder}/checkpoint")).result()
 
 
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], object]
+) -> DataStreamWriter:
+    """Like ``foreachBatch``, but ``handle`` also learns which query a batch belongs to."""
+    context = stream.sparkSession.sparkContext
+
+    def identify(rows: DataFrame, number: int) -> None:
+        handle(rows, Batch(context.getLocalProperty(_QUERY_ID_PROPERTY), number))
+
+    return stream.writeStream.foreachBatch(identify)
+
+
+def write_debug(stream: DataFrame, schedule: Schedule) -> StreamJob:
+    """Print the first rows of each batch, for a look at a stream before it is given a sink."""
+    writer = stream.writeStream.format("console").option("truncate", False)
+    return StreamJob([schedule.start(writer)])
+
+
 def append_to_table(
     stream: DataFrame, path: str, schedule: Schedule, folders: Sequence[str] = ()
 ) -> StreamJob:
@@ -100,10 +119,8 @@ def merge_into_table(
     The table is the only state: nothing is held between batches, and a batch reads only the days
     that it can change.
     """
-    context = stream.sparkSession.sparkContext
 
-    def merge(rows: DataFrame, number: int) -> None:
-        batch = Batch(context.getLocalProperty(_QUERY_ID_PROPERTY), number)
+    def merge(rows: DataFrame, batch: Batch) -> None:
         table.merge(summarise(rows), combine, batch, reach)
 
-    return StreamJob([schedule.start(stream.writeStream.foreachBatch(merge))], table.read)
+    return StreamJob([schedule.start(for_each_batch(stream, merge))], table.read)

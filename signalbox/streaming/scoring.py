@@ -1,6 +1,7 @@
 """Applying models to the messages on the topic.
 
-An ``index`` is either ``es://host:port/name`` or the path of a Parquet table.
+An ``index`` is either ``es://host:port/name`` or the path of a Parquet table. Plain scoring also
+takes ``console``, which only prints.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,19 @@ from signalbox.sources.batches import BatchTable
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.search_index import INDEX_SCHEME, SearchIndex
 from signalbox.sources.tables import collect_small, read_table, stream_table
-from signalbox.streaming.runner import Schedule, StreamJob, append_to_table, run_once
+from signalbox.streaming.runner import Schedule, StreamJob, append_to_table, run_once, write_debug
 from signalbox.workspace import scratch_folder
 
+CONSOLE = "console"
 SCORED_SCHEMA = (
     "msg_offset bigint, category string, dep_region string, train_number double, "
     "dep_station string, dep_delay double, arr_station string, arr_delay double, "
     "prediction double, dep_time string, arr_time string, train_id string"
 )
 
+# Messages from a folder have no offset, and count in the order they were logged.
+_TOPIC_ORDER = ("msg_offset", "logged_at")
+
 
 def score_messages(messages: DataFrame, model: DelayModel) -> DataFrame:
     """One document per scorable message, in a batch or on a stream. Nothing is shuffled."""
@@ -44,6 +49,8 @@ def start_scoring(
 ) -> StreamJob:
     """Append a document to the index for every scorable message, however late or repeated."""
     scored = score_messages(messages, model)
+    if index == CONSOLE:
+        return write_debug(scored, schedule)
     if index.startswith(INDEX_SCHEME):
         return StreamJob([schedule.start(SearchIndex.at(index).appender(scored))])
     return append_to_table(scored, index, schedule)
@@ -56,10 +63,11 @@ def start_keyed_scoring(
 
     Replaying the topic ends in the same documents, so even a lost checkpoint does no harm.
     """
-    scored = score_messages(messages, model)
+    predicted = predict_delay(scorable_runs(messages), model)
+    scored = predicted.select(*_TOPIC_ORDER, *DOCUMENT_KEYS)
 
     def newest(rows: DataFrame) -> DataFrame:
-        return last_seen(rows, DOCUMENT_KEY, ["msg_offset"]).withColumns(
+        return last_seen(rows, DOCUMENT_KEY, _TOPIC_ORDER).withColumns(
             {
                 "document_id": document_id(*DOCUMENT_KEY),
                 "service_day": service_day(parse_iso_time("dep_time")),
@@ -74,7 +82,7 @@ def start_keyed_scoring(
     table = DayTable(messages.sparkSession, index, newest(scored).schema)
 
     def upsert(rows: DataFrame, _: int) -> None:
-        table.upsert(newest(rows), ["document_id"], ["msg_offset", "document_id"])
+        table.upsert(newest(rows), DOCUMENT_KEY, _TOPIC_ORDER)
 
     return StreamJob([schedule.start(scored.writeStream.foreachBatch(upsert))], table.read)
 
@@ -87,7 +95,8 @@ def score_as_of_arrival(runs: DataFrame, store: ModelStore) -> DataFrame:
         f"if(unix_micros(logged_at) >= {saved_at}, {model_id}L, NULL)"
         for saved_at, model_id in sorted(collect_small(takeovers, "models"), reverse=True)
     ]
-    chosen = runs.withColumn("model_id", F.expr(f"coalesce({', '.join([*choices, 'bigint(NULL)'])})"))
+    current = F.expr(f"coalesce({', '.join([*choices, 'bigint(NULL)'])})")
+    chosen = runs.withColumn("model_id", current)
     encoded = index_keep(chosen, Dictionaries.of(store.labels(), "model_id"), LABEL_FIELDS)
     prediction = linear_prediction(F.col("intercept"), [F.col(name) for name in WEIGHT_COLUMNS])
     return Lookup.measure(weights).join(encoded, ["model_id"]).withColumn("prediction", prediction)
@@ -123,7 +132,8 @@ def start_serving(
 ) -> StreamJob:
     """Append documents scored by the store's newest model, each with its count of unseen labels."""
     scored = predict_delay(scorable_runs(messages), store.load())
-    return append_to_table(scored.select("msg_offset", *DOCUMENT_KEYS, "unseen_count"), output, schedule)
+    documents = scored.select("msg_offset", *DOCUMENT_KEYS, "unseen_count")
+    return append_to_table(documents, output, schedule)
 
 
 @query

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if not current or urlsplit(folder).path not in current:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def _temporary_folder() -> str:
@@ -43,11 +46,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
+    """Compute ``rows`` once and checkpoint them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for results as long as the input: Parquet is far more compact."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several passes. Lost blocks are recomputed."""

@@ -30,6 +30,7 @@ ODD_NUMBERS = [
 ODD_FEED_TIMES = [
     *("", "31/02/2024 10:00:00", "01/10/2024", "1/10/24 10:00:00", "01/10/2024 24:00:00"),
     *(" 01/10/2024 10:00:00", "01/10/2024 10:00:60", "2024-10-01 10:00:00", "29/2/2024 0:0:0"),
+    *("1/1/0024 1:1:1", "5/10/0224 10:00:00", "10/10/1582 0:0:0", "1/6/9999 23:00:00"),
 ]
 ODD_ISO_TIMES = [
     *("", "17/11/2024 09:13:00", "2024-11-17T09:13:00Z", "2024-02-30T09:13:00.000Z"),
@@ -170,7 +171,7 @@ class _Maker(random.Random):
         if self.random() < 0.05:
             event[key.upper()] = event.pop(key)
         text = json.dumps(event, ensure_ascii=self.random() < 0.5)
-        broken = [text[:-1], text[:60], f"[{text}]", text + text, f"{text} x", "", "{}", "null", "7"]
+        broken = [text[:-1], text[:60], f"[{text}]", text * 2, f"{text} x", "", "{}", "null", "7"]
         return self.mostly(self.mostly(text, [*broken, f" {text}\n"]).encode(), [None], 0.01)
 
     def run_messages(self) -> list[tuple]:
@@ -219,7 +220,8 @@ class _Maker(random.Random):
 
     def model_labels(self) -> list[tuple]:
         stations = sorted({*COMMON_STATIONS, *ODD_STATIONS})
-        choices = {"dep_station": stations, "arr_station": stations, "category": ["RL", "RX", "", "*"]}
+        categories = ["RL", "RX", "", "*"]
+        choices = {"dep_station": stations, "arr_station": stations, "category": categories}
         return [
             (model_id, field, label, index)
             for model_id in (2, 3, 5, 2**40)

@@ -20,7 +20,7 @@ POLLS = {
         "ZZ,007,TORVENTO  ALTO,4/7/2024 9:05:00,2,ALBORA,4/7/2024 9:25:00,2.5,,",
     ],
 }
-REGIONS = {"ALBORA": "Zuvaria", "BRENNOVA": "Zuvaria", "NULL": "Nerbasca", "TORVENTO ALTO": "Veskia"}
+REGIONS = {"ALBORA": "Zuvaria", "NULL": "Nerbasca", "TORVENTO ALTO": "Veskia"}
 
 
 def land(folder: Path, *names: str) -> str:

@@ -44,7 +44,9 @@ def test_late_probabilities_rank_and_are_calibrated(spark, medium_data):
     assert rmse(probability - late) < 0.8 * rmse((train["arr_delay"] > 5).mean() - late)
 
 
-@pytest.mark.parametrize("job", [challengers.challenge_with_kinds, challengers.classify_late_arrivals])
+@pytest.mark.parametrize(
+    "job", [challengers.challenge_with_kinds, challengers.classify_late_arrivals]
+)
 def test_held_out_labels_influence_nothing(spark, odd_data, tmp_path, job):
     history = read_table(spark, odd_data, "run_history").where("arr_delay RLIKE '^[0-9]{1,3}$'")
     is_test = feed_day("dep_time") >= challengers.FIRST_TEST_DAY

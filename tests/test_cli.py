@@ -11,7 +11,7 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def signalbox(spark, tmp_path, capsys):
-    """Run a command line, in which ``@`` stands for the test's folder, and return what it prints."""
+    """Run a command line, with ``@`` for the test's folder, and return what it prints."""
     land(tmp_path)
     runs = [f"RL,{n},ALBORA,,{n % 9},BRENNOVA,,{n % 9 + 2},," for n in range(1, 200)]
     (tmp_path / "history.csv").write_text("\n".join([",".join(WIRE_KEYS.values()), *runs]))
@@ -61,7 +61,7 @@ def test_stages_run_as_separate_commands(spark, signalbox, tmp_path):
 
 
 def test_a_backfill_can_be_labelled_with_a_saved_clustering(spark, signalbox, tmp_path):
-    signalbox("backfill --landing @landing --regions @regions.json --target @days --quarantine @bad")
+    signalbox("backfill --landing @landing --regions @regions.json --target @days --quarantine @q")
     signalbox("cluster --history @history.csv --clustering @clustering")
     signalbox("label --once --source @days --clustering @clustering --output @out --checkpoint @c")
 

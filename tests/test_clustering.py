@@ -56,8 +56,9 @@ def test_refined_centres_keep_their_ids(spark, folder, tmp_path):
         if np.linalg.norm(centres - before, axis=1).max() <= 1e-4:
             break
     sizes = np.bincount(nearest(points, centres)[0], minlength=len(saved))
+    history = read_table(spark, folder, "run_history")
 
-    refined = clusters.refresh_clustering(read_table(spark, folder, "run_history"), saved, str(tmp_path))
+    refined = clusters.refresh_clustering(history, saved, str(tmp_path))
 
     assert_rows(refined, zip(saved, *centres.T, sizes, strict=True))
     stored = Clustering.load(spark, str(tmp_path)).centres
@@ -90,7 +91,8 @@ def test_reported_centres_are_the_means_of_their_rows_in_plain_units(spark, fold
     owners, _ = nearest(points, centres.to_numpy())
     for centre in report[report["feature"] == "arr_delay"].itertuples():
         own = delays[owners == centre.cluster_id]
-        assert (centre.cluster_size, centre.plain_value) == pytest.approx((len(own), own.mean()), abs=0.01)
+        assert centre.cluster_size == len(own)
+        assert centre.plain_value == pytest.approx(own.mean(), abs=0.01)
 
 
 def test_silhouettes_equal_those_from_all_pairs(spark, odd_data):
@@ -110,5 +112,7 @@ def test_silhouettes_equal_those_from_all_pairs(spark, odd_data):
 
 
 def test_an_empty_history_is_refused(spark, tmp_path):
+    history = small_table(spark, [], TABLE_SCHEMAS["run_history"])
+
     with pytest.raises(ValueError, match="no usable row"):
-        clusters.cluster_history(small_table(spark, [], TABLE_SCHEMAS["run_history"]), str(tmp_path))
+        clusters.cluster_history(history, str(tmp_path))

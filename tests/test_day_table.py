@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalbox.sources.day_table import Batch, DayTable
+from signalbox.sources.batches import Batch
+from signalbox.sources.day_table import DayTable
 from signalbox.sources.tables import small_table
 from tests.support import assert_rows
 
@@ -87,8 +88,9 @@ def test_a_table_that_was_never_written_is_empty(spark, rows, tmp_path):
 def test_a_busy_day_is_written_by_several_tasks(spark, table, setting, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     day = F.when(F.col("id") < 100, MONDAY).otherwise(TUESDAY).alias("service_day")
+    rows = spark.range(8000).select(F.expr("string(id) AS key"), F.expr("id AS amount"), day)
 
-    table.replace(spark.range(8000).select(F.expr("string(id) AS key"), F.lit(2**40).alias("amount"), day))
+    table.replace(rows)
 
     assert len(list(tmp_path.glob(f"table/*={MONDAY}/part-*"))) == 1
     assert len(list(tmp_path.glob(f"table/*={TUESDAY}/part-*"))) == 8

@@ -69,7 +69,9 @@ def test_an_unseen_label_gets_the_dictionary_size_or_stops_the_job(spark):
     live = small_table(spark, zip("acB"), "category string")
     dictionaries = fit_labels(known, ["category"])
 
-    assert_rows(index_keep(live, dictionaries, ["category"]), [("a", 1, 0), ("c", 2, 0), ("B", 3, 1)])
+    kept = index_keep(live, dictionaries, ["category"])
+
+    assert_rows(kept, [("a", 1, 0), ("c", 2, 0), ("B", 3, 1)])
     with pytest.raises(Exception, match="unseen category label: B"):
         index_strict(live, dictionaries, ["category"]).collect()
 
@@ -118,9 +120,11 @@ def test_released_weights(spark, folder):
     terms = training.refit_delay_weights(spark, folder).toPandas()
 
     assert terms["weight"].tolist() == pytest.approx([intercept, *weights])
-    assert terms["effect"].tolist() == pytest.approx([np.nan, *weights * x.std(axis=0)], nan_ok=True)
+    effects = [np.nan, *weights * x.std(axis=0)]
+    assert terms["effect"].tolist() == pytest.approx(effects, nan_ok=True)
     assert set(terms["row_count"]) == {len(rows)}
-    assert terms["rmse"].unique() == pytest.approx([rmse(intercept + x @ weights - rows["arr_delay"])])
+    error = rmse(intercept + x @ weights - rows["arr_delay"])
+    assert terms["rmse"].unique() == pytest.approx([error])
 
 
 def test_a_constant_label_gives_no_weights(spark, store):
@@ -164,7 +168,8 @@ def test_a_backtest_sees_only_earlier_months(spark, folder):
     for month in sorted(set(months))[1:]:
         train, test = rows[months < month], rows[months == month]
         model = elastic_net(features(train, train), train["arr_delay"])
-        errors = [guess - test["arr_delay"] for guess in (predict(model, features(test, train)), test["dep_delay"])]
+        guesses = predict(model, features(test, train)), test["dep_delay"]
+        errors = [guess - test["arr_delay"] for guess in guesses]
         expected.append((month, len(train), len(test), *map(rmse, errors)))
 
     assert_rows(training.backtest_delay_model(spark, folder), expected)
@@ -187,7 +192,8 @@ def test_the_split_keeps_runs_together_and_never_moves_them(spark, folder):
 
     split = model_inputs.holdout_split(spark, folder)
 
-    assert_rows(split.drop("is_test"), rows_of(select("SELECT row_id, train_number, service_day FROM usable", folder)))
+    usable = select("SELECT row_id, train_number, service_day FROM usable", folder)
+    assert_rows(split.drop("is_test"), rows_of(usable))
     sides = set(rows_of(split.drop("row_id")))
     assert len(sides) == len({side[:2] for side in sides})
     assert np.mean([side[2] for side in sides]) == pytest.approx(0.2, abs=2 / len(sides) ** 0.5)
@@ -220,6 +226,16 @@ def test_replacing_leaves_a_single_model(spark, odd_data, store):
     assert store.labels().count() == second.dictionaries.table.count()
 
 
+def test_a_loaded_model_outlives_its_files(spark, odd_data, store):
+    first, second, *_ = ModelStore(spark, odd_data).load_all()
+    store.replace(first)
+    serving = store.load()
+
+    store.replace(second)
+
+    assert_rows(serving.dictionaries.table, rows_of(first.dictionaries.table))
+
+
 def test_an_imported_mllib_model_predicts_as_mllib_does(spark, small_data, tmp_path):
     rows = training_rows(read_table(spark, small_data, "run_history"))
     indexed = rows
@@ -228,13 +244,14 @@ def test_an_imported_mllib_model_predicts_as_mllib_does(spark, small_data, tmp_p
         fitted = indexer.fit(rows.where("row_id < 500"))
         fitted.save(str(tmp_path / field))
         indexed = fitted.transform(indexed)
-    regression = LinearRegression(labelCol="arr_delay", regParam=0.1).fit(assemble(indexed, FEATURES))
+    vectors = assemble(indexed, FEATURES)
+    regression = LinearRegression(labelCol="arr_delay", regParam=0.1).fit(vectors)
     regression.save(str(tmp_path / "regression"))
 
     indexers = [str(tmp_path / field) for field in LABEL_FIELDS]
     model = import_mllib_model(spark, str(tmp_path / "regression"), indexers)
 
-    expected = regression.transform(assemble(indexed, FEATURES)).select("row_id", "prediction")
+    expected = regression.transform(vectors).select("row_id", "prediction")
     assert_rows(predict_delay(rows, model).select("row_id", "prediction"), rows_of(expected))
 
 
@@ -245,11 +262,11 @@ def test_a_refit_serves_only_once_it_has_won(spark, odd_data, tmp_path):
         [(1, leaves, leaves * factor) for leaves in range(count)]
         for factor, count in ((1, 30), (1, 30), (2, 30), (2, 5), (2, 30), (2, 30), (2, 30))
     ]
-    messages = [
-        message(100 * day + place, first_day + timedelta(day), first_day, dep_delay=str(leaves), arr_delay=str(arrives))
-        for day, runs in enumerate(days)
-        for place, (_, leaves, arrives) in enumerate(runs)
-    ]
+    messages = []
+    for day, runs in enumerate(days):
+        for _, leaves, arrives in runs:
+            delays = {"dep_delay": str(leaves), "arr_delay": str(arrives)}
+            messages.append(message(len(messages), first_day + timedelta(day), first_day, **delays))
     saved = ModelStore(spark, odd_data).load()
     incumbent = replace(saved, intercept=0.0, weights=(0.0, 1.0, 0.0, 0.0, 0.0), model_id=7)
     rule, output = promotion.PromotionRule(min_labelled=20), str(tmp_path / "output")
@@ -257,8 +274,8 @@ def test_a_refit_serves_only_once_it_has_won(spark, odd_data, tmp_path):
     def run(part, rows, history, checkpoint):
         write_table(tmp_path, "run_messages", rows, part)
         stream = stream_table(spark, str(tmp_path), "run_messages")
-        inputs = (history_of(spark, history), incumbent)
-        return promotion.start_refitting(stream, *inputs, output, Schedule(checkpoint), rule).result()
+        inputs = (stream, history_of(spark, history), incumbent)
+        return promotion.start_refitting(*inputs, output, Schedule(checkpoint), rule).result()
 
     run("first", messages[:140], days[0], str(tmp_path / "checkpoint"))
     crashed = stopped_before_commit(tmp_path / "checkpoint", tmp_path / "crashed")
@@ -269,6 +286,7 @@ def test_a_refit_serves_only_once_it_has_won(spark, odd_data, tmp_path):
     for day, trial in trials.iterrows():
         seen, today = np.array(sum(days[:day], days[0]), float), np.array(days[day], float)
         challenger = elastic_net(seen[:, :2], seen[:, 2])
-        assert trial["challenger_rmse"] == pytest.approx(rmse(predict(challenger, today[:, :2]) - today[:, 2]))
+        error = rmse(predict(challenger, today[:, :2]) - today[:, 2])
+        assert trial["challenger_rmse"] == pytest.approx(error)
     versions = ModelStore(spark, f"{output}/models").weights().select("model_id", "saved_at")
-    assert_rows(versions.where("model_id > 7"), [(8, datetime(2024, 11, 22)), (9, datetime(2024, 11, 23))])
+    assert rows_of(versions)[1:] == [(8, datetime(2024, 11, 22)), (9, datetime(2024, 11, 23))]

@@ -155,5 +155,7 @@ def test_events_are_encoded_under_their_wire_keys(spark):
 
 
 def test_document_ids_keep_train_and_time_apart(spark):
-    keys = small_table(spark, [("1", "23"), ("12", "3"), ("", "123"), ("1", "23")], "a string, b string")
+    pairs = [("1", "23"), ("12", "3"), ("", "123"), ("1", "23")]
+    keys = small_table(spark, pairs, "a string, b string")
+
     assert keys.select(wire.document_id("a", "b")).distinct().count() == 3

@@ -63,6 +63,16 @@ def test_each_train_is_published_once_across_a_crash(spark, tmp_path):
     assert_rows(rejects, [(7, "bad_dep_time"), (2, "too_few_fields")])
 
 
+def test_a_lost_checkpoint_neither_resends_nor_loses_a_train(spark, tmp_path):
+    feed, topic = feed_in(tmp_path), FolderTopic(str(tmp_path / "topic"))
+
+    for poll in POLLS:
+        land(tmp_path, poll)
+        start_ingest(spark, feed, topic, Schedule(str(tmp_path / f"checkpoint-{poll}"))).wait()
+
+    assert trains_in(tmp_path / "topic") == ALL_TRAINS
+
+
 def test_a_daily_key_publishes_later_days_and_the_echo_shows_them(spark, tmp_path, capsys):
     land(tmp_path)
     feed, topic = feed_in(tmp_path, key=RUN_KEY), FolderTopic(str(tmp_path / "topic"))

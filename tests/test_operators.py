@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.operators import lookup
+from signalbox.operators import lookup, quantiles
 from signalbox.operators.dedupe import first_seen, last_seen, new_runs
 from signalbox.operators.graph import connected_components, follow_to_root
 from signalbox.operators.lookup import Lookup
@@ -65,7 +65,8 @@ def test_first_and_last_rows_are_taken_whole(spark, partitions):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_large_lookup_gives_the_same_rows_without_a_broadcast(spark, setting, how):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = spark.range(0, 300, 1, 6).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 11), 5) AS key")
+    key = "nullif(if(id % 3 = 0, 0, id % 11), 5) AS key"
+    rows = spark.range(0, 300, 1, 6).selectExpr("id", key)
     small = Lookup.measure(spark.range(8).selectExpr("id AS key", "repeat('x', id) AS name"))
     large = Lookup(small.table, lookup.BROADCAST_LIMIT_BYTES + 1)
 
@@ -85,7 +86,8 @@ def test_a_large_lookup_spreads_a_busy_key(spark, setting):
 
 
 def test_running_values_carry_across_blocks(spark, chance):
-    rows = [(key, at, chance.randint(-9, 9)) for key in "ab" for at in chance.sample(range(900), 150)]
+    places = [(key, at) for key in "ab" for at in chance.sample(range(900), 150)]
+    rows = [(*place, chance.randint(-9, 9)) for place in places]
     table = small_table(spark, rows, "key string, at int, value bigint")
     table = table.selectExpr("*", "at div 100 AS coarse", "at div 10 AS fine")
     levels = ["coarse", "fine", "at"]
@@ -98,7 +100,9 @@ def test_running_values_carry_across_blocks(spark, chance):
     assert_rows(maxima, [(*place, max(values, default=None)) for place, values in earlier.items()])
 
 
-def test_quantiles_are_exact(spark, chance):
+@pytest.mark.parametrize("crowded_band", [5, 1000])
+def test_quantiles_are_exact(spark, chance, monkeypatch, crowded_band):
+    monkeypatch.setattr(quantiles, "CROWDED_BAND", crowded_band)
     groups = {
         "one": [4.0],
         "ties": [0.0] * 10 + [1.0] * 10,
@@ -132,7 +136,9 @@ def test_components_span_chains_of_any_length(spark, chance):
     edges = list(itertools.pairwise(path)) + [(7, 7)]
     edges += [(chance.randrange(300, 400), chance.randrange(300, 400)) for _ in range(70)]
 
-    assert_rows(connected_components(small_table(spark, edges, "a int, b int")), least_reachable(edges))
+    components = connected_components(small_table(spark, edges, "a int, b int"))
+
+    assert_rows(components, least_reachable(edges))
 
 
 def test_one_edit_links_connect_what_all_pairs_would(spark, chance):
@@ -148,7 +154,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark, chance):
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_near_matches_miss_nothing(spark, chance, max_edits):
     words, known = (
-        {"".join(chance.choices("ABC", k=chance.randrange(9))) for _ in range(120)} for _ in range(2)
+        {"".join(chance.choices("ABC", k=chance.randrange(9))) for _ in range(120)}
+        for _ in range(2)
     )
 
     matches = near_matches(
@@ -173,13 +180,16 @@ def test_as_of_join_takes_the_latest_open_offer(spark, chance):
         "key string, made_at timestamp, opens_at timestamp, number int",
     ).selectExpr("key", "opens_at", "struct(made_at, number) AS offer")
     request_table = small_table(
-        spark, [(key, at, instant(at)) for key, at in requests], "key string, second int, at timestamp"
+        spark,
+        [(key, at, instant(at)) for key, at in requests],
+        "key string, second int, at timestamp",
     )
 
     joined = as_of_join(request_table, offer_table, ["key"], "at", timedelta(seconds=10))
 
     def best(key, at):
-        available = [(made, n) for k, made, opens, n in offers if k == key and opens <= at <= made + 10]
+        own = [offer[1:] for offer in offers if offer[0] == key]
+        available = [(made, number) for made, opens, number in own if opens <= at <= made + 10]
         return max(available, default=(None, None))[1]
 
     expected = [(*request, best(*request)) for request in requests]

@@ -17,7 +17,8 @@ def test_distinct_counts(spark, folder):
     exact = """
         SELECT dep_region, time_span, count(*), count(DISTINCT train_id),
                count(DISTINCT (dep_station, arr_station))
-        FROM (SELECT *, unnest([service_day::varchar, strftime(service_day, '%Y-%m'), '*']) AS time_span
+        FROM (SELECT *, unnest([service_day::varchar, strftime(service_day, '%Y-%m'), '*'])
+                            AS time_span
               FROM docs)
         GROUP BY ALL"""
 

@@ -114,7 +114,16 @@ def test_index_documents_use_the_wire_keys(spark, small_data):
     assert "es.mapping.id" not in index.append_options()
     assert index.upsert_options()["es.mapping.id"] == "document_id"
     assert documents.columns == list(DOCUMENT_KEYS.values())
-    assert (dict(documents.dtypes)["numTreno"], dict(documents.dtypes)["Id_treno"]) == ("double", "string")
+    assert {("numTreno", "double"), ("Id_treno", "string")} < set(documents.dtypes)
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.store_table(spark.range(3), str(tmp_path))
+
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_collecting_too_many_rows_fails_rather_than_truncates(spark, monkeypatch):

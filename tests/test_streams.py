@@ -43,8 +43,10 @@ class Case:
     table: str = "run_messages"
 
 
-DAILY = Case(feed_state.stream_daily_first_seen, feed_state.start_daily_first_seen, None, "feed_lines")
-RUN_STATE = Case(feed_state.stream_run_state_upsert, feed_state.start_run_state, None, "feed_lines")
+DAILY = Case(
+    feed_state.stream_daily_first_seen, feed_state.start_daily_first_seen, table="feed_lines"
+)
+RUN_STATE = Case(feed_state.stream_run_state_upsert, feed_state.start_run_state, table="feed_lines")
 KEYED = Case(scoring.stream_score_upsert, scoring.start_keyed_scoring, newest_model)
 FORGETFUL = [
     DAILY,
@@ -128,7 +130,8 @@ def test_lines_far_from_their_poll_are_set_aside(spark, finished, odd_data, tmp_
     finished[case].result()
 
     (aside,) = tmp_path_factory.getbasetemp().glob(f"streams0/{name_of(case)}/output/out_of_range")
-    far = select("SELECT line_id FROM valid_feed WHERE abs(service_day - polled_at::date) > 2", odd_data)
+    too_far = "abs(service_day - polled_at::date) > 2"
+    far = select(f"SELECT line_id FROM valid_feed WHERE {too_far}", odd_data)
     assert far.num_rows
     assert_same_table(spark.read.parquet(str(aside)).select("line_id"), far)
 
@@ -141,7 +144,7 @@ def test_run_state_does_not_depend_on_the_order_of_batches(spark, odd_data, tmp_
     assert_defined_result(job, RUN_STATE, odd_data)
 
 
-def test_replaying_old_messages_without_a_checkpoint_leaves_the_keyed_index(spark, odd_data, tmp_path):
+def test_a_replay_without_a_checkpoint_leaves_the_keyed_index_alone(spark, odd_data, tmp_path):
     model, index = newest_model(spark, odd_data), str(tmp_path / "index")
     write_table(tmp_path, "run_messages", in_thirds(odd_data, "run_messages")[0])
 
@@ -168,7 +171,8 @@ def test_a_late_message_joins_two_episodes_across_midnight(spark, tmp_path):
     job = deliver(spark, alerts.start_disruption_episodes, [apart, bridge], tmp_path)
 
     episodes = job.read().select("first_dep", "messages", "max_dep_delay")
-    assert_rows(episodes, [(datetime(2024, 11, 20, 23), 3, 99), (datetime(2024, 11, 21, 2, 1), 1, 16)])
+    joined, alone = (datetime(2024, 11, 20, 23), 3, 99), (datetime(2024, 11, 21, 2, 1), 1, 16)
+    assert_rows(episodes, [joined, alone])
 
 
 def test_an_alert_is_withdrawn_when_punctual_trains_follow(spark, tmp_path):

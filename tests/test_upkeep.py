@@ -61,7 +61,9 @@ def test_times_are_never_shifted_twice(spark, odd_data):
         documents.where("doc_id % 2 != 0"), allowMissingColumns=True
     )
 
-    assert_rows(index_upkeep.correct_times(half_done), rows_of(index_upkeep.correct_times(documents)))
+    once = index_upkeep.correct_times(documents)
+
+    assert_rows(index_upkeep.correct_times(half_done), rows_of(once))
 
 
 def test_repairing_regions_changes_nothing_else(spark, odd_data, tmp_path):
