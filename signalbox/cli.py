@@ -6,15 +6,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.catalog import named_queries
 from signalbox.functions.times import FEED_ZONE, RAILWAY_ZONE
 from signalbox.models.clustering import Clustering
+from signalbox.models.features import NothingToFit
 from signalbox.models.linear import DEFAULT_PENALTY, Penalty
-from signalbox.models.store import ModelStore, import_mllib_model
+from signalbox.models.store import ModelStore, NoSuchModel, import_mllib_model
 from signalbox.operators.documents import to_indexed_runs
-from signalbox.operators.feed import RUN_KEY, TRAIN_KEY
 from signalbox.operators.regions import region_lookup
 from signalbox.plans.clusters import cluster_history
 from signalbox.plans.ingest import backfill
@@ -61,8 +62,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:30}{query.__doc__}")
-    else:
+        return
+    try:
         args.job(build_session(f"signalbox {args.command}"), args)
+    except (AnalysisException, FileExistsError, NoSuchModel, NothingToFit) as problem:
+        raise SystemExit(f"signalbox {args.command}: {problem}") from problem
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -173,7 +177,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _feed(args: Arguments) -> Feed:
     state = f"{args.checkpoint}/feed"
-    return Feed(args.landing, args.regions, state, args.key, args.zone, args.retire_to)
+    return Feed(args.landing, args.regions, state, args.daily, args.zone, args.retire_to)
 
 
 def _schedule(args: Arguments) -> Schedule:
@@ -259,10 +263,9 @@ def _snapshot_options(parser: Parser) -> None:
 def _publishing_options(parser: Parser) -> None:
     add = parser.add_argument
     add("--topic", required=True, help=_TOPIC)
-    add("--daily", dest="key", action="store_const", const=RUN_KEY, help="each train once a day")
+    add("--daily", action="store_true", help="publish each train once per service day")
     add("--echo", action="store_const", const=ConsoleEcho(), help="also print each message")
     add("--retire-to", help="folder to move processed snapshots into")
-    parser.set_defaults(key=TRAIN_KEY)
     _schedule_options(parser, POLL_INTERVAL)
 
 

@@ -198,5 +198,10 @@ def with_terms(select: str) -> str:
 
 def definition_of(query: Query) -> str | None:
     """A query's definition, or None if SQL cannot state its result exactly."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return sql_beside(query, query.__name__)
+
+
+def sql_beside(query: Query, name: str) -> str | None:
+    """The statement of that name beside a query, such as the exact answer that it estimates."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql"
     return with_terms(path.read_text(encoding="utf-8")) if path.exists() else None

@@ -3,16 +3,18 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.models.dictionaries import Dictionaries, fit_labels, index_column, index_keep
-from signalbox.models.features import assemble
+from signalbox.models.features import assemble, exact_sum
 from signalbox.operators.history import ROUTE
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.tables import collect_small, read_table, small_table, store_table, table_path
+from signalbox.workspace import materialise
 
 AXES = ("train_number", "arr_delay", "dep_delay", *ROUTE)
 SCALED = tuple(f"s_{axis}" for axis in AXES)
@@ -24,7 +26,9 @@ TOLERANCE = 1e-4
 
 Centres = dict[int, tuple[float, ...]]
 
-_UNSCALED = (*AXES[:3], *map(index_column, ROUTE))
+_NUMBERS = AXES[: -len(ROUTE)]
+_INDICES = tuple(map(index_column, ROUTE))
+_UNSCALED = (*_NUMBERS, *_INDICES)
 _DIVISOR_SCHEMA = ", ".join(f"{axis} double" for axis in AXES)
 
 
@@ -41,11 +45,25 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaling":
-        """Fit on typed rows."""
-        dictionaries = fit_labels(rows, ROUTE)
-        spreads = [f"if(min({name}) < max({name}), stddev_samp({name}), 0)" for name in _UNSCALED]
-        divisors = dictionaries.look_up(rows, ROUTE).selectExpr(*spreads).first()
-        return cls(dictionaries, tuple(divisors))
+        """Fit on typed rows, which are read once and reduced to exact sums per route."""
+        sums = [
+            F.expr(f"{exact_sum([name] * power)} AS {name}_{power}")
+            for name in _NUMBERS
+            for power in (1, 2)
+        ]
+        routes = materialise(rows.groupBy(*ROUTE).agg(F.count("*").alias("runs"), *sums))
+        dictionaries = fit_labels(routes, ROUTE, weight="runs")
+        runs = "CAST(runs AS decimal(18, 0))"
+        count, *totals = (
+            dictionaries.look_up(routes, ROUTE)
+            .selectExpr(
+                "coalesce(sum(runs), 0)",
+                *(f"struct(sum({name}_1), sum({name}_2))" for name in _NUMBERS),
+                *(f"struct(sum({runs} * {i}), sum({runs} * {i} * {i}))" for i in _INDICES),
+            )
+            .first()
+        )
+        return cls(dictionaries, tuple(_sample_deviation(count, *each) for each in totals))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaling":
@@ -69,6 +87,12 @@ class Scaling:
         return index_keep(rows, self.dictionaries, ROUTE).withColumns(scaled)
 
 
+def _sample_deviation(count: int, total: Decimal | None, squares: Decimal | None) -> float:
+    if count < 2:
+        return 0.0
+    return math.sqrt((count * int(squares) - int(total) ** 2) / (count * (count - 1)))
+
+
 @dataclass(frozen=True)
 class Clustering:
     """Centres with the scaling they were fitted under, which is needed to label new runs."""

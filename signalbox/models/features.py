@@ -1,4 +1,4 @@
-"""Feature vectors and repeatable splits."""
+"""What all fits share: feature vectors, exact sums and repeatable splits."""
 
 from collections.abc import Sequence
 
@@ -27,6 +27,11 @@ def assemble(rows: DataFrame, columns: Sequence[str], skip_invalid: bool = False
     ).transform(rows)
 
 
+def exact_sum(factors: Sequence[str]) -> str:
+    """SQL for the sum of a product of up to two 32-bit integers, free of rounding and overflow."""
+    return f"sum(CAST(1L * {' * '.join(factors)} AS decimal(28, 0)))"
+
+
 def is_held_out(key: Sequence[str], share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
     """Whether a row is on the test side, which depends on nothing but its key and the seed.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalbox.models.dictionaries import Dictionaries, fit_labels, index_keep
-from signalbox.models.features import NothingToFit
+from signalbox.models.features import NothingToFit, exact_sum
 from signalbox.models.linear import FEATURES, Penalty
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS
 from signalbox.workspace import materialise
@@ -34,7 +34,7 @@ def label_cells(rows: DataFrame, *keys: str) -> DataFrame:
     """
     products = [(name,) for name in NUMBER_FIELDS]
     products += combinations_with_replacement(NUMBER_FIELDS, 2)
-    sums = [F.expr(f"{_exact_sum(each)} AS {_cell_column(each)}") for each in products]
+    sums = [F.expr(f"{exact_sum(each)} AS {_cell_column(each)}") for each in products]
     return rows.groupBy(*keys, *LABEL_FIELDS).agg(F.count("*").alias("row_count"), *sums)
 
 
@@ -60,14 +60,10 @@ def total_cells(cells: DataFrame, dictionaries: Dictionaries, *keys: str) -> Dat
 
 def moments_of_rows() -> Column:
     """An aggregate giving the same column from single rows that have their index columns."""
-    sums = [_exact_sum([_VARIABLES[place] for place in pair]) for pair in _PAIRS]
+    sums = [exact_sum([_VARIABLES[place] for place in pair]) for pair in _PAIRS]
     return F.expr(f"array({', '.join(sums)}) AS moments")
 
 
-def _exact_sum(factors: Sequence[str]) -> str:
-    return f"sum(CAST(1L * {' * '.join(factors)} AS decimal(28, 0)))"
-
-
 def _cell_column(numbers: Sequence[str]) -> str:
     return "sum_" + "_by_".join(numbers) if numbers else "row_count"
 
@@ -141,5 +137,5 @@ class Moments:
                 effects[term] = np.sign(pull) * max(abs(pull) - lasso, 0) / (1 + ridge)
             if np.allclose(effects, before, rtol=_TOLERANCE, atol=_TOLERANCE):
                 break
-        weights = effects * scales
+        weights = np.where(effects == 0, 0.0, effects * scales)
         return float(means[-1] - weights @ means[:-1]), tuple(weights.tolist())

@@ -21,6 +21,10 @@ from signalbox.workspace import materialise
 WEIGHT_COLUMNS = tuple(f"w_{term}" for term in TERMS)
 
 
+class NoSuchModel(LookupError):
+    """The store does not hold the model that was asked for."""
+
+
 @dataclass(frozen=True)
 class ModelStore:
     """A folder of model versions. The highest ``model_id`` is the newest, and the one that serves.
@@ -47,7 +51,7 @@ class ModelStore:
             weights = weights.where(F.col("model_id") == model_id)
         models = self._load(weights.orderBy(F.desc("model_id")).limit(1))
         if not models:
-            raise LookupError(f"no such model in {self.folder}")
+            raise NoSuchModel(f"no such model in {self.folder}")
         return models[0]
 
     def load_all(self) -> list[DelayModel]:

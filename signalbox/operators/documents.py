@@ -1,6 +1,6 @@
-"""Runs and measures over the documents of the search index."""
+"""The documents of the search index, and the runs that they stand for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import parse_iso_time
@@ -24,22 +24,3 @@ def to_indexed_runs(scored: DataFrame) -> DataFrame:
 def latest_documents(documents: DataFrame, *columns: str) -> DataFrame:
     """The key, ``doc_id`` and ``columns`` of the newest document of each train and departure."""
     return last_seen(documents.select(*DOCUMENT_KEY, "doc_id", *columns), DOCUMENT_KEY, ["doc_id"])
-
-
-def arrival_measures() -> list[Column]:
-    """Aggregates over the known arrival delays: their count, mean and maximum."""
-    return [
-        F.count("arr_delay").alias("measured"),
-        F.avg("arr_delay").alias("mean_arr_delay"),
-        F.max("arr_delay").alias("max_arr_delay"),
-    ]
-
-
-def rmse(error: Column) -> Column:
-    """An aggregate: the root mean square of the non-null errors."""
-    return F.sqrt(F.avg(F.pow(error, 2)))
-
-
-def values_differ(name: str) -> Column:
-    """An aggregate: whether a column holds more than one value, null being a value of its own."""
-    return F.expr(f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) < max({name}))")

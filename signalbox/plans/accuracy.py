@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import rmse
 from signalbox.functions.numbers import lenient_int
 from signalbox.functions.times import service_day
 from signalbox.operators.dedupe import first_seen
-from signalbox.operators.documents import rmse
 from signalbox.operators.feed import RUN_KEY
 from signalbox.operators.history import current_runs
 from signalbox.operators.lookup import Lookup

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import rmse
 from signalbox.models.kinds import KINDS, KindModel, with_calendar
-from signalbox.operators.documents import rmse
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, training_rows
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table, store_table

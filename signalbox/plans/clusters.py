@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import rmse
 from signalbox.models.clustering import (
     AXES,
     COORDINATES,
@@ -39,9 +40,14 @@ SWEEP_SCHEMA = (
 )
 
 
-def scale_history(history: DataFrame) -> tuple[DataFrame, Scaling]:
-    """The usable rows with their scaled features, and the scaling fitted on them."""
-    rows = scratch_table(clustering_rows(history).select("row_id", *NUMBER_FIELDS, *ROUTE))
+def scale_history(history: DataFrame, reread: bool = False) -> tuple[DataFrame, Scaling]:
+    """The usable rows with their scaled features, and the scaling fitted on them.
+
+    Set ``reread`` if the rows will be read many times; they are then parsed once and stored.
+    """
+    rows = clustering_rows(history).select("row_id", *NUMBER_FIELDS, *ROUTE)
+    if reread:
+        rows = scratch_table(rows)
     scaling = Scaling.fit(rows)
     return scaling.scale(rows), scaling
 
@@ -55,7 +61,7 @@ def _cached_points(history: DataFrame) -> Iterator[tuple[DataFrame, Scaling]]:
 
 def fit_clustering(history: DataFrame, k: int = 2) -> tuple[DataFrame, Clustering]:
     """The usable rows with their scaled features, and ``k`` clusters fitted on them."""
-    points, scaling = scale_history(history)
+    points, scaling = scale_history(history, reread=True)
     scaling.dictionaries.require_labels()
     return points, Clustering(scaling, fit_clusters(points, k))
 
@@ -76,7 +82,7 @@ def cluster_history(history: DataFrame, folder: str, k: int = 2) -> DataFrame:
     totals = again.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.expr("count_if(cluster_id != fitted_id) AS moved")
     )
-    clusters = sorted(totals.collect())
+    clusters = collect_small(totals, "clusters")
     if saved.centres != fitted.centres or any(cluster.moved for cluster in clusters):
         raise RuntimeError(f"the clustering saved in {folder} differs from the fitted one")
     sizes = dict.fromkeys(saved.centres, 0) | {c.cluster_id: c.cluster_size for c in clusters}
@@ -92,14 +98,12 @@ def cluster_history(history: DataFrame, folder: str, k: int = 2) -> DataFrame:
 
 def flag_outliers(points: DataFrame, centres: Centres) -> DataFrame:
     """Each row's nearest centre, and whether it is far out even by its own cluster's spread."""
-    assigned = assign_clusters(points, centres)
-    radii = assigned.groupBy("cluster_id").agg(F.expr("sqrt(avg(squared_distance)) AS radius"))
-    return (
-        Lookup.measure(materialise(radii))
-        .join(assigned.withColumn("distance", F.sqrt("squared_distance")), ["cluster_id"])
-        .withColumn("is_outlier", F.col("distance") > OUTLIER_FACTOR * F.col("radius"))
-        .select("row_id", "cluster_id", "distance", "is_outlier")
-    )
+    distance = F.sqrt("squared_distance").alias("distance")
+    rows = scratch_table(assign_clusters(points, centres).select("row_id", "cluster_id", distance))
+    radii = rows.groupBy("cluster_id").agg(rmse(F.col("distance")).alias("radius"))
+    is_outlier = F.col("distance") > OUTLIER_FACTOR * F.col("radius")
+    with_radius = Lookup.measure(materialise(radii)).join(rows, ["cluster_id"])
+    return with_radius.select(*rows.columns, is_outlier.alias("is_outlier"))
 
 
 def describe_clusters(points: DataFrame, centres: Centres) -> DataFrame:
@@ -191,16 +195,15 @@ def sweep_cluster_counts(history: DataFrame, counts: Sequence[int] = CLUSTER_COU
         fits = concurrently(spark, [partial(fit_clusters, points, k) for k in counts])
         centres = dict(zip(counts, fits, strict=True))
         assigned = (assign_clusters(points, centres[k]).withColumn("k", F.lit(k)) for k in counts)
-        clusters = (
-            reduce(DataFrame.union, assigned)
-            .groupBy("k", "cluster_id")
-            .agg(F.count("*"), F.sum("squared_distance").alias("error"))
-            .collect()
-        )
+        totals = reduce(DataFrame.union, assigned).groupBy("k", "cluster_id")
+        clusters = collect_small(totals.agg(F.count("*"), F.sum("squared_distance")), "clusters")
+    rows = []
     for k in counts:
-        log.info("%d clusters: squared error %.1f", k, sum(c.error for c in clusters if c.k == k))
-    rows = [(k, key, *centres[k][key], size, error, row_count) for k, key, size, error in clusters]
-    return small_table(spark, sorted(rows), SWEEP_SCHEMA)
+        own = sorted(cluster[1:] for cluster in clusters if cluster.k == k)
+        log.info("%d clusters: squared error %.1f", k, sum(error for *_, error in own))
+        for cluster_id, (fitted_id, size, error) in enumerate(own):
+            rows.append((k, cluster_id, *centres[k][fitted_id], size, error, row_count))
+    return small_table(spark, rows, SWEEP_SCHEMA)
 
 
 @query

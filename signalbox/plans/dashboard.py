@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import arrival_measures
 from signalbox.functions.columns import ColumnOrName
 from signalbox.functions.times import FEED_OFFSET, HOUR, clock_at, floor_time, service_day
-from signalbox.operators.documents import arrival_measures
 from signalbox.operators.history import ROUTE
 from signalbox.operators.quantiles import exact_quantiles
 from signalbox.schemas import LATE_MINUTES

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import values_differ
 from signalbox.functions.times import RAILWAY_ZONE, service_day, true_instant
 from signalbox.operators.dedupe import last_seen
-from signalbox.operators.documents import DOCUMENT_KEY, latest_documents, values_differ
+from signalbox.operators.documents import DOCUMENT_KEY, latest_documents
 from signalbox.operators.feed import RUN_KEY
 from signalbox.operators.history import dated_rows
 from signalbox.operators.lookup import Lookup

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import values_differ
 from signalbox.functions.text import fold_name
 from signalbox.operators.dedupe import first_seen
-from signalbox.operators.documents import values_differ
 from signalbox.operators.graph import connected_components
 from signalbox.operators.project import drop_blank
 from signalbox.operators.regions import mapped_stations

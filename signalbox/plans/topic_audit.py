@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import rmse
 from signalbox.functions.times import HOUR, floor_time, micros, parse_iso_time
 from signalbox.models.dictionaries import Dictionaries, stack_labels
 from signalbox.models.linear import DelayModel, predict_delay
 from signalbox.models.store import ModelStore
-from signalbox.operators.documents import DOCUMENT_KEY, rmse
+from signalbox.operators.documents import DOCUMENT_KEY
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.operators.messages import decode_messages, scorable_runs
 from signalbox.operators.project import drop_incomplete, evaluate_once

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import rmse
 from signalbox.models.dictionaries import fit_labels
 from signalbox.models.features import is_held_out
 from signalbox.models.linear import (
@@ -24,7 +25,6 @@ from signalbox.models.linear import (
 )
 from signalbox.models.moments import Moments, label_cells, summarise, total_cells
 from signalbox.models.store import ModelStore
-from signalbox.operators.documents import rmse
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS, dated_rows, training_rows
 from signalbox.operators.ranking import preview
 from signalbox.sources.tables import collect_small, read_table, small_table

@@ -63,21 +63,19 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def read_note(self, name: str) -> str | None:
-        """The text of a small file, or None if there is none."""
-        if not self.has(name):
-            return None
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_note(self, name: str, text: str) -> None:
-        """Write a small file so that readers see either the old text or the whole new one."""
+        """The line that ``write_note`` wrote last, or None if there is none."""
+        draft = f"{name}.draft"
+        # Outside HDFS, a stop can fall between dropping the old note and renaming the new one.
+        if not self.has(name) and self.has(draft) and self._read(draft).endswith("\n"):
+            self.rename(draft, name)
+        return self._read(name).rstrip("\n") if self.has(name) else None
+
+    def write_note(self, name: str, line: str) -> None:
+        """Store one line of text, so that a later read gives either the old line or the new one."""
         draft = self._child(f"{name}.draft")
         stream = self._files.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(f"{line}\n".encode())
         finally:
             stream.close()
         overwrite = getattr(self._hadoop, "Options$Rename").OVERWRITE
@@ -85,3 +83,10 @@ class Folder:
         options[0] = overwrite
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
         context.rename(draft, self._child(name), options)
+
+    def _read(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -21,6 +21,7 @@ def number_rows(rows: DataFrame, name: str, **within: Column) -> DataFrame:
     ``rows`` must come unshuffled from ``with_file_split``. A first pass counts the rows of each
     split; the second adds the rows of all earlier splits to each row's place in its own. ``within``
     adds columns computed from a row's file, and numbering starts anew for each of their values.
+    Without it Spark warns of an unpartitioned window, but that holds just one row per split.
     """
     sequenced = rows.withColumn("_sequence", F.monotonically_increasing_id())
     splits = (

@@ -22,8 +22,8 @@ def read_snapshots(spark: SparkSession, landing: str) -> DataFrame:
 def stream_snapshots(spark: SparkSession, landing: str, retire_to: str | None = None) -> DataFrame:
     """New snapshots as a stream, whose micro-batches ``number_lines`` turns into feed lines.
 
-    With ``retire_to``, Spark moves each processed file into that folder, which must lie outside
-    ``landing``.
+    With ``retire_to``, Spark moves a batch's files into that folder when the next batch starts. It
+    must lie outside ``landing``.
     """
     reader = spark.readStream
     if retire_to:

@@ -11,7 +11,7 @@ from signalbox.functions.wire import payload_text
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.batches import Batch
 from signalbox.sources.files import Folder
-from signalbox.sources.tables import stream_parquet
+from signalbox.sources.tables import small_table, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 48
@@ -20,12 +20,15 @@ _PARTITION_BITS = 48
 class Publisher(Protocol):
     """Anything that takes batches of messages."""
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Get ready for the first batch, or fail if that cannot be done."""
+
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Publish the ``payload`` of every row."""
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Publisher):
     """A Kafka topic. Needs Spark's Kafka connector, which delivers at least once."""
 
     servers: str
@@ -50,9 +53,15 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**options)
         return from_kafka_records(reader.load())
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Send nothing, which fails at once if the connector is missing."""
+        self._send(small_table(spark, [], "value binary"))
+
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Send keyless messages."""
-        records = messages.select(F.col("payload").alias("value"))
+        self._send(messages.select(F.col("payload").alias("value")))
+
+    def _send(self, records: DataFrame) -> None:
         records.write.format("kafka").options(**self.write_options()).save()
 
 
@@ -66,18 +75,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FolderTopic:
-    """A folder of files with one JSON message per line. Its messages have no offsets."""
+class FolderTopic(Publisher):
+    """A folder of files with one JSON message per line.
+
+    Its messages have no offsets, and count as logged when their file was written.
+    """
 
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages there are and those to come."""
-        return _from_lines(spark.readStream.text(self._made(spark), recursiveFileLookup=True))
+        return _from_lines(spark.readStream.text(self.path, recursiveFileLookup=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages there are."""
-        return _from_lines(spark.read.text(self._made(spark), recursiveFileLookup=True))
+        return _from_lines(spark.read.text(self.path, recursiveFileLookup=True))
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the folder, so that readers can start before the first message."""
+        Folder(spark, self.path).make()
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Publish a batch exactly once: it is written out of sight and then renamed."""
@@ -88,10 +104,6 @@ class FolderTopic:
             lines.write.mode("overwrite").text(f"{folder.path}/_{name}")
             folder.rename(f"_{name}", name)
 
-    def _made(self, spark: SparkSession) -> str:
-        Folder(spark, self.path).make()
-        return self.path
-
 
 def _from_lines(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
@@ -101,7 +113,7 @@ def _from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-class ConsoleEcho:
+class ConsoleEcho(Publisher):
     """Prints messages to standard output, for debugging a small feed."""
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:

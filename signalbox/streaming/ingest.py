@@ -1,6 +1,5 @@
 """Live ingest: from snapshot files to messages, and on to the search index."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -38,17 +37,22 @@ _PUBLISHED_SCHEMA = "train_id string, batch string, service_day date"
 class Feed:
     """Where the feed comes from and how it is published.
 
-    ``state`` is a folder for the keys already published and for the quarantine. Under the default
-    ``key`` a train is published once and for all, and under ``RUN_KEY`` once per service day.
+    ``state`` is a folder for the keys already published and for the quarantine. A train is
+    published once and for all, or with ``daily`` once per service day.
     """
 
     landing: str
     region_map: str
     state: str
-    key: Sequence[str] = TRAIN_KEY
+    daily: bool = False
     zone: str = FEED_ZONE
     retire_to: str | None = None
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """What may be published only once."""
+        return RUN_KEY if self.daily else TRAIN_KEY
+
     def published(self, spark: SparkSession) -> DayTable:
         """The runs that have been published, each with the batch that did so."""
         return DayTable(spark, f"{self.state}/published", StructType.fromDDL(_PUBLISHED_SCHEMA))
@@ -73,10 +77,13 @@ def start_ingest(
     """
     regions = region_lookup(materialise(read_region_map(spark, feed.region_map)))
     published, quarantine = feed.published(spark), feed.quarantine(spark)
+    targets = [topic, echo] if echo else [topic]
+    for target in targets:
+        target.prepare(spark)
 
     def unpublished(firsts: DataFrame, batch: Batch) -> DataFrame:
         published.recover()
-        seen = published.read(published.days_of(firsts) if published.day in feed.key else None)
+        seen = published.read(published.days_of(firsts) if feed.daily else None)
         return materialise(new_runs(firsts, seen.where(F.col("batch") != str(batch)), feed.key))
 
     def publish(raw: DataFrame, batch: Batch) -> None:
@@ -86,7 +93,7 @@ def start_ingest(
         if new.isEmpty():
             return
         messages = to_messages(to_events(new, regions, feed.zone), F.lit(datetime.now(UTC)))
-        for target in filter(None, [topic, echo]):
+        for target in targets:
             target.publish(messages, batch)
         published.upsert(new.select(*RUN_KEY, F.lit(str(batch)).alias("batch")), RUN_KEY)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import arrival_measures, rmse
 from signalbox.functions.numbers import lenient_double
 from signalbox.functions.times import utc_day
 from signalbox.models.linear import DelayModel, predict_delay
 from signalbox.models.store import ModelStore
-from signalbox.operators.documents import arrival_measures, rmse
 from signalbox.operators.messages import scorable_runs, timely_runs, with_departure_watermark
 from signalbox.sources.tables import stream_table
 from signalbox.streaming.runner import Schedule, StreamJob, run_once, upsert_into_table

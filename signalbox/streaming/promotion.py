@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.aggregates import rmse
 from signalbox.functions.times import DAY, utc_day
 from signalbox.models.dictionaries import Dictionaries, index_keep
 from signalbox.models.linear import DEFAULT_PENALTY, DelayModel, Penalty, predict_delay
 from signalbox.models.moments import Moments, moments_of_rows, summarise
 from signalbox.models.store import ModelStore
-from signalbox.operators.documents import rmse
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.operators.messages import scorable_runs
 from signalbox.sources.day_table import DayTable

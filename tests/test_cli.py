@@ -68,6 +68,19 @@ def test_a_backfill_can_be_labelled_with_a_saved_clustering(spark, signalbox, tm
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("watch archive --source @typo --output @o", "PATH_NOT_FOUND"),
+        ("score --source @landing --models @typo --index @i", "no such model"),
+        ("ingest --landing @landing --regions @typo --topic @t", "PATH_NOT_FOUND"),
+    ],
+)
+def test_a_wrong_path_is_reported_in_one_line(signalbox, line, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        signalbox(f"{line} --once --checkpoint @c")
+
+
 def test_snapshots_are_picked_up_every_two_minutes_by_default():
     line = "ingest --landing a --regions b --topic c --checkpoint d"
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from signalbox.definitions import definition_of
 from signalbox.models.dictionaries import LABEL_SCHEMA, Dictionaries
 from signalbox.models.linear import DelayModel
-from signalbox.operators.feed import RUN_KEY
 from signalbox.operators.regions import region_lookup
 from signalbox.plans import ingest
 from signalbox.schemas import MESSAGE_KEYS, WIRE_KEYS
@@ -75,7 +74,7 @@ def test_a_lost_checkpoint_neither_resends_nor_loses_a_train(spark, tmp_path):
 
 def test_a_daily_key_publishes_later_days_and_the_echo_shows_them(spark, tmp_path, capsys):
     land(tmp_path)
-    feed, topic = feed_in(tmp_path, key=RUN_KEY), FolderTopic(str(tmp_path / "topic"))
+    feed, topic = feed_in(tmp_path, daily=True), FolderTopic(str(tmp_path / "topic"))
 
     start_ingest(spark, feed, topic, Schedule(str(tmp_path / "checkpoint")), ConsoleEcho()).wait()
 

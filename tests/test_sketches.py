@@ -4,8 +4,9 @@ import bisect
 
 import pytest
 
+from signalbox.definitions import sql_beside
 from signalbox.plans import sketches
-from tests.support import rows_of, select
+from tests.support import evaluate, rows_of
 
 
 @pytest.fixture(params=["odd_data", "medium_data"])
@@ -14,17 +15,11 @@ def folder(request):
 
 
 def test_distinct_counts(spark, folder):
-    exact = """
-        SELECT dep_region, time_span, count(*), count(DISTINCT train_id),
-               count(DISTINCT (dep_station, arr_station))
-        FROM (SELECT *, unnest([service_day::varchar, strftime(service_day, '%Y-%m'), '*'])
-                            AS time_span
-              FROM docs)
-        GROUP BY ALL"""
+    exact = sql_beside(sketches.approx_distinct_trains, "exact_distinct_trains")
 
     estimates = rows_of(sketches.approx_distinct_trains(spark, folder))
 
-    for found, wanted in zip(estimates, rows_of(select(exact, folder)), strict=True):
+    for found, wanted in zip(estimates, rows_of(evaluate(exact, folder)), strict=True):
         assert found[:3] == wanted[:3]
         assert min(found[3:]) >= 1
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
@@ -47,14 +42,11 @@ def test_a_sketch_of_many_trains_is_small_and_close(spark):
 
 
 def test_percentiles(spark, folder):
-    exact = """
-        SELECT date_trunc('month', service_day)::date, coalesce(category, ''),
-               list(loose_arr ORDER BY loose_arr)
-        FROM history WHERE service_day IS NOT NULL AND loose_arr IS NOT NULL GROUP BY ALL"""
+    exact = sql_beside(sketches.approx_delay_percentiles, "sorted_monthly_delays")
 
     estimates = rows_of(sketches.approx_delay_percentiles(spark, folder))
 
-    for found, (*key, delays) in zip(estimates, rows_of(select(exact, folder)), strict=True):
+    for found, (*key, delays) in zip(estimates, rows_of(evaluate(exact, folder)), strict=True):
         assert found[:3] == (*key, len(delays))
         for estimate, share in zip(found[3:], (0.5, 0.9, 0.99), strict=True):
             assert estimate in delays

@@ -9,6 +9,7 @@ import pytest
 from signalbox import workspace
 from signalbox.schemas import DOCUMENT_KEYS, WIRE_KEYS
 from signalbox.sources import tables
+from signalbox.sources.files import Folder
 from signalbox.sources.history_csv import read_history, read_history_inferred, write_history
 from signalbox.sources.region_map import read_region_map
 from signalbox.sources.search_index import SearchIndex, to_documents
@@ -126,6 +127,16 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_note_survives_a_stop_at_any_point_of_writing_it(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_note("kept", "old")
+    (tmp_path / "kept.draft").write_text("ne")
+    (tmp_path / "first.draft").write_text("ne")
+    (tmp_path / "swapped.draft").write_text("new\n")
+
+    assert [folder.read_note(name) for name in ("kept", "first", "swapped")] == ["old", None, "new"]
+
+
 def test_collecting_too_many_rows_fails_rather_than_truncates(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_COLLECTED_ROWS", 3)
 

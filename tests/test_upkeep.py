@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from signalbox.definitions import definition_of
+from signalbox.definitions import definition_of, sql_beside
 from signalbox.models.store import ModelStore
 from signalbox.operators.feed import FEED_ORDER
 from signalbox.operators.regions import region_lookup
@@ -74,9 +74,8 @@ def test_repairing_regions_changes_nothing_else(spark, odd_data, tmp_path):
     assert index_upkeep.repair_regions(index, regions).count() > 0
     assert index_upkeep.repair_regions(index, regions).count() == 0
 
-    repaired = """SELECT docs.* REPLACE (coalesce(region_name, dep_region) AS dep_region)
-                  FROM docs LEFT JOIN regions ON station = dep_station"""
-    assert_same_table(index.read(), select(repaired, odd_data))
+    repaired = sql_beside(index_upkeep.repair_index_regions, "index_with_current_regions")
+    assert_same_table(index.read(), evaluate(repaired, odd_data))
 
 
 def test_an_increment_touches_only_its_days_and_may_be_repeated(spark, odd_data, tmp_path):
