@@ -21,7 +21,7 @@ from signalbox.plans.clusters import cluster_history
 from signalbox.plans.ingest import backfill
 from signalbox.plans.search import RunFilter, run_searches
 from signalbox.plans.training import release_model, train_with_holdout
-from signalbox.schemas import TABLE_SCHEMAS
+from signalbox.schemas import TABLE_SCHEMAS, UNKNOWN_REGION
 from signalbox.session import build_session
 from signalbox.sources.history_csv import read_history, read_history_inferred
 from signalbox.sources.region_map import read_region_map
@@ -84,7 +84,8 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Publish an archive of snapshots in one batch, each train once per service day."""
     regions = region_lookup(read_region_map(spark, args.regions))
-    backfill(read_snapshots(spark, args.landing), regions, args.target, args.quarantine, args.zone)
+    lines = read_snapshots(spark, args.landing)
+    backfill(lines, regions, args.target, args.quarantine, args.zone, args.unmapped_region)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -176,8 +177,15 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _feed(args: Arguments) -> Feed:
-    state = f"{args.checkpoint}/feed"
-    return Feed(args.landing, args.regions, state, args.daily, args.zone, args.retire_to)
+    return Feed(
+        args.landing,
+        args.regions,
+        state=f"{args.checkpoint}/feed",
+        daily=args.daily,
+        zone=args.zone,
+        unmapped_region=args.unmapped_region,
+        retire_to=args.retire_to,
+    )
 
 
 def _schedule(args: Arguments) -> Schedule:
@@ -223,7 +231,7 @@ def build_parser() -> Parser:
     add("--quarantine", required=True, help="folder for the invalid lines")
 
     add = command("score", _score, _stream_options, _model_option)
-    add("--index", required=True, help=_INDEX)
+    add("--index", required=True, help=f"{_INDEX}, or {scoring.CONSOLE}")
     add("--mode", choices=("append", "upsert", "rollover"), default="append")
 
     command("train", _train, _history_options, _model_option, _penalty_options)
@@ -258,6 +266,7 @@ def _snapshot_options(parser: Parser) -> None:
     parser.add_argument("--landing", required=True, help="folder of CSV snapshots")
     parser.add_argument("--regions", required=True, help="JSON object from stations to regions")
     parser.add_argument("--zone", default=FEED_ZONE, help=f"such as {RAILWAY_ZONE} (%(default)s)")
+    parser.add_argument("--unmapped-region", default=UNKNOWN_REGION, help="(%(default)s)")
 
 
 def _publishing_options(parser: Parser) -> None:

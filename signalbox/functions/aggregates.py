@@ -13,6 +13,12 @@ def arrival_measures() -> list[Column]:
     ]
 
 
+def error_measures(actual: str = "arr_delay") -> list[Column]:
+    """The ``bias`` and ``rmse`` of the predictions whose ``actual`` delay is known."""
+    error = F.col("prediction") - F.col(actual)
+    return [F.avg(error).alias("bias"), rmse(error).alias("rmse")]
+
+
 def rmse(error: Column) -> Column:
     """The root mean square of the non-null errors."""
     return F.sqrt(F.avg(F.pow(error, 2)))

@@ -15,7 +15,7 @@ from signalbox.operators.dedupe import first_seen
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.project import evaluate_once
 from signalbox.operators.regions import add_region
-from signalbox.schemas import MESSAGE_KEYS, RUN_FIELDS
+from signalbox.schemas import MESSAGE_KEYS, RUN_FIELDS, UNKNOWN_REGION
 from signalbox.workspace import materialise
 
 FEED_ORDER = ("polled_at", "line_id")
@@ -76,12 +76,14 @@ def first_lines_and_rejects(lines: DataFrame, key: Sequence[str]) -> tuple[DataF
     return split_rejects(check_lines(materialise(survivors)))
 
 
-def to_events(valid: DataFrame, regions: Lookup, zone: str = FEED_ZONE) -> DataFrame:
+def to_events(
+    valid: DataFrame, regions: Lookup, zone: str = FEED_ZONE, unmapped_region: str = UNKNOWN_REGION
+) -> DataFrame:
     """Give valid lines the form they are published in: ISO times in UTC, and a region."""
     times = ("dep_time", "arr_time")
     instants = evaluate_once(valid, **{name: to_utc(parse_feed_time(name), zone) for name in times})
     converted = instants.withColumns({name: format_iso(name) for name in times})
-    return add_region(converted.select(*valid.columns), regions)
+    return add_region(converted.select(*valid.columns), regions, unmapped_region)
 
 
 def stamp_ingest(events: DataFrame, at: Column | None = None) -> DataFrame:

@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_id_levels(rows: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
+    """Add levels for a unique 64-bit id. However the ids lie, no block exceeds 65,536 entries."""
+    levels = {f"{name}_above_{bits}": F.shiftright(name, bits) for bits in (48, 32, 16)}
+    return rows.withColumns(levels), [*levels, name]
+
+
 def sum_before(
     rows: DataFrame, keys: Sequence[str], levels: Sequence[str], value: str, name: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
-from signalbox.functions.aggregates import rmse
+from signalbox.functions.aggregates import error_measures
 from signalbox.functions.numbers import lenient_int
 from signalbox.functions.times import service_day
 from signalbox.operators.dedupe import first_seen
@@ -48,7 +48,6 @@ def error_against_final_delays(documents: DataFrame, history: DataFrame) -> Data
     dated = drop_blank(documents, ["train_id"]).withColumn("service_day", service_day("dep_time"))
     predicted = dated.select(*RUN_KEY, "doc_id", "category", "arr_delay", "prediction")
     finals = current_runs(history, final_delay=lenient_int("arr_delay"))
-    error = F.expr("prediction - final_delay")
     return (
         first_seen(predicted, RUN_KEY, ["doc_id"])
         .join(finals, list(RUN_KEY), "left")
@@ -57,8 +56,7 @@ def error_against_final_delays(documents: DataFrame, history: DataFrame) -> Data
             F.count("*").alias("runs"),
             F.count("final_delay").alias("labelled"),
             F.expr("count(final_delay) FILTER (WHERE NOT arr_delay <=> final_delay) AS revised"),
-            F.avg(error).alias("bias"),
-            rmse(error).alias("rmse"),
+            *error_measures("final_delay"),
         )
     )
 
@@ -88,13 +86,19 @@ def weekly_intervals(documents: DataFrame, low: int = 5, high: int = 95) -> Data
 
 @query
 def prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against actual arrival delay, overall and by category, region and day."""
+    """Where the predictions in the index go wrong, and in which direction.
+
+    One row per category, region and day, and one in total. A positive ``bias`` is too pessimistic.
+    """
     return error_by_grain(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def final_delay_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live predictions against the final delays that reached the history later."""
+    """The true error of the live predictions, known only once the history has caught up.
+
+    One row per category. A document's own delay is often provisional, and ``revised`` counts these.
+    """
     return error_against_final_delays(
         read_table(spark, data_dir, "indexed_runs"), read_table(spark, data_dir, "run_history")
     )
@@ -102,5 +106,9 @@ def final_delay_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 90% range for predictions from the previous week's errors, and how often it holds."""
+    """An error bar to show with each prediction, and a check that it is honest.
+
+    One row per category and week. The range spans 90% of last week's errors, so ``coverage`` should
+    stay near 0.9.
+    """
     return weekly_intervals(read_table(spark, data_dir, "indexed_runs"))

@@ -104,7 +104,10 @@ def compare_models(
 
 @query
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions and residuals of the newest saved model for the whole history."""
+    """The newest model's prediction and residual for every past run.
+
+    One row per history row that has the features, stored under the model's id for later analysis.
+    """
     history = read_table(spark, data_dir, "run_history")
     model = ModelStore(spark, data_dir).load()
     return store_predictions(history, model, scratch_folder(spark, "scored-history"))
@@ -112,7 +115,10 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the saved models differ on the history, and proof that saving one changes nothing."""
+    """How far the saved models disagree on the history, and which errs less.
+
+    One row per pair of models. A model is also paired with its own reloaded copy, which must agree.
+    """
     models = ModelStore(spark, data_dir).load_all()
     folder = scratch_folder(spark, "model-copies")
     copies = concurrently(
@@ -123,7 +129,10 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def score_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run in the archived feed with its prediction, to refill the index after an outage."""
+    """Predictions for the whole archived feed, to refill the index after an outage.
+
+    One row per scorable train and service day.
+    """
     regions = region_lookup(read_table(spark, data_dir, "station_regions"))
     model = ModelStore(spark, data_dir).load()
     return score_archive(read_table(spark, data_dir, "feed_lines"), regions, model)

@@ -117,20 +117,29 @@ def classify_late_arrivals(
 
 @query
 def per_route_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small model per route that shows how much of a departure delay lasts to the arrival."""
+    """Whether trains on each route make up a late start or lose yet more time.
+
+    One row per route. A ``slope`` below 1 means that time is made up.
+    """
     lines = fit_route_lines(read_table(spark, data_dir, "run_history"))
     return store_table(lines, scratch_folder(spark, "route-models"))
 
 
 @query
 def categorical_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of a model that treats stations, categories and hours as kinds."""
+    """Predictions of a challenger that learns an effect for each station, category and hour.
+
+    One row per held-out history row. It shows what is lost by reading label ranks as magnitudes.
+    """
     history = read_table(spark, data_dir, "run_history")
     return challenge_with_kinds(history, scratch_folder(spark, "kind-model"))
 
 
 @query
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out probabilities, as of departure, that a run arrives more than five minutes late."""
+    """The chance, known when a train leaves, that it will be late.
+
+    One row per held-out history row. A chance suits warnings better than a number of minutes.
+    """
     history = read_table(spark, data_dir, "run_history")
     return classify_late_arrivals(history, scratch_folder(spark, "late-model"))

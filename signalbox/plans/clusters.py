@@ -208,7 +208,10 @@ def sweep_cluster_counts(history: DataFrame, counts: Sequence[int] = CLUSTER_COU
 
 @query
 def scaled_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five clustering features of every usable row, scaled to unit standard deviation."""
+    """The points that clustering works on.
+
+    One row per usable history row. Scaling keeps train numbers from outweighing minutes.
+    """
     points, scaling = scale_history(read_table(spark, data_dir, "run_history"))
     scaling.save(scratch_folder(spark, "scaling"))
     return points.select("row_id", *SCALED)
@@ -216,21 +219,31 @@ def scaled_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every historical run's nearest saved centre, with a flag on those that fit it badly."""
+    """The saved cluster of each past run, and its distance from the centre.
+
+    One row per usable history row. Outliers are worth a look as errors or as incidents.
+    """
     points, _ = scale_history(read_table(spark, data_dir, "run_history"))
     return flag_outliers(points, load_centres(spark, data_dir))
 
 
 @query
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved cluster in plain units: its size, typical delays and commonest origin."""
+    """What the runs of each saved cluster are like, in minutes and station names.
+
+    One row per cluster, since scaled coordinates mean little to a reader.
+    """
     points, _ = scale_history(read_table(spark, data_dir, "run_history"))
     return describe_clusters(points, load_centres(spark, data_dir))
 
 
 @query
 def refine_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved centres, moved to fit the current history."""
+    """The saved centres, moved to fit the history as it is now.
+
+    One row per cluster. Unlike a fresh fit, this leaves reports that name a cluster by its id
+    valid.
+    """
     history = read_table(spark, data_dir, "run_history")
     centres = load_centres(spark, data_dir)
     return refresh_clustering(history, centres, scratch_folder(spark, "clustering"))
@@ -238,18 +251,27 @@ def refine_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusterings of two to six clusters with their errors, as evidence for how many to use."""
+    """Clusterings for each k from 2 to 6, to see where another cluster stops paying.
+
+    One row per k and cluster, with its centre, size and squared error.
+    """
     return sweep_cluster_counts(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centres and sizes of two freshly fitted clusters, in scaled and in plain units."""
+    """The centres and sizes of two freshly fitted clusters.
+
+    One row per cluster and feature, in scaled and in plain units.
+    """
     return report_centres(*fit_clustering(read_table(spark, data_dir, "run_history")))
 
 
 @query
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the saved clusters still separate the runs of the history."""
+    """How well the saved clusters still separate the runs of the history.
+
+    One row per cluster with runs, from 1 for a tight cluster down to -1 for a mere catch-all.
+    """
     points, _ = scale_history(read_table(spark, data_dir, "run_history"))
     return silhouettes(points, load_centres(spark, data_dir))

@@ -154,42 +154,63 @@ def region_trend(documents: DataFrame) -> DataFrame:
 
 @query
 def delay_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual and predicted delay by region and category, with subtotals."""
+    """The dashboard's opening table, from single cells up to the grand total.
+
+    ``grain`` tells a cell from the subtotal of a region, that of a category, and the total.
+    """
     return region_category_overview(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def delay_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scorecard for each station, as an origin and as a destination."""
+    """How punctually trains leave from and arrive at each station.
+
+    One row per station, to tell those that cause delay from those that only receive it.
+    """
     return station_scorecards(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scorecard for each route, with its exact median and 90th percentile delay."""
+    """What a passenger on each route can expect, usually and on a bad day.
+
+    One row per origin and destination, with the exact median and 90th percentile delay.
+    """
     return route_scorecards(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def delay_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, actual delay and predicted delay, hour by hour."""
+    """The dashboard's time series of traffic and of actual and predicted delay.
+
+    One row per UTC hour in which a train departs.
+    """
     hours = timeline(read_table(spark, data_dir, "indexed_runs"))
     return hours.withColumnRenamed("period_start", "hour_start")
 
 
 @query
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributions of actual and predicted arrival delay in each category."""
+    """Counts of actual and of predicted delays in five-minute bins.
+
+    One row per category and bin. Side by side they show whether the model misses the long tail.
+    """
     return histogram(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of the week at which each region's trains run late."""
+    """The weekly rhythm of delay in each region.
+
+    One row per region, weekday and local hour, which brings out rush hours and weekends.
+    """
     return weekly_pattern(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def rolling_region_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily arrival delay with its seven-day trend."""
+    """Daily delay per region, next to a moving weekly mean that evens out the weekdays.
+
+    One row per region and service day.
+    """
     return region_trend(read_table(spark, data_dir, "indexed_runs"))

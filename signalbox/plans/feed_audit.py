@@ -132,23 +132,36 @@ def settling_curve(lines: DataFrame, earliest: int = -3, latest: int = 6) -> Dat
 
 @query
 def run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each run's reported delays changed, as versions with validity periods."""
+    """The successive states that the feed reported for each run.
+
+    One row per state with the polls between which it held, so any past moment can be looked up.
+    """
     return revision_history(read_table(spark, data_dir, "feed_lines"))
 
 
 @query
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot against the one before, which exposes missed polls and broken downloads."""
+    """The churn from one poll to the next.
+
+    One row per snapshot. A long gap means missed polls, and many removals a cut-off download.
+    """
     return compare_snapshots(read_table(spark, data_dir, "feed_lines"))
 
 
 @query
 def first_seen_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs and delay updates lost by publishing each train number only once."""
+    """What ingest gives up when it never publishes a train number twice.
+
+    One row per service day, with the runs never published and those whose published delay went
+    stale. It is the case for daily ingest.
+    """
     return loss_from_publishing_once(read_table(spark, data_dir, "feed_lines"))
 
 
 @query
 def delay_settling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after its scheduled arrival a run's reported delay can be trusted as a label."""
+    """How long after its scheduled arrival a run's reported delay can be trusted as a label.
+
+    One row per hour before or after that arrival.
+    """
     return settling_curve(read_table(spark, data_dir, "feed_lines"))

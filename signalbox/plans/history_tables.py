@@ -107,13 +107,19 @@ def merge_feed(lines: DataFrame, records: DayTable) -> None:
 
 @query
 def history_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete and how readable each column of the history is."""
+    """How complete and how readable each column of the history is.
+
+    One row per field. Read it before training, since rows with an unreadable number are left out.
+    """
     return profile_columns(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per run: the stored history with the feed's latest values merged in."""
+    """The history brought up to date with the feed, as one record per run.
+
+    A record's ``outcome`` says whether it was kept from the history, inserted or replaced.
+    """
     records = run_records(spark, scratch_folder(spark, "run-records"))
     seed_run_records(read_table(spark, data_dir, "run_history"), records)
     merge_feed(read_table(spark, data_dir, "feed_lines"), records)

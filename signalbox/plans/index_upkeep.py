@@ -162,7 +162,10 @@ class DailyRollup:
 
 @query
 def deduplicate_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index without the extra documents that restarts of the producer left in it."""
+    """A copy of the index with one document per run.
+
+    One row per run. A producer that restarts sends its day again, which inflates every count.
+    """
     documents = read_table(spark, data_dir, "indexed_runs")
     kept = remove_copies(documents, scratch_folder(spark, "clean-index"))
     return kept.select(*DOCUMENT_KEY, "doc_id", "arr_delay", "prediction", "copies", "revised")
@@ -170,7 +173,10 @@ def deduplicate_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def repair_winter_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indexed times with the hour put right that the fixed offset loses in winter."""
+    """A copy of the index whose times are true instants all year.
+
+    One row per document. The fixed offset makes winter times an hour early.
+    """
     corrected = correct_times(read_table(spark, data_dir, "indexed_runs"))
     stored = store_table(corrected, scratch_folder(spark, "true-time-index"))
     return stored.select("doc_id", "dep_time", "arr_time", "corrected")
@@ -178,14 +184,20 @@ def repair_winter_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def repair_index_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes made in bringing a copy of the index in line with the region map."""
+    """The changes that bring a copy of the index in line with today's region map.
+
+    One row per changed document. A document keeps its region if its station is no longer mapped.
+    """
     index = copy_index(read_table(spark, data_dir, "indexed_runs"), scratch_folder(spark, "index"))
     return repair_regions(index, region_lookup(read_table(spark, data_dir, "station_regions")))
 
 
 @query
 def reconcile_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the runs of the history reached the index, and the reverse, day by day."""
+    """How much of the history the index holds, and what it holds besides.
+
+    One row per service day. A dip in ``coverage`` marks an outage of ingest or scoring.
+    """
     return reconcile(
         read_table(spark, data_dir, "run_history"), read_table(spark, data_dir, "indexed_runs")
     )
@@ -193,7 +205,10 @@ def reconcile_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per region and category, built up from the index increment by increment."""
+    """Stored daily totals for the dashboard, built up from the index in increments.
+
+    One row per service day, region and category. An increment recomputes only the days it touches.
+    """
     rollup = DailyRollup(spark, scratch_folder(spark, "daily-rollup"))
     rollup.catch_up(read_table(spark, data_dir, "indexed_runs"))
     return rollup.totals.read()

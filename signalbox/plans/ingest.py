@@ -26,7 +26,7 @@ from signalbox.operators.feed import (
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.regions import add_region, region_lookup
 from signalbox.operators.running import sum_before
-from signalbox.schemas import RUN_FIELDS, WIRE_KEYS
+from signalbox.schemas import RUN_FIELDS, UNKNOWN_REGION, WIRE_KEYS
 from signalbox.sources.batches import BatchTable
 from signalbox.sources.history_csv import CSV_DIALECT, write_history
 from signalbox.sources.tables import arrange_for_folders, read_table, store_table
@@ -38,7 +38,12 @@ POLL_LOG_SCHEMA = (
 
 
 def backfill(
-    lines: DataFrame, regions: Lookup, target: str, quarantine: str, zone: str = FEED_ZONE
+    lines: DataFrame,
+    regions: Lookup,
+    target: str,
+    quarantine: str,
+    zone: str = FEED_ZONE,
+    unmapped_region: str = UNKNOWN_REGION,
 ) -> DataFrame:
     """Publish each train once per service day, and return the published runs.
 
@@ -46,7 +51,7 @@ def backfill(
     poll day under ``quarantine``. A rerun replaces its own days, so give it whole days.
     """
     firsts, rejects = first_lines_and_rejects(lines, RUN_KEY)
-    events = to_events(firsts, regions, zone)
+    events = to_events(firsts, regions, zone, unmapped_region)
     messages = to_messages(arrange_for_folders(events, "service_day"))
     _replace_folders(messages.select(payload_text("payload"), "service_day"), "text", target)
     dated = rejects.withColumn("poll_day", utc_day("polled_at"))
@@ -165,28 +170,41 @@ def read_daily_feeds(spark: SparkSession, folder: str, day_key: str | None = Non
 
 @query
 def region_delay_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean arrival delay per departure region, straight from the feed, each train counted once."""
+    """How late trains are by region of departure, as ingest would have published them.
+
+    One row per region. It needs neither topic nor index, so it doubles as a check of the raw feed.
+    """
     regions = region_lookup(read_table(spark, data_dir, "station_regions"))
     return first_seen_delay_by_region(read_table(spark, data_dir, "feed_lines"), regions)
 
 
 @query
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed lines that cannot be ingested, each with its reason."""
+    """What the feed sent that ingest has to refuse, and why.
+
+    One row per invalid line. Valid lines and rejects are both stored, and checked to add up.
+    """
     lines = read_table(spark, data_dir, "feed_lines")
     return validate_feed(lines, scratch_folder(spark, "validated-feed"))[1]
 
 
 @query
 def new_trains_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each poll held, and how many trains it was the first to deliver."""
+    """The log of a scheduled ingest: what each poll held and what was new in it.
+
+    One row per snapshot. A run of polls without new trains points to a stale feed.
+    """
     lines = read_table(spark, data_dir, "feed_lines")
     return ingest_new_polls(lines, scratch_folder(spark, "polls"))
 
 
 @query
 def combine_daily_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history in CSV, built from the closing snapshot of each day."""
+    """A history in CSV, made of each day's final snapshot.
+
+    One row per complete line, as read back from the files. The final snapshot has the most settled
+    delays, which makes it the one to train on.
+    """
     folder = scratch_folder(spark, "daily-feeds")
     write_daily_feeds(read_table(spark, data_dir, "feed_lines"), folder)
     return read_daily_feeds(spark, folder)

@@ -46,25 +46,37 @@ def correlations(history: DataFrame) -> DataFrame:
 
 @query
 def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequency-ranked dictionaries of origins, destinations and categories."""
+    """The numbers that the delay model gives to stations and categories.
+
+    One row per field and label, stored so that ``Dictionaries.load`` can read them.
+    """
     rows = training_rows(read_table(spark, data_dir, "run_history"))
     return fit_labels(rows, LABEL_FIELDS).save(scratch_folder(spark, "dictionaries"))
 
 
 @query
 def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of the delay model's features and label."""
+    """The history as the delay model sees it, stored for experiments.
+
+    One row per usable history row, with the five features and the label.
+    """
     features = feature_table(read_table(spark, data_dir, "run_history"))
     return store_table(features, scratch_folder(spark, "features"))
 
 
 @query
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable 80/20 split of the history in which no run is on both sides."""
+    """A test set that stays the same from one experiment to the next.
+
+    One row per usable history row. Copies of a run share a side, so none leaks into training.
+    """
     return split_by_run(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly the model's features go with each other and with the arrival delay."""
+    """Which features carry information on the arrival delay, and which repeat each other.
+
+    One row per pair of variables.
+    """
     return correlations(read_table(spark, data_dir, "run_history"))

@@ -130,23 +130,35 @@ def broken_connections(documents: DataFrame) -> DataFrame:
 
 @query
 def trains_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily peak of trains under way at the same time."""
+    """The busiest moment of each day in each region.
+
+    One row per region and UTC day, going by actual times, as a measure of the capacity needed.
+    """
     return daily_peaks(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay that each departure inherits from the train that came in before it."""
+    """How much of each departure delay is owed to the train having come in late.
+
+    One row per run, with nulls if no train came in on its route in the hour before.
+    """
     return inherited_delays(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late departures traced back through their turnarounds to where the delay began."""
+    """The origin of each delay that was handed on from run to run.
+
+    One row per affected run. Roots with a large ``root_affected`` are where slack would pay most.
+    """
     return trace_delay_chains(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many timetabled connections delays broke at each station."""
+    """How often passengers changing trains at each station were left behind.
+
+    One row per station. Any departure 5 to 30 minutes after an arrival counts as a connection.
+    """
     return broken_connections(read_table(spark, data_dir, "indexed_runs"))

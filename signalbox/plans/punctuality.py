@@ -136,30 +136,47 @@ def _days_before(key: str) -> WindowSpec:
 
 @query
 def monthly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Punctuality and cancellations per month and category."""
+    """The monthly figures that an operator publishes for each category.
+
+    One row per month and category. Cancelled runs are counted apart and are neither on time nor
+    late.
+    """
     return punctuality_by_month(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a region's delays were far above its recent normal."""
+    """Each region's days, with those flagged that stand out from the four weeks before.
+
+    A day is ``disrupted`` if its mean delay exceeds the usual by three deviations and by a minute.
+    """
     regions = region_lookup(read_table(spark, data_dir, "station_regions"))
     return flag_disrupted_days(read_table(spark, data_dir, "run_history"), regions)
 
 
 @query
 def late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains that were late on three or more days in a row."""
+    """Spells in which one train was late day after day.
+
+    One row per spell of at least three days. Such spells suggest a fault of the timetable, not
+    luck.
+    """
     return find_late_streaks(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def disruption_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words in free-text notes that go with delays and cancellations."""
+    """The vocabulary of the notes, with the delay and cancellations behind each word.
+
+    One row per word. It ranks the causes that staff write down by how much harm they do.
+    """
     return delay_by_note_term(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def day_ahead_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of each run's arrival delay that uses only earlier days."""
+    """What could have been predicted for each run on the evening before.
+
+    One row per run. ``basis`` says whether the train's own record or the whole network's was used.
+    """
     return forecast_from_recent_days(read_table(spark, data_dir, "run_history"))

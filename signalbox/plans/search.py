@@ -142,23 +142,35 @@ def costliest_trains(documents: DataFrame, count: int = 10) -> DataFrame:
 
 @query
 def search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of the saved searches."""
+    """The documents that match the saved searches.
+
+    One row per search and document. For other searches, pass a ``RunFilter`` to ``run_searches``.
+    """
     return run_searches(read_table(spark, data_dir, "indexed_runs"), SAVED_SEARCHES)
 
 
 @query
 def latest_runs_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's ten latest departures, with actual and predicted delay."""
+    """A departure board for every station.
+
+    Up to ten rows per station, newest first. A run that was indexed twice shows once.
+    """
     return station_boards(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def most_delayed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred runs with the largest arrival delay."""
+    """A league table of the hundred worst arrivals.
+
+    A run counts with the delay it was last indexed with, so a corrected figure drops out.
+    """
     return most_delayed(read_table(spark, data_dir, "indexed_runs"))
 
 
 @query
 def worst_trains_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten trains that lost the most minutes in each region."""
+    """The trains whose improvement would save each region the most time.
+
+    Up to ten rows per region, ranked by the minutes of delay summed over all their runs.
+    """
     return costliest_trains(read_table(spark, data_dir, "indexed_runs"))

@@ -75,18 +75,28 @@ def frequent_late_routes(history: DataFrame, share: float = FREQUENT_SHARE) -> D
 
 @query
 def approx_distinct_trains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct trains and routes per region and time span, from stored daily sketches."""
+    """About how many different trains and routes serve each region.
+
+    One row per region and day, month or all time. Distinct counts cannot be added up, but the
+    stored daily sketches can be merged.
+    """
     sketches = daily_sketches(read_table(spark, data_dir, "indexed_runs"))
     return distinct_counts(store_table(sketches, scratch_folder(spark, "daily-sketches")))
 
 
 @query
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail arrival delay per month and category."""
+    """Estimated percentiles of the arrival delay, which a few extreme runs cannot distort.
+
+    One row per month and category.
+    """
     return monthly_percentiles(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def approx_frequent_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that account for a large share of all late arrivals."""
+    """The few routes on which late arrivals are concentrated.
+
+    One row per route with at least 0.2% of them.
+    """
     return frequent_late_routes(read_table(spark, data_dir, "run_history"))

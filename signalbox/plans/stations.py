@@ -84,7 +84,10 @@ def group_spellings(runs: DataFrame) -> DataFrame:
 
 @query
 def unmapped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's stations that lack a region, and the mapped station each probably means."""
+    """A to-do list for whoever keeps the region map.
+
+    One row per station without a region, with its traffic and the mapped name it most resembles.
+    """
     return suggest_regions(
         read_table(spark, data_dir, "run_history"), read_table(spark, data_dir, "station_regions")
     )
@@ -92,6 +95,9 @@ def unmapped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def station_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list of station names, with spellings that mean one station grouped together."""
+    """Every spelling of a station name, with the main spelling that it is a variant of.
+
+    One row per spelling. Join it to a report to stop one station from counting as several.
+    """
     stations = group_spellings(read_table(spark, data_dir, "run_history"))
     return store_table(stations, scratch_folder(spark, "stations"))

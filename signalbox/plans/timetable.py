@@ -83,17 +83,26 @@ def gaps_in_weekly_pattern(history: DataFrame) -> DataFrame:
 
 @query
 def train_id_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train ids that stand for more than one departure on a day."""
+    """Train ids that stand for more than one departure on a day.
+
+    One row per train and service day. Jobs keyed by run see only one of these departures.
+    """
     return shared_train_ids(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each train's scheduled departure was moved, and by how much."""
+    """When each train's scheduled departure was moved, and by how much.
+
+    One row per train and period, for comparing its delays before and after a change.
+    """
     return timetable_periods(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many regular trains the history lacks on each day, which exposes lost downloads."""
+    """How many regular trains the history lacks, which exposes lost downloads.
+
+    One row per service day.
+    """
     return gaps_in_weekly_pattern(read_table(spark, data_dir, "run_history"))

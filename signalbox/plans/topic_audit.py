@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
-from signalbox.functions.aggregates import rmse
+from signalbox.functions.aggregates import error_measures, rmse
 from signalbox.functions.times import HOUR, floor_time, micros, parse_iso_time
 from signalbox.models.dictionaries import Dictionaries, stack_labels
 from signalbox.models.linear import DelayModel, predict_delay
@@ -15,7 +15,7 @@ from signalbox.operators.documents import DOCUMENT_KEY
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.operators.messages import decode_messages, scorable_runs
 from signalbox.operators.project import drop_incomplete, evaluate_once
-from signalbox.operators.running import max_before
+from signalbox.operators.running import max_before, with_id_levels
 from signalbox.sources.tables import read_table, with_rows
 from signalbox.workspace import materialise, scratch_table
 
@@ -24,9 +24,6 @@ ALLOWED_HOURS = (1, 3, 6, 12, 24, 48, 96)
 DRIFT_FIELDS = (*LABEL_FIELDS, "dep_delay")
 DRIFT_BUCKET_MINUTES = 5
 
-# Offsets are unique, so a block of 22 bits holds at most four million of anything finer.
-_OFFSET_BLOCK_BITS = 22
-
 
 def hourly_lag(messages: DataFrame, slow_milliseconds: int = SLOW_MILLISECONDS) -> DataFrame:
     """Per UTC hour, the time that messages took from their ingest stamp to the topic."""
@@ -51,12 +48,9 @@ def loss_by_lateness(messages: DataFrame, hours: Sequence[int] = ALLOWED_HOURS)
     The topic is one sequence, so its running latest departure is computed in blocks of offsets.
     """
     timed = evaluate_once(decode_messages(messages), dep=F.unix_micros(parse_iso_time("dep_time")))
-    departures = scratch_table(timed.select("msg_offset", "dep").dropna()).selectExpr(
-        "*",
-        f"shiftright(msg_offset, {_OFFSET_BLOCK_BITS}) AS block",
-        f"shiftright(msg_offset, {2 * _OFFSET_BLOCK_BITS}) AS range",
-    )
-    swept = max_before(departures, [], ["range", "block", "msg_offset"], "dep", "latest")
+    departures = scratch_table(timed.select("msg_offset", "dep").dropna())
+    blocked, levels = with_id_levels(departures, "msg_offset")
+    swept = max_before(blocked, [], levels, "dep", "latest")
     losses = ", ".join(f"{hour}, count_if(latest - dep > {micros(hour * HOUR)})" for hour in hours)
     return (
         swept.selectExpr("count(*) AS messages", f"map({losses}) AS losses")
@@ -96,15 +90,13 @@ def hourly_resends(messages: DataFrame) -> DataFrame:
 
 def error_by_unfamiliarity(runs: DataFrame, model: DelayModel) -> DataFrame:
     """The model's error by the number of unseen labels: the price of stale dictionaries."""
-    error = F.expr("prediction - arr_delay")
     return (
         predict_delay(runs, model)
         .groupBy("unseen_count")
         .agg(
             F.count("*").alias("messages"),
             F.count("arr_delay").alias("measured"),
-            F.avg(error).alias("bias"),
-            rmse(error).alias("rmse"),
+            *error_measures(),
             rmse(F.expr("dep_delay - arr_delay")).alias("baseline_rmse"),
         )
     )
@@ -157,26 +149,38 @@ def drift_between(history_rows: DataFrame, live_runs: DataFrame) -> DataFrame:
 
 @query
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long messages take from ingest to the topic, hour by hour."""
+    """The transit time of messages between ingest and the topic.
+
+    One row per hour of logging. A rising lag shows a relay that is falling behind.
+    """
     return hourly_lag(read_table(spark, data_dir, "run_messages"))
 
 
 @query
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each choice of watermark would lose."""
+    """The share of the topic that a watermark of a given length would discard.
+
+    One row per candidate length, for weighing lost messages against state size.
+    """
     return loss_by_lateness(read_table(spark, data_dir, "run_messages"))
 
 
 @query
 def unseen_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations and categories on the topic that the serving model has never seen."""
+    """Live labels that are missing from the newest model's dictionaries.
+
+    One row per field and label. Frequent ones call for a refit, rare ones are usually typos.
+    """
     runs = scorable_runs(read_table(spark, data_dir, "run_messages"))
     return labels_missing_from(runs, ModelStore(spark, data_dir).load().dictionaries)
 
 
 @query
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the model's live inputs have moved from the history it is fitted on."""
+    """The distance between the model's inputs as they are live and as they were in training.
+
+    One row per input, from 0 for the same distribution to 1 for no overlap. Refit when it grows.
+    """
     return drift_between(
         training_rows(read_table(spark, data_dir, "run_history")),
         scorable_runs(read_table(spark, data_dir, "run_messages")),
@@ -185,12 +189,18 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, revised and repeated messages hour by hour, which shows when the producer restarted."""
+    """New, revised and repeated messages, which show when the producer restarted.
+
+    One row per hour of logging.
+    """
     return hourly_resends(read_table(spark, data_dir, "run_messages"))
 
 
 @query
 def unseen_label_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much worse the serving model does on messages with labels that it has never seen."""
+    """How the newest model does on messages with labels that it has never seen.
+
+    One row per number of such labels, beside the error of expecting the departure delay to last.
+    """
     runs = scorable_runs(read_table(spark, data_dir, "run_messages"))
     return error_by_unfamiliarity(runs, ModelStore(spark, data_dir).load())

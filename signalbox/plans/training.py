@@ -154,19 +154,28 @@ def backtest(history: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFram
 
 @query
 def refit_delay_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay model refitted on the whole history: its weights and what each contributes."""
+    """The terms of a delay model freshly fitted on all of the history.
+
+    One row per term. ``effect`` is the minutes that one standard deviation of a feature is worth.
+    """
     store = ModelStore(spark, scratch_folder(spark, "models"))
     return release_model(read_table(spark, data_dir, "run_history"), store)
 
 
 @query
 def tune_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated error of the delay model under nine penalties."""
+    """A grid of penalties for the delay model, scored on trains that it was not fitted on.
+
+    One row per penalty. The best is refitted on all rows and saved.
+    """
     store = ModelStore(spark, scratch_folder(spark, "models"))
     return cross_validate(read_table(spark, data_dir, "run_history"), store)
 
 
 @query
 def backtest_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How monthly refitting would have fared, against simply carrying the departure delay over."""
+    """How the delay model would have fared had it been refitted at the start of each month.
+
+    One row per month, beside the error of simply expecting the departure delay to last.
+    """
     return backtest(read_table(spark, data_dir, "run_history"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -16,6 +17,18 @@ _SETTINGS = {
 
 
 def build_session(name: str = "signalbox", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are left to spark-submit."""
+    """Start or reuse a session. Master, memory and partition counts are left to spark-submit.
+
+    On a single machine, shuffles default to one partition per core, since each partition of a
+    stateful stream costs files in every batch.
+    """
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder exists."""
         return self._files.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self.exists() and self._files.getFileStatus(self._root).isFile()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))

@@ -42,6 +42,11 @@ class SearchIndex:
         """A stream writer that adds every scored run as a document."""
         return to_documents(scored).writeStream.format("es").options(**self.append_options())
 
+    def append(self, scored: DataFrame, *extra: str) -> None:
+        """Add a batch of scored runs as documents, with any ``extra`` columns."""
+        writer = to_documents(scored, *extra).write.format("es")
+        writer.options(**self.append_options()).save(mode="append")
+
     def upsert(self, scored: DataFrame) -> None:
         """Replace whole documents by ``document_id``, which must be unique within ``scored``."""
         writer = to_documents(scored, "document_id").write.format("es")

@@ -16,6 +16,7 @@ MAX_COLLECTED_ROWS = 100_000
 _RAW_TABLES = ("run_history", "feed_lines", "run_messages")
 # Below this range one task is quick enough; above it a file has row groups for many tasks.
 _SPREAD_BYTES = range(256 * 1024, 256 * 1024 * 1024)
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,23 +37,32 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Deal raw rows out by id if their few files would leave most cores idle.
+    """Deal raw rows out by id if their few row groups would leave most cores idle.
 
-    Large tables have files and splits enough, and are never shuffled here.
+    Large tables have files and row groups enough, and are never shuffled here.
     """
     if name not in _RAW_TABLES:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = Folder(rows.sparkSession, path).file_sizes(limit=cores)
-    if 2 * len(sizes) < cores and sum(sizes) in _SPREAD_BYTES:
-        return rows.repartition(min(cores, 2 * sum(sizes) // _SPREAD_BYTES.start), rows.columns[0])
-    return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    sizes = Folder(spark, path).file_sizes(limit=cores)
+    size, tasks = sum(sizes), len(sizes)
+    if size not in _SPREAD_BYTES:
+        return rows
+    if 2 * tasks < cores <= 2 * size / _SMALLEST_SPLIT_BYTES:
+        scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    if 2 * tasks >= cores:
+        return rows
+    return rows.repartition(min(cores, 2 * size // _SPREAD_BYTES.start), rows.columns[0])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet folder or file. The file source takes a lone file only as a pattern."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    if Folder(spark, path).is_file():
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

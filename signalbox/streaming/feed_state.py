@@ -14,13 +14,8 @@ from signalbox.operators.feed import FEED_ORDER, RUN_KEY, VALID_LINE_SCHEMA, val
 from signalbox.sources.batches import BatchTable
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.tables import stream_table
-from signalbox.streaming.runner import (
-    Schedule,
-    StreamJob,
-    append_to_table,
-    merge_into_table,
-    run_once,
-)
+from signalbox.streaming.runner import Schedule, StreamJob, merge_into_table, run_once
+from signalbox.workspace import cached
 
 ACCEPTED_DAYS = 2
 
@@ -52,27 +47,30 @@ def start_daily_first_seen(lines: DataFrame, output: str, schedule: Schedule) ->
     A line more than two days from its poll goes to ``<output>/out_of_range`` instead. That bounds
     how long a day can still receive lines, and so when its keys can be forgotten.
     """
-    valid = valid_lines(lines)
-    in_range = F.abs(F.datediff("service_day", utc_day("polled_at"))) <= ACCEPTED_DAYS
-    day_start = F.timestamp_micros(F.unix_date("service_day").cast("bigint") * micros(DAY))
+    poll_day = utc_day("polled_at")
+    in_range = F.abs(F.datediff("service_day", poll_day)) <= ACCEPTED_DAYS
+    # A stray line passes as a key of its own under its poll's day, so it cannot move the watermark.
+    day = F.when(in_range, F.col("service_day")).otherwise(poll_day)
+    keys = {
+        "day_start": F.timestamp_micros(F.unix_date(day).cast("bigint") * micros(DAY)),
+        "stray": F.when(~in_range, F.struct(*FEED_ORDER)),
+    }
     firsts = stream_first_seen(
-        valid.where(in_range).withColumn("day_start", day_start),
-        key=["train_id", "day_start"],
+        valid_lines(lines).withColumns(keys),
+        key=["train_id", *keys],
         order=FEED_ORDER,
         expiry=("day_start", (2 * ACCEPTED_DAYS + 1) * DAY),
-    ).drop("day_start")
+    )
     runs = BatchTable(lines.sparkSession, f"{output}/runs", VALID_LINE_SCHEMA)
+    aside = BatchTable(lines.sparkSession, f"{output}/out_of_range", VALID_LINE_SCHEMA)
 
     def append(new: DataFrame, number: int) -> None:
-        runs.write(new, number)
+        with cached(new):
+            runs.write(new.where("stray IS NULL").drop(*keys), number)
+            aside.write(new.where("stray IS NOT NULL").drop(*keys), number)
 
-    accepted = schedule.part("runs").start(
-        firsts.writeStream.outputMode("update").foreachBatch(append)
-    )
-    aside = append_to_table(
-        valid.where(~in_range), f"{output}/out_of_range", schedule.part("out_of_range")
-    )
-    return StreamJob([accepted, *aside.queries], runs.read)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(append)
+    return StreamJob([schedule.start(writer)], runs.read)
 
 
 def start_run_state(lines: DataFrame, output: str, schedule: Schedule) -> StreamJob:

@@ -19,6 +19,7 @@ from signalbox.operators.feed import (
     to_messages,
 )
 from signalbox.operators.regions import region_lookup
+from signalbox.schemas import UNKNOWN_REGION
 from signalbox.sources.batches import Batch, BatchTable
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.region_map import read_region_map
@@ -30,7 +31,7 @@ from signalbox.workspace import materialise
 
 POLL_INTERVAL = "120 seconds"
 
-_PUBLISHED_SCHEMA = "train_id string, batch string, service_day date"
+_PUBLISHED_SCHEMA = "train_id string, service_day date"
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,7 @@ class Feed:
     state: str
     daily: bool = False
     zone: str = FEED_ZONE
+    unmapped_region: str = UNKNOWN_REGION
     retire_to: str | None = None
 
     @property
@@ -54,7 +56,7 @@ class Feed:
         return RUN_KEY if self.daily else TRAIN_KEY
 
     def published(self, spark: SparkSession) -> DayTable:
-        """The runs that have been published, each with the batch that did so."""
+        """The runs that have been published."""
         return DayTable(spark, f"{self.state}/published", StructType.fromDDL(_PUBLISHED_SCHEMA))
 
     def quarantine(self, spark: SparkSession) -> BatchTable:
@@ -71,9 +73,9 @@ def start_ingest(
 ) -> StreamJob:
     """Publish the first valid line of each train in the snapshots as they land.
 
-    A batch is compared only with what other batches published, so a replay after a stop arrives
-    at the same messages. One stream feeds the topic, the quarantine and the echo, which makes it
-    safe to retire a snapshot as soon as its batch is done.
+    A batch's trains are recorded only after they have been published, so a stop loses none, and a
+    replay either finds nothing new or repeats the very same batch. One stream feeds the topic, the
+    quarantine and the echo, which makes it safe to retire a snapshot once its batch is done.
     """
     regions = region_lookup(materialise(read_region_map(spark, feed.region_map)))
     published, quarantine = feed.published(spark), feed.quarantine(spark)
@@ -81,21 +83,22 @@ def start_ingest(
     for target in targets:
         target.prepare(spark)
 
-    def unpublished(firsts: DataFrame, batch: Batch) -> DataFrame:
+    def unpublished(firsts: DataFrame) -> DataFrame:
         published.recover()
         seen = published.read(published.days_of(firsts) if feed.daily else None)
-        return materialise(new_runs(firsts, seen.where(F.col("batch") != str(batch)), feed.key))
+        return materialise(new_runs(firsts, seen, feed.key))
 
     def publish(raw: DataFrame, batch: Batch) -> None:
         firsts, rejects = first_lines_and_rejects(number_lines(raw), feed.key)
         quarantine.write(rejects, batch.number)
-        new = unpublished(firsts, batch)
+        new = unpublished(firsts)
         if new.isEmpty():
             return
-        messages = to_messages(to_events(new, regions, feed.zone), F.lit(datetime.now(UTC)))
+        events = to_events(new, regions, feed.zone, feed.unmapped_region)
+        messages = to_messages(events, at=F.lit(datetime.now(UTC)))
         for target in targets:
             target.publish(messages, batch)
-        published.upsert(new.select(*RUN_KEY, F.lit(str(batch)).alias("batch")), RUN_KEY)
+        published.upsert(new.select(*RUN_KEY), RUN_KEY)
 
     snapshots = stream_snapshots(spark, feed.landing, feed.retire_to)
     return StreamJob([schedule.start(for_each_batch(snapshots, publish))])

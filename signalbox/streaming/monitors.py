@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
-from signalbox.functions.aggregates import arrival_measures, rmse
+from signalbox.functions.aggregates import arrival_measures, error_measures
 from signalbox.functions.numbers import lenient_double
 from signalbox.functions.times import utc_day
 from signalbox.models.linear import DelayModel, predict_delay
@@ -35,15 +35,13 @@ def start_error_monitor(
 
     No message is ever too late to count. The state is one small row per day and category.
     """
-    error = F.expr("prediction - arr_delay")
     days = (
         predict_delay(scorable_runs(messages), model)
         .groupBy(utc_day("logged_at").alias("log_day"), "category")
         .agg(
             F.count("*").alias("scored"),
             F.count("arr_delay").alias("measured"),
-            F.avg(error).alias("bias"),
-            rmse(error).alias("rmse"),
+            *error_measures(),
         )
     )
     return upsert_into_table(days, output, schedule, ["log_day", "category"], "log_day")

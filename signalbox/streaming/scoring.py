@@ -103,17 +103,25 @@ def score_as_of_arrival(runs: DataFrame, store: ModelStore) -> DataFrame:
 
 
 def start_rollover_scoring(
-    messages: DataFrame, store: ModelStore, output: str, schedule: Schedule
+    messages: DataFrame, store: ModelStore, index: str, schedule: Schedule
 ) -> StreamJob:
     """Append documents with their ``model_id``. Each batch looks for newly saved models."""
-    table = BatchTable(messages.sparkSession, output, f"{SCORED_SCHEMA}, model_id bigint")
+    writer = scorable_runs(messages).drop("payload").writeStream
+
+    def score(runs: DataFrame) -> DataFrame:
+        return score_as_of_arrival(runs, store).select("msg_offset", *DOCUMENT_KEYS, "model_id")
+
+    if index.startswith(INDEX_SCHEME):
+        target = SearchIndex.at(index)
+        writer = writer.foreachBatch(lambda runs, _: target.append(score(runs), "model_id"))
+        return StreamJob([schedule.start(writer)])
+
+    table = BatchTable(messages.sparkSession, index, f"{SCORED_SCHEMA}, model_id bigint")
 
-    def score(runs: DataFrame, number: int) -> None:
-        scored = score_as_of_arrival(runs, store)
-        table.write(scored.select("msg_offset", *DOCUMENT_KEYS, "model_id"), number)
+    def append(runs: DataFrame, number: int) -> None:
+        table.write(score(runs), number)
 
-    writer = scorable_runs(messages).drop("payload").writeStream.foreachBatch(score)
-    return StreamJob([schedule.start(writer)], table.read)
+    return StreamJob([schedule.start(writer.foreachBatch(append))], table.read)
 
 
 def start_cluster_labelling(

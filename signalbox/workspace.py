@@ -12,6 +12,8 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 6
 
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
     folder = folder.rstrip("/")

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from signalbox.models.store import ModelStore
@@ -79,12 +80,16 @@ def test_matching_uses_only_equality_joins(spark, small_data, plan_of, query):
     assert not re.search("NestedLoop|Cartesian", plan_of(query(spark, small_data)))
 
 
-def test_a_table_with_files_for_every_core_is_read_unshuffled(
-    spark, small_data, plan_of, tmp_path, monkeypatch
+@pytest.mark.parametrize("row_groups", [1, 200])
+def test_raw_rows_are_dealt_out_only_if_the_scan_would_leave_cores_idle(
+    spark, small_data, plan_of, setting, tmp_path, monkeypatch, row_groups
 ):
-    lines = read_table(spark, small_data, "feed_lines")
-    cores = spark.sparkContext.defaultParallelism
-    lines.repartition(cores).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    lines = pq.read_table(f"{small_data}/feed_lines.parquet")
+    pq.write_table(lines, tmp_path / "feed_lines.parquet", row_group_size=len(lines) // row_groups)
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 1)
     monkeypatch.setattr(tables, "_SPREAD_BYTES", range(1, 2**40))
 
-    assert "Exchange" not in plan_of(read_table(spark, str(tmp_path), "feed_lines"))
+    plan = plan_of(read_table(spark, str(tmp_path), "feed_lines"))
+
+    assert ("Exchange" in plan) == (2 * row_groups < spark.sparkContext.defaultParallelism)
