@@ -1,7 +1,9 @@
 """The command line: arguments in, one job started."""
 
 import argparse
+import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
@@ -61,7 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("signalbox").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:30}{query.__doc__}")
+            summary, _, details = inspect.getdoc(query).partition("\n\n")
+            print(f"{name:30}{summary}")
+            if args.long:
+                print(textwrap.indent(details, " " * 30))
         return
     try:
         args.job(build_session(f"signalbox {args.command}"), args)
@@ -82,7 +87,7 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Publish an archive of snapshots in one batch, each train once per service day."""
+    """Turn a folder of old snapshots into messages, one for each train and day."""
     regions = region_lookup(read_region_map(spark, args.regions))
     lines = read_snapshots(spark, args.landing)
     backfill(lines, regions, args.target, args.quarantine, args.zone, args.unmapped_region)
@@ -212,7 +217,8 @@ def build_parser() -> Parser:
     """The parser of all commands."""
     parser = Parser(prog="signalbox", description="Track, explain and predict train delays.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the named queries.")
+    listing = commands.add_parser("list", help="List the named queries.")
+    listing.add_argument("--long", action="store_true", help="also say what their rows are")
 
     def command(name: str, job: Callable, *options: Callable[[Parser], None]) -> Callable:
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

@@ -105,6 +105,6 @@ def snapshot_day(day: ColumnOrName) -> Column:
 def true_instant(published_time: ColumnOrName, zone: str = RAILWAY_ZONE) -> Column:
     """Undo the fixed offset of a published time and convert its clock time by the rules of a zone.
 
-    A clock time that occurs twice takes the earlier instant; a skipped one takes the winter offset.
+    The hour repeated in autumn is read as summer time, the one missing in spring as winter time.
     """
     return F.to_utc_timestamp(shift(published_time, FEED_OFFSET), zone)

@@ -1,4 +1,4 @@
-"""Dashboard figures over the indexed runs. Every document counts, repeats included."""
+"""Dashboard figures over the indexed runs. Copies of a run are not removed first."""
 
 from collections.abc import Sequence
 from datetime import timedelta

@@ -90,7 +90,7 @@ def inherited_delays(documents: DataFrame) -> DataFrame:
 
 
 def trace_delay_chains(documents: DataFrame) -> DataFrame:
-    """Follow each late departure back through late inbounds to the run where the delay began."""
+    """Link late departures to their late inbounds, and find the first run of each such chain."""
     causes = (
         match_inbounds(documents, only=F.col("dep_delay") > LATE_MINUTES)
         .where(F.col("inbound.arr_delay") > LATE_MINUTES)

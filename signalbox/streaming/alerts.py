@@ -157,19 +157,29 @@ def start_repeat_late_alerts(messages: DataFrame, output: str, schedule: Schedul
 
 @query
 def stream_station_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on stations that many trains leave late within three hours."""
+    """The stations and times at which lateness was the rule.
+
+    One row per station and three-hour window in which at least half of two or more trains left
+    late.
+    """
     alerts = run_once(start_station_alerts, stream_table(spark, data_dir, "run_messages"))
     return alerts.drop("utc_day")
 
 
 @query
 def stream_disruption_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Badly delayed departures grouped into episodes per station, as they happen."""
+    """Incidents at stations, told as episodes instead of one alert per train.
+
+    One row per stretch of departures over 15 minutes late with no break of more than an hour.
+    """
     episodes = run_once(start_disruption_episodes, stream_table(spark, data_dir, "run_messages"))
     return episodes.drop("last_day")
 
 
 @query
 def stream_repeat_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on trains that arrive late on two days running."""
+    """Trains that are late again at about the same time a day later.
+
+    One row per pair of late runs, raised once, when the second of their messages arrives.
+    """
     return run_once(start_repeat_late_alerts, stream_table(spark, data_dir, "run_messages"))

@@ -29,12 +29,18 @@ def start_dead_letters(messages: DataFrame, output: str, schedule: Schedule) ->
 
 @query
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole topic as a table that can still be queried after its messages expire."""
+    """A lasting, decoded copy of the topic.
+
+    One row per message, malformed ones included, laid out by the day it was logged.
+    """
     return run_once(start_archive, stream_table(spark, data_dir, "run_messages"))
 
 
 @query
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that scoring drops, each with the reason."""
+    """The messages that never reach the index, and what is wrong with each.
+
+    One row per message. The stored table keeps the payload, so it can be repaired and resent.
+    """
     letters = run_once(start_dead_letters, stream_table(spark, data_dir, "run_messages"))
     return letters.select("msg_offset", "reason", "missing_fields")

@@ -104,14 +104,20 @@ def _one_state_per_run(states: DataFrame) -> DataFrame:
 
 @query
 def stream_daily_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each train once per service day, from a stream whose state stays bounded."""
+    """Deduplication of the feed that can run for ever.
+
+    One row per train and service day. Days that can receive no more lines are forgotten.
+    """
     runs = run_once(start_daily_first_seen, stream_table(spark, data_dir, "feed_lines"))
     return runs.select(*RUN_KEY, "line_id", "polled_at", "dep_station", "arr_delay")
 
 
 @query
 def stream_run_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live table of each run's latest reported delays."""
+    """What the feed says about each run right now.
+
+    One row per train and service day. Unlike ingest, it follows every revision of a delay.
+    """
     states = run_once(start_run_state, stream_table(spark, data_dir, "feed_lines"))
     seen = ("first_seen", "last_seen", "line_count")
     return states.select(*RUN_KEY, "dep_delay", "arr_delay", "measures", *seen)

@@ -49,13 +49,19 @@ def start_error_monitor(
 
 @query
 def stream_delay_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live hourly delay figures per region."""
+    """The figures behind the live dashboard.
+
+    One row per region and hour of departure, updated while that hour is still open.
+    """
     hours = run_once(start_delay_timeline, stream_table(spark, data_dir, "run_messages"))
     return hours.drop("utc_day")
 
 
 @query
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving model's live error per day and category."""
+    """An early warning that the serving model is going stale.
+
+    One row per day of logging and category, with the bias and RMSE so far.
+    """
     messages = stream_table(spark, data_dir, "run_messages")
     return run_once(start_error_monitor, messages, ModelStore(spark, data_dir).load())

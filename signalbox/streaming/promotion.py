@@ -160,7 +160,10 @@ def start_refitting(
 
 @query
 def stream_refit_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily trials of a continually refitted model against the serving one, with their verdicts."""
+    """The daily trials between the serving model and a refit that includes the live messages.
+
+    One row per finished day, with both errors and whether the refit took over.
+    """
     return run_once(
         start_refitting,
         stream_table(spark, data_dir, "run_messages"),

@@ -146,14 +146,20 @@ def start_serving(
 
 @query
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scorable message on the topic with the newest model's predicted arrival delay."""
+    """The index that live scoring builds from the topic.
+
+    One row per scorable message, with the newest model's predicted arrival delay.
+    """
     messages = stream_table(spark, data_dir, "run_messages")
     return run_once(start_scoring, messages, ModelStore(spark, data_dir).load())
 
 
 @query
 def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole release: refit on the history, publish, and score the topic from the saved files."""
+    """A release from end to end: fit, publish, load and score the topic.
+
+    One row per scorable message. Scoring sees only the saved files, as it would in production.
+    """
     store = ModelStore(spark, scratch_folder(spark, "models"))
     release_model(read_table(spark, data_dir, "run_history"), store)
     scored = run_once(start_serving, stream_table(spark, data_dir, "run_messages"), store)
@@ -162,7 +168,10 @@ def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic scored into an index in which a resent run replaces its document."""
+    """An index that stays free of copies when the producer resends.
+
+    One row per train and departure, from its newest scorable message.
+    """
     messages = stream_table(spark, data_dir, "run_messages")
     index = run_once(start_keyed_scoring, messages, ModelStore(spark, data_dir).load())
     return index.select(*DOCUMENT_KEY, "msg_offset", "arr_delay", "prediction")
@@ -170,7 +179,10 @@ def stream_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message scored by the model that was current when it arrived."""
+    """Live scoring in which a newly saved model takes over without a restart.
+
+    One row per scorable message. The time of logging picks the model, so a replay scores alike.
+    """
     messages = stream_table(spark, data_dir, "run_messages")
     scored = run_once(start_rollover_scoring, messages, ModelStore(spark, data_dir))
     return scored.select("msg_offset", "model_id", "prediction")
@@ -178,7 +190,10 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live runs labelled with their nearest saved cluster."""
+    """The saved cluster of each run on the topic.
+
+    One row per usable message. The scaling comes from the history and is fixed before the start.
+    """
     scaling = Scaling.fit(clustering_rows(read_table(spark, data_dir, "run_history")))
     clustering = Clustering(scaling, load_centres(spark, data_dir))
     messages = stream_table(spark, data_dir, "run_messages")
