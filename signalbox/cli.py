@@ -33,6 +33,7 @@ from signalbox.sources.topics import ConsoleEcho, open_topic, stream_messages
 from signalbox.streaming import alerts, archive, feed_state, monitors, promotion, scoring
 from signalbox.streaming.ingest import POLL_INTERVAL, Feed, start_ingest, start_live_system
 from signalbox.streaming.runner import Schedule
+from signalbox.workspace import KEEP_FOLDER_SETTING
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -178,6 +179,8 @@ def _search(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on the tables of a data folder."""
+    if args.keep:
+        spark.conf.set(KEEP_FOLDER_SETTING, args.keep)
     _deliver(named_queries()[args.query](spark, args.data), args)
 
 
@@ -265,6 +268,7 @@ def build_parser() -> Parser:
 
     add = command("run", _run, _data_option, _result_options)
     add("query", choices=named_queries(), metavar="query", help="a name from 'signalbox list'")
+    add("--keep", help="folder to keep the query's tables, models and progress in between runs")
     return parser
 
 

@@ -22,7 +22,8 @@ from signalbox.operators.project import evaluate_once
 from signalbox.sources.tables import store_table, table_path
 from signalbox.workspace import materialise
 
-KINDS = (*LABEL_FIELDS, "dep_hour", "weekday")
+# A slot is a route at one hour of the day.
+KINDS = (*LABEL_FIELDS, "dep_hour", "weekday", "slot")
 EFFECTS = tuple(f"{kind}_effect" for kind in KINDS)
 
 # A kind with this many rows keeps half of its observed effect.
@@ -32,13 +33,14 @@ _EFFECT_SCHEMA = "field_name string, label_text string, effect double"
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
-    """The rows with a readable departure time, and its day, local hour and weekday."""
+    """The rows with a readable departure time, and its day, local hour, weekday and slot."""
     timed = evaluate_once(rows, dep_clock=parse_feed_time("dep_time"))
     return timed.where("dep_clock IS NOT NULL").selectExpr(
         *rows.columns,
         "CAST(dep_clock AS date) AS service_day",
         "CAST(hour(dep_clock) AS string) AS dep_hour",
         "CAST(weekday(CAST(dep_clock AS date)) AS string) AS weekday",
+        "hex(xxhash64(dep_station, arr_station, hour(dep_clock))) AS slot",
     )
 
 

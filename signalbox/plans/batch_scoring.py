@@ -17,7 +17,7 @@ from signalbox.operators.messages import typed_for_scoring
 from signalbox.operators.regions import region_lookup
 from signalbox.schemas import DOCUMENT_KEYS
 from signalbox.sources.tables import read_table, store_table, with_rows
-from signalbox.workspace import concurrently, materialise, scratch_folder
+from signalbox.workspace import concurrently, materialise, output_folder
 
 MISMATCH_MINUTES = 1e-6
 
@@ -110,7 +110,7 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = read_table(spark, data_dir, "run_history")
     model = ModelStore(spark, data_dir).load()
-    return store_predictions(history, model, scratch_folder(spark, "scored-history"))
+    return store_predictions(history, model, output_folder(spark, "scored-history"))
 
 
 @query
@@ -120,7 +120,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pair of models. A model is also paired with its own reloaded copy, which must agree.
     """
     models = ModelStore(spark, data_dir).load_all()
-    folder = scratch_folder(spark, "model-copies")
+    folder = output_folder(spark, "model-copies")
     copies = concurrently(
         spark, [partial(save_and_reload, spark, m, f"{folder}/{m.model_id}") for m in models]
     )

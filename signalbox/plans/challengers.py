@@ -16,7 +16,7 @@ from signalbox.models.kinds import KINDS, KindModel, with_calendar
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, training_rows
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table, store_table
-from signalbox.workspace import cached, materialise, scratch_folder, scratch_table
+from signalbox.workspace import cached, materialise, output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,7 @@ def per_route_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per route. A ``slope`` below 1 means that time is made up.
     """
     lines = fit_route_lines(read_table(spark, data_dir, "run_history"))
-    return store_table(lines, scratch_folder(spark, "route-models"))
+    return store_table(lines, output_folder(spark, "route-models"))
 
 
 @query
@@ -132,7 +132,7 @@ def categorical_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per held-out history row. It shows what is lost by reading label ranks as magnitudes.
     """
     history = read_table(spark, data_dir, "run_history")
-    return challenge_with_kinds(history, scratch_folder(spark, "kind-model"))
+    return challenge_with_kinds(history, output_folder(spark, "kind-model"))
 
 
 @query
@@ -142,4 +142,4 @@ def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per held-out history row. A chance suits warnings better than a number of minutes.
     """
     history = read_table(spark, data_dir, "run_history")
-    return classify_late_arrivals(history, scratch_folder(spark, "late-model"))
+    return classify_late_arrivals(history, output_folder(spark, "late-model"))

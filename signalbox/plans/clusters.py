@@ -28,7 +28,7 @@ from signalbox.models.clustering import (
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, clustering_rows
 from signalbox.operators.lookup import Lookup
 from signalbox.sources.tables import collect_small, read_table, small_table
-from signalbox.workspace import cached, concurrently, materialise, scratch_folder, scratch_table
+from signalbox.workspace import cached, concurrently, materialise, output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -213,7 +213,7 @@ def scaled_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per usable history row. Scaling keeps train numbers from outweighing minutes.
     """
     points, scaling = scale_history(read_table(spark, data_dir, "run_history"))
-    scaling.save(scratch_folder(spark, "scaling"))
+    scaling.save(output_folder(spark, "scaling"))
     return points.select("row_id", *SCALED)
 
 
@@ -246,7 +246,7 @@ def refine_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = read_table(spark, data_dir, "run_history")
     centres = load_centres(spark, data_dir)
-    return refresh_clustering(history, centres, scratch_folder(spark, "clustering"))
+    return refresh_clustering(history, centres, output_folder(spark, "clustering"))
 
 
 @query

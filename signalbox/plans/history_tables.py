@@ -15,7 +15,7 @@ from signalbox.operators.project import drop_blank
 from signalbox.schemas import RUN_FIELDS
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.tables import read_table, with_rows
-from signalbox.workspace import scratch_folder
+from signalbox.workspace import output_folder
 
 RUN_RECORD_SCHEMA = (
     "train_id string, service_day date, category string, dep_station string, arr_station string, "
@@ -120,7 +120,8 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record's ``outcome`` says whether it was kept from the history, inserted or replaced.
     """
-    records = run_records(spark, scratch_folder(spark, "run-records"))
-    seed_run_records(read_table(spark, data_dir, "run_history"), records)
+    records = run_records(spark, output_folder(spark, "run-records"))
+    if not records.is_seeded():
+        seed_run_records(read_table(spark, data_dir, "run_history"), records)
     merge_feed(read_table(spark, data_dir, "feed_lines"), records)
     return records.read().drop(*FEED_ORDER)

@@ -17,7 +17,7 @@ from signalbox.operators.regions import add_region, region_lookup
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import read_table, store_table
-from signalbox.workspace import scratch_folder, scratch_table
+from signalbox.workspace import output_folder, scratch_table
 
 CATCH_UP_INCREMENTS = 3
 
@@ -167,7 +167,7 @@ def deduplicate_index(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run. A producer that restarts sends its day again, which inflates every count.
     """
     documents = read_table(spark, data_dir, "indexed_runs")
-    kept = remove_copies(documents, scratch_folder(spark, "clean-index"))
+    kept = remove_copies(documents, output_folder(spark, "clean-index"))
     return kept.select(*DOCUMENT_KEY, "doc_id", "arr_delay", "prediction", "copies", "revised")
 
 
@@ -178,7 +178,7 @@ def repair_winter_times(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document. The fixed offset makes winter times an hour early.
     """
     corrected = correct_times(read_table(spark, data_dir, "indexed_runs"))
-    stored = store_table(corrected, scratch_folder(spark, "true-time-index"))
+    stored = store_table(corrected, output_folder(spark, "true-time-index"))
     return stored.select("doc_id", "dep_time", "arr_time", "corrected")
 
 
@@ -188,7 +188,8 @@ def repair_index_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per changed document. A document keeps its region if its station is no longer mapped.
     """
-    index = copy_index(read_table(spark, data_dir, "indexed_runs"), scratch_folder(spark, "index"))
+    documents = read_table(spark, data_dir, "indexed_runs")
+    index = copy_index(documents, output_folder(spark, "repaired-index"))
     return repair_regions(index, region_lookup(read_table(spark, data_dir, "station_regions")))
 
 
@@ -209,6 +210,6 @@ def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per service day, region and category. An increment recomputes only the days it touches.
     """
-    rollup = DailyRollup(spark, scratch_folder(spark, "daily-rollup"))
+    rollup = DailyRollup(spark, output_folder(spark, "daily-rollup"))
     rollup.catch_up(read_table(spark, data_dir, "indexed_runs"))
     return rollup.totals.read()

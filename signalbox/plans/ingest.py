@@ -30,7 +30,7 @@ from signalbox.schemas import RUN_FIELDS, UNKNOWN_REGION, WIRE_KEYS
 from signalbox.sources.batches import BatchTable
 from signalbox.sources.history_csv import CSV_DIALECT, write_history
 from signalbox.sources.tables import arrange_for_folders, read_table, store_table
-from signalbox.workspace import concurrently, materialise, scratch_folder
+from signalbox.workspace import concurrently, materialise, output_folder
 
 POLL_LOG_SCHEMA = (
     "polled_at timestamp, line_count bigint, valid_lines bigint, trains bigint, new_trains bigint"
@@ -185,7 +185,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per invalid line. Valid lines and rejects are both stored, and checked to add up.
     """
     lines = read_table(spark, data_dir, "feed_lines")
-    return validate_feed(lines, scratch_folder(spark, "validated-feed"))[1]
+    return validate_feed(lines, output_folder(spark, "validated-feed"))[1]
 
 
 @query
@@ -195,7 +195,7 @@ def new_trains_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per snapshot. A run of polls without new trains points to a stale feed.
     """
     lines = read_table(spark, data_dir, "feed_lines")
-    return ingest_new_polls(lines, scratch_folder(spark, "polls"))
+    return ingest_new_polls(lines, output_folder(spark, "polls"))
 
 
 @query
@@ -205,6 +205,6 @@ def combine_daily_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per complete line, as read back from the files. The final snapshot has the most settled
     delays, which makes it the one to train on.
     """
-    folder = scratch_folder(spark, "daily-feeds")
+    folder = output_folder(spark, "daily-feeds")
     write_daily_feeds(read_table(spark, data_dir, "feed_lines"), folder)
     return read_daily_feeds(spark, folder)

@@ -13,7 +13,7 @@ from signalbox.models.linear import FEATURES, TERMS, encode_for_training
 from signalbox.models.moments import Moments, summarise
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.sources.tables import read_table, small_table, store_table
-from signalbox.workspace import scratch_folder
+from signalbox.workspace import output_folder
 
 
 def feature_table(history: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per field and label, stored so that ``Dictionaries.load`` can read them.
     """
     rows = training_rows(read_table(spark, data_dir, "run_history"))
-    return fit_labels(rows, LABEL_FIELDS).save(scratch_folder(spark, "dictionaries"))
+    return fit_labels(rows, LABEL_FIELDS).save(output_folder(spark, "dictionaries"))
 
 
 @query
@@ -61,7 +61,7 @@ def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per usable history row, with the five features and the label.
     """
     features = feature_table(read_table(spark, data_dir, "run_history"))
-    return store_table(features, scratch_folder(spark, "features"))
+    return store_table(features, output_folder(spark, "features"))
 
 
 @query

@@ -10,7 +10,7 @@ from signalbox.operators.history import ROUTE, dated_rows, measured_rows
 from signalbox.operators.project import drop_blank
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table, store_table
-from signalbox.workspace import scratch_folder
+from signalbox.workspace import output_folder
 
 # 2^14 registers give a standard error of 0.8% in about 16 KB.
 HLL_BITS = 14
@@ -81,7 +81,7 @@ def approx_distinct_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     stored daily sketches can be merged.
     """
     sketches = daily_sketches(read_table(spark, data_dir, "indexed_runs"))
-    return distinct_counts(store_table(sketches, scratch_folder(spark, "daily-sketches")))
+    return distinct_counts(store_table(sketches, output_folder(spark, "daily-sketches")))
 
 
 @query

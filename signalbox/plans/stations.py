@@ -12,7 +12,7 @@ from signalbox.operators.project import drop_blank
 from signalbox.operators.regions import mapped_stations
 from signalbox.operators.spelling import near_matches, one_edit_links
 from signalbox.sources.tables import read_table, store_table
-from signalbox.workspace import materialise, scratch_folder
+from signalbox.workspace import materialise, output_folder
 
 MAX_SUGGESTION_EDITS = 2
 
@@ -100,4 +100,4 @@ def station_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per spelling. Join it to a report to stop one station from counting as several.
     """
     stations = group_spellings(read_table(spark, data_dir, "run_history"))
-    return store_table(stations, scratch_folder(spark, "stations"))
+    return store_table(stations, output_folder(spark, "stations"))

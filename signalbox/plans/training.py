@@ -28,7 +28,7 @@ from signalbox.models.store import ModelStore
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS, dated_rows, training_rows
 from signalbox.operators.ranking import preview
 from signalbox.sources.tables import collect_small, read_table, small_table
-from signalbox.workspace import cached, materialise, scratch_folder, scratch_table
+from signalbox.workspace import cached, materialise, output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +158,7 @@ def refit_delay_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per term. ``effect`` is the minutes that one standard deviation of a feature is worth.
     """
-    store = ModelStore(spark, scratch_folder(spark, "models"))
+    store = ModelStore(spark, output_folder(spark, "models"))
     return release_model(read_table(spark, data_dir, "run_history"), store)
 
 
@@ -168,7 +168,7 @@ def tune_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per penalty. The best is refitted on all rows and saved.
     """
-    store = ModelStore(spark, scratch_folder(spark, "models"))
+    store = ModelStore(spark, output_folder(spark, "models"))
     return cross_validate(read_table(spark, data_dir, "run_history"), store)
 
 

@@ -59,6 +59,10 @@ class DayTable:
         """Replace the whole table."""
         self._write(rows, "static")
 
+    def is_seeded(self) -> bool:
+        """Whether ``replace`` has run to its end on this table."""
+        return self.folder.has("_SUCCESS")
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the others alone."""
         self._write(rows, "dynamic")

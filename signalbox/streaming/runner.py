@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalbox.sources.batches import Batch
 from signalbox.sources.day_table import Combine, Day, DayTable
-from signalbox.workspace import scratch_folder
+from signalbox.workspace import output_folder
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -61,8 +61,9 @@ class StreamJob:
 
 
 def run_once(start: Callable[..., StreamJob], stream: DataFrame, *inputs: object) -> DataFrame:
-    """Run ``start(stream, *inputs, output, schedule)`` to its end in a scratch folder."""
-    folder = scratch_folder(stream.sparkSession, start.__name__.removeprefix("start_"))
+    """Run ``start(stream, *inputs, output, schedule)`` on the input there is; read its output."""
+    label = start.__name__.replace("start_", "live-").replace("_", "-")
+    folder = output_folder(stream.sparkSession, label)
     return start(stream, *inputs, f"{folder}/output", Schedule(f"{folder}/checkpoint")).result()
 
 

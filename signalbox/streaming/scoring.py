@@ -26,7 +26,7 @@ from signalbox.sources.day_table import DayTable
 from signalbox.sources.search_index import INDEX_SCHEME, SearchIndex
 from signalbox.sources.tables import collect_small, read_table, stream_table
 from signalbox.streaming.runner import Schedule, StreamJob, append_to_table, run_once, write_debug
-from signalbox.workspace import scratch_folder
+from signalbox.workspace import output_folder
 
 CONSOLE = "console"
 SCORED_SCHEMA = (
@@ -160,7 +160,7 @@ def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per scorable message. Scoring sees only the saved files, as it would in production.
     """
-    store = ModelStore(spark, scratch_folder(spark, "models"))
+    store = ModelStore(spark, output_folder(spark, "models"))
     release_model(read_table(spark, data_dir, "run_history"), store)
     scored = run_once(start_serving, stream_table(spark, data_dir, "run_messages"), store)
     return scored.select("msg_offset", "train_id", "unseen_count", "prediction")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalbox.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+KEEP_FOLDER_SETTING = "spark.signalbox.keep.dir"
 _CONCURRENT_JOBS = 6
 
 
@@ -47,6 +48,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """Where a named query stores its tables, models and progress.
+
+    That is a new scratch folder, unless ``spark.signalbox.keep.dir`` names a place to keep them.
+    Streams and incremental jobs then carry on from their previous run.
+    """
+    kept = spark.conf.get(KEEP_FOLDER_SETTING, None)
+    return f"{kept.rstrip('/')}/{label}" if kept else scratch_folder(spark, label)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and checkpoint them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)

@@ -1,12 +1,17 @@
 """The commands, run one after another as a user would."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from signalbox.catalog import named_queries
 from signalbox.cli import build_parser, main
+from signalbox.definitions import definition_of
 from signalbox.schemas import WIRE_KEYS
+from signalbox.workspace import KEEP_FOLDER_SETTING
+from tests.odd_tables import read_rows, write_table
 from tests.sample_feed import land, messages_in
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same_table, evaluate
 
 
 @pytest.fixture
@@ -20,7 +25,8 @@ def signalbox(spark, tmp_path, capsys):
         main([word.replace("@", f"{tmp_path}/") for word in line.split()])
         return capsys.readouterr().out
 
-    return run
+    yield run
+    spark.conf.unset(KEEP_FOLDER_SETTING)
 
 
 def test_from_raw_files_to_a_report(spark, signalbox, tmp_path):
@@ -68,6 +74,27 @@ def test_a_backfill_can_be_labelled_with_a_saved_clustering(spark, signalbox, tm
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("new_trains_per_poll", "feed_lines"), ("stream_disruption_sessions", "run_messages")],
+)
+def test_a_kept_query_carries_on_from_its_previous_run(
+    spark, signalbox, odd_data, tmp_path, name, table
+):
+    """The first half of the input is gone by the time of the second run."""
+    rows = read_rows(odd_data, table)
+    middle = datetime(2024, 11, 5, tzinfo=UTC)
+    halves = [row for row in rows if row[1] < middle], [row for row in rows if row[1] >= middle]
+
+    for number, half in enumerate(halves):
+        write_table(tmp_path / "data", table, [], part="0")
+        write_table(tmp_path / "data", table, half, part=str(number))
+        signalbox(f"run {name} --data @data --keep @kept --output @result-{number}")
+
+    expected = evaluate(definition_of(named_queries()[name]), odd_data)
+    assert_same_table(spark.read.parquet(str(tmp_path / "result-1")), expected)
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

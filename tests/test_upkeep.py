@@ -42,6 +42,7 @@ def test_merging_the_same_or_an_older_feed_again_changes_nothing(spark, odd_data
     expected = evaluate(definition_of(history_tables.merge_feed_into_history), odd_data)
     assert set(expected["outcome"].to_pylist()) == {"kept", "inserted", "replaced"}
     assert_same_table(records.read().drop(*FEED_ORDER), expected)
+    assert records.is_seeded()
     assert september and sorted(tmp_path.glob("records/*=2024-09-*/*")) == september
 
 
