@@ -75,6 +75,8 @@ class ModelStore:
 
     def replace(self, model: DelayModel) -> None:
         """Make a model the only one. Old weights go first, so they never meet the new labels."""
+        for name in ("delay_models", "model_labels"):
+            Folder(self.spark, self._path(name)).require_replaceable()
         if self._has("delay_models"):
             self._empty("delay_models").write.parquet(self._path("delay_models"), mode="overwrite")
         version = replace(model, model_id=1) if model.model_id is None else model

@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,12 +19,18 @@ def build_session(name: str = "signalbox", settings: dict[str, str] | None = Non
     """Start or reuse a session. Master, memory and partition counts are left to spark-submit.
 
     On a single machine, shuffles default to one partition per core, since each partition of a
-    stateful stream costs files in every batch.
+    stateful stream costs files in every batch, and folders are listed without starting a job.
     """
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        local_defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        }
+        for setting, value in local_defaults.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
     return spark
 
 

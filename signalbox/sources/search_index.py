@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalbox.schemas import DOCUMENT_KEYS
 
+INDEX_FORMAT = "es"
 INDEX_SCHEME = "es://"
 _DEFAULT_PORT = 9200
 
@@ -40,16 +41,17 @@ class SearchIndex:
 
     def appender(self, scored: DataFrame) -> DataStreamWriter:
         """A stream writer that adds every scored run as a document."""
-        return to_documents(scored).writeStream.format("es").options(**self.append_options())
+        writer = to_documents(scored).writeStream.format(INDEX_FORMAT)
+        return writer.options(**self.append_options())
 
     def append(self, scored: DataFrame, *extra: str) -> None:
         """Add a batch of scored runs as documents, with any ``extra`` columns."""
-        writer = to_documents(scored, *extra).write.format("es")
+        writer = to_documents(scored, *extra).write.format(INDEX_FORMAT)
         writer.options(**self.append_options()).save(mode="append")
 
     def upsert(self, scored: DataFrame) -> None:
         """Replace whole documents by ``document_id``, which must be unique within ``scored``."""
-        writer = to_documents(scored, "document_id").write.format("es")
+        writer = to_documents(scored, "document_id").write.format(INDEX_FORMAT)
         writer.options(**self.upsert_options()).save(mode="append")
 
 

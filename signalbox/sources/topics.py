@@ -13,6 +13,7 @@ from signalbox.sources.batches import Batch
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import small_table, stream_parquet
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 48
 
@@ -50,7 +51,7 @@ class KafkaTopic(Publisher):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, spread over all cores even if it has a single partition."""
         options = {**self.read_options(), "minPartitions": spark.sparkContext.defaultParallelism}
-        reader = spark.readStream.format("kafka").options(**options)
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**options)
         return from_kafka_records(reader.load())
 
     def prepare(self, spark: SparkSession) -> None:
@@ -62,7 +63,7 @@ class KafkaTopic(Publisher):
         self._send(messages.select(F.col("payload").alias("value")))
 
     def _send(self, records: DataFrame) -> None:
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.format(KAFKA_FORMAT).options(**self.write_options()).save(mode="append")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

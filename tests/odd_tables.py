@@ -12,8 +12,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.schemas import TABLE_SCHEMAS, WIRE_KEYS
+from signalbox.sources.tables import small_table
 
 HUB = "ZUVARELLA CENTRALE"
 COMMON_STATIONS = [HUB, HUB, "BRENNOVA", "TORVENTO ALTO"]
@@ -78,6 +80,15 @@ def message(offset: int, logged_at: datetime, departs: datetime, **fields: str)
     return offset, logged_at, json.dumps({**event, "regione": "Zuvaria"}).encode()
 
 
+def history_of(spark: SparkSession, runs: list[tuple]) -> DataFrame:
+    """A history of ``(train, departure delay, arrival delay)`` on one route."""
+    rows = [
+        (place, "RL", str(train), "A", None, str(leaves), "B", None, str(arrives), None, None)
+        for place, (train, leaves, arrives) in enumerate(runs)
+    ]
+    return small_table(spark, rows, TABLE_SCHEMAS["run_history"])
+
+
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     """Write all eight tables, each in shuffled order."""
     maker = _Maker(seed)

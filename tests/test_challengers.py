@@ -1,5 +1,8 @@
 """The challenger models beat their baselines on held-out rows, and never peek at them."""
 
+import itertools
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from signalbox.functions.times import feed_day
 from signalbox.models.kinds import KindModel, with_calendar
 from signalbox.operators.history import training_rows
 from signalbox.plans import challengers
-from signalbox.sources.tables import read_table
+from signalbox.sources.tables import read_table, with_rows
 from tests.brute_force import rmse
 from tests.support import assert_rows, rows_of, select
 
@@ -44,6 +47,27 @@ def test_late_probabilities_rank_and_are_calibrated(spark, medium_data):
     assert rmse(probability - late) < 0.8 * rmse((train["arr_delay"] > 5).mean() - late)
 
 
+def test_planted_effects_are_found_among_odd_rows(spark, odd_data, tmp_path):
+    """Trains from B lose twelve minutes, and those that leave at 17:00 three more."""
+    planted, expected = [], []
+    for day, origin, hour, leaves in itertools.product(range(60), "BCD", (8, 17), range(3)):
+        departs = f"{date(2024, 8, 10) + timedelta(day):%d/%m/%Y} {hour}:00:00"
+        arrives = leaves + 12 * (origin == "B") + 3 * (hour == 17) - 2
+        run = ("RL", "1", origin, departs, str(leaves), "Z", None, str(arrives), None, None)
+        expected.append(arrives)
+        planted.append((2**62 + len(planted), *run))
+    history = with_rows(read_table(spark, odd_data, "run_history"), planted)
+
+    delays = challengers.challenge_with_kinds(history, str(tmp_path / "delay"))
+    chances = challengers.classify_late_arrivals(history, str(tmp_path / "late"))
+
+    _, actual, predicted = zip(*rows_of(delays.where(F.col("row_id") >= 2**62)), strict=True)
+    assert list(actual) == expected[-8 * 18 :]
+    assert predicted == pytest.approx(actual, abs=1.5)
+    for _, is_late, chance in rows_of(chances.where(F.col("row_id") >= 2**62)):
+        assert (chance > 0.5) == is_late
+
+
 @pytest.mark.parametrize(
     "job", [challengers.challenge_with_kinds, challengers.classify_late_arrivals]
 )

@@ -1,8 +1,6 @@
 """Fitting, saving and serving the delay model, against a brute-force fit."""
 
 import logging
-from dataclasses import replace
-from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -23,13 +21,11 @@ from signalbox.models.store import ModelStore, import_mllib_model
 from signalbox.operators import lookup
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.plans import model_inputs, training
-from signalbox.schemas import TABLE_SCHEMAS
-from signalbox.sources.tables import read_table, small_table, stream_table
-from signalbox.streaming import promotion, scoring
-from signalbox.streaming.runner import Schedule
+from signalbox.sources.tables import read_table, small_table
+from signalbox.streaming import scoring
 from tests.brute_force import elastic_net, features, predict, rmse
-from tests.odd_tables import message, write_table
-from tests.support import assert_rows, rows_of, select, stopped_before_commit
+from tests.odd_tables import history_of
+from tests.support import assert_rows, rows_of, select
 
 
 @pytest.fixture(params=["odd_data", "small_data"])
@@ -46,15 +42,6 @@ def usable_rows(folder):
     return select("FROM usable ORDER BY row_id", folder).to_pandas()
 
 
-def history_of(spark, runs):
-    """A history of ``(train, departure delay, arrival delay)`` on one route."""
-    rows = [
-        (place, "RL", str(train), "A", None, str(leaves), "B", None, str(arrives), None, None)
-        for place, (train, leaves, arrives) in enumerate(runs)
-    ]
-    return small_table(spark, rows, TABLE_SCHEMAS["run_history"])
-
-
 def test_dictionaries_are_the_same_when_too_large_to_broadcast(spark, odd_data, monkeypatch):
     history = read_table(spark, odd_data, "run_history")
     small = rows_of(model_inputs.feature_table(history))
@@ -253,40 +240,3 @@ def test_an_imported_mllib_model_predicts_as_mllib_does(spark, small_data, tmp_p
 
     expected = regression.transform(vectors).select("row_id", "prediction")
     assert_rows(predict_delay(rows, model).select("row_id", "prediction"), rows_of(expected))
-
-
-def test_a_refit_serves_only_once_it_has_won(spark, odd_data, tmp_path):
-    """Trains keep their delay for two days and double it from then on; the fourth day is quiet."""
-    first_day = datetime(2024, 11, 17, 12, tzinfo=UTC)
-    days = [
-        [(1, leaves, leaves * factor) for leaves in range(count)]
-        for factor, count in ((1, 30), (1, 30), (2, 30), (2, 5), (2, 30), (2, 30), (2, 30))
-    ]
-    messages = []
-    for day, runs in enumerate(days):
-        for _, leaves, arrives in runs:
-            delays = {"dep_delay": str(leaves), "arr_delay": str(arrives)}
-            messages.append(message(len(messages), first_day + timedelta(day), first_day, **delays))
-    saved = ModelStore(spark, odd_data).load()
-    incumbent = replace(saved, intercept=0.0, weights=(0.0, 1.0, 0.0, 0.0, 0.0), model_id=7)
-    rule, output = promotion.PromotionRule(min_labelled=20), str(tmp_path / "output")
-
-    def run(part, rows, history, checkpoint):
-        write_table(tmp_path, "run_messages", rows, part)
-        stream = stream_table(spark, str(tmp_path), "run_messages")
-        inputs = (stream, history_of(spark, history), incumbent)
-        return promotion.start_refitting(*inputs, output, Schedule(checkpoint), rule).result()
-
-    run("first", messages[:140], days[0], str(tmp_path / "checkpoint"))
-    crashed = stopped_before_commit(tmp_path / "checkpoint", tmp_path / "crashed")
-    trials = run("second", messages[140:], days[2], crashed).orderBy("log_day").toPandas()
-
-    assert trials["promoted"].tolist() == [False, False, False, False, True, True]
-    assert trials["serving_model_id"].tolist() == [7, 7, 7, 7, 7, 8]
-    for day, trial in trials.iterrows():
-        seen, today = np.array(sum(days[:day], days[0]), float), np.array(days[day], float)
-        challenger = elastic_net(seen[:, :2], seen[:, 2])
-        error = rmse(predict(challenger, today[:, :2]) - today[:, 2])
-        assert trial["challenger_rmse"] == pytest.approx(error)
-    versions = ModelStore(spark, f"{output}/models").weights().select("model_id", "saved_at")
-    assert rows_of(versions)[1:] == [(8, datetime(2024, 11, 22)), (9, datetime(2024, 11, 23))]

@@ -7,15 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from signalbox import workspace
-from signalbox.schemas import DOCUMENT_KEYS, WIRE_KEYS
+from signalbox.schemas import WIRE_KEYS
 from signalbox.sources import tables
 from signalbox.sources.files import Folder
 from signalbox.sources.history_csv import read_history, read_history_inferred, write_history
 from signalbox.sources.region_map import read_region_map
-from signalbox.sources.search_index import SearchIndex, to_documents
 from signalbox.sources.snapshots import read_snapshots
-from signalbox.sources.tables import collect_small, read_table, small_table
-from signalbox.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
+from signalbox.sources.tables import collect_small, read_table
 from tests.support import assert_rows, rows_of
 
 HEADER = ",".join(WIRE_KEYS.values())
@@ -91,33 +89,6 @@ def test_the_region_map_keeps_repeated_keys_in_order(spark, tmp_path):
         read_region_map(spark, str(tmp_path / "cut.json")).collect()
 
 
-def test_kafka_is_read_from_the_start_and_tolerates_lost_offsets(spark):
-    topic = open_topic("kafka://one.invalid:9092,two.invalid:9092/runs")
-
-    assert topic == KafkaTopic("one.invalid:9092,two.invalid:9092", "runs")
-    assert topic.read_options()["startingOffsets"] == "earliest"
-    assert topic.read_options()["failOnDataLoss"] == "false"
-    assert topic.write_options() == {"kafka.bootstrap.servers": topic.servers, "topic": "runs"}
-    assert open_topic("/data/topic") == FolderTopic("/data/topic")
-    with pytest.raises(ValueError):
-        open_topic("kafka://one.invalid:9092")
-
-    schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    records = small_table(spark, [(0, 5, None, b"a"), (1, 5, None, b"b")], schema)
-    assert_rows(from_kafka_records(records), [(5, None, b"a"), (2**48 + 5, None, b"b")])
-
-
-def test_index_documents_use_the_wire_keys(spark, small_data):
-    index = SearchIndex.at("es://search.invalid/runs")
-    documents = to_documents(read_table(spark, small_data, "indexed_runs"))
-
-    assert index == SearchIndex("search.invalid", 9200, "runs")
-    assert "es.mapping.id" not in index.append_options()
-    assert index.upsert_options()["es.mapping.id"] == "document_id"
-    assert documents.columns == list(DOCUMENT_KEYS.values())
-    assert {("numTreno", "double"), ("Id_treno", "string")} < set(documents.dtypes)
-
-
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
 

@@ -97,9 +97,12 @@ def assert_defined_result(job: StreamJob, case: Case, folder: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def finished(request, spark, odd_data, tmp_path_factory):
-    root = tmp_path_factory.mktemp("streams")
+def root(tmp_path_factory):
+    return tmp_path_factory.mktemp("streams")
 
+
+@pytest.fixture(scope="module")
+def finished(request, spark, odd_data, root):
     def run(case: Case) -> StreamJob:
         inputs = [case.needs(spark, odd_data)] if case.needs else []
         thirds = in_thirds(odd_data, case.table)
@@ -126,10 +129,10 @@ def test_old_state_is_forgotten_and_no_row_is_dropped(finished, case):
 
 
 @pytest.mark.parametrize("case", [DAILY], ids=name_of)
-def test_lines_far_from_their_poll_are_set_aside(spark, finished, odd_data, tmp_path_factory, case):
+def test_lines_far_from_their_poll_are_set_aside(spark, finished, odd_data, root, case):
     finished[case].result()
 
-    (aside,) = tmp_path_factory.getbasetemp().glob(f"streams0/{name_of(case)}/output/out_of_range")
+    aside = root / name_of(case) / "output" / "out_of_range"
     too_far = "abs(service_day - polled_at::date) > 2"
     far = select(f"SELECT line_id FROM valid_feed WHERE {too_far}", odd_data)
     assert far.num_rows
