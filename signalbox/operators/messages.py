@@ -52,8 +52,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(lenient_int("train_id").isNull(), "bad_train_id")
         .when(lenient_int("dep_delay").isNull(), "bad_dep_delay")
     )
-    judged = decoded.select(*messages.columns, reason.alias("reason"), "missing_fields")
-    return judged.where("reason IS NOT NULL")
+    checked = decoded.select(*messages.columns, reason.alias("reason"), "missing_fields")
+    return checked.where("reason IS NOT NULL")
 
 
 def timely_runs(messages: DataFrame, within: timedelta = TIMELY_WITHIN) -> DataFrame:

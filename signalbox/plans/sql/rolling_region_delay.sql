@@ -1,6 +1,7 @@
-SELECT DISTINCT dep_region, service_day,
-       count(*) OVER one_day AS measured, round(avg(arr_delay) OVER one_day, 10) AS mean_arr_delay,
-       count(*) OVER one_week AS measured_7d, round(avg(arr_delay) OVER one_week, 10) AS mean_7d
+SELECT DISTINCT ON (dep_region, service_day)
+       dep_region, service_day,
+       count(*) OVER one_day AS measured, avg(arr_delay) OVER one_day AS mean_arr_delay,
+       count(*) OVER one_week AS measured_7d, avg(arr_delay) OVER one_week AS mean_7d
 FROM docs
 WHERE arr_delay IS NOT NULL
 WINDOW one_day AS (PARTITION BY dep_region, service_day),

@@ -16,6 +16,7 @@ MAX_COLLECTED_ROWS = 100_000
 _RAW_TABLES = ("run_history", "feed_lines", "run_messages")
 # Below this range one task is quick enough; above it a file has row groups for many tasks.
 _SPREAD_BYTES = range(256 * 1024, 256 * 1024 * 1024)
+# Spark does not cut files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -46,15 +47,16 @@ def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = Folder(spark, path).file_sizes(limit=cores)
-    size, tasks = sum(sizes), len(sizes)
-    if size not in _SPREAD_BYTES:
+    size, enough_tasks = sum(sizes), cores / 2
+    if size not in _SPREAD_BYTES or len(sizes) >= enough_tasks:
         return rows
-    if 2 * tasks < cores <= 2 * size / _SMALLEST_SPLIT_BYTES:
+    if size / _SMALLEST_SPLIT_BYTES >= enough_tasks:
         scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-        tasks = scan.select(F.spark_partition_id()).distinct().count()
-    if 2 * tasks >= cores:
-        return rows
-    return rows.repartition(min(cores, 2 * size // _SPREAD_BYTES.start), rows.columns[0])
+        tasks_with_rows = scan.select(F.spark_partition_id()).distinct().count()
+        if tasks_with_rows >= enough_tasks:
+            return rows
+    worthwhile_tasks = 2 * size // _SPREAD_BYTES.start
+    return rows.repartition(min(cores, worthwhile_tasks), rows.columns[0])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -66,13 +66,13 @@ def start_station_alerts(messages: DataFrame, output: str, schedule: Schedule) -
     )
     alerts = DayTable(messages.sparkSession, output, windows.schema, "utc_day")
 
-    def judge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    def raise_or_withdraw(stored: DataFrame, changed: DataFrame) -> DataFrame:
         raised = f"trains >= {ALERT_MIN_TRAINS} AND late_trains >= {ALERT_LATE_SHARE} * trains"
         unchanged = stored.join(changed, ["dep_station", "window_start"], "left_anti")
         return unchanged.unionByName(changed.where(raised))
 
     def update(changed: DataFrame, _: int) -> None:
-        alerts.merge(changed, judge)
+        alerts.merge(changed, raise_or_withdraw)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(update)
     return StreamJob([schedule.start(writer)], alerts.read)

@@ -36,9 +36,12 @@ def stream_first_seen(
     if expiry:
         column, ttl = expiry
         stream = stream.withWatermark(column, f"{ttl.total_seconds():.0f} seconds")
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    firsts = first_seen(stamped, key, ["batch_time", *order])
-    return firsts.where(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
+    now = F.current_timestamp()
+    stamped = stream.withColumn("batch_time", now)
+    firsts = first_seen(stamped, key, [*order, "batch_time"], key_time=F.min("batch_time"))
+    # Either test alone would emit a key again, after a row out of order or a clock set back.
+    is_new = (F.col("batch_time") == now) & (F.col("key_time") == now)
+    return firsts.where(is_new).drop("batch_time", "key_time")
 
 
 def start_daily_first_seen(lines: DataFrame, output: str, schedule: Schedule) -> StreamJob:

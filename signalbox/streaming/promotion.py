@@ -144,7 +144,7 @@ def start_refitting(
     table = DayTable(spark, f"{output}/evidence", evidence.schema, "log_day")
     store = ModelStore(spark, f"{output}/models")
 
-    def judge(changed: DataFrame, _: int) -> None:
+    def update(changed: DataFrame, _: int) -> None:
         table.upsert(changed, ["log_day"])
         finished = sorted(collect_small(table.read(), "days"), key=lambda day: day.log_day)[:-1]
         trials, winners = hold_trials(finished, baseline, rule)
@@ -153,7 +153,7 @@ def start_refitting(
         store.publish_missing(versions)
         store_table(small_table(spark, trials, TRIAL_SCHEMA), f"{output}/trials")
 
-    writer = evidence.writeStream.outputMode("update").foreachBatch(judge)
+    writer = evidence.writeStream.outputMode("update").foreachBatch(update)
     reader = spark.read.schema(TRIAL_SCHEMA)
     return StreamJob([schedule.start(writer)], lambda: reader.parquet(f"{output}/trials"))
 

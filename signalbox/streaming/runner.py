@@ -44,8 +44,9 @@ class StreamJob:
     def wait(self) -> None:
         """Wait until all streams have ended. If one fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = list(self.queries)
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
 

@@ -139,6 +139,16 @@ def test_lines_far_from_their_poll_are_set_aside(spark, finished, odd_data, root
     assert_same_table(spark.read.parquet(str(aside)).select("line_id"), far)
 
 
+def test_a_snapshot_out_of_order_does_not_emit_a_run_again(spark, tmp_path):
+    line = "RL,1,A,20/11/2024 08:00:00,0,B,20/11/2024 09:00:00,{},,"
+    later = (2, datetime(2024, 11, 20, 12, tzinfo=UTC), line.format(7))
+    earlier = (1, datetime(2024, 11, 20, 11, tzinfo=UTC), line.format(3))
+
+    job = deliver(spark, DAILY.start, [[later], [], [earlier]], tmp_path, "feed_lines")
+
+    assert_rows(job.read().select("line_id", "arr_delay"), [(2, "7")])
+
+
 def test_run_state_does_not_depend_on_the_order_of_batches(spark, odd_data, tmp_path):
     backwards = in_thirds(odd_data, "feed_lines")[::-1]
 
