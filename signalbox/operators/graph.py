@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.operators.lookup import salted_join
 from signalbox.workspace import materialise
 
 _MAX_DOUBLINGS = 62
@@ -12,8 +13,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     """Add ``root`` and ``hops`` to a forest given as one ``(node, parent)`` row per child.
 
     Every step jumps to the ancestor's ancestor, so a chain of n links takes about log2(n) joins.
-    Both sides of the join are read from a checkpoint, which lets adaptive execution split the
-    descendants of one busy ancestor over many tasks.
+    The joins are salted, because ever more nodes come to share an ancestor.
     """
     paths = materialise(
         links.selectExpr("node", "parent", "parent AS root", "1L AS hops", "false AS settled")
@@ -25,7 +25,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         onward = paths.selectExpr(
             "node AS root", "root AS next_root", "hops AS next_hops", "settled AS next_settled"
         )
-        jumped = unsettled.join(onward, "root", "left").selectExpr(
+        jumped = salted_join(unsettled, onward, ["root"]).selectExpr(
             "node",
             "parent",
             "coalesce(next_root, root) AS root",
@@ -57,7 +57,7 @@ def _ordered(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return salted_join(edges, least, ["low"]).selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

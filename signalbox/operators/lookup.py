@@ -1,4 +1,4 @@
-"""Joins from a large table to a lookup table whose size has been measured."""
+"""Many-to-one joins in which one key, such as a hub station, may hold much of the many side."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -49,3 +49,14 @@ class Lookup:
         salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
         salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         return salted.join(self.table.withColumn("_salt", salts), [*on, "_salt"], how).drop("_salt")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join distinct ``rows`` to a table that may be as large as they are.
+
+    An entry is copied only for the salts that its key really has, so a quiet key costs one copy
+    and a busy one is spread over many tasks. ``rows`` are read twice, so materialise them first.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), SALTS))
+    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")

@@ -1,8 +1,7 @@
 """Joins and sweeps over time.
 
-Each operator first reduces its input to distinct instants and then works on one key and one
-block of time at a go, so neither a hub station nor a rush hour lands in a single task, and no
-operator ever lists pairs of rows.
+Each operator works on one key and one block of time at a go, and reduces or splits what shares an
+instant, so neither a hub station nor a rush hour lands in a single task. None lists pairs of rows.
 """
 
 from collections.abc import Sequence
@@ -12,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import HOUR, floor_time, micros, shift
+from signalbox.operators.lookup import Lookup
 from signalbox.operators.running import sum_before
 from signalbox.workspace import materialise
 
+CROWDED_BLOCK = 20_000
+
 
 def as_of_join(
     rows: DataFrame, offers: DataFrame, keys: Sequence[str], at: str, max_age: timedelta
@@ -24,6 +26,9 @@ def as_of_join(
     ``offers`` has the keys, a struct ``offer`` whose first field is the instant ``made_at``, and
     ``opens_at``, which is no earlier. An offer is open from then until it is ``max_age`` old, both
     inclusive. The struct's other fields break ties, the greatest winning.
+
+    Rows and offers are sorted together per key and block of time, and a running maximum carries
+    each offer forward to the rows that follow it.
     """
     closes_at = shift("offer.made_at", max_age)
     blocks = F.array_distinct(
@@ -32,19 +37,34 @@ def as_of_join(
     openings = offers.where(F.col("opens_at") <= closes_at).select(
         *keys, F.col("opens_at").alias(at), F.explode(blocks).alias("block"), "offer"
     )
-    requests = rows.select(
-        *keys, at, floor_time(at, max_age).alias("block"), F.lit(True).alias("requested")
-    )
-    instants = (
-        openings.unionByName(requests, allowMissingColumns=True)
-        .groupBy(*keys, "block", at)
-        .agg(F.max("offer").alias("offer"), F.max("requested").alias("requested"))
-    )
-    latest = F.max("offer").over(Window.partitionBy(*keys, "block").orderBy(at))
-    answers = instants.withColumn("offer", latest).where(
-        F.col("requested") & (F.col(at) <= closes_at)
+    requests = rows.withColumns({"block": floor_time(at, max_age), "is_request": F.lit(True)})
+    events = _in_shares(requests, openings, [*keys, "block"], at)
+    latest = F.max("offer").over(Window.partitionBy(*keys, "block", "share").orderBy(at))
+    return (
+        events.withColumn("offer", latest)
+        .where("is_request")
+        .select(*rows.columns, F.when(F.col(at) <= closes_at, F.col("offer")).alias("offer"))
     )
-    return rows.join(answers.select(*keys, at, "offer"), [*keys, at], "left")
+
+
+def _in_shares(requests: DataFrame, openings: DataFrame, block: list[str], at: str) -> DataFrame:
+    """Unite requests and openings, and give each a ``share`` of its block.
+
+    The requests of a crowded block are dealt out among several shares, and each share gets a copy
+    of the best offer of every instant.
+    """
+    events = requests.unionByName(openings, allowMissingColumns=True)
+    sizes = events.groupBy(*block).agg(F.ceil(F.count("*") / CROWDED_BLOCK).alias("shares"))
+    crowded = Lookup.measure(materialise(sizes.where("shares > 1")))
+    if not crowded.size:
+        return events.withColumn("share", F.lit(0))
+    shares = F.coalesce("shares", F.lit(1))
+    own_share = F.pmod(F.xxhash64(*requests.columns), shares)
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    best = openings.groupBy(*block, at).agg(F.max("offer").alias("offer"))
+    dealt = crowded.join(requests, block).withColumn("share", own_share)
+    copied = crowded.join(best, block).withColumn("share", every_share)
+    return dealt.unionByName(copied, allowMissingColumns=True)
 
 
 def count_pairs_in_window(

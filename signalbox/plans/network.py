@@ -11,11 +11,12 @@ from signalbox.functions.times import MINUTE, micros, shift, utc_day
 from signalbox.operators.documents import latest_documents
 from signalbox.operators.graph import follow_to_root
 from signalbox.operators.history import ROUTE
+from signalbox.operators.lookup import salted_join
 from signalbox.operators.project import drop_blank
 from signalbox.operators.temporal import as_of_join, count_pairs_in_window, open_at_starts
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table
-from signalbox.workspace import materialise, scratch_table
+from signalbox.workspace import scratch_table
 
 MIN_TURNAROUND = MINUTE
 MAX_TURNAROUND = 60 * MINUTE
@@ -97,8 +98,8 @@ def trace_delay_chains(documents: DataFrame) -> DataFrame:
         .selectExpr("doc_id AS node", "inbound.doc_id AS parent")
     )
     chains = follow_to_root(causes)
-    sizes = materialise(chains.groupBy("root").agg(F.count("*").alias("root_affected")))
-    return chains.join(sizes, "root").selectExpr(
+    sizes = chains.groupBy("root").agg(F.count("*").alias("root_affected"))
+    return salted_join(chains, sizes, ["root"]).selectExpr(
         "node AS doc_id",
         "parent AS cause_doc_id",
         "root AS root_doc_id",

@@ -8,6 +8,7 @@ from signalbox.functions.aggregates import values_differ
 from signalbox.functions.text import fold_name
 from signalbox.operators.dedupe import first_seen
 from signalbox.operators.graph import connected_components
+from signalbox.operators.lookup import salted_join
 from signalbox.operators.project import drop_blank
 from signalbox.operators.regions import mapped_stations
 from signalbox.operators.spelling import near_matches, one_edit_links
@@ -79,7 +80,7 @@ def group_spellings(runs: DataFrame) -> DataFrame:
         F.expr("min_by(station, struct(-mentions, station)) AS main_name"),
         F.count("*").alias("spellings"),
     )
-    return grouped.join(materialise(families), "family").drop("family")
+    return salted_join(grouped, families, ["family"]).drop("family")
 
 
 @query

@@ -9,10 +9,10 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.operators import lookup, quantiles
+from signalbox.operators import lookup, quantiles, temporal
 from signalbox.operators.dedupe import first_seen, last_seen, new_runs
 from signalbox.operators.graph import connected_components, follow_to_root
-from signalbox.operators.lookup import Lookup
+from signalbox.operators.lookup import Lookup, salted_join
 from signalbox.operators.quantiles import exact_quantiles
 from signalbox.operators.ranking import preview
 from signalbox.operators.running import max_before, sum_before
@@ -85,6 +85,19 @@ def test_a_large_lookup_spreads_a_busy_key(spark, setting):
     assert max(load for _, load in rows_of(loads)) < 3200 / 3
 
 
+def test_a_salted_join_spreads_a_busy_key_and_keeps_every_row(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3200).selectExpr("nullif(if(id < 3000, 0, id), 3001) AS key", "id")
+    table = spark.range(3100).selectExpr("id AS key", "-id AS value")
+
+    joined = salted_join(rows, table, ["key"])
+
+    assert_rows(joined, rows_of(rows.join(table, "key", "left")))
+    loads = joined.groupBy(F.spark_partition_id()).count()
+    assert max(load for _, load in rows_of(loads)) < 3200 / 3
+
+
 def test_running_values_carry_across_blocks(spark, chance):
     places = [(key, at) for key in "ab" for at in chance.sample(range(900), 150)]
     rows = [(*place, chance.randint(-9, 9)) for place in places]
@@ -168,7 +181,9 @@ def test_near_matches_miss_nothing(spark, chance, max_edits):
     assert_rows(matches.distinct(), [match for match in distances if match[2] <= max_edits])
 
 
-def test_as_of_join_takes_the_latest_open_offer(spark, chance):
+@pytest.mark.parametrize("crowded_block", [3, 14, 1000])
+def test_as_of_join_takes_the_latest_open_offer(spark, chance, monkeypatch, crowded_block):
+    monkeypatch.setattr(temporal, "CROWDED_BLOCK", crowded_block)
     offers = []
     for number in range(90):
         made = chance.randrange(-100, 100)
