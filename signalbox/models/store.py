@@ -15,7 +15,7 @@ from signalbox.models.linear import TERMS, DelayModel
 from signalbox.operators.history import LABEL_FIELDS
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.files import Folder
-from signalbox.sources.tables import collect_small, read_table, small_table, table_path
+from signalbox.sources.tables import collect_small, own_attempt, read_table, small_table, table_path
 from signalbox.workspace import materialise
 
 WEIGHT_COLUMNS = tuple(f"w_{term}" for term in TERMS)
@@ -62,25 +62,27 @@ class ModelStore:
         """Add a model as the newest version, while others may be reading, and return its id."""
         model_id = max(self._ids("delay_models") | self._ids("model_labels"), default=0) + 1
         version = replace(model, model_id=model_id)
-        self._write_labels([version], "append")
+        self._write(_labels_of(version), "model_labels", "append")
         self._write_weights({datetime.now(UTC): version}, "append")
         return model_id
 
     def publish_missing(self, versions: Mapping[datetime, DelayModel]) -> None:
         """Add models under their own ids, as saved at the given times. Safe to repeat."""
-        labelled, complete = self._ids("model_labels"), self._ids("delay_models")
-        self._write_labels([m for m in versions.values() if m.model_id not in labelled], "append")
+        complete = self._ids("delay_models")
         missing = {at: model for at, model in versions.items() if model.model_id not in complete}
-        self._write_weights(missing, "append")
+        if missing:
+            labels = reduce(DataFrame.union, map(_labels_of, missing.values()))
+            self._write(labels.subtract(self.labels()), "model_labels", "append")
+            self._write_weights(missing, "append")
 
     def replace(self, model: DelayModel) -> None:
         """Make a model the only one. Old weights go first, so they never meet the new labels."""
         for name in ("delay_models", "model_labels"):
             Folder(self.spark, self._path(name)).require_replaceable()
         if self._has("delay_models"):
-            self._empty("delay_models").write.parquet(self._path("delay_models"), mode="overwrite")
+            self._write(self._empty("delay_models"), "delay_models", "overwrite")
         version = replace(model, model_id=1) if model.model_id is None else model
-        self._write_labels([version], "overwrite")
+        self._write(_labels_of(version), "model_labels", "overwrite")
         self._write_weights({datetime.now(UTC): version}, "overwrite")
 
     def _path(self, name: str) -> str:
@@ -110,19 +112,17 @@ class ModelStore:
             for model_id, intercept, *slopes in sorted(rows)
         ]
 
-    def _write_labels(self, models: Sequence[DelayModel], mode: str) -> None:
-        tables = [
-            model.dictionaries.table.selectExpr(f"{model.model_id}L AS model_id", *LABEL_COLUMNS)
-            for model in models
-        ]
-        if tables:
-            reduce(DataFrame.union, tables).write.parquet(self._path("model_labels"), mode=mode)
+    def _write(self, rows: DataFrame, name: str, mode: str) -> None:
+        rows.write.options(**own_attempt()).parquet(self._path(name), mode=mode)
 
     def _write_weights(self, versions: Mapping[datetime, DelayModel], mode: str) -> None:
         rows = [(m.model_id, saved_at, m.intercept, *m.weights) for saved_at, m in versions.items()]
-        if rows:
-            weights = small_table(self.spark, rows, TABLE_SCHEMAS["delay_models"])
-            weights.write.parquet(self._path("delay_models"), mode=mode)
+        weights = small_table(self.spark, rows, TABLE_SCHEMAS["delay_models"])
+        self._write(weights, "delay_models", mode)
+
+
+def _labels_of(model: DelayModel) -> DataFrame:
+    return model.dictionaries.table.selectExpr(f"{model.model_id}L AS model_id", *LABEL_COLUMNS)
 
 
 def import_mllib_model(spark: SparkSession, regression: str, indexers: Sequence[str]) -> DelayModel:

@@ -4,13 +4,14 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalbox.operators.dedupe import last_seen
 from signalbox.sources.batches import Batch
 from signalbox.sources.files import Folder
-from signalbox.sources.tables import arrange_for_folders, collect_small, small_table
+from signalbox.sources.tables import arrange_for_folders, collect_small, own_attempt, small_table
 from signalbox.workspace import cached
 
 Day = date | None
@@ -57,22 +58,23 @@ class DayTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._writer(rows).save(mode="overwrite", partitionOverwriteMode="static")
 
     def is_seeded(self) -> bool:
-        """Whether ``replace`` has run to its end on this table."""
+        """Whether the table has received its first rows in full."""
         return self.folder.has("_SUCCESS")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the others alone."""
-        self._write(rows, "dynamic")
+        self._writer(rows).save(mode="overwrite", partitionOverwriteMode="dynamic")
 
     def upsert(
         self, updates: DataFrame, key: Sequence[str], order: Sequence[str] = ()
     ) -> list[Day]:
         """Insert or replace rows by a non-null key that fixes their day. Return the days touched.
 
-        With ``order``, the last row of each key wins, stored or new. Without, updates win.
+        ``updates`` hold each key once. With ``order``, the later of the stored and the new row
+        wins; without, the new one. A day that gets only new keys is added to, not rewritten.
         """
 
         def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -80,7 +82,17 @@ class DayTable:
                 return last_seen(stored.unionByName(fresh), key, order)
             return stored.join(fresh, list(key), "left_anti").unionByName(fresh)
 
-        return self.merge(updates, combine)
+        self.recover()
+        with cached(updates):
+            days = self.days_of(updates)
+            stored_days = self._stored(days)
+            replaced = self.read(stored_days).join(updates, list(key), "left_semi")
+            rewritten = self.days_of(replaced) if stored_days else []
+            if rewritten:
+                self.merge(updates.where(self._is_among(rewritten)), combine)
+            if len(rewritten) < len(days):
+                self._writer(updates.where(~self._is_among(rewritten))).save(mode="append")
+        return days
 
     def merge(
         self,
@@ -127,7 +139,7 @@ class DayTable:
         return batch
 
     def _name(self, day: Day) -> str:
-        return f"{self.day}={day or _NO_DAY}"
+        return f"{self.day}={_format_day(day)}"
 
     def _path(self, day: Day) -> str:
         return f"{self.folder.path}/{self._name(day)}"
@@ -138,12 +150,15 @@ class DayTable:
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _is_among(self, days: list[Day]) -> Column:
+        day = F.coalesce(F.col(self.day).cast("string"), F.lit(_NO_DAY))
+        return day.isin([_format_day(each) for each in days])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.folder.require_replaceable()
-        writer = arrange_for_folders(rows.select(*self.schema.names), self.day).write
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self.folder.path, mode="overwrite", partitionBy=self.day
-        )
+        arranged = arrange_for_folders(rows.select(*self.schema.names), self.day)
+        writer = arranged.write.format("parquet").partitionBy(self.day)
+        return writer.options(path=self.folder.path, **own_attempt())
 
     def _rewrite(self, rows: DataFrame, stored_days: list[Day]) -> None:
         """Replace days by ``rows``. Spark skips a day that has no row left, so empty that one."""
@@ -167,11 +182,15 @@ class DayTable:
     def _note(self, batch: Batch | None, open_days: Iterable[Day] = (), undo: bool = False) -> None:
         note = {
             "batch": batch and [batch.query_id, batch.number],
-            "open_days": [str(day or _NO_DAY) for day in open_days],
+            "open_days": [_format_day(day) for day in open_days],
             "undo": undo,
         }
         self.folder.write_note(_NOTE, json.dumps(note))
 
 
+def _format_day(day: Day) -> str:
+    return day.isoformat() if day else _NO_DAY
+
+
 def _parse_day(text: str) -> Day:
     return None if text == _NO_DAY else date.fromisoformat(text)

@@ -1,7 +1,7 @@
 """An Elasticsearch index of scored runs. Needs the Elasticsearch connector for Spark."""
 
-from dataclasses import dataclass
-from urllib.parse import urlsplit
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,26 @@ _DEFAULT_PORT = 9200
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Where the index is."""
+    """Where the index is, and any further options for the connector."""
 
     host: str
     port: int
     name: str
+    options: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, address: str) -> "SearchIndex":
-        """The index at ``es://host[:port]/name``."""
+        """The index at ``es://host[:port]/name?option=value``."""
         parts = urlsplit(address)
         if not parts.hostname or not parts.path.strip("/"):
             raise ValueError(f"expected {INDEX_SCHEME}host:port/index, got {address}")
-        return cls(parts.hostname, parts.port or _DEFAULT_PORT, parts.path.strip("/"))
+        options = dict(parse_qsl(parts.query))
+        return cls(parts.hostname, parts.port or _DEFAULT_PORT, parts.path.strip("/"), options)
 
     def append_options(self) -> dict[str, str]:
         """Connector options under which every row becomes a new document."""
-        return {"es.nodes": self.host, "es.port": str(self.port), "es.resource": self.name}
+        place = {"es.nodes": self.host, "es.port": str(self.port), "es.resource": self.name}
+        return {**place, **self.options}
 
     def upsert_options(self) -> dict[str, str]:
         """Connector options under which a row replaces the document with its ``document_id``."""

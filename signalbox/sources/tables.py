@@ -1,5 +1,6 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -74,6 +75,14 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def own_attempt() -> dict[str, int]:
+    """Write options under which an append ignores what a killed job left in the same folder.
+
+    By default all jobs share one attempt folder, and the next commit would publish those files too.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def arrange_for_folders(rows: DataFrame, column: str) -> DataFrame:
     """Shuffle rows for writing one folder per value of ``column``.
 

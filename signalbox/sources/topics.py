@@ -1,8 +1,9 @@
 """Topics of JSON messages. Each is read as a stream of ``(msg_offset, logged_at, payload)``."""
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ class KafkaTopic(Publisher):
 
     servers: str
     name: str
+    options: dict[str, str] = field(default_factory=dict)
 
     def read_options(self) -> dict[str, str]:
         """Start at the earliest offset, and carry on if offsets have expired."""
@@ -42,15 +44,16 @@ class KafkaTopic(Publisher):
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
         """Where messages are sent."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, spread over all cores even if it has a single partition."""
-        options = {**self.read_options(), "minPartitions": spark.sparkContext.defaultParallelism}
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.read_options()}
         reader = spark.readStream.format(KAFKA_FORMAT).options(**options)
         return from_kafka_records(reader.load())
 
@@ -125,13 +128,13 @@ class ConsoleEcho(Publisher):
 
 
 def open_topic(address: str) -> KafkaTopic | FolderTopic:
-    """The topic at ``kafka://host:port/name``, or the folder at any other address."""
+    """The topic at ``kafka://host:port/name?option=value``, or the folder at any other address."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not name:
+    parts = urlsplit(address)
+    if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {address}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
 def stream_messages(spark: SparkSession, address: str) -> DataFrame:

@@ -23,8 +23,8 @@ from tests.sample_feed import land
 from tests.support import assert_rows
 
 NOON = datetime(2024, 11, 20, 12, tzinfo=UTC)
-TOPIC = "kafka://one.invalid:9092,two.invalid:9092/runs"
-INDEX = "es://search.invalid/runs"
+TOPIC = "kafka://one.invalid:9092,two.invalid:9092/runs?kafka.security.protocol=SSL"
+INDEX = "es://search.invalid/runs?es.net.ssl=true"
 RESENT = [message(1, NOON, NOON, arr_delay="3"), message(2, NOON, NOON, arr_delay="8")]
 
 
@@ -110,7 +110,7 @@ def test_ingest_sends_keyless_json_to_the_topic(spark, tmp_path, sent):
 
     options, records = sent()
     assert options["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"
-    assert options["topic"] == "runs"
+    assert (options["topic"], options["kafka.security.protocol"]) == ("runs", "SSL")
     assert {key for record in records for key in record} == {"value"}
     assert len({json.loads(record["value"])["numTreno"] for record in records}) == len(records) == 7
 
@@ -129,6 +129,7 @@ def test_appended_documents_have_wire_keys_and_no_id(index_with):
     options, documents = index_with(scoring.start_scoring)
 
     assert {"es.nodes": "search.invalid", "es.port": "9200"}.items() < options.items()
+    assert options["es.net.ssl"] == "true"
     assert options["es.resource"] == "runs" and "es.mapping.id" not in options
     assert [list(document) for document in documents] == [list(DOCUMENT_KEYS.values())] * 2
     assert (documents[0]["numTreno"], documents[0]["Id_treno"]) == (1.0, "1")

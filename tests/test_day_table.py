@@ -46,6 +46,27 @@ def test_an_upsert_rewrites_only_its_own_days(table, rows, tmp_path):
     assert table.read().count() == 5
 
 
+def test_new_keys_are_added_without_a_rewrite_and_only_once(table, rows, tmp_path):
+    files = set(tmp_path.glob("table/*/part-*"))
+    new = [("x", 7, MONDAY), ("y", 8, None), ("z", 9, date(24, 1, 1))]
+
+    table.upsert(rows(*new), ["key"])
+    assert files < set(tmp_path.glob("table/*/part-*"))
+    table.upsert(rows(*new), ["key"])
+
+    assert_rows(table.read(), START + new)
+
+
+def test_files_left_by_a_killed_append_never_join_the_table(table, rows, tmp_path):
+    new = rows(("x", 7, MONDAY))
+    finished_task = tmp_path / "table" / "_temporary" / "0" / "task_1_0001_m_000000"
+    new.write.parquet(str(finished_task), partitionBy="service_day")
+
+    table.upsert(new, ["key"])
+
+    assert_rows(table.read(), [*START, ("x", 7, MONDAY)])
+
+
 def test_a_day_that_loses_all_its_rows_is_emptied(table, rows):
     table.merge(rows(START[0]), lambda stored, fresh: stored.join(fresh, "key", "left_anti"))
 
