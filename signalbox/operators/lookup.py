@@ -11,10 +11,11 @@ SALTS = 64
 
 
 def total_bytes(table: DataFrame) -> Column:
-    """An aggregate giving the size that the rows of a flat table take in memory."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, t in table.dtypes if t == "string"]
-    row_bytes = " + ".join([f"{16 * len(table.columns) + 8}L", *texts])
-    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+    """An aggregate giving an upper bound on the size that the rows of a table take in memory."""
+    texts = [f"octet_length(`{name}`)" for name, t in table.dtypes if t in ("string", "binary")]
+    nested = [f"8L * octet_length(string(`{name}`))" for name, t in table.dtypes if "<" in t]
+    sizes = [f"{16 * len(table.columns) + 8}L", *(f"coalesce({size}, 0)" for size in texts + nested)]
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 @dataclass(frozen=True)

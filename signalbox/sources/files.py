@@ -76,17 +76,21 @@ class Folder:
 
     def write_note(self, name: str, line: str) -> None:
         """Store one line of text, so that a later read gives either the old line or the new one."""
-        draft = self._child(f"{name}.draft")
-        stream = self._files.create(draft)
-        try:
-            stream.write(f"{line}\n".encode())
-        finally:
-            stream.close()
+        draft = f"{name}.draft"
+        self.write_bytes(draft, f"{line}\n".encode())
         overwrite = getattr(self._hadoop, "Options$Rename").OVERWRITE
         options = self._jvm.java.lang.reflect.Array.newInstance(overwrite.getClass(), 1)
         options[0] = overwrite
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
-        context.rename(draft, self._child(name), options)
+        context.rename(self._child(draft), self._child(name), options)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small file."""
+        stream = self._files.create(self._child(name))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def _read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
