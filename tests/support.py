@@ -13,18 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalbox.definitions import with_terms
-from signalbox.schemas import TABLE_SCHEMAS
 
 
 def evaluate(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect(config={"threads": 4}) as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
