@@ -47,7 +47,9 @@ class Boosting:
         binned = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T, strict=True)])
         prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         log_odds = np.full(len(labels), prior)
-        random, seen = np.random.default_rng(self.seed), max(int(self.feature_share * len(edges)), 1)
+        random, seen = np.random.default_rng(self.seed), max(
+            int(self.feature_share * len(edges)), 1
+        )
         grown = []
         for _ in range(self.trees):
             chances, chosen = _logistic(log_odds), random.permutation(len(edges))[:seen]
@@ -56,7 +58,9 @@ class Boosting:
             pull, mass = (np.bincount(reached, x, 1 << self.depth) for x in (gradients, curvatures))
             leaves = -self.learning_rate * pull / (mass + self.l2)
             log_odds += leaves[reached]
-            grown.append((chosen[features], edges[chosen[features], bins], leaves + prior / self.trees))
+            grown.append(
+                (chosen[features], edges[chosen[features], bins], leaves + prior / self.trees)
+            )
         return Forest(*map(np.array, zip(*grown, strict=True)))
 
     def _bin_edges(self, rows: np.ndarray) -> np.ndarray:
@@ -65,7 +69,9 @@ class Boosting:
         for own_edges, values in zip(edges, np.sort(rows.T.astype(np.float64)), strict=True):
             gaps = np.diff(values)
             stretches = np.array_split(np.arange(len(gaps)), self.bins - 1)
-            widest = np.array([some[gaps[some].argmax()] for some in stretches if gaps[some].any()], int)
+            widest = np.array(
+                [some[gaps[some].argmax()] for some in stretches if gaps[some].any()], int
+            )
             own_edges[: len(widest)] = values[widest] + gaps[widest] / 2
         return edges
 

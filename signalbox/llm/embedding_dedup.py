@@ -93,8 +93,10 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _identified(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(vec_id, vector, identity)``. The identity is a 128-bit hash, or null if nothing can link."""
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
+    """``(vec_id, vector, identity)``. The identity is a 128-bit hash, null if nothing can link."""
+    rows = vectors.select(
+        F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")
+    )
     usable = F.expr(
         "vec_id IS NOT NULL AND exists(vector, x -> x != 0) "
         "AND forall(vector, x -> abs(double(x)) < double('inf'))"
@@ -126,7 +128,7 @@ class _SignHashing:
         return signs @ (1 << np.arange(self.bits)) | np.arange(self.tables) << _TABLE_SHIFT
 
     def compare(self, tile: pa.RecordBatch) -> Columns:
-        """Each vector's links within one block, or across two, and a partner that stands for them."""
+        """Each vector's links within one block, or across two, and one partner for them all."""
         [(_, units)] = _unit_vectors(tile["vector"])
         blocks, cliques, copies, nodes = (
             tile[name].to_numpy() for name in ("block", "clique", "copies", "node")
@@ -231,7 +233,9 @@ def _compare_in_buckets(signed: DataFrame, hashing: _SignHashing) -> DataFrame:
     def compare(batches: Batches) -> Iterator[Columns]:
         return map(hashing.compare, whole_groups(batches, *tile))
 
-    return map_batches(tiles.repartition(*tile).sortWithinPartitions(*tile, "node"), compare, _FINDINGS)
+    return map_batches(
+        tiles.repartition(*tile).sortWithinPartitions(*tile, "node"), compare, _FINDINGS
+    )
 
 
 def _layout_of_crowds(members: DataFrame) -> DataFrame:
@@ -250,7 +254,9 @@ def _layout_of_crowds(members: DataFrame) -> DataFrame:
 
 def _clique_findings(signed: DataFrame) -> DataFrame:
     members = signed.where(F.col("clique") != _NO_CLIQUE)
-    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("least"))
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("least")
+    )
     return members.join(F.broadcast(cliques), "clique").selectExpr(
         "vector_no", "size - copies AS n_links", "node", "least AS partner"
     )

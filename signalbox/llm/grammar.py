@@ -19,7 +19,7 @@ _SHORT_ALPHABET = 48 * 1024
 
 @dataclass(frozen=True)
 class Grammar:
-    """Symbols below ``len(alphabet)`` stand for token ids; each later one for a pair in ``rules``."""
+    """Symbols below ``len(alphabet)`` stand for token ids; later ones for pairs in ``rules``."""
 
     alphabet: np.ndarray
     rules: np.ndarray
@@ -64,10 +64,12 @@ class Grammar:
         return Ragged(expansions, places).take(self.sequence.astype(np.int64)).values
 
     def extract(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` up to ``stop``, expanding only the symbols that reach into them."""
+        """The ids from ``start`` up to ``stop``, expanding only the symbols that hold them."""
         first = np.searchsorted(self._places, start, "right") - 1
         last = np.searchsorted(self._places, stop)
-        return self._expand(self.sequence[first:last], self._places[first:last] - start, stop - start)
+        return self._expand(
+            self.sequence[first:last], self._places[first:last] - start, stop - start
+        )
 
     def _expand(self, symbols: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
         ids = np.empty(size, "<u4")

@@ -128,7 +128,9 @@ def build_index(
         return pa.table(as_batch(_entries(chunk, sizes, rule), schema))
 
     by_chunk = chunked.groupBy("chunk").cogroup(list_sizes.groupBy("chunk"))
-    return checkpoint(by_chunk.applyInArrow(enter, _ENTRIES).where("size(probes) + size(listed) > 0"))
+    return checkpoint(
+        by_chunk.applyInArrow(enter, _ENTRIES).where("size(probes) + size(listed) > 0")
+    )
 
 
 def _cut_chunk(chunk: pa.Table, rule: Similarity) -> Cut:
@@ -149,8 +151,12 @@ def _scatter_uses(batches: Batches, rule: Similarity) -> Iterator[np.ndarray]:
 
         uses = np.empty(len(runs), _USE)
         uses["key"], uses["chunk"] = keys[order[firsts]], chunk["chunk"][0].as_py()
-        uses["least_node"] = np.minimum.reduceat(chunk["doc_id"].to_numpy()[cut.rows[owners]], firsts)
-        uses["counts"] = np.bincount(4 * runs.owners + kinds, minlength=4 * len(runs)).reshape(-1, 4)
+        uses["least_node"] = np.minimum.reduceat(
+            chunk["doc_id"].to_numpy()[cut.rows[owners]], firsts
+        )
+        uses["counts"] = np.bincount(
+            4 * runs.owners + kinds, minlength=4 * len(runs)
+        ).reshape(-1, 4)
         yield uses
 
 

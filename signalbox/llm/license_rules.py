@@ -35,7 +35,11 @@ _GRANTED = "(?:licen[cs]ed|released|distributed|published|available|provided)"
 _DENIALS = (
     (None, "gpl lgpl agpl", f"(?:not|never|no longer) {_GRANTED} under (?:the )?(?:gnu )?[la]?gpl"),
     (None, "general", f"(?:not|never|no longer) {_GRANTED} under the (?:gnu )?{_GPL}"),
-    (None, "mit bsd apache", f"(?:not|no longer) {_GRANTED} under the (?:mit|bsd|apache) {_LICENSE}"),
+    (
+        None,
+        "mit bsd apache",
+        f"(?:not|no longer) {_GRANTED} under the (?:mit|bsd|apache) {_LICENSE}",
+    ),
     (None, "commons", f"(?:not|no longer) {_GRANTED} under (?:a |any )?creative commons"),
     (None, "domain", "(?:not|never) (?:yet )?(?:in|part of) the public domain"),
     (None, "domain", "public domain names?"),
@@ -112,13 +116,25 @@ _ADDRESSES = (
 _WORDINGS = (
     ("0bsd", "hereby", "with or without fee is hereby granted the software is provided as is"),
     ("agpl-3.0", "remotely", "all users interacting with it remotely through a computer network"),
-    ("apache-2.0", "apache", "licensed to the apache software foundation (?:asf )?under one or more"),
+    (
+        "apache-2.0",
+        "apache",
+        "licensed to the apache software foundation (?:asf )?under one or more",
+    ),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
-    ("artistic", "artistic", "maintains some (?:semblance of )?artistic control over the development"),
+    (
+        "artistic",
+        "artistic",
+        "maintains some (?:semblance of )?artistic control over the development",
+    ),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "be used to endorse or promote products derived from this software",
+    ),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("bsl-1.0", "hereby", "hereby granted free of charge to any person or organization obtaining"),
     ("cc0", "waived", "waived all copyright and related or neighbou?ring rights"),
@@ -126,13 +142,21 @@ _WORDINGS = (
     ("epl", "accompanying", "the accompanying program is provided under the terms of this eclipse"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("gfdl", "modify", "permission is granted to copy distribute and or modify this document"),
-    ("gpl", "redistribute", "this program is free software you can redistribute it and or modify it"),
+    (
+        "gpl",
+        "redistribute",
+        "this program is free software you can redistribute it and or modify it",
+    ),
     ("hpnd", "supporting", "this permission notice appear in supporting documentation"),
     ("isc", "hereby", "for any purpose with or without fee is hereby granted provided that"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("lgpl", "redistribute", "this library is free software you can redistribute it and or modify"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("ms-pl", "governs", "this license governs use of the accompanying software"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
@@ -168,7 +192,11 @@ _VERSIONS = (
     ("cc-by-nc", "cc", "cc by nc(?: [1-4] [05])?"),
     ("cc-by-nc", "commons", f"{_CC} {_NC}"),
     ("cc-by-nc", "kommerziell", "(?:creative commons )?namensnennung nicht kommerziell"),
-    ("cc-by-nc", "commerciale", "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale"),
+    (
+        "cc-by-nc",
+        "commerciale",
+        "(?:creative commons )?attribution pas d(?: |’)utilisation commerciale",
+    ),
     ("cc-by-nc", "nocomercial", "(?:creative commons )?(?:atribución|reconocimiento) nocomercial"),
     ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "commons", f"{_CC} {_NC} {_ND}"),
@@ -180,7 +208,11 @@ _VERSIONS = (
     ("cc-by-sa", "commons", f"{_CC} {_SA}"),
     ("cc-by-sa", "weitergabe", "(?:creative commons )?namensnennung weitergabe unter gleichen"),
     ("cc-by-sa", "partage", "(?:creative commons )?attribution partage dans les mêmes conditions"),
-    ("cc-by-sa", "compartirigual", "(?:creative commons )?(?:atribución|reconocimiento) compartirigual"),
+    (
+        "cc-by-sa",
+        "compartirigual",
+        "(?:creative commons )?(?:atribución|reconocimiento) compartirigual",
+    ),
     ("cc0", "cc0", "cc0 1 0(?: universal)?(?: public domain dedication)?"),
     ("cecill-b", "cecill", "cecill b"),
     ("cecill-c", "cecill", "cecill c"),
@@ -290,15 +322,35 @@ _TERMS = (
     ("creative-commons", "commons", "creative commons"),
     ("crown-copyright", "crown", "crown copyright(?: (?:19|20)[0-9]{2})?"),
     ("no-training", "mining", "text and data mining (?:is prohibited|rights are reserved)"),
-    ("no-training", "train", "not be used to train (?:ai|artificial intelligence|machine learning)"),
-    ("non-commercial", "commercial noncommercial", f"for (?:personal )?{_NC} (?:use|purposes) only"),
-    ("non-commercial", "commercial", "commercial use is (?:strictly )?(?:prohibited|not permitted)"),
+    (
+        "no-training",
+        "train",
+        "not be used to train (?:ai|artificial intelligence|machine learning)",
+    ),
+    (
+        "non-commercial",
+        "commercial noncommercial",
+        f"for (?:personal )?{_NC} (?:use|purposes) only",
+    ),
+    (
+        "non-commercial",
+        "commercial",
+        "commercial use is (?:strictly )?(?:prohibited|not permitted)",
+    ),
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction) is (?:strictly )?prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction) is (?:strictly )?prohibited",
+    ),
     ("proprietary", "reproduced", "no part of this (?:book|publication|work) may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    (
+        "public-domain",
+        "domain",
+        "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    ),
     ("public-domain", "gemeinfrei", "ist gemeinfrei"),
     ("public-domain", "restrictions", "no known copyright restrictions"),
     ("reserved", "vorbehalten", "alle rechte vorbehalten"),

@@ -54,7 +54,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(detections["label"])), ",")
 
     base = F.filter("detections", lambda found: found["kind"] == BASE_KIND)
-    reported = F.filter("detections", lambda found: (found["kind"] == BASE_KIND) | ~found["suppressed"])
+    reported = F.filter(
+        "detections", lambda found: (found["kind"] == BASE_KIND) | ~found["suppressed"]
+    )
     return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -99,7 +101,9 @@ class _Scanner:
             spaced = Ragged.of_spans(words.data, starts, ends - starts).prepend(SPACE)
             opened = {rule for gate in set(gates[row].tolist()) for rule in self._gated_rules[gate]}
             matches = sorted(self._matches(spaced, opened))
-            detections[row] = self._report(matches, starts - text_starts[row], ends - text_starts[row])
+            detections[row] = self._report(
+                matches, starts - text_starts[row], ends - text_starts[row]
+            )
         return part["doc_id"], words.counts, detections
 
     def _matches(self, spaced: Ragged, rules: set[int]) -> Iterator[_Match]:
@@ -114,15 +118,20 @@ class _Scanner:
         for match in matches:
             if (rule := self._rules[match.rule]).label:
                 spans = match.start, match.end, starts[match.start], ends[match.end - 1]
-                detections.append((rule.label, rule.kind, rule.priority / 100, *spans, match not in standing))
+                detections.append(
+                    (rule.label, rule.kind, rule.priority / 100, *spans, match not in standing)
+                )
         return detections
 
     def _standing(self, matches: list[_Match], n_words: int) -> set[_Match]:
         def precedence(match: _Match) -> tuple[int, int, int, int]:
-            return -self._rules[match.rule].priority, match.start - match.end, match.rule, match.start
+            priority = self._rules[match.rule].priority
+            return -priority, match.start - match.end, match.rule, match.start
 
         outermost, reach = [], 0
-        for match in sorted(matches, key=lambda match: (match.start, -match.end, precedence(match))):
+        for match in sorted(
+            matches, key=lambda match: (match.start, -match.end, precedence(match))
+        ):
             if match.end > reach:
                 outermost.append(match)
                 reach = match.end

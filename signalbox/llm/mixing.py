@@ -118,14 +118,19 @@ class Mix:
         sizes = {_sources_of(pattern): size for pattern, size in inventory.pattern_sizes.items()}
         flows = route(sizes, {source: round(size) for source, size in targets.items()}, max_epochs)
         routed = {source: sum(shares.values()) for source, shares in flows.items()}
-        return cls(inventory, targets, routed, Lookup.measure(checkpoint(_cutoffs(inventory, flows))))
+        return cls(
+            inventory, targets, routed, Lookup.measure(checkpoint(_cutoffs(inventory, flows)))
+        )
 
     def sources(self) -> DataFrame:
         """``(source, source_size, target, routed)`` for every source."""
         sizes = self.inventory.source_sizes
         return small_table(
             self.inventory.docs.sparkSession,
-            [(source, size, self.targets[source], self.routed[source]) for source, size in sizes.items()],
+            [
+                (source, size, self.targets[source], self.routed[source])
+                for source, size in sizes.items()
+            ],
             "source string, source_size long, target double, routed long",
         )
 
@@ -141,7 +146,9 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The input's rows, each as many times as the mix takes it."""
-        return self._drawn(self.inventory.docs).select("row", F.explode("drawn_for")).select("row.*")
+        return self._drawn(self.inventory.docs).select(
+            "row", F.explode("drawn_for")
+        ).select("row.*")
 
     def _drawn(self, rows: DataFrame) -> DataFrame:
         def copies_before(cutoff: Column) -> Column:
@@ -200,7 +207,9 @@ def _cutoffs(inventory: Inventory, flows: dict[Source, dict[Pattern, int]]) -> D
         for sources, tokens in shares.items():
             pattern = names[sources]
             served[pattern] += tokens
-            ends.append((pattern, source, *divmod(served[pattern], inventory.pattern_sizes[pattern])))
+            ends.append(
+                (pattern, source, *divmod(served[pattern], inventory.pattern_sizes[pattern]))
+            )
     schema = "pattern string, source string, epoch int, rest long"
     ends_table = Lookup.measure(small_table(inventory.docs.sparkSession, ends, schema))
 

@@ -53,7 +53,9 @@ class CharacterMap:
         lengths[matched] = 0
         lengths[starts] = self._terminators[np.searchsorted(self._terminators, values)] - values
         first[starts] = size + values
-        output = Ragged.of_spans(np.concatenate([sources.values, self._replacements]), first, lengths)
+        output = Ragged.of_spans(
+            np.concatenate([sources.values, self._replacements]), first, lengths
+        )
         texts = Ragged(output.values, output.offsets[sources.offsets])
         blank = sources.values == SPACE
         to_space = (lengths[starts] == 1) & (self._replacements[values] == SPACE)
@@ -117,7 +119,9 @@ class Normaliser:
             return aligned
         texts, fronts = aligned.texts, aligned.texts.offsets[:-1][filled]
         texts = Ragged(np.insert(texts.values, fronts, SPACE), texts.offsets + offsets_of(filled))
-        return Aligned(texts, np.insert(aligned.origins, fronts, first_origins), aligned.source_ends)
+        return Aligned(
+            texts, np.insert(aligned.origins, fronts, first_origins), aligned.source_ends
+        )
 
 
 def _collapse_spaces(aligned: Aligned) -> Aligned:

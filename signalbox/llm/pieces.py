@@ -100,7 +100,7 @@ class _Codec:
         offsets = self._project(ids, aligned, sources)
         if with_ends:
             ids = ids.prepend(self._model.processor.bos_id()).append(self._model.processor.eos_id())
-            first, last = offsets.values[offsets.offsets[:-1]], offsets.values[offsets.offsets[1:] - 1]
+            first, last = offsets.values[[offsets.offsets[:-1], offsets.offsets[1:] - 1]]
             offsets = offsets.prepend(first).append(last)
         return ids, offsets
 

@@ -1,4 +1,4 @@
-"""The statistics of a whole text from which its quality is predicted. None is tied to a language."""
+"""The statistics of a whole text from which its quality is predicted, in any language."""
 
 import string
 

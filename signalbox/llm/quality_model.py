@@ -43,7 +43,9 @@ class QualityModel:
         document, the model scores everything one half.
         """
         texts = id_and_text(docs, id_col, text_col)
-        known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+        known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(
+            F.avg("quality").alias("label")
+        )
         present = known.join(texts.select("doc_id"), "doc_id", "left_semi")
         sample = _seeded_sample(checkpoint(present), max_rows, boosting.seed)
 
@@ -53,12 +55,16 @@ class QualityModel:
 
         examples = attach(texts, sample, ["doc_id"], "inner")
         examples = map_slices(examples, describe, "doc_id long, label double, features binary")
-        table = examples.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow()
+        table = examples.groupBy("doc_id", "label").agg(
+            F.min("features").alias("features")
+        ).toArrow()
         table = table.sort_by("doc_id")
         rows = Ragged.of_binary(table["features"].combine_chunks(), np.float32).values
         return cls(boosting.fit(rows.reshape(-1, len(FEATURES)), table["label"].to_numpy()))
 
-    def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
         """``(doc_id, score)`` for every row: the chance that it is good. Nothing is shuffled.
 
         A null text scores like an empty one, whose statistics are all 0. Texts of any length are
@@ -91,7 +97,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     scores = QualityModel.fit(docs, labels.where(~held_out)).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def _seeded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:

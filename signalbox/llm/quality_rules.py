@@ -64,15 +64,19 @@ def measure_documents(
 ) -> DataFrame:
     """Every row's ``doc_id``, ``stratum``, ``digest``, ``text_statistics`` and ``base_failed``.
 
-    A null or empty text has no words and fails the base rules. A null stratum is the stratum ``''``.
+    A null or empty text has no words and fails the base rules. A null stratum counts as ``''``.
     Texts of any length are measured whole; null and repeated ids are passed on.
     """
-    measured = docs.select(*_identity(stratum_col, id_col, text_col), text_statistics(F.col(text_col)))
+    measured = docs.select(
+        *_identity(stratum_col, id_col, text_col), text_statistics(F.col(text_col))
+    )
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return checkpoint(measured.withColumn("base_failed", F.expr(base_failed)))
 
 
-def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+def calibrate(
+    measured: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
+) -> DataFrame:
     """``(stratum, rule, cutoff, ...)`` for the rules to use, with the evidence and its ``bound``.
 
     ``labels`` has a ``doc_id`` and its ``quality``, 1 for good and 0 for bad; others are ignored.
@@ -81,11 +85,13 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl = Ris
     """
     trials = checkpoint(_try_cutoffs(measured, labels, control.rules))
     level = (1 - control.confidence) / max(trials.count(), 1)
-    promising = trials.withColumn(
-        "gain", F.col("bad_rejected") - control.rejection_cost * F.col("good_rejected")
-    ).where((F.col("gain") > 0) & (F.col("good_rejected") < control.false_rejection * F.col("good")))
+    gain = F.col("bad_rejected") - control.rejection_cost * F.col("good_rejected")
+    within_limit = F.col("good_rejected") < control.false_rejection * F.col("good")
+    promising = trials.where((gain > 0) & within_limit).withColumn("gain", gain)
     bounded = checkpoint(
-        promising.withColumn("bound", binomial_upper_bound(F.col("good_rejected"), F.col("good"), level))
+        promising.withColumn(
+            "bound", binomial_upper_bound(F.col("good_rejected"), F.col("good"), level)
+        )
     )
     best_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("gain"), F.desc("cutoff"))
     most_useful_first = Window.partitionBy("stratum").orderBy(F.desc("gain"), "rule")
@@ -103,7 +109,10 @@ def judge(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES
     """Add ``failed_rules`` and ``kept``. A stratum without cutoffs has only the base rules."""
     names = {rule: f"cutoff_{number}" for number, rule in enumerate(rules)}
     by_stratum = cutoffs.groupBy("stratum").agg(
-        *(F.min(F.when(F.col("rule") == rule.name, F.col("cutoff"))).alias(names[rule]) for rule in rules)
+        *(
+            F.min(F.when(F.col("rule") == rule.name, F.col("cutoff"))).alias(names[rule])
+            for rule in rules
+        )
     )
     failures = [F.when(_score(rule) > F.col(names[rule]), rule.name) for rule in rules]
     return (
@@ -156,7 +165,9 @@ def binomial_upper_bound(events: Column, trials: Column, level: float) -> Column
     def log_chance(rate: Column, log_ways: Column) -> Column:
         """The last term of the binomial sum, times the sum's ratio to it by Horner's rule."""
         odds = (1 - rate) / rate
-        ratio = F.aggregate(steps, F.lit(1.0), lambda below, k: 1 + below * k * odds / (trials - k + 1))
+        ratio = F.aggregate(
+            steps, F.lit(1.0), lambda below, k: 1 + below * k * odds / (trials - k + 1)
+        )
         return log_ways + events * F.log(rate) + (trials - events) * F.log1p(-rate) + F.log(ratio)
 
     def bisect(log_ways: Column) -> Column:
@@ -166,7 +177,9 @@ def binomial_upper_bound(events: Column, trials: Column, level: float) -> Column
 
         return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(1.0), lower)
 
-    return let(F.aggregate(steps, F.lit(0.0), lambda logs, k: logs + F.log((trials - k + 1) / k)), bisect)
+    return let(
+        F.aggregate(steps, F.lit(0.0), lambda logs, k: logs + F.log((trials - k + 1) / k)), bisect
+    )
 
 
 def _identity(stratum_col: str, id_col: str, text_col: str) -> list[Column]:
@@ -184,7 +197,9 @@ def _score(rule: Rule) -> Column:
 
 def _try_cutoffs(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many good and bad documents each cutoff would reject in each stratum."""
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(
+        F.max("quality").alias("quality")
+    )
     evidence = (
         measured.where("NOT base_failed")
         .join(known, "doc_id")

@@ -22,7 +22,8 @@ def share_out(
     left, weight_left = Fraction(budget), sum(wanting.values())
     for source in sorted(wanting, key=lambda source: Fraction(limits[source]) / wanting[source]):
         target = min(left * wanting[source] / weight_left, Fraction(limits[source]))
-        targets[source], left, weight_left = float(target), left - target, weight_left - wanting[source]
+        targets[source] = float(target)
+        left, weight_left = left - target, weight_left - wanting[source]
     return targets
 
 
@@ -69,7 +70,9 @@ class _Network:
 
     def _path_to_room(self, pattern: Pattern) -> list[tuple[Source, Pattern, Source]]:
         """Moves ``(new source, pattern, old source)``, from an open quota back to ``pattern``."""
-        paths = {source: [(source, pattern, None)] for source in pattern if source not in self._closed}
+        paths = {
+            source: [(source, pattern, None)] for source in pattern if source not in self._closed
+        }
         queue = deque(paths)
         while queue:
             source = queue.popleft()

@@ -62,7 +62,7 @@ class Similarity:
 
     @cached_property
     def band_tops(self) -> np.ndarray:
-        """The largest set size of each band. Linked sets lie in one band or in neighbouring ones."""
+        """The largest set size of each band. Linked sets lie in one band or in adjacent ones."""
         tops = [0]
         while tops[-1] < _LARGEST_SET:
             tops.append((tops[-1] + 1) // self.threshold)

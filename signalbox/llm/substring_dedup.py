@@ -45,7 +45,10 @@ _EXCERPTS = (
     "doc_id long, digest long, start long, text binary, "
     "source long, source_start long, source_end long"
 )
-_CUT = "struct<n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>, text: binary>"
+_CUT = (
+    "struct<n_words: long, n_removed: long, "
+    "removed: array<struct<start: long, end: long>>, text: binary>"
+)
 
 
 def find_repeats(
@@ -75,7 +78,9 @@ def cut_repeats(
         "cut.n_removed = 0 OR cut.n_removed < cut.n_words"
     )
     columns = {name: F.col("rest")[name] for name in docs.drop(text_col).columns}
-    return left.select(*(columns.get(name, F.col("kept_text")).alias(name) for name in docs.columns))
+    return left.select(
+        *(columns.get(name, F.col("kept_text")).alias(name) for name in docs.columns)
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +241,9 @@ class _Anchors:
     def excerpt_chains(self, part: pa.RecordBatch) -> Columns:
         """Chain a document's hits, with as many words on either side as a repeat can add."""
         words, reach = Words.split(Ragged.of_binary(part["text"])), self.window - self.block
-        rows, starts, ends, sources, shifts = _fields(part["notes"], "start", "end", "source", "shift")
+        rows, starts, ends, sources, shifts = _fields(
+            part["notes"], "start", "end", "source", "shift"
+        )
         starts = np.maximum(starts - reach, (-shifts).clip(min=0))
         starts, ends, rows, sources, shifts = merge_intervals(
             starts, ends + reach, rows, sources, shifts

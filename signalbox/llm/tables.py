@@ -35,7 +35,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     Nothing reads those shuffles again, so a job needs disk for its largest phase only.
     """
-    with _setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with _setting(
+        rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True
+    ):
         return materialise(rows.select("*"))
 
 

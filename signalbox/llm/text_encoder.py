@@ -1,4 +1,4 @@
-"""Encoding texts with a tokenizer of the ``tokenizers`` library, asking it as little as possible."""
+"""Encoding texts with the ``tokenizers`` library, asking it as little as possible."""
 
 from collections.abc import Callable
 from functools import lru_cache
@@ -16,7 +16,10 @@ _WORDS_PER_CALL = 256
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?)\"#$%&*"))
 # From this byte on, a character may be a combining mark.
 _FIRST_COMBINING_LEAD = 0xCC
-_PROBE = " It's  a\tTest , Then\n12 3\r\n\x0b\x0ćé 世 ' s !! a. b, c; d: E! f? g) h\" i# j$ k% l& m*\n"
+_PROBE = (
+    " It's  a\tTest , Then\n12 3\r\n\x0b\x0c\u0301é 世 ' s !! "
+    "a. b, c; d: E! f? g) h\" i# j$ k% l& m*\n"
+)
 
 
 @lru_cache(maxsize=1)
@@ -35,7 +38,9 @@ def load_encoder(content: bytes) -> Callable[[pa.Array], Ragged]:
 
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe, by_word = pa.array([_PROBE, *specials]), _WordEncoder(tokenizer).encode
-    return by_word if np.array_equal(by_word(probe).values, whole_texts(probe).values) else whole_texts
+    return by_word if np.array_equal(
+        by_word(probe).values, whole_texts(probe).values
+    ) else whole_texts
 
 
 class _WordEncoder:
@@ -51,7 +56,9 @@ class _WordEncoder:
 
     def _encode_words(self, words: list[str]) -> Ragged:
         """A word of small ASCII letters needs neither normalising nor splitting."""
-        is_plain = np.array([word.isascii() and word.isalpha() and word.islower() for word in words])
+        is_plain = np.array(
+            [word.isascii() and word.isalpha() and word.islower() for word in words]
+        )
         ids, starts, lengths = [], *np.zeros((2, len(words)), np.int64)
         for tokenizer, chosen in ((self._model_only, is_plain), (self._tokenizer, ~is_plain)):
             for some in map(list, batched(np.flatnonzero(chosen).tolist(), _WORDS_PER_CALL)):

@@ -29,8 +29,12 @@ def text_statistics(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeat_words(words)).otherwise(0),
+            "n_dup_lines": let(
+                lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
+            ),
+            "n_repeat_words": F.when(
+                F.size(words) > REPEAT_WINDOW, _repeat_words(words)
+            ).otherwise(0),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -39,7 +43,7 @@ def text_statistics(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Inside a lambda, it would be redone for each element."""
+    """Evaluate ``value`` once for ``body``. Inside a lambda, it is redone for each element."""
     return F.transform(F.array(value), body)[0]
 
 

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +71,10 @@ class TokenStore:
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         ordered = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
         compress = partial(
-            _compress, tokenizer=read_tokenizer(tokenizer_file), end_id=end_id, limit=shard_text_bytes
+            _compress,
+            tokenizer=read_tokenizer(tokenizer_file),
+            end_id=end_id,
+            limit=shard_text_bytes,
         )
         shards = map_batches(ordered, compress, _SHARDS)
         shards.write.options(**_SHARD_OPTIONS).parquet(f"{self.path}/shards")
@@ -82,13 +84,15 @@ class TokenStore:
         index.select("shard", "start", "n_tokens").write.parquet(f"{self.path}/index")
 
     def documents(self) -> DataFrame:
-        """``(doc_id, start, n_tokens, ids)``, with ids as little-endian unsigned 32-bit integers."""
+        """``(doc_id, start, n_tokens, ids)``; ids are little-endian unsigned 32-bit integers."""
         schema = "doc_id long, start long, n_tokens long, ids binary"
         return map_batches(self._placed(self._shards(), self._index()), _decode_documents, schema)
 
     def tokens(self, start: int, stop: int) -> DataFrame:
         """``(start, ids)`` for each shard's part of a range of the corpus. No other is decoded."""
-        index = self._index().where(f"greatest(start, {start:d}) < least(start + n_tokens, {stop:d})")
+        index = self._index().where(
+            f"greatest(start, {start:d}) < least(start + n_tokens, {stop:d})"
+        )
         first, last = index.agg(F.min("shard"), F.max("shard")).first()
 
         def extract(batches: Batches) -> Iterator[Columns]:
@@ -113,8 +117,12 @@ class TokenStore:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a store, and read back where each lies and a checksum of its ids."""
     store = TokenStore(spark, scratch_folder(spark, "token-store"))
-    store.write(read_corpus_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), end_id=1)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    store.write(
+        read_corpus_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), end_id=1
+    )
+    return store.documents().select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def _compress(batches: Batches, tokenizer: bytes, end_id: int, limit: int) -> Iterator[Columns]:
@@ -125,7 +133,8 @@ def _compress(batches: Batches, tokenizer: bytes, end_id: int, limit: int) -> It
         doc_tokens = np.concatenate([ids.lengths for ids in encoded])
         grammar = Grammar.compress(np.concatenate([ids.values for ids in encoded]))
         sections = grammar.alphabet, grammar.rules, grammar.rule_lengths, grammar.sequence
-        row = shard, doc_tokens.sum(), docs["doc_id"].to_pylist(), doc_tokens, grammar.rules.itemsize
+        doc_ids = docs["doc_id"].to_pylist()
+        row = shard, doc_tokens.sum(), doc_ids, doc_tokens, grammar.rules.itemsize
         yield tuple([cell] for cell in (*row, *(section.tobytes() for section in sections)))
 
 

@@ -101,7 +101,7 @@ class Transducer:
                 open_cases = np.setdiff1d(self._guess_ahead(open_cases, tape, first_chunks), cases)
             more_exits, more_counts = self._rerun(open_cases, columns, trail, to_come)
             cases = np.concatenate([cases, open_cases])
-            exits, counts = np.concatenate([exits, more_exits]), np.concatenate([counts, more_counts])
+            exits, counts = np.append(exits, more_exits), np.append(counts, more_counts)
         return _tabulate(cases, _successors(cases, exits, size), counts, size)
 
     def _run_from_start(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +119,7 @@ class Transducer:
         """Run chunks from other states, but only until they meet the trail: mostly for one word."""
         states, chunks = np.divmod(cases, columns.shape[1])
         states <<= _LOW_BITS
-        exits, counts, apart = trail[-1, chunks], np.zeros(len(cases), np.int64), np.arange(len(cases))
+        exits, counts, apart = trail[-1, chunks], np.zeros_like(cases), np.arange(len(cases))
         for read, characters in enumerate(columns, 1):
             states, tokens = self._step(states, characters[chunks])
             met = states == trail[read, chunks]

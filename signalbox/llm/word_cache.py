@@ -36,11 +36,13 @@ class WordCache:
         return Ragged(by_word.values, by_word.offsets[words.offsets])
 
     def _learn(self, hashes: np.ndarray, spelled: pa.Array) -> np.ndarray:
-        """Store new words. A span has the place of a word's ids above bit 32, their number below."""
+        """Store new words. A span has the place of the ids above bit 32, their number below."""
         encoded = self._encode_words(spelled.cast(pa.string()).to_pylist())
         start, end = self._filled, self._filled + len(encoded.values)
         if end > len(self._ids):
-            self._ids = np.concatenate([self._ids[:start], np.empty(end * 3 // 2 - start, np.int32)])
+            self._ids = np.concatenate(
+                [self._ids[:start], np.empty(end * 3 // 2 - start, np.int32)]
+            )
         self._ids[start:end], self._filled = encoded.values, end
         spans = (encoded.offsets[:-1] + start) << 32 | encoded.lengths
         self._spans.add(hashes, spans)

@@ -28,7 +28,7 @@ def lower_ascii(texts: Ragged) -> Ragged:
 
 @dataclass(frozen=True)
 class Words:
-    """Byte spans within ``data``. Text i has the words from ``offsets[i]`` up to the next offset."""
+    """Byte spans within ``data``. Text i has the words from ``offsets[i]`` up to the next."""
 
     data: np.ndarray
     starts: np.ndarray

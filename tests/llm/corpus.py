@@ -81,7 +81,9 @@ def odd_rows(long_words: int = 120_000) -> list[tuple[int | None, str | None]]:
     ]
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows in several partitions, with extra columns that no operator may trip over."""
     extras = {name: F.lit("extra") for name in CLASHING_NAMES}
     return small_table(spark, rows, schema).repartition(3).withColumns(extras)

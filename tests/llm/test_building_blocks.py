@@ -57,12 +57,16 @@ def test_merged_intervals_cover_the_same_points_and_do_not_touch(intervals):
     merged = list(zip(*merge_intervals(starts, starts + lengths, keys), strict=True))
 
     points = {(key, start + step) for start, length, key in intervals for step in range(length)}
-    assert [(key, point) for start, end, key in merged for point in range(start, end)] == sorted(points)
+    assert [
+        (key, point) for start, end, key in merged for point in range(start, end)
+    ] == sorted(points)
     assert not any((key, end) in points for _, end, key in merged)
 
 
 def test_batches_are_recut_by_size_and_by_key():
-    table = pa.table({"key": [1, 1, 1, 2, 3, 3], "text": ["a" * 500, "", None, "b" * 5000, "c", "d"]})
+    table = pa.table(
+        {"key": [1, 1, 1, 2, 3, 3], "text": ["a" * 500, "", None, "b" * 5000, "c", "d"]}
+    )
     batches = table.to_batches(max_chunksize=2)
 
     assert [len(group) for group in whole_groups(batches, "key")] == [3, 1, 2]
@@ -84,7 +88,12 @@ def test_records_of_a_key_meet_even_over_several_hops(spark, monkeypatch):
         yield np.unique(records["value"], return_counts=True)
 
     counted = packs.group_records(
-        spark.range(3000, numPartitions=3), scatter, gather, record=record, expected=3000, schema="value long, n long"
+        spark.range(3000, numPartitions=3),
+        scatter,
+        gather,
+        record=record,
+        expected=3000,
+        schema="value long, n long",
     )
 
     assert bag(counted) == bag([*Counter(n % 700 for n in range(3000)).items(), *[(-1, 1000)] * 3])
@@ -94,7 +103,12 @@ def test_components_span_partitions(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", "4")
     chain = random.Random(2).sample(range(-50, 150), 200)
-    links = [*zip(chain, chain[1:], strict=False), *((999, n) for n in range(200, 500)), (7, 7), (600, 600)]
+    links = [
+        *zip(chain, chain[1:], strict=False),
+        *((999, n) for n in range(200, 500)),
+        (7, 7),
+        (600, 600),
+    ]
 
     found = connected_components(small_table(spark, links * 2, "a long, b long"))
 

@@ -13,9 +13,13 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_tables(spark, folder, texts, labels):
-    rows = [(*row, "en", ["a", "b", "c", None][n % 4], len(row[1] or "")) for n, row in enumerate(texts)]
+    rows = [
+        (*row, "en", ["a", "b", "c", None][n % 4], len(row[1] or "")) for n, row in enumerate(texts)
+    ]
     documents(spark, rows, DOCS).write.parquet(str(folder / "documents.parquet"))
-    small_table(spark, labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
+    small_table(spark, labels, "doc_id long, quality int").write.parquet(
+        str(folder / "labels.parquet")
+    )
     return str(folder)
 
 
@@ -39,12 +43,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, planted):
 
     *tables, mixed, encoded = results
     assert all(table.dtypes == mixed.dtypes for table in tables)
-    _, filtered, distinct, cut = ({r.doc_id: r.text for r in t.collect() if r.doc_id in planted} for t in tables)
+    _, filtered, distinct, cut = (
+        {r.doc_id: r.text for r in t.collect() if r.doc_id in planted} for t in tables
+    )
     assert filtered == {n: text for n, text in planted.items() if n not in range(300, 340)}
     assert distinct == {n: text for n, text in filtered.items() if n not in (400, 401)}
     assert cut == distinct | {402: planted[402].splitlines(keepends=True)[0]}
     assert mixed.where("n_chars != length(text)").isEmpty()
-    assert set(bag(mixed)) <= set(bag(tables[-1])) and set(bag(mixed.where("doc_id < 300")).values()) == {1, 2}
+    assert set(bag(mixed)) <= set(bag(tables[-1])) and set(
+        bag(mixed.where("doc_id < 300")).values()
+    ) == {1, 2}
     decoded = encoded.select("doc_id", decode_pieces("ids", tokenizer_path(PIECE_MODEL)))
     assert bag(decoded) == bag(mixed.select("doc_id", "text"))
     assert bag(corpus_pipeline.run(spark, folder)) == bag(encoded)

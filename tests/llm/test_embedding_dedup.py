@@ -28,7 +28,9 @@ def brute_force(vectors):
 
 
 @pytest.mark.parametrize(("block_vectors", "max_cliques"), [(1024, 64), (60, 64), (60, 0)])
-def test_groups_equal_brute_force_with_and_without_crowds(spark, monkeypatch, block_vectors, max_cliques):
+def test_groups_equal_brute_force_with_and_without_crowds(
+    spark, monkeypatch, block_vectors, max_cliques
+):
     monkeypatch.setattr(embedding_dedup, "MEAN_BUCKET", 16)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", block_vectors)
     monkeypatch.setattr(embedding_dedup, "MAX_CLIQUES", max_cliques)
@@ -39,7 +41,9 @@ def test_groups_equal_brute_force_with_and_without_crowds(spark, monkeypatch, bl
         chain.append(turned(chance, chain[-1], 0.96))
     crowds = [turned(chance, loose[[0] * 100], cosine) for cosine in (0.9999, 0.995, 0.975)]
     near = [turned(chance, loose[10:60], cosine) for cosine in (0.9499, 0.9501)]
-    vectors = chance.permutation(np.concatenate([loose, 3 * loose[[1] * 200], chain, *crowds, *near]))
+    vectors = chance.permutation(
+        np.concatenate([loose, 3 * loose[[1] * 200], chain, *crowds, *near])
+    )
 
     found = embedding_groups(documents(spark, enumerate(vectors.tolist()), SCHEMA), miss_rate=1e-7)
 
@@ -86,4 +90,6 @@ def test_query_equals_brute_force(spark, small_data):
     expected = brute_force(np.stack(table["embedding"]).astype(float))
 
     found = near_duplicate_embeddings(spark, small_data)
-    assert bag(found) == bag((ids[n], links, ids[least], kept) for n, links, least, kept in expected)
+    assert bag(found) == bag(
+        (ids[n], links, ids[least], kept) for n, links, least, kept in expected
+    )

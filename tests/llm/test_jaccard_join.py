@@ -8,21 +8,38 @@ import pytest
 from signalbox.definitions import definition_of
 from signalbox.llm import jaccard_index, jaccard_join
 from signalbox.llm.arrays import Ragged
-from signalbox.llm.jaccard_join import drop_near_duplicates, jaccard_groups, near_duplicate_documents
+from signalbox.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_groups,
+    near_duplicate_documents,
+)
 from signalbox.llm.segments import Cut, Similarity
-from tests.llm.corpus import ascii_lower, bag, documents, edited, least_reachable_ids, odd_rows, prose, words_of
+from tests.llm.corpus import (
+    ascii_lower,
+    bag,
+    documents,
+    edited,
+    least_reachable_ids,
+    odd_rows,
+    prose,
+    words_of,
+)
 from tests.support import assert_same_table, evaluate
 
 
 def brute_force(rows, width, percent):
     def shingles(text):
         words = words_of(ascii_lower(text))
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))
+        }
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     links = [
         (first, second)
-        for (first, a), (second, b) in combinations([s for s in sets if s[0] is not None and s[1]], 2)
+        for (first, a), (second, b) in combinations(
+            [s for s in sets if s[0] is not None and s[1]], 2
+        )
         if 100 * (shared := len(a & b)) >= percent * (len(a) + len(b) - shared)
     ]
     least = least_reachable_ids([doc_id for doc_id, _ in rows], links)
@@ -45,7 +62,9 @@ def families(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("width", "percent", "block_bytes"), [(4, 85, 2**19), (5, 80, 2**14), (1, 50, 2**13)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block_bytes"), [(4, 85, 2**19), (5, 80, 2**14), (1, 50, 2**13)]
+)
 def test_groups_equal_brute_force(spark, monkeypatch, width, percent, block_bytes):
     monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(jaccard_index, "CHUNK_SHINGLES", block_bytes)
@@ -59,10 +78,18 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent, block_byte
 
 def test_a_tie_at_the_threshold_links_and_the_least_id_stays(spark):
     words = [f"w{n}" for n in range(23)]
-    rows = [(5, " ".join(words)), (3, " ".join(words[:20])), (4, " ".join(words[4:])), (None, "x"), (6, None)]
+    rows = [
+        (5, " ".join(words)),
+        (3, " ".join(words[:20])),
+        (4, " ".join(words[4:])),
+        (None, "x"),
+        (6, None),
+    ]
     docs = documents(spark, rows).withColumnsRenamed({"doc_id": "key", "text": "body"})
 
-    kept = drop_near_duplicates(docs, shingle_words=4, threshold=0.85, id_col="key", text_col="body")
+    kept = drop_near_duplicates(
+        docs, shingle_words=4, threshold=0.85, id_col="key", text_col="body"
+    )
 
     assert kept.columns == docs.columns
     assert bag(kept) == bag(docs.where("key IS DISTINCT FROM 5"))

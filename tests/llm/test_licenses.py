@@ -31,7 +31,12 @@ NOTICES = {
 
 def base_places(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-    found = [(i, BASE[phrase]) for i in range(len(words)) for phrase in BASE if words[i : i + phrase.count(" ") + 1] == phrase.split()]
+    found = [
+        (i, BASE[phrase])
+        for i in range(len(words))
+        for phrase in BASE
+        if words[i : i + phrase.count(" ") + 1] == phrase.split()
+    ]
     starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
     return len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 
@@ -49,16 +54,29 @@ def test_the_most_exact_detection_stands(spark):
 def test_detections_point_into_the_original_bytes_of_a_long_text(spark):
     text = f"{prose(random.Random(8), 150_000)} (CC  BY-ND)"
 
-    _, row = sorted(scan_licenses(documents(spark, [(1, "é first"), (2, text)]).coalesce(1)).collect())
+    _, row = sorted(
+        scan_licenses(documents(spark, [(1, "é first"), (2, text)]).coalesce(1)).collect()
+    )
 
-    spans = [(d.start_word, text.encode()[d.start_byte : d.end_byte], d.suppressed) for d in row.detections]
+    spans = [
+        (d.start_word, text.encode()[d.start_byte : d.end_byte], d.suppressed)
+        for d in row.detections
+    ]
     assert spans == [(150_000, b"CC  BY", True), (150_000, b"CC  BY-ND", False)]
 
 
 def test_overlaps_go_by_priority_then_length_then_order(spark):
     signatures = [("low", "a b", 1), ("high", "b c", 2), ("short", "d e", 1), ("long", "e f g", 1)]
-    signatures += [("first", "i j", 1), ("second", "h i", 1), ("outer", "k l m", 1), ("inner", "l", 9)]
-    rules = [LicenseRule(label, (pattern[0],), pattern, "test", rank) for label, pattern, rank in signatures]
+    signatures += [
+        ("first", "i j", 1),
+        ("second", "h i", 1),
+        ("outer", "k l m", 1),
+        ("inner", "l", 9),
+    ]
+    rules = [
+        LicenseRule(label, (pattern[0],), pattern, "test", rank)
+        for label, pattern, rank in signatures
+    ]
 
     [row] = scan_licenses(documents(spark, [(1, "a b c d e f g h i j k l m")]), rules).collect()
 
@@ -73,7 +91,9 @@ def test_no_match_can_slip_past_its_keywords():
         @given(st.from_regex(rule.pattern, fullmatch=True), st.just(rule))
         def check(text, rule):
             assert set(text.split(" ")) & set(rule.keywords)
-            assert re.fullmatch(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+( [^\x00-\x2F\x3A-\x60\x7B-\x7F]+)*", text)
+            assert re.fullmatch(
+                r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+( [^\x00-\x2F\x3A-\x60\x7B-\x7F]+)*", text
+            )
 
         check()
 
@@ -88,14 +108,16 @@ def test_keywords_must_be_single_words(spark):
 
 
 def test_query_reports_every_base_phrase(spark, medium_data, tmp_path):
-    given_rows = spark.read.parquet(f"{medium_data}/documents.parquet").select("doc_id", "text").collect()
+    sample = spark.read.parquet(f"{medium_data}/documents.parquet").select("doc_id", "text")
     tricky = [*NOTICES, "cc by cc by_CC;by", "écc by cc byé", "all rights", "reserved cc", "by"]
-    rows = [*given_rows, *enumerate(tricky, 5000), *odd_rows()]
+    rows = [*sample.collect(), *enumerate(tricky, 5000), *odd_rows()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     found = document_licenses(spark, str(tmp_path)).collect()
 
-    assert bag(row[:6] for row in found) == bag((doc_id, *base_places(text)) for doc_id, text in rows)
+    assert bag(row[:6] for row in found) == bag(
+        (doc_id, *base_places(text)) for doc_id, text in rows
+    )
     for row in found:
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
         assert 0 <= row.score <= 1 and bool(row.score) == bool(row.labels)

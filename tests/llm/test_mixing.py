@@ -12,12 +12,28 @@ from tests.llm.corpus import bag, documents, odd_rows, words_of
 def test_what_limits_cut_off_is_shared_by_weight():
     limits = {"a": 10, "b": 1000, None: 1000, "unweighted": 1000}
 
-    assert share_out(100, {"a": 3, "b": 1, None: 2}, limits) == {"a": 10, "b": 30, None: 60, "unweighted": 0}
-    assert share_out(9999, {"a": 1, "b": 1}, limits) == {"a": 10, "b": 1000, None: 0, "unweighted": 0}
+    assert share_out(100, {"a": 3, "b": 1, None: 2}, limits) == {
+        "a": 10,
+        "b": 30,
+        None: 60,
+        "unweighted": 0,
+    }
+    assert share_out(9999, {"a": 1, "b": 1}, limits) == {
+        "a": 10,
+        "b": 1000,
+        None: 0,
+        "unweighted": 0,
+    }
 
 
 def test_weights_go_round_in_code_point_order_with_null_last():
-    assert weights_in_turn(["é", None, "a", "Z", ""], (3, 1, 2)) == {"": 3, "Z": 1, "a": 2, "é": 3, None: 1}
+    assert weights_in_turn(["é", None, "a", "Z", ""], (3, 1, 2)) == {
+        "": 3,
+        "Z": 1,
+        "a": 2,
+        "é": 3,
+        None: 1,
+    }
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -33,12 +49,20 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(seed):
 
     def fits(uses):
         """Hall's condition: no set of sources is sent more than it has room for."""
-        return all(sum(n for p, n in uses.items() if {*p} <= {*some}) <= sum(map(quotas.get, some)) for some in subsets)
+        return all(
+            sum(n for p, n in uses.items() if {*p} <= {*some}) <= sum(map(quotas.get, some))
+            for some in subsets
+        )
 
     flows = route(sizes, quotas, 2)
 
-    choices = (dict(zip(sizes, uses, strict=True)) for uses in product(*(range(2 * n + 1) for n in sizes.values())))
-    assert rank(sum(map(Counter, flows.values()), Counter())) == min(map(rank, filter(fits, choices)))
+    choices = (
+        dict(zip(sizes, uses, strict=True))
+        for uses in product(*(range(2 * n + 1) for n in sizes.values()))
+    )
+    assert rank(sum(map(Counter, flows.values()), Counter())) == min(
+        map(rank, filter(fits, choices))
+    )
     assert all(sum(flows[source].values()) <= quotas[source] for source in quotas)
     assert all(source in pattern for source in flows for pattern in flows[source])
 
@@ -57,7 +81,11 @@ def test_overlapping_sources_reach_their_targets_with_even_repetition(spark):
     selection, served = mix.selection().collect(), Counter()
     for row in selection:
         assert set(row.drawn_for) <= set(row.sources) and row.taken == row.size * len(row.drawn_for)
-        assert len(row.drawn_for) in {(): [0], ("web",): [0, 1], ("books",): [2]}.get((*row.sources,), [1, 2])
+        assert len(row.drawn_for) in {
+            (): [0],
+            ("web",): [0, 1],
+            ("books",): [2],
+        }.get((*row.sources,), [1, 2])
         served.update(row.drawn_for * row.size)
     assert sum(mix.targets.values()) == pytest.approx(32_000)
     assert served == pytest.approx(mix.targets, abs=11)
@@ -68,23 +96,33 @@ def test_overlapping_sources_reach_their_targets_with_even_repetition(spark):
 
 
 def test_sources_that_share_documents_share_their_limit(spark):
-    docs = documents(spark, [(n, "a b", ["x", "y"]) for n in range(50)], "doc_id long, text string, source array<string>")
+    docs = documents(
+        spark,
+        [(n, "a b", ["x", "y"]) for n in range(50)],
+        "doc_id long, text string, source array<string>",
+    )
 
     mix = Mix.plan(Inventory.take(docs), {"x": 1, "y": 1}, 300, 2)
 
     assert mix.targets == {"x": 150, "y": 150}
     assert sum(mix.routed.values()) == 200
-    assert Counter(source for row in mix.selection().collect() for source in row.drawn_for * 2) == mix.routed
+    assert Counter(
+        source for row in mix.selection().collect() for source in row.drawn_for * 2
+    ) == mix.routed
 
 
 def test_odd_rows_are_measured_and_keep_their_columns(spark):
-    rows = [(*row, [None, "a", 'q"\\é'][n % 3]) for n, row in enumerate(odd_rows())] + [(1, "", "wordless")]
+    rows = [
+        (*row, [None, "a", 'q"\\é'][n % 3]) for n, row in enumerate(odd_rows())
+    ] + [(1, "", "wordless")]
     docs = documents(spark, rows, "doc_id long, text string, source string")
 
     mix = standard_mix(docs)
 
     selection = mix.selection().collect()
-    assert bag((row.doc_id, row.size) for row in selection) == bag((n, len(words_of(t))) for n, t, _ in rows)
+    assert bag((row.doc_id, row.size) for row in selection) == bag(
+        (n, len(words_of(t))) for n, t, _ in rows
+    )
     assert all(row.taken <= 2 * row.size for row in selection)
     assert set(mix.targets) == {None, "a", 'q"\\é', "wordless"}
     assert set(bag(mix.documents())) <= set(bag(docs))

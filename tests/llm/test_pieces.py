@@ -12,7 +12,13 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from signalbox.llm import transducer
 from signalbox.llm.arrays import Ragged
 from signalbox.llm.piece_model import PieceModel
-from signalbox.llm.pieces import PIECE_MODEL, decode_pieces, encode_pieces, piece_round_trip, unpack_integers
+from signalbox.llm.pieces import (
+    PIECE_MODEL,
+    decode_pieces,
+    encode_pieces,
+    piece_round_trip,
+    unpack_integers,
+)
 from signalbox.llm.token_counts import count_tokens, document_token_counts
 from signalbox.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -40,7 +46,11 @@ def model_path(request, tmp_path_factory):
     rule_name, prefix, collapse = request.param
     content = Path(tokenizer_path(PIECE_MODEL)).read_bytes()
     path = tmp_path_factory.mktemp("model") / "mapped.model"
-    path.write_bytes(with_normaliser(content, rule_name, add_dummy_prefix=prefix, remove_extra_whitespaces=collapse))
+    path.write_bytes(
+        with_normaliser(
+            content, rule_name, add_dummy_prefix=prefix, remove_extra_whitespaces=collapse
+        )
+    )
     return str(path)
 
 
@@ -48,7 +58,11 @@ def model_path(request, tmp_path_factory):
 def rows():
     chance = random.Random(3)
     tricky = ["".join(chance.choices(TRICKY, k=chance.randint(1, 12))) for _ in range(1500)]
-    periodic = [f"{'x' * lead}{unit * (9000 // len(unit))}" for unit in ("a", " ", "=", "abc", "é") for lead in range(3)]
+    periodic = [
+        f"{'x' * lead}{unit * (9000 // len(unit))}"
+        for unit in ("a", " ", "=", "abc", "é")
+        for lead in range(3)
+    ]
     return [*enumerate(tricky + periodic), *odd_rows()]
 
 
@@ -60,7 +74,8 @@ def test_ids_spans_and_decoding_equal_the_library(spark, model_path, rows):
     def expected(doc_id, text):
         pieces = library.encode_as_offset_mapping((text or "").encode())
         ids = tuple(pieces["ids"])
-        return doc_id, len(ids), ids, tuple(pieces["offsets"]), library.decode(list(ids)) if ids else ""
+        decoded = library.decode(list(ids)) if ids else ""
+        return doc_id, len(ids), ids, tuple(pieces["offsets"]), decoded
 
     def unpacked(row):
         ids, offsets = (np.frombuffer(packed, "<u4").tolist() for packed in (row.ids, row.offsets))
@@ -75,14 +90,18 @@ def test_counts_equal_the_library(spark, model_path, rows):
     counts = count_tokens(documents(spark, rows), model_path)
 
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    assert bag(counts) == bag((n, len(text.encode()), len(library.encode(text))) for n, text in texts)
+    assert bag(counts) == bag(
+        (n, len(text.encode()), len(library.encode(text))) for n, text in texts
+    )
 
 
 def test_begin_and_end_ids_have_empty_spans_and_decode_to_nothing(spark):
     path = tokenizer_path(PIECE_MODEL)
     encoded = encode_pieces(documents(spark, [(1, "Hello wörld"), (2, None)]), path)
 
-    rows = encoded.select(unpack_integers("ids"), unpack_integers("offsets"), decode_pieces("ids", path))
+    rows = encoded.select(
+        unpack_integers("ids"), unpack_integers("offsets"), decode_pieces("ids", path)
+    )
 
     empty, (ids, offsets, text) = sorted(map(tuple, rows.collect()))
     assert empty == ([1, 2], [0, 0, 0], "")

@@ -24,7 +24,12 @@ def test_features_describe_each_text_by_itself():
     together = features_of(["Go go #1\nGo go #1\n", *ODD_TEXTS])
 
     named = dict(zip(FEATURES, together[0], strict=True))
-    expected = {"words": 6, "upper_share": 1 / 9, "distinct_trigram_share": 0.75, "top_line_share": 1}
+    expected = {
+        "words": 6,
+        "upper_share": 1 / 9,
+        "distinct_trigram_share": 0.75,
+        "top_line_share": 1,
+    }
     assert {name: named[name] for name in expected} == pytest.approx(expected)
     assert np.array_equal(together[1:], np.concatenate([features_of([text]) for text in ODD_TEXTS]))
     assert not together[1:3].any()
@@ -39,7 +44,9 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_a_plain_walk():
     assert ((forest.probabilities(rows[3000:]) > 0.5) == labels[3000:]).mean() > 0.97
     for row, probability in zip(rows[:20], forest.probabilities(rows[:20]), strict=True):
         log_odds = 0
-        for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves, strict=True):
+        for features, thresholds, leaves in zip(
+            forest.features, forest.thresholds, forest.leaves, strict=True
+        ):
             node = 0
             while node < len(features):
                 node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
@@ -47,13 +54,19 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_a_plain_walk():
         assert probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
-def test_a_model_from_a_bounded_sample_scores_odd_rows_and_survives_saving(spark, tmp_path, monkeypatch):
+def test_a_model_from_a_bounded_sample_scores_odd_rows_and_survives_saving(
+    spark, tmp_path, monkeypatch
+):
     chance, fitted_rows, fit = random.Random(7), [], Boosting.fit
-    monkeypatch.setattr(Boosting, "fit", lambda self, x, y: fitted_rows.append(len(x)) or fit(self, x, y))
+    monkeypatch.setattr(
+        Boosting, "fit", lambda self, x, y: fitted_rows.append(len(x)) or fit(self, x, y)
+    )
     # Every other text is deliberately corrupted.
     rows = [(n, prose(chance, 50).replace(" ", " " if n % 2 else " | ")) for n in range(600)]
     docs = documents(spark, rows + odd_rows())
-    labels = small_table(spark, [*((n, n % 2) for n in range(-600, 400)), (1, 1), (2, None), (None, 1)], LABELS)
+    labels = small_table(
+        spark, [*((n, n % 2) for n in range(-600, 400)), (1, 1), (2, None), (None, 1)], LABELS
+    )
 
     model = QualityModel.fit(docs, labels, max_rows=120)
     model.save(spark, str(tmp_path / "model"))
@@ -75,7 +88,9 @@ def test_without_labels_everything_scores_one_half(spark):
 
 def test_query_is_accurate_on_held_out_labels_and_blind_to_them(spark, medium_data, tmp_path):
     labels = spark.read.parquet(f"{medium_data}/labels.parquet")
-    flipped = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) AS quality")
+    flipped = labels.selectExpr(
+        "doc_id", "if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) AS quality"
+    )
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
 
@@ -84,5 +99,7 @@ def test_query_is_accurate_on_held_out_labels_and_blind_to_them(spark, medium_da
     rows = scores.join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for quality in (0, 1):
-        assert np.mean([row.predicted == quality for row in rows if row.held_out and row.quality == quality]) > 0.9
+        assert np.mean(
+            [row.predicted == quality for row in rows if row.held_out and row.quality == quality]
+        ) > 0.9
     assert bag(quality_scores(spark, str(tmp_path))) == bag(scores)

@@ -25,10 +25,13 @@ def brute_force(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeated), failed
 
 
 def with_symbols(chance, count):
@@ -38,7 +41,9 @@ def with_symbols(chance, count):
 
 def test_statistics_equal_brute_force(spark):
     chance = random.Random(5)
-    loops = ["".join(chance.choices(["a ", "b ", "a\n", "$ "], k=length % 70)) for length in range(400)]
+    loops = [
+        "".join(chance.choices(["a ", "b ", "a\n", "$ "], k=length % 70)) for length in range(400)
+    ]
     rows = [(*row, None) for row in [*enumerate(loops), *odd_rows()]]
 
     measured = measure_documents(documents(spark, rows, DOCS)).drop("stratum", "digest")
@@ -56,19 +61,25 @@ def test_statistics_run_in_the_jvm_and_once_under_a_filter(spark):
 
 
 def test_the_bound_is_where_the_exact_binomial_tail_meets_the_level(spark):
-    cases = small_table(spark, [(0, 1), (0, 300), (1, 50), (7, 400), (40, 900), (9, 10)], "k long, n long")
+    cases = small_table(
+        spark, [(0, 1), (0, 300), (1, 50), (7, 400), (40, 900), (9, 10)], "k long, n long"
+    )
 
     bounds = cases.select("k", "n", binomial_upper_bound(F.col("k"), F.col("n"), 0.001)).collect()
 
     def tail(k, n, rate):
-        return sum(math.comb(n, i) * Fraction(rate) ** i * (1 - Fraction(rate)) ** (n - i) for i in range(k + 1))
+        return sum(
+            math.comb(n, i) * Fraction(rate) ** i * (1 - Fraction(rate)) ** (n - i)
+            for i in range(k + 1)
+        )
 
     assert all(tail(k, n, bound) <= 0.001 < tail(k, n, bound - 1e-6) for k, n, bound in bounds)
 
 
 def test_each_stratum_gets_only_the_cutoffs_that_its_evidence_proves(spark):
     chance = random.Random(6)
-    kinds = [("plain", 0, 1)] * 400 + [("plain", 3, 0)] * 40 + [("marked", 7, 1)] * 400 + [("marked", 30, 0)] * 40
+    kinds = [("plain", 0, 1)] * 400 + [("plain", 3, 0)] * 40
+    kinds += [("marked", 7, 1)] * 400 + [("marked", 30, 0)] * 40
     kinds += [("rare", 0, 1)] * 30 + [("rare", 30, 0)] * 30 + [("copied", 30, 0)] * 30
     texts = [(with_symbols(chance, symbols), lang, quality) for lang, symbols, quality in kinds]
     texts += [(prose(chance, 40), "copied", 1)] * 400
@@ -81,14 +92,18 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_evidence_proves(spark):
     chosen = {(row.stratum, row.rule): row for row in cutoffs.collect()}
     assert {stratum for stratum, _ in chosen} == {"plain", "marked"}
     assert (chosen["plain", "symbols"].cutoff, chosen["marked", "symbols"].cutoff) == (0.05, 0.2)
-    assert math.isclose(chosen["plain", "symbols"].bound, 1 - (0.05 / (4 * 23)) ** (1 / 400), abs_tol=1e-6)
+    assert math.isclose(
+        chosen["plain", "symbols"].bound, 1 - (0.05 / (4 * 23)) ** (1 / 400), abs_tol=1e-6
+    )
     assert cutoffs.groupBy("stratum").sum("bound").where("`sum(bound)` > 0.05").isEmpty()
     rejected = {row.doc_id for row in judge(measured, cutoffs).where("NOT kept").collect()}
     assert rejected == {*range(400, 440), *range(840, 880)}
 
 
 def test_without_usable_labels_only_the_base_rules_drop_rows(spark):
-    rows = [(*row, [None, "en"][n % 2]) for n, row in enumerate([*odd_rows(1000), (9002, "too short")])]
+    rows = [
+        (*row, [None, "en"][n % 2]) for n, row in enumerate([*odd_rows(1000), (9002, "too short")])
+    ]
     docs = documents(spark, rows, DOCS)
 
     kept = drop_rejected(docs, small_table(spark, [(None, 1), (9001, None), (9002, 7)], LABELS))
@@ -101,8 +116,12 @@ def test_empty_tables_give_no_rows(spark):
     assert drop_rejected(documents(spark, [], DOCS), small_table(spark, [], LABELS)).count() == 0
 
 
-def test_query_counts_exactly_and_rejects_only_bad_documents_beyond_the_base_rules(spark, medium_data):
-    docs, labels = (spark.read.parquet(f"{medium_data}/{name}.parquet") for name in ("documents", "labels"))
+def test_query_counts_exactly_and_rejects_only_bad_documents_beyond_the_base_rules(
+    spark, medium_data
+):
+    docs, labels = (
+        spark.read.parquet(f"{medium_data}/{name}.parquet") for name in ("documents", "labels")
+    )
 
     verdicts = rule_verdicts(spark, medium_data)
 

@@ -20,7 +20,11 @@ def brute_force(rows, window):
         for passage in windows(text):
             earliest.setdefault(passage, doc_id)
     for doc_id, text in rows:
-        starts = [i for i, own in enumerate(windows(text)) if doc_id is not None and earliest[own] < doc_id]
+        starts = [
+            i
+            for i, own in enumerate(windows(text))
+            if doc_id is not None and earliest[own] < doc_id
+        ]
         removed = {start + step for start in starts for step in range(window)}
         lead, *spaced = re.findall(r"^[ \t-\r]*|[^ \t-\r]+[ \t-\r]*", text or "")
         kept = text and lead + "".join(word for i, word in enumerate(spaced) if i not in removed)
@@ -28,7 +32,7 @@ def brute_force(rows, window):
 
 
 def shared_passages(seed):
-    """Passages at every alignment, rare and crowded, and texts of two words that repeat by chance."""
+    """Passages at every alignment, rare and crowded, and texts that repeat themselves."""
     chance = random.Random(seed)
     crowded, popular = [prose(chance, n) for n in (7, 12, 13, 14, 60)], prose(chance, 90)
     texts = [edited(chance, popular, chance.randint(0, 4)) for _ in range(80)]
@@ -55,10 +59,14 @@ def test_repeats_equal_brute_force_even_if_anchors_collide(spark, monkeypatch, w
     found = find_repeats(documents(spark, rows), window=window).collect()
 
     def covered(spans):
-        assert all(earlier.end < later.start for earlier, later in zip(spans, spans[1:], strict=False))
+        assert all(
+            earlier.end < later.start for earlier, later in zip(spans, spans[1:], strict=False)
+        )
         return frozenset(word for span in spans for word in range(*span))
 
-    assert bag((*row[:3], covered(row.removed), row.kept_text) for row in found) == bag(brute_force(rows, window))
+    assert bag((*row[:3], covered(row.removed), row.kept_text) for row in found) == bag(
+        brute_force(rows, window)
+    )
 
 
 def test_cutting_keeps_the_other_columns_and_drops_emptied_documents(spark):
@@ -69,7 +77,9 @@ def test_cutting_keeps_the_other_columns_and_drops_emptied_documents(spark):
 
     assert cut.dtypes == docs.dtypes
     kept = [(1, "a b c d"), (2, "x\ny"), (4, ""), (5, None)]
-    assert bag(cut.select("key", "body", "cut", "`a.b`")) == bag((*row, "extra", "extra") for row in kept)
+    assert bag(cut.select("key", "body", "cut", "`a.b`")) == bag(
+        (*row, "extra", "extra") for row in kept
+    )
 
 
 def test_an_empty_table_has_no_repeats(spark):

@@ -19,7 +19,9 @@ from signalbox.llm.tokenizer_files import tokenizer_path
 from signalbox.llm.words import Words
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
-repeating = st.lists(st.tuples(st.lists(st.integers(0, 4), min_size=1, max_size=4), st.integers(1, 40)))
+repeating = st.lists(
+    st.tuples(st.lists(st.integers(0, 4), min_size=1, max_size=4), st.integers(1, 40))
+)
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -87,14 +89,19 @@ def test_a_store_gives_back_the_librarys_ids_in_order(spark, tmp_path, setting,
     store.write(documents(spark, rows), tokenizer_path(name), end_id=7, shard_text_bytes=9000)
 
     stored = sorted(store.documents().collect(), key=lambda row: row.start)
-    encoded = [(n, [*library.encode(text or "", add_special_tokens=False).ids, 7]) for n, text in rows]
+    encoded = [
+        (n, [*library.encode(text or "", add_special_tokens=False).ids, 7]) for n, text in rows
+    ]
     expected = [(doc_id, len(ids), np.array(ids, "<u4").tobytes()) for doc_id, ids in encoded]
     assert bag((row.doc_id, row.n_tokens, bytes(row.ids)) for row in stored) == bag(expected)
-    assert [row.doc_id for row in stored] == sorted((n for n, _ in rows), key=lambda n: (n is None, n or 0))
+    assert [row.doc_id for row in stored] == sorted(
+        (n for n, _ in rows), key=lambda n: (n is None, n or 0)
+    )
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
     corpus = b"".join(row.ids for row in stored)
     for start, stop in ((5000, 25_000), (len(corpus) // 4 - 3, 10**12), (9, 9)):
-        assert b"".join(ids for _, ids in sorted(store.tokens(start, stop).collect())) == corpus[4 * start : 4 * stop]
+        parts = sorted(store.tokens(start, stop).collect())
+        assert b"".join(ids for _, ids in parts) == corpus[4 * start : 4 * stop]
 
 
 def test_an_empty_store_reads_as_empty_and_is_not_overwritten(spark, tmp_path):
