@@ -1,5 +1,6 @@
 """The wire formats: CSV records in the feed and JSON objects on the topic."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,13 +12,15 @@ from signalbox.schemas import MESSAGE_KEYS
 _CSV_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _CSV_QUOTES = r'^"|"\z|(")"'
 
-_NUMERIC_KEYS = [MESSAGE_KEYS[name] for name in ("train_id", "dep_delay", "arr_delay")]
-_JSON_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_BARE_NUMBER = rf'("(?:{"|".join(_NUMERIC_KEYS)})"\s*:\s*)({_JSON_NUMBER})'
+_HAS_BARE_NUMBER = r'"\s*:\s*-?[0-9]'
+# Everything up to the next number that stands outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
-_EVENT_TYPE = "struct<" + ", ".join(f"`{key}`: string" for key in MESSAGE_KEYS.values()) + ">"
-_NAMED_EVENT_TYPE = "struct<" + ", ".join(f"{name}: string" for name in MESSAGE_KEYS) + ">"
-_ENVELOPE_SCHEMA = f"events array<{_EVENT_TYPE}>, closed boolean, corrupt string"
+_EVENT_FIELDS = ", ".join(f"`{key}`: string" for key in MESSAGE_KEYS.values())
+_EVENT_TYPE = f"struct<{_EVENT_FIELDS}>"
+# A key that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_ENVELOPE_SCHEMA = f"{_SEAL} array<struct<{_EVENT_FIELDS}, {_SEAL}: boolean>>, corrupt string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -53,16 +56,23 @@ def payload_text(payload: ColumnOrName) -> Column:
 def decode_event(text: ColumnOrName) -> Column:
     """A struct of the message fields as text, or null unless ``text`` is one whole JSON object.
 
-    Spark reformats a bare number with a fraction or exponent, turning ``1e2`` into ``100.0``. The
-    few messages in which that may have happened are read again with their numbers quoted.
+    Spark reformats bare numbers, turning ``1e2`` into ``100.0``. The few messages that have any are
+    read again with their numbers quoted.
     """
 
     def as_sent(event: Column) -> Column:
-        has_fraction = F.concat_ws("", *(event[key] for key in _NUMERIC_KEYS)).contains(".")
-        quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
-        return F.when(has_fraction, _whole_object(quoted)).otherwise(event)
+        def fields(requoted: Column) -> Column:
+            def field(key: str) -> Column:
+                is_nested = event[key].startswith("{") | event[key].startswith("[")
+                return F.when(requoted.isNull() | is_nested, event[key]).otherwise(requoted[key])
 
-    return _let(_whole_object(text), as_sent).cast(_NAMED_EVENT_TYPE)
+            return F.struct(*(field(key).alias(name) for name, key in MESSAGE_KEYS.items()))
+
+        quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+        requoted = F.when(as_column(text).rlike(_HAS_BARE_NUMBER), _whole_object(quoted))
+        return F.when(event.isNotNull(), _let(requoted, fields))
+
+    return _let(_whole_object(text), as_sent)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -71,15 +81,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _whole_object(text: ColumnOrName) -> Column:
-    """Spark ignores what trails the first value, so parse inside an envelope that must close."""
-    enveloped = F.concat(F.lit('{"events":['), text, F.lit('],"closed":true}'))
+    """Spark ignores what trails the first value, so parse a list that must go on to a seal."""
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return _let(F.from_json(enveloped, _ENVELOPE_SCHEMA, _STRICT_JSON), _only_event)
 
 
 def _only_event(envelope: Column) -> Column:
-    events = envelope["events"]
-    whole = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(events) == 1)
-    return F.when(whole, F.get(events, 0))
+    events = envelope[_SEAL]
+    return F.when(F.get(events, 1)[_SEAL] & envelope["corrupt"].isNull(), F.get(events, 0))
 
 
 def document_id(train_id: ColumnOrName, dep_time: ColumnOrName) -> Column:

@@ -133,6 +133,8 @@ def test_only_one_whole_json_object_is_decoded(check):
     bad = [None, "", "null", "7", f"[{whole}]", whole[:-1], whole + "}", whole + "]", whole + " x"]
     bad += [whole * 2, f"{whole},{whole}", "{'numTreno':'7'}", '{"numTreno":NaN}', '{"a":1,}']
     bad += ['{"numTreno":"x\t,"categoria":"RL"}', '{"numTreno":007}', whole + "]}"]
+    bad += [whole + '],"x":[1', whole + '],"closed":true}', whole + ',{"seal":true}]}']
+    bad += [f'{whole}],"events":[{whole}']
     cases = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     check(lambda value: wire.decode_event(value).isNotNull(), cases)
 
@@ -145,6 +147,22 @@ def test_json_values_read_as_the_text_that_was_sent(check):
     check(lambda value: wire.decode_event(value)["train_id"], cases)
 
 
+def test_every_field_keeps_the_digits_of_a_bare_number(check):
+    cases = {
+        '{"stazPart": 12345678.0}': "12345678.0",
+        '{"categoria":1e2}': "1e2",
+        '{"provvedimenti" : 1.50}': "1.50",
+        '{"ritardoArr":-0}': "-0",
+        '{"\\u0072egione":1E+999}': "1E+999",
+        '{"categoria":":1","numTreno":2.0,"stazPart":"\\":3","oraPart":[4]}': ':1|2.0|":3|[4]',
+    }
+
+    def present_fields(value):
+        return F.concat_ws("|", *(wire.decode_event(value)[name] for name in MESSAGE_KEYS))
+
+    check(present_fields, cases)
+
+
 def test_events_are_encoded_under_their_wire_keys(spark):
     values = ['a "b" \\ è', "", *"0123456789"]
     event = small_table(spark, [values], ", ".join(f"{name} string" for name in MESSAGE_KEYS))
