@@ -1,8 +1,10 @@
-SELECT earlier.service_day + 7 AS service_day, count(*) AS expected,
-       count(*) FILTER (due.row_id IS NULL) AS missing, missing / expected AS missing_share
-FROM history_runs earlier
-JOIN history_runs later
-  ON later.train_id = earlier.train_id AND later.service_day = earlier.service_day + 14
-LEFT JOIN history_runs due
-  ON due.train_id = earlier.train_id AND due.service_day = earlier.service_day + 7
-GROUP BY earlier.service_day
+WITH due AS (
+    SELECT train_id, service_day + 7 * weeks::int AS service_day
+    FROM history_runs, range(1, 5) AS later(weeks)
+    GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT service_day, count(*) AS expected, count(*) FILTER (row_id IS NULL) AS missing,
+       missing / expected AS missing_share
+FROM due LEFT JOIN history_runs USING (train_id, service_day)
+WHERE service_day <= (SELECT max(service_day) FROM due JOIN history_runs USING (train_id, service_day))
+GROUP BY service_day

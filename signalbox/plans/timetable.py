@@ -1,21 +1,32 @@
 """The timetable as the history reveals it, and where the history departs from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
 from signalbox.functions.times import parse_feed_time
+from signalbox.operators.dedupe import last_seen
 from signalbox.operators.feed import RUN_KEY
 from signalbox.operators.history import dated_rows
 from signalbox.operators.project import drop_blank, evaluate_once
 from signalbox.sources.tables import read_table
+from signalbox.workspace import materialise
+
+LASTING_RUNS = 3
+PATTERN_WEEKS = 4
+PATTERN_RUNS = 2
 
 
 def _departures(history: DataFrame) -> DataFrame:
     """Each row's train, service day and scheduled ``minute`` of that day."""
     timed = evaluate_once(drop_blank(history, ["train_id"]), clock=parse_feed_time("dep_time"))
     return timed.where("clock IS NOT NULL").selectExpr(
-        "train_id", "date(clock) AS service_day", "60 * hour(clock) + minute(clock) AS minute"
+        "row_id",
+        "train_id",
+        "date(clock) AS service_day",
+        "60 * hour(clock) + minute(clock) AS minute",
     )
 
 
@@ -43,42 +54,52 @@ def shared_train_ids(history: DataFrame) -> DataFrame:
     )
 
 
-def timetable_periods(history: DataFrame) -> DataFrame:
-    """Each train's stretches of days with one first departure time, and how far that time moved."""
+def lasting_moves(history: DataFrame, min_runs: int = LASTING_RUNS) -> DataFrame:
+    """The days from which a train left at another time than before.
+
+    A time counts only once it has held for ``min_runs`` runs in a row, going by each run's newest
+    row. A reused id or a typing error is therefore no move. Moves across midnight go the short way.
+    """
     by_day = Window.partitionBy("train_id").orderBy("service_day")
+    differs = F.col("minute") != F.lag("minute").over(by_day)
     return (
-        _departures(history)
-        .groupBy(*RUN_KEY)
-        .agg(F.min("minute").alias("minute"))
-        .withColumn("moved", F.col("minute") - F.lag("minute").over(by_day))
-        .withColumn("period", F.count_if(F.col("moved") != 0).over(by_day))
-        .groupBy("train_id", "period", "minute")
-        .agg(
-            F.min("service_day").alias("first_day"),
-            F.max("service_day").alias("last_day"),
-            F.expr(_as_clock("minute")).alias("departure"),
-            F.min_by("moved", "service_day").alias("moved_minutes"),
-            F.count("*").alias("runs"),
+        last_seen(_departures(history), RUN_KEY, ["row_id"])
+        .withColumn("stretch", F.count_if(differs).over(by_day))
+        .groupBy("train_id", "stretch", "minute")
+        .agg(F.min("service_day").alias("service_day"), F.count("*").alias("runs"))
+        .where(F.col("runs") >= min_runs)
+        .withColumn("old_minute", F.lag("minute").over(by_day))
+        .where("minute != old_minute")
+        .selectExpr(
+            "train_id",
+            "service_day AS first_day",
+            f"{_as_clock('old_minute')} AS old_departure",
+            f"{_as_clock('minute')} AS new_departure",
+            "pmod(minute - old_minute + 720, 1440) - 720 AS moved_minutes",
         )
-        .drop("period", "minute")
     )
 
 
-def gaps_in_weekly_pattern(history: DataFrame) -> DataFrame:
-    """Per day, the trains that ran a week before and a week after, and how many are missing."""
-    same_weekday = Window.partitionBy("train_id", F.weekday("service_day")).orderBy("service_day")
-    gap = F.datediff(F.lead("service_day").over(same_weekday), "service_day")
-    next_gap = F.datediff(F.lead("service_day", 2).over(same_weekday), "service_day")
-    return (
+def gaps_in_weekly_pattern(history: DataFrame, until: date | None = None) -> DataFrame:
+    """Per day, the trains that earlier weeks lead one to expect, and how many of them are missing.
+
+    A train is expected if it ran on that weekday in two of the four weeks before. The report ends
+    on ``until``, or else on the last day on which an expected train ran.
+    """
+    days = (
         dated_rows(drop_blank(history, ["train_id"]))
         .select(*RUN_KEY)
         .distinct()
-        .select("service_day", gap.alias("gap"), next_gap.alias("next_gap"))
-        .where("gap = 14 OR next_gap = 14")
-        .groupBy(F.date_add("service_day", 7).alias("service_day"))
-        .agg(F.count("*").alias("expected"), F.expr("count_if(gap = 14) AS missing"))
-        .withColumn("missing_share", F.expr("missing / expected"))
+        .withColumn("weeks", F.explode(F.sequence(F.lit(0), F.lit(PATTERN_WEEKS))))
+        .groupBy("train_id", F.expr("date_add(service_day, 7 * weeks) AS service_day"))
+        .agg(F.expr("bool_or(weeks = 0) AS ran"), F.expr("count_if(weeks > 0) AS precedents"))
+        .where(F.col("precedents") >= PATTERN_RUNS)
+        .groupBy("service_day")
+        .agg(F.count("*").alias("expected"), F.expr("count_if(NOT ran) AS missing"))
     )
+    days = materialise(days.withColumn("missing_share", F.expr("missing / expected")))
+    last_regular_day = days.where("missing < expected").agg(F.max("service_day")).scalar()
+    return days.where(F.col("service_day") <= (until or last_regular_day))
 
 
 @query
@@ -94,15 +115,15 @@ def train_id_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each train's scheduled departure was moved, and by how much.
 
-    One row per train and period, for comparing its delays before and after a change.
+    One row per lasting move, for comparing the train's delays before and after it.
     """
-    return timetable_periods(read_table(spark, data_dir, "run_history"))
+    return lasting_moves(read_table(spark, data_dir, "run_history"))
 
 
 @query
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many regular trains the history lacks, which exposes lost downloads.
 
-    One row per service day.
+    One row per service day, up to the newest.
     """
     return gaps_in_weekly_pattern(read_table(spark, data_dir, "run_history"))
