@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 64
+BUSY_KEYS = 2000
 
 
 def total_bytes(table: DataFrame) -> Column:
     """An aggregate giving an upper bound on the size that the rows of a table take in memory."""
     texts = [f"octet_length(`{name}`)" for name, t in table.dtypes if t in ("string", "binary")]
     nested = [f"8L * octet_length(string(`{name}`))" for name, t in table.dtypes if "<" in t]
-    sizes = [f"{16 * len(table.columns) + 8}L", *(f"coalesce({size}, 0)" for size in texts + nested)]
+    sizes = [
+        f"{16 * len(table.columns) + 8}L", *(f"coalesce({size}, 0)" for size in texts + nested)
+    ]
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
@@ -42,14 +45,25 @@ class Lookup:
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner or one of the left joins.
 
-        A small table is broadcast, so ``rows`` are not shuffled. A large one is copied once per
-        salt, so that the rows of a busy key, such as a hub station, go to many tasks.
+        A small table is broadcast, so ``rows`` are not shuffled. Otherwise the rows of the busiest
+        keys, such as a hub station, are salted, and only their entries are copied for each salt.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        return salted.join(self.table.withColumn("_salt", salts), [*on, "_salt"], how).drop("_salt")
+        salts = F.when(_is_busy(rows, on), SALTS).otherwise(1)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_busy(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a key is among the commonest of ``rows``. In a stream, any key may turn out to be."""
+    if rows.isStreaming:
+        return F.lit(True)
+    key = f"xxhash64({', '.join(f'string(`{name}`)' for name in on)})"
+    counts = rows.groupBy(F.expr(key)).count().where(F.col("count") > SALTS)
+    busiest = [f"{value}L" for value, _ in counts.orderBy(F.desc("count")).take(BUSY_KEYS)]
+    return F.expr(f"{key} IN ({', '.join(busiest)})") if busiest else F.lit(False)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
