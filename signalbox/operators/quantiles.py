@@ -17,16 +17,18 @@ _SMALLEST_EXPONENT = -1075
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]
+    rows: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int], weight: str = "1L"
 ) -> DataFrame:
     """One row per group with a non-null ``value``, and one column per entry of ``percents``.
 
     A quantile is the smallest value with at least that percentage of the group at or below it.
     Spark's ``percentile`` holds a group's distinct values in one task. Instead, a first pass counts
     the values in narrow bands, and a second ranks only the band in which each quantile falls. A
-    band that is crowded all the same is ranked in slices. Keys must not be null.
+    band that is crowded all the same is ranked in slices. Keys must not be null. Each row counts
+    ``weight`` times.
     """
-    banded = rows.where(F.col(value).isNotNull()).select(*keys, value, _band(value).alias("band"))
+    known = rows.where(F.col(value).isNotNull()).selectExpr(*keys, value, f"{weight} AS count")
+    banded = known.withColumn("band", _band(value))
     wanted = materialise(_bands_of_quantiles(banded, keys, value, set(percents.values())))
     position = f"coalesce(try_divide({value} - lowest, highest - lowest), 0)"
     candidates = (
@@ -34,7 +36,7 @@ def exact_quantiles(
         .join(banded, [*keys, "band"], "inner")
         .withColumn("slice", F.expr(f"floor({position} * {_SLICES})"))
         .groupBy(*keys, "percent", "rank_in_band", "slice", value)
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     if wanted.where(F.col("band_size") > CROWDED_BAND).isEmpty():
         levels = [value]
@@ -63,7 +65,9 @@ def _bands_of_quantiles(
 ) -> DataFrame:
     group = Window.partitionBy(*keys)
     bands = banded.groupBy(*keys, "band").agg(
-        F.count("*").alias("band_size"), F.min(value).alias("lowest"), F.max(value).alias("highest")
+        F.sum("count").alias("band_size"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
     )
     return (
         bands.withColumn("total", F.sum("band_size").over(group))

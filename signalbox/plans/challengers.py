@@ -110,7 +110,7 @@ def classify_late_arrivals(
         predicted = model.transform(rows.where(is_test))
         scored = scratch_table(predicted.select("row_id", "label", probability))
     model.save(folder)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", numBins=0)
     log.info("held-out area under the ROC curve: %.4f", evaluator.evaluate(scored))
     return scored.selectExpr("row_id", "label = 1 AS is_late", "late_probability")
 

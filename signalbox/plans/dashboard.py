@@ -14,6 +14,7 @@ from signalbox.operators.history import ROUTE
 from signalbox.operators.quantiles import exact_quantiles
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table, with_rows
+from signalbox.workspace import materialise
 
 TREND_DAYS = 7
 
@@ -84,15 +85,27 @@ def station_scorecards(documents: DataFrame) -> DataFrame:
 
 
 def route_scorecards(documents: DataFrame) -> DataFrame:
-    """Each route's typical and bad-day arrival delay, and the delay it adds on the way."""
-    totals = documents.groupBy(*ROUTE).agg(
-        F.count("*").alias("documents"),
-        F.count_distinct("train_id").alias("trains"),
-        *arrival_measures(),
-        F.expr("avg(arr_delay - dep_delay) AS mean_added_delay"),
+    """Each route's typical and bad-day arrival delay, and the delay it adds on the way.
+
+    The index is scanned once, for a row per route and train and a row per route and delay.
+    """
+    views = "stack(2, true, NULL, arr_delay, false, train_id, NULL) AS (by_delay, train_id, delay)"
+    cells = materialise(
+        documents.selectExpr(*ROUTE, views, "dep_delay")
+        .groupBy(*ROUTE, "by_delay", "train_id", "delay")
+        .agg(F.count("*").alias("runs"), F.expr("sum(delay - dep_delay) AS added"))
+    )
+    measured = "coalesce(sum(runs) FILTER (WHERE delay IS NOT NULL), 0)"
+    totals = cells.groupBy(*ROUTE).agg(
+        F.expr("sum(runs) FILTER (WHERE by_delay) AS documents"),
+        F.count("train_id").alias("trains"),
+        F.expr(f"{measured} AS measured"),
+        F.expr(f"try_divide(sum(delay * runs), {measured}) AS mean_arr_delay"),
+        F.max("delay").alias("max_arr_delay"),
+        F.expr(f"try_divide(sum(added), {measured}) AS mean_added_delay"),
     )
     percents = {"median_arr_delay": 50, "p90_arr_delay": 90}
-    quantiles = exact_quantiles(documents, ROUTE, "arr_delay", percents)
+    quantiles = exact_quantiles(cells, ROUTE, "delay", percents, weight="runs")
     counts = ("documents", "trains", "measured")
     return totals.join(quantiles, list(ROUTE), "left").select(
         *ROUTE, *counts, "mean_arr_delay", *percents, "max_arr_delay", "mean_added_delay"
