@@ -114,10 +114,10 @@ class DayTable:
                 return []
         with cached(updates):
             days = self.days_of(updates)
-            if not days:
-                return []
             if reach:
                 days = list({*days, *reach(days)})
+            if not days:
+                return []
             stored_days = self._stored(days)
             stored = self._keep_for_undo(stored_days)
             self._note(last_batch, open_days=days, undo=bool(stored_days))
@@ -162,13 +162,9 @@ class DayTable:
 
     def _rewrite(self, rows: DataFrame, stored_days: list[Day]) -> None:
         """Replace days by ``rows``. Spark skips a day that has no row left, so empty that one."""
-        pattern = f"{{{','.join(map(self._name, stored_days))}}}/part-*"
-        old_files = set(self.folder.paths(pattern)) if stored_days else set()
-        self.replace_days(rows)
-        if old_files:
-            survivors = old_files.intersection(self.folder.paths(pattern))
-            for day_folder in {file.rpartition("/")[0] for file in survivors}:
-                self._empty().drop(self.day).write.parquet(day_folder, mode="overwrite")
+        names = list(map(self._name, stored_days))
+        for day_folder in self.folder.left_untouched(names, lambda: self.replace_days(rows)):
+            self._empty().drop(self.day).write.parquet(day_folder, mode="overwrite")
 
     def _keep_for_undo(self, stored_days: list[Day]) -> DataFrame:
         if not stored_days:

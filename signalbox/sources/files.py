@@ -1,12 +1,14 @@
 """Listing folders and keeping small notes, on any file system that Spark can reach."""
 
-import itertools
 import re
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _TABLE_ENTRY = re.compile(r"_|\.spark-staging-|\..*\.crc$|part-|\w+=")
-_INSPECTED_ENTRIES = 1000
+_EDITION_NOTE = "_edition"
+_EDITIONS = ("edition-a", "edition-b")
 
 
 class Folder:
@@ -44,20 +46,21 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def file_sizes(self, limit: int) -> list[int]:
-        """The sizes of up to ``limit`` data files, without listing the rest."""
-        sizes: list[int] = []
-        files = self._files.listFiles(self._root, True) if self.exists() else None
-        while files is not None and len(sizes) < limit and files.hasNext():
-            file = files.next()
-            if not file.getPath().getName().startswith(("_", ".")):
-                sizes.append(file.getLen())
-        return sizes
+    def left_untouched(self, names: Collection[str], write: Callable[[], object]) -> set[str]:
+        """Run a partitioned overwrite, and return those of the named subfolders that it skipped.
+
+        Spark replaces only the partitions for which it has rows.
+        """
+        pattern = f"{{{','.join(names)}}}/part-*"
+        old_files = set(self.paths(pattern)) if names else set()
+        write()
+        survivors = old_files.intersection(self.paths(pattern)) if old_files else ()
+        return {file.rpartition("/")[0] for file in survivors}
 
     def require_replaceable(self) -> None:
         """Fail if the folder holds anything but a table, so that a wrong path destroys nothing."""
         entries = self._files.listStatus(self._root) if self.exists() else []
-        for entry in itertools.islice(entries, _INSPECTED_ENTRIES):
+        for entry in entries:
             if not _TABLE_ENTRY.match(name := entry.getPath().getName()):
                 raise FileExistsError(f"will not replace {self.path}: {name} is no part of a table")
 
@@ -66,6 +69,27 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller made in this run."""
+        self._files.delete(self._child(name), True)
+
+    def remove_at_exit(self) -> None:
+        """Have this folder, which the caller has just made, deleted when the application ends."""
+        self._files.deleteOnExit(self._root)
+
+    def current_edition(self) -> str:
+        """The subfolder that ``new_edition`` finished last, or else the folder itself."""
+        name = self.read_note(_EDITION_NOTE)
+        return f"{self.path}/{name}" if name in _EDITIONS else self.path
+
+    @contextmanager
+    def new_edition(self) -> Iterator[str]:
+        """A subfolder in which to replace several tables. Readers switch once all are done."""
+        first, second = _EDITIONS
+        name = second if self.read_note(_EDITION_NOTE) == first else first
+        yield f"{self.path}/{name}"
+        self.write_note(_EDITION_NOTE, name)
+
     def read_note(self, name: str) -> str | None:
         """The line that ``write_note`` wrote last, or None if there is none."""
         draft = f"{name}.draft"

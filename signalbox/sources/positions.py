@@ -1,5 +1,9 @@
 """The position of a row in its files, for readers whose files are split over many tasks."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,26 @@ def with_file_split(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(f"_metadata.{name}" for name in _FILE_COLUMNS))
 
 
+def place_in_file() -> Column:
+    """A number that rises from line to line of a text file, also in a stream and across splits.
+
+    Spark numbers no rows of a stream, so a small function counts those of each split. Select it
+    straight from the file source.
+    """
+
+    def count_lines(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, counted = None, 0
+        for batch in splits:
+            names, rows = batch.to_numpy(), np.arange(len(batch))
+            opens = np.append(names[0] != current, names[1:] != names[:-1])
+            places = rows - np.maximum.accumulate(np.where(opens, rows, -counted))
+            current, counted = names[-1], places[-1] + 1
+            yield pa.array(places)
+
+    split = F.xxhash64(*(f"_metadata.{name}" for name in _SPLIT))
+    return F.expr("_metadata.file_block_start * 2") + F.arrow_udf(count_lines, "bigint")(split)
+
+
 def number_rows(rows: DataFrame, name: str, **within: Column) -> DataFrame:
     """Number rows from 1 in order of file path and position in the file, without shuffling them.
 

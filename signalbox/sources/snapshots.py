@@ -6,12 +6,14 @@ name order. Put a snapshot in place in one step: write it under a name that star
 underscore, then rename it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.sources.positions import number_rows, with_file_split
+from signalbox.sources.positions import number_rows, place_in_file, with_file_split
+from signalbox.sources.tables import file_stream
 
 _STAMPED_PATH = r"^.*(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)Z[^/]*(?:/[^/]*)?$"
+_PLACE_BITS = 42
 
 
 def read_snapshots(spark: SparkSession, landing: str) -> DataFrame:
@@ -25,14 +27,30 @@ def stream_snapshots(spark: SparkSession, landing: str, retire_to: str | None =
     With ``retire_to``, Spark moves a batch's files into that folder when the next batch starts. It
     must lie outside ``landing``.
     """
-    reader = spark.readStream
+    reader = file_stream(spark)
     if retire_to:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=retire_to)
     return with_file_split(reader.text(landing, recursiveFileLookup=True))
 
 
+def stream_feed_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Snapshots as a stream of feed lines, for jobs to which ``line_id`` is only an order.
+
+    The parts of a snapshot count in the order of their number, as in ``part-00007``.
+    """
+    part = F.expr(r"try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint)")
+    line_id = F.shiftleft(F.coalesce(part, F.lit(0)), _PLACE_BITS) + place_in_file()
+    raw = file_stream(spark).text(landing, recursiveFileLookup=True)
+    polled_at = _poll_time("_metadata.file_path", "_metadata.file_modification_time")
+    return raw.select(line_id, polled_at, "value").toDF("line_id", "polled_at", "line")
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Feed lines ``(line_id, polled_at, line)``; ``line_id`` counts from 1 in each snapshot."""
-    stamp = F.regexp_replace("file_path", _STAMPED_PATH, "$1-$2-$3 $4:$5:$6Z").try_cast("timestamp")
-    polled_at = F.coalesce(stamp, "file_modification_time")
+    polled_at = _poll_time("file_path", "file_modification_time")
     return number_rows(raw, "line_id", polled_at=polled_at).withColumnRenamed("value", "line")
+
+
+def _poll_time(path: str, modified: str) -> Column:
+    stamp = F.regexp_replace(path, _STAMPED_PATH, "$1-$2-$3 $4:$5:$6Z").try_cast("timestamp")
+    return F.coalesce(stamp, modified)

@@ -6,19 +6,17 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.files import Folder
 
 MAX_COLLECTED_ROWS = 100_000
+BATCH_BYTES_SETTING = "spark.signalbox.stream.maxBatchBytes"
 
-# Tables of raw text, whose parsing costs far more than shuffling them does.
-_RAW_TABLES = ("run_history", "feed_lines", "run_messages")
-# Below this range one task is quick enough; above it a file has row groups for many tasks.
-_SPREAD_BYTES = range(256 * 1024, 256 * 1024 * 1024)
-# Spark does not cut files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# By default, Spark silently skips files that are a week older than the newest it has seen.
+_ANY_AGE = "365000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,37 +25,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema."""
-    path = table_path(data_dir, name)
-    return _spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), name, path)
+    """Read a table under its declared schema, also if it was loaded in numbered batches."""
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return rows.drop("batch")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: first the files it holds, then each file that is added."""
-    path = table_path(data_dir, name)
-    return _spread(stream_parquet(spark, path, TABLE_SCHEMAS[name]), name, path)
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Deal raw rows out by id if their few row groups would leave most cores idle.
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, however old.
 
-    Large tables have files and row groups enough, and are never shuffled here.
+    If ``spark.signalbox.stream.maxBatchBytes`` is set, a backlog is worked off in batches of about
+    that size, oldest file first. The files must then have been written in the order of their rows.
     """
-    if name not in _RAW_TABLES:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    sizes = Folder(spark, path).file_sizes(limit=cores)
-    size, enough_tasks = sum(sizes), cores / 2
-    if size not in _SPREAD_BYTES or len(sizes) >= enough_tasks:
-        return rows
-    if size / _SMALLEST_SPLIT_BYTES >= enough_tasks:
-        scan = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-        tasks_with_rows = scan.select(F.spark_partition_id()).distinct().count()
-        if tasks_with_rows >= enough_tasks:
-            return rows
-    worthwhile_tasks = 2 * size // _SPREAD_BYTES.start
-    return rows.repartition(min(cores, worthwhile_tasks), rows.columns[0])
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    limit = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return reader.option("maxBytesPerTrigger", limit) if limit else reader
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,7 +51,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if Folder(spark, path).is_file():
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    return file_stream(spark).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.session import is_local
+from signalbox.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 KEEP_FOLDER_SETTING = "spark.signalbox.keep.dir"
@@ -65,9 +66,13 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialise``, for results as long as the input: Parquet is far more compact."""
+    """Like ``materialise``, for results as long as the input: Parquet is far more compact.
+
+    The copy is removed when the application ends.
+    """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -96,6 +96,11 @@ def started_together(request, argument: str, run: Callable) -> Iterator[dict[obj
         pool.shutdown(cancel_futures=True)
 
 
+def stop(*_: object) -> None:
+    """Stands in for a step during which the job is killed."""
+    raise KeyboardInterrupt
+
+
 def stopped_before_commit(checkpoint: Path, copy: Path) -> str:
     """Copy a checkpoint as it would be had its streams died before committing their last batch."""
 
