@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.ml.clustering import KMeans
+from pyspark.errors import IllegalArgumentException
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.models.dictionaries import Dictionaries, fit_labels, index_column, index_keep
-from signalbox.models.features import assemble, exact_sum
+from signalbox.models.features import UnusableModel, assemble, exact_sum
 from signalbox.operators.history import ROUTE
 from signalbox.schemas import TABLE_SCHEMAS
+from signalbox.sources.files import Folder
 from signalbox.sources.tables import collect_small, read_table, small_table, store_table, table_path
 from signalbox.workspace import materialise
 
@@ -26,6 +28,8 @@ TOLERANCE = 1e-4
 
 Centres = dict[int, tuple[float, ...]]
 
+# Tasks and rows per task both grow with the square root of the rows, starting from here.
+_ROWS_OF_ONE_TASK = 6000
 _NUMBERS = AXES[: -len(ROUTE)]
 _INDICES = tuple(map(index_column, ROUTE))
 _UNSCALED = (*_NUMBERS, *_INDICES)
@@ -103,13 +107,26 @@ class Clustering:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Clustering":
         """Read what ``save`` wrote."""
-        return cls(Scaling.load(spark, folder), load_centres(spark, folder))
+        edition = Folder(spark, folder).current_edition()
+        return cls(Scaling.load(spark, edition), load_centres(spark, edition))
 
     def save(self, folder: str) -> None:
-        """Write the scaling and the centres, replacing earlier ones."""
-        self.scaling.save(folder)
-        centres = centre_table(self.scaling.dictionaries.table.sparkSession, self.centres)
-        store_table(centres, table_path(folder, "saved_centres"))
+        """Write the scaling and the centres. They replace earlier ones together or not at all."""
+        spark = self.scaling.dictionaries.table.sparkSession
+        with Folder(spark, folder).new_edition() as edition:
+            self.scaling.save(edition)
+            store_table(centre_table(spark, self.centres), table_path(edition, "saved_centres"))
+
+
+def read_mllib_kmeans(path: str) -> KMeansModel:
+    """A saved MLlib k-means, which must be Euclidean and have the five features of ``AXES``."""
+    try:
+        model = KMeansModel.load(path)
+    except IllegalArgumentException as problem:
+        raise UnusableModel(f"{path} holds no k-means model") from problem
+    if model.getDistanceMeasure() != "euclidean" or len(model.clusterCenters()[0]) != len(AXES):
+        raise UnusableModel(f"expected Euclidean clusters on {', '.join(AXES)}")
+    return model
 
 
 def load_centres(spark: SparkSession, folder: str) -> Centres:
@@ -162,10 +179,24 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
 
 
-def fit_clusters(points: DataFrame, k: int = 2, seed: int = CLUSTER_SEED) -> Centres:
-    """Fit k-means on scaled rows. Centres are numbered in sorted order, so ids do not swap."""
+def weighted_points(points: DataFrame) -> DataFrame:
+    """Each distinct scaled point once, with its ``features`` vector and its rows as ``weight``.
+
+    K-means draws its start from each partition, so the layout is made to depend on the rows alone,
+    and not on how many files or cores there are.
+    """
+    tasks = math.isqrt(points.count() // _ROWS_OF_ONE_TASK) + 1
+    distinct = points.groupBy(*SCALED).agg(F.count("*").alias("weight"))
+    return assemble(distinct.repartition(tasks, *SCALED).sortWithinPartitions(*SCALED), SCALED)
+
+
+def fit_clusters(weighted: DataFrame, k: int = 2, seed: int = CLUSTER_SEED) -> Centres:
+    """Fit k-means on ``weighted_points``. Centres are numbered in sorted order, so ids do not swap.
+
+    MLlib keeps a copy of the points for itself unless they are cached already.
+    """
     kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
-    fitted = kmeans.fit(assemble(points.select(*SCALED), SCALED))
+    fitted = kmeans.setWeightCol("weight").fit(weighted)
     return dict(enumerate(sorted(tuple(centre.tolist()) for centre in fitted.clusterCenters())))
 
 

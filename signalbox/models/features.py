@@ -18,6 +18,10 @@ class NothingToFit(ValueError):
         super().__init__("there is no usable row to fit on")
 
 
+class UnusableModel(ValueError):
+    """A saved model is not of the kind that was asked for."""
+
+
 def assemble(rows: DataFrame, columns: Sequence[str], skip_invalid: bool = False) -> DataFrame:
     """Add the vector ``features``. A null or NaN is an error, unless such rows are skipped."""
     return VectorAssembler(

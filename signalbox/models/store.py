@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.models.dictionaries import LABEL_COLUMNS, LABEL_SCHEMA, Dictionaries
+from signalbox.models.features import UnusableModel
 from signalbox.models.linear import TERMS, DelayModel
 from signalbox.operators.history import LABEL_FIELDS
 from signalbox.schemas import TABLE_SCHEMAS
@@ -76,17 +77,18 @@ class ModelStore:
             self._write_weights(missing, "append")
 
     def replace(self, model: DelayModel) -> None:
-        """Make a model the only one. Old weights go first, so they never meet the new labels."""
-        for name in ("delay_models", "model_labels"):
-            Folder(self.spark, self._path(name)).require_replaceable()
-        if self._has("delay_models"):
-            self._write(self._empty("delay_models"), "delay_models", "overwrite")
+        """Make a model the only one. If this is stopped, the earlier models still serve."""
         version = replace(model, model_id=1) if model.model_id is None else model
-        self._write(_labels_of(version), "model_labels", "overwrite")
-        self._write_weights({datetime.now(UTC): version}, "overwrite")
+        with Folder(self.spark, self.folder).new_edition() as folder:
+            edition = ModelStore(self.spark, folder)
+            edition._write(_labels_of(version), "model_labels", "overwrite")
+            edition._write_weights({datetime.now(UTC): version}, "overwrite")
+
+    def _tables(self) -> str:
+        return Folder(self.spark, self.folder).current_edition()
 
     def _path(self, name: str) -> str:
-        return table_path(self.folder, name)
+        return table_path(self._tables(), name)
 
     def _has(self, name: str) -> bool:
         return Folder(self.spark, self._path(name)).exists()
@@ -95,7 +97,9 @@ class ModelStore:
         return small_table(self.spark, [], TABLE_SCHEMAS[name])
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name) if self._has(name) else self._empty(name)
+        if not self._has(name):
+            return self._empty(name)
+        return read_table(self.spark, self._tables(), name)
 
     def _ids(self, name: str) -> set[int]:
         if not self._has(name):
@@ -113,7 +117,10 @@ class ModelStore:
         ]
 
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
-        rows.write.options(**own_attempt()).parquet(self._path(name), mode=mode)
+        path = self._path(name)
+        if mode == "overwrite":
+            Folder(self.spark, path).require_replaceable()
+        rows.write.options(**own_attempt()).parquet(path, mode=mode)
 
     def _write_weights(self, versions: Mapping[datetime, DelayModel], mode: str) -> None:
         rows = [(m.model_id, saved_at, m.intercept, *m.weights) for saved_at, m in versions.items()]
@@ -129,7 +136,7 @@ def import_mllib_model(spark: SparkSession, regression: str, indexers: Sequence[
     """Read a saved MLlib regression with its indexers of origin, destination and category."""
     fitted = LinearRegressionModel.load(regression)
     if fitted.numFeatures != len(TERMS):
-        raise ValueError(f"expected a regression on {', '.join(TERMS)}")
+        raise UnusableModel(f"expected a regression on {', '.join(TERMS)}")
     labels = [
         (field, label, index)
         for field, path in zip(LABEL_FIELDS, indexers, strict=True)

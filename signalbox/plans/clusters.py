@@ -22,9 +22,12 @@ from signalbox.models.clustering import (
     cluster_sizes,
     fit_clusters,
     load_centres,
+    read_mllib_kmeans,
     refine_centres,
     squared_distance_to,
+    weighted_points,
 )
+from signalbox.models.features import assemble
 from signalbox.operators.history import NUMBER_FIELDS, ROUTE, clustering_rows
 from signalbox.operators.lookup import Lookup
 from signalbox.sources.tables import collect_small, read_table, small_table
@@ -33,7 +36,12 @@ from signalbox.workspace import cached, concurrently, materialise, output_folder
 log = logging.getLogger(__name__)
 
 OUTLIER_FACTOR = 3
+_TIE_TOLERANCE = 1e-5
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
+IMPORT_SCHEMA = (
+    "cluster_id bigint, feature string, scaled_centre double, divisor double, plain_centre double, "
+    "cluster_size bigint"
+)
 SWEEP_SCHEMA = (
     f"k int, cluster_id int, {' double, '.join(COORDINATES)} double, "
     "cluster_size bigint, squared_error double, row_count bigint"
@@ -63,7 +71,7 @@ def fit_clustering(history: DataFrame, k: int = 2) -> tuple[DataFrame, Clusterin
     """The usable rows with their scaled features, and ``k`` clusters fitted on them."""
     points, scaling = scale_history(history, reread=True)
     scaling.dictionaries.require_labels()
-    return points, Clustering(scaling, fit_clusters(points, k))
+    return points, Clustering(scaling, fit_clusters(weighted_points(points), k))
 
 
 def cluster_history(history: DataFrame, folder: str, k: int = 2) -> DataFrame:
@@ -79,6 +87,7 @@ def cluster_history(history: DataFrame, folder: str, k: int = 2) -> DataFrame:
         "row_id", *NUMBER_FIELDS, *ROUTE, "cluster_id AS fitted_id"
     )
     again = assign_clusters(saved.scaling.scale(first), saved.centres)
+    again = scratch_table(again.select("row_id", "fitted_id", "cluster_id", "squared_distance"))
     totals = again.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.expr("count_if(cluster_id != fitted_id) AS moved")
     )
@@ -96,6 +105,40 @@ def cluster_history(history: DataFrame, folder: str, k: int = 2) -> DataFrame:
     )
 
 
+def import_clustering(
+    history: DataFrame, model_path: str, folder: str, cluster_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Save an MLlib k-means with the dictionaries and scaling that it lacks, from the history.
+
+    Its centres get ``cluster_ids`` in order, or their own positions. Returns each centre feature by
+    feature, as read back. Fails unless that copy labels every row as MLlib does, ties apart.
+    """
+    spark, model = history.sparkSession, read_mllib_kmeans(model_path)
+    listed = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    centres = dict(zip(cluster_ids or range(len(listed)), listed, strict=True))
+    rows = clustering_rows(history)
+    Clustering(Scaling.fit(rows), centres).save(folder)
+    saved = Clustering.load(spark, folder)
+
+    own = assemble(assign_clusters(saved.scaling.scale(rows), saved.centres), SCALED)
+    both = model.setFeaturesCol("features").setPredictionCol("place").transform(own)
+    excess = F.array(*map(squared_distance_to, listed))[F.col("place")] - F.col("squared_distance")
+    differs = excess > _TIE_TOLERANCE * F.col("squared_distance")
+    totals = collect_small(
+        both.groupBy("cluster_id").agg(F.count("*"), F.bool_or(differs)), "clusters"
+    )
+    if saved.centres != centres or any(disagrees for *_, disagrees in totals):
+        raise RuntimeError(f"the clustering saved in {folder} differs from {model_path}")
+
+    sizes = {cluster_id: size for cluster_id, size, _ in totals}
+    coordinates = [
+        (cluster_id, axis, value, divisor, value * divisor, sizes.get(cluster_id, 0))
+        for cluster_id, centre in saved.centres.items()
+        for axis, value, divisor in zip(AXES, centre, saved.scaling.divisors, strict=True)
+    ]
+    return small_table(spark, coordinates, IMPORT_SCHEMA)
+
+
 def flag_outliers(points: DataFrame, centres: Centres) -> DataFrame:
     """Each row's nearest centre, and whether it is far out even by its own cluster's spread."""
     distance = F.sqrt("squared_distance").alias("distance")
@@ -189,14 +232,16 @@ def refresh_clustering(history: DataFrame, centres: Centres, folder: str) -> Dat
 def sweep_cluster_counts(history: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
     """Fit k-means for each number of clusters side by side, and measure every cluster."""
     spark = history.sparkSession
-    with _cached_points(history) as (points, scaling):
-        scaling.dictionaries.require_labels()
-        row_count = points.count()
+    scaled, scaling = scale_history(history, reread=True)
+    scaling.dictionaries.require_labels()
+    with cached(weighted_points(scaled)) as points:
+        row_count = points.agg(F.sum("weight")).first()[0]
         fits = concurrently(spark, [partial(fit_clusters, points, k) for k in counts])
         centres = dict(zip(counts, fits, strict=True))
         assigned = (assign_clusters(points, centres[k]).withColumn("k", F.lit(k)) for k in counts)
         totals = reduce(DataFrame.union, assigned).groupBy("k", "cluster_id")
-        clusters = collect_small(totals.agg(F.count("*"), F.sum("squared_distance")), "clusters")
+        measures = F.sum("weight"), F.expr("sum(weight * squared_distance)")
+        clusters = collect_small(totals.agg(*measures), "clusters")
     rows = []
     for k in counts:
         own = sorted(cluster[1:] for cluster in clusters if cluster.k == k)

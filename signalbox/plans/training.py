@@ -28,7 +28,7 @@ from signalbox.models.store import ModelStore
 from signalbox.operators.history import LABEL_FIELDS, NUMBER_FIELDS, dated_rows, training_rows
 from signalbox.operators.ranking import preview
 from signalbox.sources.tables import collect_small, read_table, small_table
-from signalbox.workspace import cached, materialise, output_folder, scratch_table
+from signalbox.workspace import materialise, output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +54,11 @@ def train_with_holdout(
     model as reloaded from the store, and with the RMSE over the held-out rows.
     """
     is_test = is_held_out(["row_id"])
-    with cached(training_rows(history).select("row_id", *NUMBER_FIELDS, *LABEL_FIELDS)) as rows:
-        encoded, dictionaries = encode_for_training(rows)
-        store.replace(fit_delay_model(encoded.where(~is_test), dictionaries, penalty))
-        predicted = predict_delay(rows, store.load())
-        scored = scratch_table(
-            predicted.select("row_id", is_test.alias("is_test"), "arr_delay", "prediction")
-        )
+    rows = scratch_table(training_rows(history).select("row_id", *NUMBER_FIELDS, *LABEL_FIELDS))
+    encoded, dictionaries = encode_for_training(rows)
+    store.replace(fit_delay_model(encoded.where(~is_test), dictionaries, penalty))
+    predicted = predict_delay(rows, store.load())
+    scored = predicted.select("row_id", is_test.alias("is_test"), "arr_delay", "prediction")
     held_out = scored.where("is_test")
     test_rmse = held_out.agg(rmse(F.expr("prediction - arr_delay"))).first()[0]
     log.info("held-out RMSE: %s", test_rmse)

@@ -1,16 +1,32 @@
 """Clusterings against brute force."""
 
 import logging
+from dataclasses import replace
 
 import numpy as np
 import pytest
-
-from signalbox.models.clustering import AXES, COORDINATES, Clustering, load_centres
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
+
+from signalbox.models import clustering
+from signalbox.models.clustering import (
+    AXES,
+    COORDINATES,
+    SCALED,
+    Clustering,
+    Scaling,
+    assign_clusters,
+    load_centres,
+)
+from signalbox.models.features import UnusableModel, assemble
+from signalbox.operators.history import clustering_rows
 from signalbox.plans import clusters
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.tables import read_table, small_table
 from tests.brute_force import means, nearest
-from tests.support import assert_rows, select
+from tests.odd_tables import history_of
+from tests.support import assert_rows, rows_of, select, stop
 
 
 @pytest.fixture(params=["odd_data", "small_data"])
@@ -47,6 +63,59 @@ def test_equal_rows_form_one_cluster_at_the_origin(spark, tmp_path):
     assert_rows(result, [(n, 0, 0.0, 30) for n in range(30)])
 
 
+def test_a_sweep_shares_one_cached_copy_and_ignores_the_layout(
+    spark, small_data, monkeypatch, setting
+):
+    history, fitted_on, fit = read_table(spark, small_data, "run_history"), set(), KMeans.fit
+
+    def watched_fit(self, points):
+        fitted_on.add((id(points), points.is_cached))
+        return fit(self, points)
+
+    monkeypatch.setattr(KMeans, "fit", watched_fit)
+
+    swept = rows_of(clusters.sweep_cluster_counts(history, [3, 4]))
+
+    assert [is_cached for _, is_cached in fitted_on] == [True]
+    setting("spark.sql.shuffle.partitions", "3")
+    assert_rows(clusters.sweep_cluster_counts(history.repartition(5), [3, 4]), swept)
+
+
+def test_a_stopped_save_leaves_the_earlier_clustering_whole(spark, tmp_path, monkeypatch):
+    scaling = Scaling.fit(clustering_rows(history_of(spark, [(1, 2, 3), (4, 6, 8)])))
+    Clustering(scaling, {0: (1.0,) * 5}).save(str(tmp_path))
+    monkeypatch.setattr(clustering, "centre_table", stop)
+
+    with pytest.raises(KeyboardInterrupt):
+        Clustering(replace(scaling, divisors=(9.0,) * 5), {0: (2.0,) * 5}).save(str(tmp_path))
+
+    saved = Clustering.load(spark, str(tmp_path))
+    assert (saved.scaling.divisors, saved.centres) == (scaling.divisors, {0: (1.0,) * 5})
+
+
+def test_an_imported_kmeans_assigns_as_mllib_does(spark, small_data, tmp_path):
+    history = read_table(spark, small_data, "run_history")
+    vectors = assemble(clusters.scale_history(history, reread=True)[0], SCALED)
+    model = KMeans(k=3, seed=5, maxIter=3).fit(vectors)
+    model.save(str(tmp_path / "kmeans"))
+
+    clusters.import_clustering(history, str(tmp_path / "kmeans"), str(tmp_path / "imported"))
+
+    saved = Clustering.load(spark, str(tmp_path / "imported"))
+    assigned = assign_clusters(saved.scaling.scale(clustering_rows(history)), saved.centres)
+    expected = model.transform(vectors).select("row_id", "prediction")
+    assert_rows(assigned.select("row_id", "cluster_id"), rows_of(expected))
+
+
+def test_other_saved_models_are_not_taken_for_clusters(spark, tmp_path):
+    vectors = assemble(spark.range(9).withColumn("label", F.col("id")), ["id"])
+
+    for name, estimator in (("narrow", KMeans(maxIter=1)), ("regression", LinearRegression())):
+        estimator.fit(vectors).save(str(tmp_path / name))
+        with pytest.raises(UnusableModel):
+            clustering.read_mllib_kmeans(str(tmp_path / name))
+
+
 def test_refined_centres_keep_their_ids(spark, folder, tmp_path):
     _, points = points_of(folder)
     saved = load_centres(spark, folder)

@@ -25,7 +25,7 @@ from signalbox.sources.tables import read_table, small_table
 from signalbox.streaming import scoring
 from tests.brute_force import elastic_net, features, predict, rmse
 from tests.odd_tables import history_of
-from tests.support import assert_rows, rows_of, select
+from tests.support import assert_rows, rows_of, select, stop
 
 
 @pytest.fixture(params=["odd_data", "small_data"])
@@ -213,6 +213,18 @@ def test_replacing_leaves_a_single_model(spark, odd_data, store):
     assert store.labels().count() == second.dictionaries.table.count()
 
 
+def test_a_stopped_replacement_leaves_the_earlier_model(spark, odd_data, store, monkeypatch):
+    first, second, *_ = ModelStore(spark, odd_data).load_all()
+    store.replace(first)
+    monkeypatch.setattr(ModelStore, "_write_weights", stop)
+
+    with pytest.raises(KeyboardInterrupt):
+        store.replace(second)
+
+    assert store.load().weights == first.weights
+    assert_rows(store.load().dictionaries.table, rows_of(first.dictionaries.table))
+
+
 def test_a_loaded_model_outlives_its_files(spark, odd_data, store):
     first, second, *_ = ModelStore(spark, odd_data).load_all()
     store.replace(first)
