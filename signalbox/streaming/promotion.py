@@ -1,9 +1,9 @@
 """Refitting the delay model on live messages, and promoting a refit only when it is better.
 
 Each day is a trial between the serving model and a challenger fitted on the history and all earlier
-days, so neither has seen what it is judged on. A day is judged once a later day has begun. The
-stream keeps only each day's sums, so a refit never reads old rows, and neither batch boundaries nor
-restarts change a verdict.
+days, so neither has seen what it is judged on. A day is judged as soon as a later one has begun,
+and its verdict is final: messages that come for it afterwards only count towards later fits. The
+stream keeps only each day's sums, so a refit never reads old rows.
 """
 
 from dataclasses import dataclass
@@ -21,6 +21,7 @@ from signalbox.models.moments import Moments, moments_of_rows, summarise
 from signalbox.models.store import ModelStore
 from signalbox.operators.history import LABEL_FIELDS, training_rows
 from signalbox.operators.messages import scorable_runs
+from signalbox.sources.batches import BatchTable
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import (
@@ -34,7 +35,8 @@ from signalbox.streaming.runner import Schedule, StreamJob, run_once
 
 TRIAL_SCHEMA = (
     "log_day date, labelled bigint, fitted_rows bigint, serving_model_id bigint, "
-    "serving_rmse double, challenger_rmse double, promoted boolean"
+    "serving_rmse double, challenger_rmse double, promoted boolean, "
+    "intercept double, weights array<double>"
 )
 
 
@@ -103,26 +105,40 @@ def daily_evidence(messages: DataFrame, baseline: Baseline) -> DataFrame:
 
 
 def hold_trials(
-    days: list[Row], baseline: Baseline, rule: PromotionRule
-) -> tuple[list[tuple], dict[date, DelayModel]]:
-    """Judge finished days in order. Return the trials, and each winner by the day it won."""
-    trials, winners = [], {}
-    serving, seen = baseline.incumbent, baseline.moments
+    days: list[Row], seen: Moments, serving: DelayModel, baseline: Baseline, rule: PromotionRule
+) -> list[tuple]:
+    """Judge finished days in order, given the sums of all before them. Return their trials."""
+    trials = []
     for day in days:
         today = Moments.of(day)
         if seen.row_count:
-            fitted = seen.fit(rule.penalty)
+            intercept, weights = seen.fit(rule.penalty)
             # The incumbent has dictionaries of its own, so the day's sums cannot judge it.
             by_sums = today.rmse(serving.intercept, serving.weights)
-            errors = (by_sums if winners else day.incumbent_rmse), today.rmse(*fitted)
+            serving_rmse = day.incumbent_rmse if serving is baseline.incumbent else by_sums
+            errors = serving_rmse, today.rmse(intercept, weights)
             promoted = rule.favours(today.row_count, *errors)
-            counts = today.row_count, seen.row_count
-            trials.append((day.log_day, *counts, serving.model_id, *errors, promoted))
+            sizes = today.row_count, seen.row_count
+            trials.append(
+                (day.log_day, *sizes, serving.model_id, *errors, promoted, intercept, weights)
+            )
             if promoted:
-                serving = DelayModel(*fitted, baseline.dictionaries, serving.model_id + 1)
-                winners[day.log_day] = serving
+                serving = DelayModel(
+                    intercept, weights, baseline.dictionaries, serving.model_id + 1
+                )
         seen += today
-    return trials, winners
+    return trials
+
+
+def winners_of(trials: list[Row], baseline: Baseline) -> dict[datetime, DelayModel]:
+    """The incumbent and each promoted challenger, by the time from which it serves."""
+    winners = {datetime.fromtimestamp(0, UTC): baseline.incumbent}
+    for trial in trials:
+        if trial.promoted:
+            fit = trial.intercept, tuple(trial.weights), baseline.dictionaries
+            takes_over = datetime.combine(trial.log_day + DAY, time(), UTC)
+            winners[takes_over] = DelayModel(*fit, trial.serving_model_id + 1)
+    return winners
 
 
 def start_refitting(
@@ -136,26 +152,37 @@ def start_refitting(
     """Keep the model store ``<output>/models`` at the best model, and log each day's trial.
 
     A winner is saved as of the end of its day, which is when rollover scoring on that store
-    switches to it.
+    switches to it. The store is filled from the log, so the two cannot disagree.
     """
     spark = messages.sparkSession
     baseline = Baseline.prepare(history, incumbent, f"{output}/baseline")
     evidence = daily_evidence(messages, baseline)
     table = DayTable(spark, f"{output}/evidence", evidence.schema, "log_day")
     store = ModelStore(spark, f"{output}/models")
+    log = BatchTable(spark, f"{output}/trials", TRIAL_SCHEMA)
+
+    def serve_winners() -> list[Row]:
+        trials = sorted(collect_small(log.read(before=log.next_number()), "trials"))
+        store.publish_missing(winners_of(trials, baseline))
+        return trials
+
+    trials = serve_winners()
 
     def update(changed: DataFrame, _: int) -> None:
         table.upsert(changed, ["log_day"])
-        finished = sorted(collect_small(table.read(), "days"), key=lambda day: day.log_day)[:-1]
-        trials, winners = hold_trials(finished, baseline, rule)
-        versions = {datetime.fromtimestamp(0, UTC): baseline.incumbent}
-        versions |= {datetime.combine(day + DAY, time(), UTC): won for day, won in winners.items()}
-        store.publish_missing(versions)
-        store_table(small_table(spark, trials, TRIAL_SCHEMA), f"{output}/trials")
+        judged_until = trials[-1].log_day if trials else date.min
+        if sum(day > judged_until for day in table.days()) < 2:
+            return
+        *finished, _ = sorted(collect_small(table.read(), "days"), key=lambda day: day.log_day)
+        past = (Moments.of(day) for day in finished if day.log_day <= judged_until)
+        due = [day for day in finished if day.log_day > judged_until]
+        *_, serving = winners_of(trials, baseline).values()
+        verdicts = hold_trials(due, sum(past, baseline.moments), serving, baseline, rule)
+        log.write(small_table(spark, verdicts, TRIAL_SCHEMA), log.next_number())
+        trials[:] = serve_winners()
 
     writer = evidence.writeStream.outputMode("update").foreachBatch(update)
-    reader = spark.read.schema(TRIAL_SCHEMA)
-    return StreamJob([schedule.start(writer)], lambda: reader.parquet(f"{output}/trials"))
+    return StreamJob([schedule.start(writer)], lambda: log.read().drop("intercept", "weights"))
 
 
 @query

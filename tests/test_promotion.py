@@ -57,7 +57,7 @@ def test_trials_under_the_default_rule(spark, small_data):
     assert_rows(trials, expected_trials(small_data, promotion.DEFAULT_RULE))
 
 
-def test_a_refit_serves_only_once_it_has_won(spark, odd_data, tmp_path):
+def test_a_refit_serves_only_once_it_has_won_and_verdicts_are_final(spark, odd_data, tmp_path):
     """Trains keep their delay for two days and double it from then on; the fourth day is quiet."""
     first_day = datetime(2024, 11, 17, 12, tzinfo=UTC)
     days = [
@@ -92,3 +92,13 @@ def test_a_refit_serves_only_once_it_has_won(spark, odd_data, tmp_path):
         assert trial["challenger_rmse"] == pytest.approx(error)
     versions = ModelStore(spark, f"{output}/models").weights().select("model_id", "saved_at")
     assert rows_of(versions)[1:] == [(8, datetime(2024, 11, 22)), (9, datetime(2024, 11, 23))]
+
+    # Late messages that would have kept the incumbent on the day it lost.
+    delays = {"dep_delay": "50", "arr_delay": "50"}
+    late = [message(1000 + n, first_day + timedelta(4), first_day, **delays) for n in range(500)]
+    afterwards = run("third", late, days[2], crashed).orderBy("log_day").toPandas()
+
+    assert afterwards.equals(trials)
+    assert [
+        model.model_id for model in ModelStore(spark, f"{output}/models").load_all()
+    ] == [7, 8, 9]
