@@ -1,6 +1,6 @@
 """Live alerts on stations and trains. Only messages logged within a day of departure count."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +9,32 @@ from pyspark.sql.types import StructType
 from signalbox.catalog import query
 from signalbox.functions.numbers import lenient_double, lenient_int
 from signalbox.functions.times import HOUR, floor_time, shift, utc_day
-from signalbox.operators.messages import timely_runs, with_departure_watermark
+from signalbox.operators.messages import TIMELY_WITHIN, timely_runs, with_departure_watermark
 from signalbox.operators.project import drop_blank
 from signalbox.operators.temporal import merge_spans
 from signalbox.schemas import LATE_MINUTES
+from signalbox.sources.batches import Batch, BatchTable
 from signalbox.sources.day_table import Day, DayTable
+from signalbox.sources.revisions import RevisionTable
 from signalbox.sources.tables import stream_table
+from signalbox.streaming.feed_state import stream_distinct
 from signalbox.streaming.runner import (
     Schedule,
     StreamJob,
-    append_to_table,
+    for_each_batch,
     merge_into_table,
     run_once,
 )
+from signalbox.workspace import materialise
 
 ALERT_WINDOW = "3 hours"
 ALERT_STEP = "1 hour"
 ALERT_MIN_TRAINS = 2
 ALERT_LATE_SHARE = 0.5
+WINDOW_SCHEMA = (
+    "dep_station string, window_start timestamp, trains bigint, late_trains bigint, utc_day date"
+)
+_WINDOW_KEY = ["utc_day", "dep_station", "window_start"]
 
 BADLY_LATE_MINUTES = 15
 EPISODE_GAP = HOUR
@@ -37,14 +45,15 @@ EPISODE_SCHEMA = (
 
 NEXT_DAY_EARLIEST = 23 * HOUR
 NEXT_DAY_LATEST = 25 * HOUR
+REPEAT_SCHEMA = "train_id string, dep_time timestamp, previous_dep_time timestamp"
 
 
 def start_station_alerts(messages: DataFrame, output: str, schedule: Schedule) -> StreamJob:
     """Keep a table of the three-hour windows in which at least half a station's trains left late.
 
     Streams cannot count distinct values, so each train leaves a mark for being seen and another for
-    being late, and marks are deduplicated and counted. An alert is withdrawn if punctual trains
-    later outweigh the late ones.
+    being late, and each batch adds its new marks to stored counts. An alert is withdrawn if
+    punctual trains later outweigh the late ones.
     """
     runs = (
         drop_blank(timely_runs(messages), ["train_id", "dep_station"])
@@ -57,25 +66,34 @@ def start_station_alerts(messages: DataFrame, output: str, schedule: Schedule) -
         F.window("dep_time", ALERT_WINDOW, ALERT_STEP),
         F.expr(f"explode(array_distinct(array(false, dep_delay > {LATE_MINUTES}))) AS late"),
     )
-    windows = (
-        marks.dropDuplicates()
-        .groupBy("dep_station", "window")
-        .agg(F.expr("count_if(NOT late) AS trains"), F.expr("count_if(late) AS late_trains"))
-        .selectExpr("dep_station", "window.start AS window_start", "trains", "late_trains")
-        .withColumn("utc_day", utc_day("window_start"))
-    )
-    alerts = DayTable(messages.sparkSession, output, windows.schema, "utc_day")
+    spark, schema = messages.sparkSession, StructType.fromDDL(WINDOW_SCHEMA)
+    counts = RevisionTable(spark, f"{output}/_counts/windows", schema, _add_up, _WINDOW_KEY)
+    alerts = DayTable(spark, output, schema, "utc_day")
 
     def raise_or_withdraw(stored: DataFrame, changed: DataFrame) -> DataFrame:
         raised = f"trains >= {ALERT_MIN_TRAINS} AND late_trains >= {ALERT_LATE_SHARE} * trains"
-        unchanged = stored.join(changed, ["dep_station", "window_start"], "left_anti")
-        return unchanged.unionByName(changed.where(raised))
+        return stored.join(changed, _WINDOW_KEY, "left_anti").unionByName(changed.where(raised))
+
+    def update(new_marks: DataFrame, batch: Batch) -> None:
+        increments = new_marks.selectExpr(
+            "dep_station",
+            "window.start AS window_start",
+            "bigint(NOT late) AS trains",
+            "bigint(late) AS late_trains",
+        ).withColumn("utc_day", utc_day("window_start"))
+        added = materialise(_add_up(increments))
+        if days := alerts.days_of(added):
+            counts.add(added, batch)
+            recent = counts.read().where(F.col("utc_day").isin(days))
+            alerts.merge(recent.join(added, _WINDOW_KEY, "left_semi"), raise_or_withdraw)
+
+    writer = for_each_batch(stream_distinct(marks), update).outputMode("update")
+    return StreamJob([schedule.start(writer)], alerts.read)
 
-    def update(changed: DataFrame, _: int) -> None:
-        alerts.merge(changed, raise_or_withdraw)
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(update)
-    return StreamJob([schedule.start(writer)], alerts.read)
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("trains", "late_trains"))
+    return counts.groupBy(*_WINDOW_KEY).agg(*totals)
 
 
 def start_disruption_episodes(messages: DataFrame, output: str, schedule: Schedule) -> StreamJob:
@@ -117,7 +135,7 @@ def start_disruption_episodes(messages: DataFrame, output: str, schedule: Schedu
         ).withColumn("last_day", utc_day("last_dep"))
 
     def reach(days: list[Day]) -> list[Day]:
-        earliest = min(days)
+        earliest = min(days, default=date.max)
         return [day for day in table.days() if (earliest - day).days <= 1]
 
     return merge_into_table(departures, table, schedule, summarise, combine, reach)
@@ -126,33 +144,42 @@ def start_disruption_episodes(messages: DataFrame, output: str, schedule: Schedu
 def start_repeat_late_alerts(messages: DataFrame, output: str, schedule: Schedule) -> StreamJob:
     """Append an alert when a train arrives late about a day after another late run of it.
 
-    Runs are deduplicated before the stream is joined with itself, and meet only those of the same
-    train in the same two-hour slot.
+    A late run is noted in its train's two-hour slot, and in the slots where its next run may fall.
+    A slot holds only departure times, with the batches that brought them, so copies are reduced
+    before the shuffle. A pair is new unless both of its times came in earlier batches.
     """
     late = drop_blank(timely_runs(messages), ["train_id"]).where(
         lenient_double("arr_delay") > LATE_MINUTES
     )
-    slot = NEXT_DAY_LATEST - NEXT_DAY_EARLIEST
-
-    def runs_by_slot(*gaps: timedelta) -> DataFrame:
-        """Each side is deduplicated on its own: a shuffle shared by both hides the watermark."""
-        slots = F.array(*(floor_time(shift("dep_time", gap), slot) for gap in gaps))
-        runs = late.select("train_id", "dep_time", F.explode(slots).alias("slot"))
-        return with_departure_watermark(runs).dropDuplicates()
-
-    current = runs_by_slot(timedelta())
-    previous = runs_by_slot(NEXT_DAY_EARLIEST, NEXT_DAY_LATEST)
-    departs, departed = F.col("dep_time"), F.col("previous_dep_time")
-    # Spark works out what to forget from interval bounds. Intervals follow the session's calendar,
-    # so these leave an hour to spare around the exact bounds.
-    loose = departed + (NEXT_DAY_EARLIEST - HOUR), departed + (NEXT_DAY_LATEST + HOUR)
-    pairs = current.join(
-        previous.toDF("previous_train_id", "previous_dep_time", "next_slot"),
-        F.expr("train_id = previous_train_id AND slot = next_slot")
-        & departs.between(*loose)
-        & departs.between(shift(departed, NEXT_DAY_EARLIEST), shift(departed, NEXT_DAY_LATEST)),
+    length, now = NEXT_DAY_LATEST - NEXT_DAY_EARLIEST, F.current_timestamp()
+    gaps = (timedelta(), NEXT_DAY_EARLIEST, NEXT_DAY_LATEST)
+    slots = F.array(*(floor_time(shift("dep_time", gap), length) for gap in gaps))
+    open_for = 2 * TIMELY_WITHIN + NEXT_DAY_LATEST + length + HOUR
+    noted = (
+        late.select("train_id", "dep_time", now.alias("batch"), F.explode(slots).alias("slot"))
+        .withWatermark("slot", f"{open_for.total_seconds():.0f} seconds")
+        .groupBy("train_id", "slot")
+        .agg(F.collect_set(F.struct("dep_time", "batch")).alias("seen"))
+        .withColumn("times", F.array_distinct("seen.dep_time"))
+        .withColumn("known", F.filter("seen", lambda run: run["batch"] != now)["dep_time"])
     )
-    return append_to_table(pairs.select("train_id", departs, departed), output, schedule)
+    departs = F.col("dep_time")
+    day_before = shift(departs, -NEXT_DAY_LATEST), shift(departs, -NEXT_DAY_EARLIEST)
+    previous = F.explode(F.filter("times", lambda time: time.between(*day_before)))
+    pairs = (
+        noted.withColumn("dep_time", F.explode("times"))
+        .where(floor_time(departs, length) == F.col("slot"))
+        .withColumn("previous_dep_time", previous)
+        .where("NOT (array_contains(known, dep_time) AND array_contains(known, previous_dep_time))")
+        .select("train_id", "dep_time", "previous_dep_time")
+    )
+    table = BatchTable(messages.sparkSession, output, REPEAT_SCHEMA)
+
+    def append(new_pairs: DataFrame, number: int) -> None:
+        table.write(new_pairs, number)
+
+    writer = pairs.writeStream.outputMode("update").foreachBatch(append)
+    return StreamJob([schedule.start(writer)], table.read)
 
 
 @query

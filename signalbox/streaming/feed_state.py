@@ -12,12 +12,16 @@ from signalbox.functions.times import DAY, micros, utc_day
 from signalbox.operators.dedupe import first_seen, last_seen
 from signalbox.operators.feed import FEED_ORDER, RUN_KEY, VALID_LINE_SCHEMA, valid_lines
 from signalbox.sources.batches import BatchTable
-from signalbox.sources.day_table import DayTable
+from signalbox.sources.revisions import RevisionTable
 from signalbox.sources.tables import stream_table
-from signalbox.streaming.runner import Schedule, StreamJob, merge_into_table, run_once
+from signalbox.streaming.runner import Schedule, StreamJob, for_each_batch, run_once
 from signalbox.workspace import cached
 
 ACCEPTED_DAYS = 2
+RUN_STATE_SCHEMA = (
+    "train_id string, service_day date, dep_delay int, arr_delay int, measures string, "
+    "first_seen timestamp, last_seen timestamp, line_id bigint, line_count bigint"
+)
 
 
 def stream_first_seen(
@@ -44,6 +48,14 @@ def stream_first_seen(
     return firsts.where(is_new).drop("batch_time", "key_time")
 
 
+def stream_distinct(stream: DataFrame) -> DataFrame:
+    """Like ``dropDuplicates``, but copies are reduced before the shuffle. Use update mode."""
+    now = F.current_timestamp()
+    rows = stream.withColumn("batch_time", now).groupBy(*stream.columns)
+    seen = rows.agg(F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
+    return seen.where((F.col("since") == now) & (F.col("until") == now)).drop("since", "until")
+
+
 def start_daily_first_seen(lines: DataFrame, output: str, schedule: Schedule) -> StreamJob:
     """Append the first line of each train and service day to ``<output>/runs``.
 
@@ -76,6 +88,11 @@ def start_daily_first_seen(lines: DataFrame, output: str, schedule: Schedule) ->
     return StreamJob([schedule.start(writer)], runs.read)
 
 
+def run_states(spark: SparkSession, path: str) -> RevisionTable:
+    """The table that ``start_run_state`` keeps."""
+    return RevisionTable(spark, path, RUN_STATE_SCHEMA, _one_state_per_run, RUN_KEY[::-1])
+
+
 def start_run_state(lines: DataFrame, output: str, schedule: Schedule) -> StreamJob:
     """Keep a table of each run's latest delays and of when it was seen, in any order of batches."""
     sightings = valid_lines(lines).selectExpr(
@@ -93,11 +110,9 @@ def start_run_state(lines: DataFrame, output: str, schedule: Schedule) -> Stream
         delays = {name: lenient_int(name) for name in ("dep_delay", "arr_delay")}
         return _one_state_per_run(rows).withColumns(delays)
 
-    def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return _one_state_per_run(stored.unionByName(fresh))
-
-    table = DayTable(lines.sparkSession, output, summarise(sightings).schema)
-    return merge_into_table(sightings, table, schedule, summarise, combine)
+    table = run_states(lines.sparkSession, output)
+    writer = for_each_batch(sightings, lambda rows, batch: table.add(summarise(rows), batch))
+    return StreamJob([schedule.start(writer)], table.read)
 
 
 def _one_state_per_run(states: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs give their defined result whatever the batches, restarts and replays."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
@@ -11,7 +12,7 @@ from signalbox.definitions import definition_of
 from signalbox.models.clustering import Clustering, Scaling, load_centres
 from signalbox.models.store import ModelStore
 from signalbox.operators.history import clustering_rows
-from signalbox.sources.tables import read_table, stream_table
+from signalbox.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from signalbox.streaming import alerts, archive, feed_state, monitors, scoring
 from signalbox.streaming.runner import Schedule, StreamJob
 from tests.odd_tables import message, read_rows, write_table
@@ -157,6 +158,23 @@ def test_run_state_does_not_depend_on_the_order_of_batches(spark, odd_data, tmp_
     assert_defined_result(job, RUN_STATE, odd_data)
 
 
+@pytest.mark.parametrize("backlog", [*FORGETFUL[2:], RUN_STATE], ids=name_of)
+def test_a_backlog_is_worked_off_in_several_batches(spark, odd_data, tmp_path, setting, backlog):
+    setting(BATCH_BYTES_SETTING, "1")
+    for number, rows in enumerate(in_thirds(odd_data, backlog.table)):
+        write_table(tmp_path, backlog.table, rows, part=str(number))
+        os.utime(tmp_path / f"{backlog.table}.parquet" / f"{number}.parquet", (number + 1,) * 2)
+    stream = stream_table(spark, str(tmp_path), backlog.table)
+
+    job = backlog.start(stream, str(tmp_path / "output"), Schedule(str(tmp_path / "checkpoint")))
+    job.wait()
+
+    progress = job.queries[0].recentProgress
+    assert sum(batch.numInputRows > 0 for batch in progress) == 3
+    assert all("rocksdbGetCount" in state.customMetrics for state in progress[0].stateOperators)
+    assert_defined_result(job, backlog, odd_data)
+
+
 def test_a_replay_without_a_checkpoint_leaves_the_keyed_index_alone(spark, odd_data, tmp_path):
     model, index = newest_model(spark, odd_data), str(tmp_path / "index")
     write_table(tmp_path, "run_messages", in_thirds(odd_data, "run_messages")[0])
