@@ -1,5 +1,8 @@
 """The documents of the search index, and the runs that they stand for."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +11,23 @@ from signalbox.operators.dedupe import last_seen
 from signalbox.schemas import DOCUMENT_KEYS
 
 DOCUMENT_KEY = ("train_id", "dep_time")
+_TIMES = ("dep_time", "arr_time")
+
+
+def with_typed_times(scored: DataFrame) -> DataFrame:
+    """Scored runs as searches read them. The id is the offset, and an unreadable time is null."""
+    times = {name: parse_iso_time(name) for name in _TIMES}
+    return scored.withColumns(times).select(F.col("msg_offset").alias("doc_id"), *DOCUMENT_KEYS)
 
 
-def to_indexed_runs(scored: DataFrame) -> DataFrame:
-    """Give the output of scoring the shape that the reports read: an id and typed times.
+def to_indexed_runs(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table that the reports read, and the scored runs that have no place in it.
 
-    The id is the message's offset. Messages from a folder have none, but are never resent either,
-    so any unique number serves. Documents whose times are not ISO times cannot be placed.
+    Those are the runs with a time that is no ISO time. Ids are unique and rise with the offsets.
     """
-    times = {name: parse_iso_time(name) for name in ("dep_time", "arr_time")}
-    doc_id = F.coalesce("msg_offset", F.monotonically_increasing_id()).alias("doc_id")
-    return scored.withColumns(times).dropna(subset=list(times)).select(doc_id, *DOCUMENT_KEYS)
+    undated = reduce(or_, (parse_iso_time(name).isNull() for name in _TIMES))
+    in_order = with_typed_times(scored.where(~undated)).orderBy("doc_id", *DOCUMENT_KEY)
+    return in_order.withColumn("doc_id", F.monotonically_increasing_id()), scored.where(undated)
 
 
 def latest_documents(documents: DataFrame, *columns: str) -> DataFrame:

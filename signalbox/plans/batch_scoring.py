@@ -16,10 +16,12 @@ from signalbox.operators.lookup import Lookup
 from signalbox.operators.messages import typed_for_scoring
 from signalbox.operators.regions import region_lookup
 from signalbox.schemas import DOCUMENT_KEYS
+from signalbox.sources.indexes import keyed_table, upserter
 from signalbox.sources.tables import read_table, store_table, with_rows
 from signalbox.workspace import concurrently, materialise, output_folder
 
 MISMATCH_MINUTES = 1e-6
+_BEFORE_ANY_MESSAGE = -(2**63)
 
 
 def store_predictions(history: DataFrame, model: DelayModel, path: str) -> DataFrame:
@@ -31,11 +33,15 @@ def store_predictions(history: DataFrame, model: DelayModel, path: str) -> DataF
     return stored.selectExpr("row_id", f"{model.model_id}L AS model_id", "* EXCEPT (row_id)")
 
 
-def score_archive(lines: DataFrame, regions: Lookup, model: DelayModel) -> DataFrame:
-    """The documents that daily ingest and scoring would make of a feed, without using a topic."""
+def refill_index(lines: DataFrame, regions: Lookup, model: DelayModel, index: str) -> None:
+    """Give a keyed index the documents that daily ingest and scoring would make of a feed.
+
+    They count as older than any message, so they only fill gaps and never replace a live document.
+    """
     valid = valid_lines(lines).drop("measures", "variations")
     runs = typed_for_scoring(to_events(first_seen(valid, RUN_KEY, FEED_ORDER), regions))
-    return predict_delay(runs, model).select("service_day", *DOCUMENT_KEYS)
+    offset = F.lit(_BEFORE_ANY_MESSAGE).alias("msg_offset")
+    upserter(lines.sparkSession, index)(predict_delay(runs, model).select(offset, *DOCUMENT_KEYS))
 
 
 def save_and_reload(spark: SparkSession, model: DelayModel, folder: str) -> DelayModel:
@@ -129,10 +135,11 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def score_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the whole archived feed, to refill the index after an outage.
+    """A keyed index, refilled from the archived feed as it would be after an outage.
 
-    One row per scorable train and service day.
+    One row per document, as read back: one for each scorable train and service day.
     """
     regions = region_lookup(read_table(spark, data_dir, "station_regions"))
-    model = ModelStore(spark, data_dir).load()
-    return score_archive(read_table(spark, data_dir, "feed_lines"), regions, model)
+    model, index = ModelStore(spark, data_dir).load(), output_folder(spark, "refilled-index")
+    refill_index(read_table(spark, data_dir, "feed_lines"), regions, model, index)
+    return keyed_table(spark, index).read().select("service_day", *DOCUMENT_KEYS)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from signalbox.catalog import query
 from signalbox.functions.text import ascii_lower
-from signalbox.operators.documents import latest_documents
+from signalbox.functions.times import HOUR, floor_time, format_iso
+from signalbox.operators.documents import latest_documents, with_typed_times
 from signalbox.operators.ranking import top_per_group, top_rows
 from signalbox.schemas import LATE_MINUTES
 from signalbox.sources.tables import read_table
@@ -95,10 +96,45 @@ SAVED_SEARCHES = {
 
 def run_searches(documents: DataFrame, searches: Mapping[str, RunFilter]) -> DataFrame:
     """One row per search and matching document. All searches share one scan, which they prune."""
+    return _matches(documents, searches).select("search_name", *RESULT_COLUMNS)
+
+
+def search_panels(scored: DataFrame, searches: Mapping[str, RunFilter]) -> DataFrame:
+    """The matches of each search in an index, by region, by category and by hour of departure.
+
+    The panels are taken over finished cells, so documents are not copied once per panel.
+    """
+    hour = F.coalesce(F.substring(format_iso("hour"), 1, 13), F.lit("undated"))
+    cells = (
+        _matches(with_typed_times(scored), searches)
+        .groupBy(
+            "search_name", "dep_region", "category", floor_time("dep_time", HOUR).alias("hour")
+        )
+        .agg(
+            F.count("*").alias("documents"),
+            F.count("arr_delay").alias("measured"),
+            *(F.sum(name).alias(name) for name in ("arr_delay", "prediction")),
+        )
+        .withColumn("hour", hour)
+    )
+    panels = "stack(3, 'region', dep_region, 'category', category, 'hour', hour) AS (panel, bucket)"
+    return (
+        cells.selectExpr("*", panels)
+        .groupBy("search_name", "panel", "bucket")
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.sum("measured").alias("measured"),
+            F.expr("try_divide(sum(arr_delay), sum(measured)) AS mean_arr_delay"),
+            F.expr("sum(prediction) / sum(documents) AS mean_prediction"),
+        )
+    )
+
+
+def _matches(documents: DataFrame, searches: Mapping[str, RunFilter]) -> DataFrame:
     matched = F.array(*(F.when(search.condition(), name) for name, search in searches.items()))
     return (
         documents.where(reduce(operator.or_, (each.comparisons() for each in searches.values())))
-        .select(F.explode(matched).alias("search_name"), *RESULT_COLUMNS)
+        .withColumn("search_name", F.explode(matched))
         .where("search_name IS NOT NULL")
     )
 

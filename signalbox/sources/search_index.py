@@ -3,11 +3,12 @@
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from signalbox.schemas import DOCUMENT_KEYS
+from signalbox.schemas import DOCUMENT_KEYS, SCORED_SCHEMA
 
 INDEX_FORMAT = "es"
 INDEX_SCHEME = "es://"
@@ -38,9 +39,33 @@ class SearchIndex:
         return {**place, **self.options}
 
     def upsert_options(self) -> dict[str, str]:
-        """Connector options under which a row replaces the document with its ``document_id``."""
-        keyed = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id"}
-        return {**self.append_options(), **keyed, "es.write.operation": "index"}
+        """Connector options under which a row replaces the document with its ``document_id``.
+
+        ``msg_offset`` is the document's version, so the index refuses an older one. The connector
+        cannot tell that refusal from others, and logs every refused document instead of failing.
+        """
+        return {
+            "es.write.operation": "index",
+            "es.mapping.id": "document_id",
+            "es.mapping.exclude": "document_id",
+            "es.mapping.version": "msg_offset",
+            "es.mapping.version.type": "external_gte",
+            "es.write.rest.error.handlers": "log",
+            "es.write.rest.error.handler.log.logger.name": "signalbox.refused_documents",
+            **self.append_options(),
+        }
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The documents as scored runs. Those that were appended have no ``msg_offset``."""
+        options = {"es.mapping.date.rich": "false", "es.field.read.empty.as.null": "false"}
+        stored = spark.read.format(INDEX_FORMAT).options(**options | self.append_options()).load()
+        keys = {"msg_offset": "msg_offset", **DOCUMENT_KEYS}
+        values = {name: F.col(key) for name, key in keys.items() if key in stored.columns}
+        columns = [
+            values.get(column.name, F.lit(None)).cast(column.dataType).alias(column.name)
+            for column in StructType.fromDDL(SCORED_SCHEMA)
+        ]
+        return stored.select(*columns)
 
     def appender(self, scored: DataFrame) -> DataStreamWriter:
         """A stream writer that adds every scored run as a document."""
@@ -54,7 +79,8 @@ class SearchIndex:
 
     def upsert(self, scored: DataFrame) -> None:
         """Replace whole documents by ``document_id``, which must be unique within ``scored``."""
-        writer = to_documents(scored, "document_id").write.format(INDEX_FORMAT)
+        versioned = scored.withColumn("msg_offset", F.greatest("msg_offset", F.lit(0)))
+        writer = to_documents(versioned, "document_id", "msg_offset").write.format(INDEX_FORMAT)
         writer.options(**self.upsert_options()).save(mode="append")
 
 

@@ -1,22 +1,30 @@
-"""Topics of JSON messages. Each is read as a stream of ``(msg_offset, logged_at, payload)``."""
+"""Topics of JSON messages. Each is read as a stream of ``(msg_offset, logged_at, payload)``.
+
+Neither the partitions of a Kafka topic nor the files of a folder share one sequence of offsets. So
+``msg_offset`` is made up to follow the millisecond of logging first, and a message's position next.
+"""
 
 import sys
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.wire import payload_text
 from signalbox.schemas import TABLE_SCHEMAS
 from signalbox.sources.batches import Batch
 from signalbox.sources.files import Folder
-from signalbox.sources.tables import small_table, stream_parquet
+from signalbox.sources.positions import place_in_file
+from signalbox.sources.tables import file_stream, small_table, stream_parquet
 
 KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
-_PARTITION_BITS = 48
+# Offsets count from the start of 2020, which leaves room for these bits until 2089.
+_EPOCH_MILLIS = 1_577_836_800_000
+_PARTITION_BITS = 10
+_POSITION_BITS = 22
 
 
 class Publisher(Protocol):
@@ -70,26 +78,29 @@ class KafkaTopic(Publisher):
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Name Kafka's columns. The partition goes in the offset's high bits, to keep it unique."""
-    return records.selectExpr(
-        f"shiftleft(CAST(partition AS bigint), {_PARTITION_BITS}) + offset AS msg_offset",
-        "timestamp AS logged_at",
-        "value AS payload",
-    )
+    """Offsets are unique for up to 1,024 partitions that each log 4,096 messages a millisecond."""
+    position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
+    return _as_messages(records, F.col("timestamp"), F.pmod(position, 1 << _POSITION_BITS))
+
+
+def _as_messages(records: DataFrame, logged_at: Column, position: Column) -> DataFrame:
+    offset = F.shiftleft(F.unix_millis(logged_at) - _EPOCH_MILLIS, _POSITION_BITS) + position
+    messages = records.select(offset, logged_at, F.col("value").cast("binary"))
+    return messages.toDF("msg_offset", "logged_at", "payload")
 
 
 @dataclass(frozen=True)
 class FolderTopic(Publisher):
     """A folder of files with one JSON message per line.
 
-    Its messages have no offsets, and count as logged when their file was written.
+    Its messages count as logged when their file was written.
     """
 
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages there are and those to come."""
-        return _from_lines(spark.readStream.text(self.path, recursiveFileLookup=True))
+        return _from_lines(file_stream(spark).text(self.path, recursiveFileLookup=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages there are."""
@@ -110,11 +121,7 @@ class FolderTopic(Publisher):
 
 
 def _from_lines(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(
-        "CAST(NULL AS bigint) AS msg_offset",
-        "_metadata.file_modification_time AS logged_at",
-        "CAST(value AS binary) AS payload",
-    )
+    return _as_messages(lines, F.col("_metadata.file_modification_time"), place_in_file())
 
 
 class ConsoleEcho(Publisher):

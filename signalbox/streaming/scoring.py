@@ -8,35 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
-from signalbox.functions.times import parse_iso_time, service_day
-from signalbox.functions.wire import document_id
 from signalbox.models.clustering import Clustering, Scaling, assign_clusters, load_centres
 from signalbox.models.dictionaries import Dictionaries, index_keep
 from signalbox.models.linear import DelayModel, linear_prediction, predict_delay
 from signalbox.models.store import WEIGHT_COLUMNS, ModelStore
-from signalbox.operators.dedupe import last_seen
 from signalbox.operators.documents import DOCUMENT_KEY
 from signalbox.operators.history import LABEL_FIELDS, clustering_rows
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.messages import decode_messages, scorable_runs
+from signalbox.plans.search import RunFilter, search_panels
 from signalbox.plans.training import release_model
-from signalbox.schemas import DOCUMENT_KEYS
+from signalbox.schemas import DOCUMENT_KEYS, LATE_MINUTES, SCORED_SCHEMA
 from signalbox.sources.batches import BatchTable
-from signalbox.sources.day_table import DayTable
+from signalbox.sources.indexes import read_index, upserter
 from signalbox.sources.search_index import INDEX_SCHEME, SearchIndex
 from signalbox.sources.tables import collect_small, read_table, stream_table
 from signalbox.streaming.runner import Schedule, StreamJob, append_to_table, run_once, write_debug
 from signalbox.workspace import output_folder
 
 CONSOLE = "console"
-SCORED_SCHEMA = (
-    "msg_offset bigint, category string, dep_region string, train_number double, "
-    "dep_station string, dep_delay double, arr_station string, arr_delay double, "
-    "prediction double, dep_time string, arr_time string, train_id string"
-)
-
-# Messages from a folder have no offset, and count in the order they were logged.
-_TOPIC_ORDER = ("msg_offset", "logged_at")
+DASHBOARD_SEARCHES = {"all": RunFilter(), "late_start": RunFilter(min_dep_delay=LATE_MINUTES + 1)}
 
 
 def score_messages(messages: DataFrame, model: DelayModel) -> DataFrame:
@@ -63,28 +54,10 @@ def start_keyed_scoring(
 
     Replaying the topic ends in the same documents, so even a lost checkpoint does no harm.
     """
-    predicted = predict_delay(scorable_runs(messages), model)
-    scored = predicted.select(*_TOPIC_ORDER, *DOCUMENT_KEYS)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_seen(rows, DOCUMENT_KEY, _TOPIC_ORDER).withColumns(
-            {
-                "document_id": document_id(*DOCUMENT_KEY),
-                "service_day": service_day(parse_iso_time("dep_time")),
-            }
-        )
-
-    if index.startswith(INDEX_SCHEME):
-        target = SearchIndex.at(index)
-        writer = scored.writeStream.foreachBatch(lambda rows, _: target.upsert(newest(rows)))
-        return StreamJob([schedule.start(writer)])
-
-    table = DayTable(messages.sparkSession, index, newest(scored).schema)
-
-    def upsert(rows: DataFrame, _: int) -> None:
-        table.upsert(newest(rows), DOCUMENT_KEY, _TOPIC_ORDER)
-
-    return StreamJob([schedule.start(scored.writeStream.foreachBatch(upsert))], table.read)
+    spark = messages.sparkSession
+    upsert = upserter(spark, index)
+    writer = score_messages(messages, model).writeStream.foreachBatch(lambda rows, _: upsert(rows))
+    return StreamJob([schedule.start(writer)], lambda: read_index(spark, index))
 
 
 def score_as_of_arrival(runs: DataFrame, store: ModelStore) -> DataFrame:
@@ -154,6 +127,15 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_once(start_scoring, messages, ModelStore(spark, data_dir).load())
 
 
+@query
+def score_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard over the very index that scoring writes, for all runs and for late starters.
+
+    One row per search and per region, category or hour of departure.
+    """
+    return search_panels(score_message_stream(spark, data_dir), DASHBOARD_SEARCHES)
+
+
 @query
 def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A release from end to end: fit, publish, load and score the topic.

@@ -5,22 +5,25 @@ The connectors are replaced by a made-up data source that records rows and optio
 
 import json
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import datasource
 
 from signalbox.models.store import ModelStore
-from signalbox.schemas import DOCUMENT_KEYS
+from signalbox.operators.documents import to_indexed_runs
+from signalbox.plans.search import RunFilter, search_panels
+from signalbox.schemas import DOCUMENT_KEYS, SCORED_SCHEMA
 from signalbox.sources import search_index, topics
+from signalbox.sources.indexes import read_index, upserter
 from signalbox.sources.tables import small_table, stream_table
 from signalbox.streaming import scoring
 from signalbox.streaming.ingest import Feed, start_ingest
 from signalbox.streaming.runner import Schedule
 from tests.odd_tables import message, write_table
 from tests.sample_feed import land
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 NOON = datetime(2024, 11, 20, 12, tzinfo=UTC)
 TOPIC = "kafka://one.invalid:9092,two.invalid:9092/runs?kafka.security.protocol=SSL"
@@ -34,6 +37,7 @@ def sent(spark, tmp_path, monkeypatch):
     folder, format_name = tmp_path / "sent", f"stand_in_{uuid.uuid4().hex}"
     folder.mkdir()
     records = [(0, *row) for row in RESENT]
+    document_schema = search_index.to_documents(small_table(spark, [], SCORED_SCHEMA)).schema
 
     def record(rows):
         Path(folder, f"{uuid.uuid4()}.rows").write_text(
@@ -57,6 +61,11 @@ def sent(spark, tmp_path, monkeypatch):
         def readBetweenOffsets(self, start, end):
             return iter(records[start["next"] : end["next"]])
 
+    class DocumentReader(datasource.DataSourceReader):
+        def read(self, partition):
+            for file in Path(folder).glob("*.rows"):
+                yield from (tuple(row.values()) for row in json.loads(file.read_text()))
+
     class StandIn(datasource.DataSource):
         def __init__(self, options):
             super().__init__(options)
@@ -67,8 +76,13 @@ def sent(spark, tmp_path, monkeypatch):
             return format_name
 
         def schema(self):
+            if "es.resource" in self.options:
+                return document_schema
             return "partition int, offset bigint, timestamp timestamp, value binary"
 
+        def reader(self, schema):
+            return DocumentReader()
+
         def simpleStreamReader(self, schema):
             return Reader()
 
@@ -120,7 +134,8 @@ def test_the_topic_is_read_from_its_start_despite_lost_offsets(spark, odd_data,
 
     job = scoring.start_scoring(messages, model, str(tmp_path / "i"), Schedule(str(tmp_path / "c")))
 
-    assert_rows(job.result().select("msg_offset", "arr_delay"), [(1, 3.0), (2, 8.0)])
+    earlier, later = rows_of(job.result().select("msg_offset", "arr_delay"))
+    assert earlier[0] < later[0] and (earlier[1], later[1]) == (3.0, 8.0)
     options, _ = sent()
     assert (options["startingoffsets"], options["failondataloss"]) == ("earliest", "false")
 
@@ -140,6 +155,17 @@ def test_upserted_documents_are_the_newest_and_carry_their_id(index_with):
 
     assert options["es.mapping.id"] in document
     assert document["ritardoArr"] == 8
+    assert document[options["es.mapping.version"]] == 2
+    assert options["es.mapping.version.type"] == "external_gte"
+
+
+def test_the_index_can_be_searched_through_its_connector(spark, index_with):
+    index_with(scoring.start_scoring)
+
+    panels = search_panels(read_index(spark, INDEX), {"late": RunFilter(min_arr_delay=5)})
+
+    buckets = [("Zuvaria", 8.0), ("RL", 8.0), ("2024-11-20T12", 8.0)]
+    assert_rows(panels.select("bucket", "mean_arr_delay"), buckets)
 
 
 def test_rollover_documents_name_their_model(index_with):
@@ -148,11 +174,27 @@ def test_rollover_documents_name_their_model(index_with):
     assert [document["model_id"] for document in documents] == [5, 5]
 
 
-def test_offsets_stay_unique_across_partitions(spark):
-    schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    records = small_table(spark, [(0, 5, None, b"a"), (1, 5, None, b"b")], schema)
-
-    assert_rows(topics.from_kafka_records(records), [(5, None, b"a"), (2**48 + 5, None, b"b")])
+def test_the_newest_message_wins_whichever_partition_it_is_in(spark, odd_data, tmp_path):
+    sent = [(1, 900, -3, "2"), (0, 5, 0, "7"), (1, 5, 0, "8"), (0, 6, 3, "30"), (0, 7, 3, "40")]
+    rows = [
+        (partition, *message(offset, NOON + timedelta(hours=hours), NOON, arr_delay=delay))
+        for partition, offset, hours, delay in sent
+    ]
+    rows.append((2, *message(1, NOON, NOON, train_id="2", arr_time="soon")))
+    records = small_table(
+        spark, rows, "partition int, offset long, timestamp timestamp, value binary"
+    )
+    model, index = ModelStore(spark, odd_data).load(), str(tmp_path / "index")
+    scored = scoring.score_messages(topics.from_kafka_records(records), model)
+
+    upserter(spark, index)(scored)
+    documents, undated = to_indexed_runs(scored)
+
+    assert scored.select("msg_offset").distinct().count() == len(rows)
+    assert_rows(read_index(spark, index).select("train_id", "arr_delay"), [("1", 40.0), ("2", 0.0)])
+    by_id = rows_of(documents.select("doc_id", "arr_delay"))
+    assert [delay for _, delay in by_id] == [2, 7, 8, 30, 40]
+    assert_rows(undated.select("arr_time"), [("soon",)])
 
 
 def test_incomplete_addresses_are_refused():

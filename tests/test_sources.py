@@ -1,9 +1,12 @@
 """Reading and writing files, and the options handed to connectors."""
 
 import os
+import time
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from signalbox import workspace
@@ -12,8 +15,10 @@ from signalbox.sources import tables
 from signalbox.sources.files import Folder
 from signalbox.sources.history_csv import read_history, read_history_inferred, write_history
 from signalbox.sources.region_map import read_region_map
-from signalbox.sources.snapshots import read_snapshots
+from signalbox.sources.snapshots import read_snapshots, stream_feed_lines, stream_snapshots
 from signalbox.sources.tables import collect_small, read_table
+from signalbox.sources.topics import FolderTopic
+from signalbox.streaming.runner import Schedule
 from tests.support import assert_rows, rows_of
 
 HEADER = ",".join(WIRE_KEYS.values())
@@ -78,6 +83,46 @@ def test_snapshots_keep_poll_and_line_order_across_splits(spark, setting, tmp_pa
     )
 
 
+@pytest.mark.parametrize(
+    "open_stream",
+    [
+        stream_snapshots,
+        stream_feed_lines,
+        lambda spark, folder: FolderTopic(folder).stream(spark),
+        lambda spark, folder: tables.stream_parquet(spark, folder, "value string"),
+    ],
+    ids=["snapshots", "lines", "topic", "parquet"],
+)
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, tmp_path, open_stream, request):
+    landing, counts = tmp_path / "landing", []
+    landing.mkdir()
+
+    for name, age in (("fresh", 0), ("restored", 31 * 86_400)):
+        if "parquet" in request.node.name:
+            pq.write_table(pa.table({"value": [name]}), landing / name)
+        else:
+            (landing / name).write_text(name)
+        os.utime(landing / name, (time.time() - age,) * 2)
+        writer = open_stream(spark, str(landing)).writeStream
+        writer = writer.foreachBatch(lambda rows, _: counts.append(len(rows.collect())))
+        Schedule(str(tmp_path / "checkpoint")).start(writer).awaitTermination()
+
+    assert counts == [1, 1]
+
+
+def test_folder_messages_are_ordered_by_time_then_line_across_splits(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "100")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    for name, first, written in (("b", 0, 1_700_000_000), ("a", 200, 1_700_000_001)):
+        (tmp_path / name).write_text("".join(f"{n}\n" for n in range(first, first + 200)))
+        os.utime(tmp_path / name, (written, written))
+
+    messages = rows_of(FolderTopic(str(tmp_path)).read(spark))
+
+    assert [int(payload) for *_, payload in messages] == list(range(400))
+    assert len({offset for offset, *_ in messages}) == 400
+
+
 def test_the_region_map_keeps_repeated_keys_in_order(spark, tmp_path):
     (tmp_path / "map.json").write_text('{"A": "North",\n "B\\u00c0": null,\n "A": "South"}')
     (tmp_path / "cut.json").write_text('{"A": "North", "B')
@@ -90,6 +135,8 @@ def test_the_region_map_keeps_repeated_keys_in_order(spark, tmp_path):
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    for number in range(6000):
+        (tmp_path / f"part-{number}").touch()
     (tmp_path / "notes.txt").write_text("keep me")
 
     with pytest.raises(FileExistsError, match="notes.txt"):
