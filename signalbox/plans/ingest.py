@@ -1,15 +1,16 @@
 """Batch ingest of the polled feed."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
 from signalbox.functions.numbers import lenient_double
 from signalbox.functions.times import FEED_ZONE, snapshot_day, utc_day
 from signalbox.functions.wire import payload_text
-from signalbox.operators.dedupe import first_seen, new_runs
+from signalbox.operators.dedupe import first_seen
 from signalbox.operators.feed import (
     FEED_ORDER,
     RUN_KEY,
@@ -28,13 +29,13 @@ from signalbox.operators.regions import add_region, region_lookup
 from signalbox.operators.running import sum_before
 from signalbox.schemas import RUN_FIELDS, UNKNOWN_REGION, WIRE_KEYS
 from signalbox.sources.batches import BatchTable
+from signalbox.sources.day_table import DayTable
+from signalbox.sources.files import Folder
 from signalbox.sources.history_csv import CSV_DIALECT, write_history
-from signalbox.sources.tables import arrange_for_folders, read_table, store_table
-from signalbox.workspace import concurrently, materialise, output_folder
+from signalbox.sources.tables import collect_small, read_table
+from signalbox.workspace import cached, materialise, output_folder
 
-POLL_LOG_SCHEMA = (
-    "polled_at timestamp, line_count bigint, valid_lines bigint, trains bigint, new_trains bigint"
-)
+POLL_LOG_SCHEMA = "polled_at timestamp, line_count bigint, valid_lines bigint, trains bigint"
 
 
 def backfill(
@@ -45,24 +46,43 @@ def backfill(
     zone: str = FEED_ZONE,
     unmapped_region: str = UNKNOWN_REGION,
 ) -> DataFrame:
-    """Publish each train once per service day, and return the published runs.
+    """Publish each train once per service day, and return the runs of the days that it touched.
 
     Messages go to one folder per service day under ``target``, and invalid lines to one folder per
-    poll day under ``quarantine``. A rerun replaces its own days, so give it whole days.
+    poll day under ``quarantine``. Runs linger in the feed, so an archive always touches days that
+    another one has filled. The line behind each message is therefore kept, and the earliest wins:
+    any split of an archive, in any order, gives the same messages.
     """
+    spark = lines.sparkSession
+    Folder(spark, target).require_replaceable()
     firsts, rejects = first_lines_and_rejects(lines, RUN_KEY)
+    _replace_rejects(rejects, lines, quarantine)
+
+    def earliest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        both = stored.withColumn("stale", F.lit(True)).unionByName(
+            fresh.withColumn("stale", F.lit(False))
+        )
+        return first_seen(both, RUN_KEY, [*FEED_ORDER, "stale"])
+
     events = to_events(firsts, regions, zone, unmapped_region)
-    messages = to_messages(arrange_for_folders(events, "service_day"))
-    _replace_folders(messages.select(payload_text("payload"), "service_day"), "text", target)
+    ledger = DayTable(spark, f"{target}/_ledger/runs", events.schema)
+    published = ledger.read(ledger.merge(events, earliest))
+    writer = to_messages(published).select(payload_text("payload"), "service_day").write
+    writer.save(target, "text", "overwrite", "service_day", partitionOverwriteMode="dynamic")
+    return published
+
+
+def _replace_rejects(rejects: DataFrame, lines: DataFrame, path: str) -> None:
+    """Replace what the quarantine holds of the snapshots among ``lines``, and nothing else."""
     dated = rejects.withColumn("poll_day", utc_day("polled_at"))
-    _replace_folders(arrange_for_folders(dated, "poll_day"), "parquet", quarantine)
-    return events
+    table = DayTable(lines.sparkSession, path, dated.schema, "poll_day")
+    polls = materialise(lines.select("polled_at").distinct())
+    days = table.days_of(polls.withColumn("poll_day", utc_day("polled_at")))
 
+    def replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return Lookup.measure(polls).join(stored, ["polled_at"], "left_anti").unionByName(fresh)
 
-def _replace_folders(rows: DataFrame, file_format: str, path: str) -> None:
-    """Write one folder per value of the last column, leaving other values' folders alone."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.save(path, file_format, mode="overwrite", partitionBy=rows.columns[-1])
+    table.merge(dated, replace, reach=lambda _: days)
 
 
 def first_seen_delay_by_region(lines: DataFrame, regions: Lookup) -> DataFrame:
@@ -81,35 +101,36 @@ def first_seen_delay_by_region(lines: DataFrame, regions: Lookup) -> DataFrame:
 
 
 def validate_feed(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store valid lines and rejects as two tables, and check that each line is in exactly one."""
-    valid, rejects = split_rejects(check_lines(lines))
-    valid, rejects = concurrently(
-        lines.sparkSession,
-        [
-            lambda: store_table(valid, f"{folder}/valid_lines"),
-            lambda: store_table(rejects, f"{folder}/rejects"),
-        ],
-    )
-    stored = valid.select(*FEED_ORDER).union(rejects.select(*FEED_ORDER))
-    balance = (
-        lines.select(*FEED_ORDER, F.lit(1).alias("owed"))
-        .union(stored.withColumn("owed", F.lit(-1)))
-        .groupBy(*FEED_ORDER)
-        .agg(F.sum("owed").alias("owed"))
-    )
-    if unbalanced := balance.where("owed != 0").count():
-        raise RuntimeError(f"{unbalanced} lines were lost or stored twice in {folder}")
+    """Store valid lines and rejects as two tables, and check that each line is in exactly one.
+
+    The tables are the subfolders ``valid=true`` and ``valid=false``. The check compares counts and
+    sums of hashed ids, so no line is shuffled.
+    """
+    spark = lines.sparkSession
+    Folder(spark, folder).require_replaceable()
+    checked = check_lines(lines).withColumn("valid", F.col("reason").isNull())
+    checked = checked.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    checked.write.save(folder, "parquet", "overwrite", "valid", partitionOverwriteMode="static")
+    valid, rejects = split_rejects(spark.read.schema(checked.schema).parquet(folder))
+
+    def checksum(rows: DataFrame) -> Row:
+        return rows.agg(F.count("*"), F.sum(F.xxhash64(*FEED_ORDER).cast("decimal(28, 0)"))).first()
+
+    if checksum(valid.select(*FEED_ORDER).union(rejects.select(*FEED_ORDER))) != checksum(lines):
+        raise RuntimeError(f"lines were lost or stored twice in {folder}")
     return valid, rejects
 
 
 def ingest_new_polls(lines: DataFrame, folder: str) -> DataFrame:
     """Take in the snapshots that are not logged yet, and return the whole poll log.
 
-    ``folder`` keeps the first line of every train delivered so far, and the log. The log is written
-    last, so a run that was stopped is simply done again by the next.
+    ``folder`` keeps the line with which each train was delivered, each train's earliest poll, and
+    the log. A snapshot that comes late delivers no train again, but counts those that it had first.
+    The log is written last, so a run that was stopped is simply done again by the next.
     """
     spark = lines.sparkSession
     delivered = BatchTable(spark, f"{folder}/delivered", VALID_LINE_SCHEMA)
+    debuts = BatchTable(spark, f"{folder}/debuts", "train_id string, polled_at timestamp")
     log = BatchTable(spark, f"{folder}/polls", POLL_LOG_SCHEMA)
     run = log.next_number()
 
@@ -118,18 +139,28 @@ def ingest_new_polls(lines: DataFrame, folder: str) -> DataFrame:
     earliest = pending.agg(F.min(F.unix_micros("polled_at"))).first()[0]
     if earliest is not None:
         recent = lines.where(F.col("polled_at") >= F.timestamp_micros(F.lit(earliest)))
-        checked = check_lines(Lookup.measure(pending).join(recent, ["polled_at"], "left_semi"))
-        firsts = first_seen(split_rejects(checked)[0], TRAIN_KEY, FEED_ORDER)
-        new = delivered.write(new_runs(firsts, delivered.read(before=run), TRAIN_KEY), run)
-        log.write(_summarise_polls(checked, new), run)
-
-    logged = log.read().withColumn("poll_day", utc_day("polled_at"))
+        taken_in = Lookup.measure(pending).join(recent, ["polled_at"], "left_semi")
+        with cached(check_lines(taken_in)) as checked:
+            firsts = first_seen(split_rejects(checked)[0], TRAIN_KEY, FEED_ORDER)
+            firsts = firsts.join(_earliest_polls(debuts.read(before=run)), "train_id", "left")
+            earlier = materialise(firsts.where("debut IS NULL OR polled_at < debut"))
+            delivered.write(earlier.where("debut IS NULL").drop("debut"), run)
+            debuts.write(earlier.select("train_id", "polled_at"), run)
+            log.write(_summarise_polls(checked), run)
+
+    added = _earliest_polls(debuts.read()).groupBy("debut").count().toDF("polled_at", "new_trains")
+    logged = log.read().join(added, "polled_at", "left").fillna({"new_trains": 0})
+    logged = materialise(logged.withColumn("poll_day", utc_day("polled_at")))
     totals = sum_before(logged, [], ["poll_day", "polled_at"], "new_trains", "seen_trains")
     return totals.withColumn("seen_trains", F.expr("seen_trains + new_trains")).drop("poll_day")
 
 
-def _summarise_polls(checked: DataFrame, new: DataFrame) -> DataFrame:
-    polls = (
+def _earliest_polls(debuts: DataFrame) -> DataFrame:
+    return debuts.groupBy("train_id").agg(F.min("polled_at").alias("debut"))
+
+
+def _summarise_polls(checked: DataFrame) -> DataFrame:
+    return (
         checked.groupBy("polled_at", F.expr("if(reason IS NULL, train_id, NULL) AS train_id"))
         .agg(F.count("*").alias("lines"))
         .groupBy("polled_at")
@@ -139,24 +170,28 @@ def _summarise_polls(checked: DataFrame, new: DataFrame) -> DataFrame:
             F.count("train_id").alias("trains"),
         )
     )
-    added = new.groupBy("polled_at").agg(F.count("*").alias("new_trains"))
-    return polls.join(added, "polled_at", "left").fillna({"new_trains": 0})
 
 
 def write_daily_feeds(lines: DataFrame, folder: str, day: date | None = None) -> None:
-    """Write each UTC day's last snapshot as CSV, or one day's. Other days' files are left alone."""
+    """Write each UTC day's last snapshot as CSV, or one day's. Other days' files are left alone.
+
+    A day whose last snapshot holds no run is emptied.
+    """
     if day:
         start = F.lit(f"{day} 00:00:00Z").cast("timestamp")
         end = F.lit(f"{day} 23:59:59.999999Z").cast("timestamp")
         lines = lines.where(F.col("polled_at").between(start, end))
-    closing = (
+    closing = materialise(
         lines.groupBy(utc_day("polled_at").alias("day"))
         .agg(F.max("polled_at").alias("polled_at"))
         .select("polled_at", snapshot_day("day").alias("day_key"))
     )
-    kept = name_fields(Lookup.measure(materialise(closing)).join(lines, ["polled_at"], "inner"))
+    kept = name_fields(Lookup.measure(closing).join(lines, ["polled_at"], "inner"))
     runs = kept.where(f"field_count >= {len(RUN_FIELDS)} AND train_id != '{WIRE_KEYS['train_id']}'")
-    write_history(runs.select("day_key", *RUN_FIELDS), folder, ["day_key"])
+    write = partial(write_history, runs.select("day_key", *RUN_FIELDS), folder, ["day_key"])
+    names = [f"day_key={day.day_key}" for day in collect_small(closing.select("day_key"), "days")]
+    for stale in Folder(lines.sparkSession, folder).left_untouched(names, write):
+        write_history(runs.select(*RUN_FIELDS).limit(0), stale)
 
 
 def read_daily_feeds(spark: SparkSession, folder: str, day_key: str | None = None) -> DataFrame:

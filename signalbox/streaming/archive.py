@@ -1,14 +1,20 @@
 """Keeping what passes over the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalbox.catalog import query
 from signalbox.functions.times import parse_iso_time, utc_day
 from signalbox.operators.messages import dead_letters, decode_messages
-from signalbox.schemas import RUN_FIELDS
-from signalbox.sources.tables import stream_table
+from signalbox.schemas import RUN_FIELDS, TABLE_SCHEMAS
+from signalbox.sources.batches import BatchTable
+from signalbox.sources.tables import stream_table, table_path
 from signalbox.streaming.runner import Schedule, StreamJob, append_to_table, run_once
 
+# Spark gives each task 2 ** 33 ids.
+_MAX_LOAD_TASKS = 2048
+_OFFSETS_PER_LOAD = _MAX_LOAD_TASKS << 33
+
 
 def start_archive(messages: DataFrame, output: str, schedule: Schedule) -> StreamJob:
     """Append every message, decoded but unchecked, to a table laid out by the day it was logged."""
@@ -27,6 +33,24 @@ def start_dead_letters(messages: DataFrame, output: str, schedule: Schedule) ->
     return append_to_table(dead_letters(messages), output, schedule)
 
 
+def load_topic(messages: DataFrame, data_dir: str) -> None:
+    """Add a stream's new messages to the table ``run_messages``, for the reports on the topic.
+
+    They get unique offsets that keep their order, above those of every earlier load.
+    """
+    spark = messages.sparkSession
+    table = BatchTable(spark, table_path(data_dir, "run_messages"), TABLE_SCHEMAS["run_messages"])
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_LOAD_TASKS)
+
+    def append(new: DataFrame, number: int) -> None:
+        in_order = new.repartitionByRange(tasks, "msg_offset").sortWithinPartitions("msg_offset")
+        offset = F.monotonically_increasing_id() + number * _OFFSETS_PER_LOAD
+        table.write(in_order.withColumn("msg_offset", offset), number)
+
+    schedule = Schedule(f"{table.folder.path}/_progress")
+    StreamJob([schedule.start(messages.writeStream.foreachBatch(append))]).wait()
+
+
 @query
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lasting, decoded copy of the topic.

@@ -1,11 +1,11 @@
 """Live ingest: from snapshot files to messages, and on to the search index."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from signalbox.functions.times import FEED_ZONE
 from signalbox.models.linear import DelayModel
@@ -18,20 +18,22 @@ from signalbox.operators.feed import (
     to_events,
     to_messages,
 )
+from signalbox.operators.lookup import Lookup
 from signalbox.operators.regions import region_lookup
 from signalbox.schemas import UNKNOWN_REGION
 from signalbox.sources.batches import Batch, BatchTable
-from signalbox.sources.day_table import DayTable
 from signalbox.sources.region_map import read_region_map
+from signalbox.sources.revisions import RevisionTable
 from signalbox.sources.snapshots import number_lines, stream_snapshots
+from signalbox.sources.tables import collect_small
 from signalbox.sources.topics import FolderTopic, KafkaTopic, Publisher
 from signalbox.streaming.runner import Schedule, StreamJob, for_each_batch
 from signalbox.streaming.scoring import start_scoring
-from signalbox.workspace import materialise
+from signalbox.workspace import cached, concurrently, materialise
 
 POLL_INTERVAL = "120 seconds"
 
-_PUBLISHED_SCHEMA = "train_id string, service_day date"
+_PUBLISHED_SCHEMA = "train_id string, service_day date, dep_time string, polled_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,30 @@ class Feed:
         """What may be published only once."""
         return RUN_KEY if self.daily else TRAIN_KEY
 
-    def published(self, spark: SparkSession) -> DayTable:
-        """The runs that have been published."""
-        return DayTable(spark, f"{self.state}/published", StructType.fromDDL(_PUBLISHED_SCHEMA))
+    def published(self, spark: SparkSession) -> RevisionTable:
+        """The runs that have been published, each once, with the poll that they came from."""
+        path = f"{self.state}/published"
+        return RevisionTable(spark, path, _PUBLISHED_SCHEMA, lambda runs: runs, self.key[::-1])
+
+    def intake(self, spark: SparkSession) -> BatchTable:
+        """How many lines each snapshot had. Unlike the snapshots, these are never retired."""
+        return BatchTable(spark, f"{self.state}/intake", "polled_at timestamp, line_count bigint")
 
     def quarantine(self, spark: SparkSession) -> BatchTable:
         """The invalid lines, with their reasons."""
         return BatchTable(spark, f"{self.state}/quarantine", REJECT_SCHEMA)
 
 
+def unpublished(firsts: DataFrame, published: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The runs of a batch that are new. Its keys go to the stored ones, which stay put."""
+    if "service_day" in key:
+        days = collect_small(firsts.select(F.unix_date("service_day")).distinct(), "days")
+        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+        published = published.where(F.col("service_day").isin(dates))
+    seen = Lookup.measure(firsts.select(*key)).join(published, key, "left_semi")
+    return new_runs(firsts, seen, key)
+
+
 def start_ingest(
     spark: SparkSession,
     feed: Feed,
@@ -78,27 +95,30 @@ def start_ingest(
     quarantine and the echo, which makes it safe to retire a snapshot once its batch is done.
     """
     regions = region_lookup(materialise(read_region_map(spark, feed.region_map)))
-    published, quarantine = feed.published(spark), feed.quarantine(spark)
+    published = feed.published(spark)
+    intake, quarantine = feed.intake(spark), feed.quarantine(spark)
     targets = [topic, echo] if echo else [topic]
     for target in targets:
         target.prepare(spark)
 
-    def unpublished(firsts: DataFrame) -> DataFrame:
-        published.recover()
-        seen = published.read(published.days_of(firsts) if feed.daily else None)
-        return materialise(new_runs(firsts, seen, feed.key))
-
     def publish(raw: DataFrame, batch: Batch) -> None:
-        firsts, rejects = first_lines_and_rejects(number_lines(raw), feed.key)
-        quarantine.write(rejects, batch.number)
-        new = unpublished(firsts)
-        if new.isEmpty():
-            return
-        events = to_events(new, regions, feed.zone, feed.unmapped_region)
-        messages = to_messages(events, at=F.lit(datetime.now(UTC)))
-        for target in targets:
-            target.publish(messages, batch)
-        published.upsert(new.select(*RUN_KEY), RUN_KEY)
+        lines = number_lines(raw)
+        firsts, rejects = first_lines_and_rejects(lines, feed.key)
+        counts = lines.groupBy("polled_at").agg(F.count("*").alias("line_count"))
+        *_, new = concurrently(
+            spark,
+            [
+                lambda: intake.write(counts, batch.number),
+                lambda: quarantine.write(rejects, batch.number),
+                lambda: unpublished(firsts, published.read(), feed.key),
+            ],
+        )
+        with cached(to_events(new, regions, feed.zone, feed.unmapped_region)) as events:
+            if events.count():
+                messages = to_messages(events, at=F.lit(datetime.now(UTC)))
+                for target in targets:
+                    target.publish(messages, batch)
+                published.add(events)
 
     snapshots = stream_snapshots(spark, feed.landing, feed.retire_to)
     return StreamJob([schedule.start(for_each_batch(snapshots, publish))])

@@ -2,7 +2,7 @@
 
 import json
 import time
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,15 +12,27 @@ from signalbox.models.dictionaries import LABEL_SCHEMA, Dictionaries
 from signalbox.models.linear import DelayModel
 from signalbox.operators.regions import region_lookup
 from signalbox.plans import ingest
+from signalbox.plans.batch_scoring import refill_index
 from signalbox.schemas import MESSAGE_KEYS, WIRE_KEYS
+from signalbox.sources.indexes import read_index
 from signalbox.sources.region_map import read_region_map
 from signalbox.sources.snapshots import read_snapshots
 from signalbox.sources.tables import read_table, small_table
 from signalbox.sources.topics import ConsoleEcho, FolderTopic
+from signalbox.streaming.audit import run_and_audit
 from signalbox.streaming.ingest import Feed, start_ingest, start_live_system
 from signalbox.streaming.runner import Schedule
+from signalbox.streaming.scoring import start_keyed_scoring
+from tests.odd_tables import message
 from tests.sample_feed import POLLS, land, messages_in
-from tests.support import assert_rows, assert_same_table, evaluate, rows_of, stopped_before_commit
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    evaluate,
+    rows_of,
+    select,
+    stopped_before_commit,
+)
 
 FIRST_POLL, SECOND_POLL = POLLS
 ALL_TRAINS = ["007", "2101", "3300", "3301", "4400", "580", "77A"]
@@ -128,6 +140,100 @@ def test_a_backfill_replaces_its_days_and_doubles_nothing(spark, tmp_path):
     assert spark.read.parquet(str(quarantine)).count() == 2
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["forwards", "backwards"])
+def test_backfills_of_a_split_archive_equal_one_of_the_whole(spark, odd_data, tmp_path, order):
+    lines = read_table(spark, odd_data, "feed_lines")
+    regions = region_lookup(read_table(spark, odd_data, "station_regions"))
+    target, quarantine = tmp_path / "messages", str(tmp_path / "quarantine")
+
+    for half in (0, 1)[::order]:
+        some_polls = lines.where(F.pmod(F.xxhash64("polled_at"), 2) == half)
+        ingest.backfill(some_polls, regions, str(target), quarantine)
+
+    expected = select(
+        f"SELECT {', '.join(WIRE_KEYS)} FROM feed_events WHERE first_of_run", odd_data
+    )
+    published = [tuple(map(message.get, WIRE_KEYS.values())) for message in messages_in(target)]
+    assert sorted(published) == rows_of(expected)
+    rejects = evaluate(definition_of(ingest.feed_rejects), odd_data)
+    assert_same_table(spark.read.parquet(quarantine).drop("poll_day"), rejects)
+
+
+def test_a_mended_snapshot_leaves_the_quarantine_and_foreign_files_stop_a_backfill(spark, tmp_path):
+    lines = read_snapshots(spark, land(tmp_path))
+    regions = region_lookup(read_region_map(spark, str(tmp_path / "regions.json")))
+    folders = str(tmp_path / "messages"), str(tmp_path / "quarantine")
+    ingest.backfill(lines, regions, *folders)
+
+    ingest.backfill(lines.where("polled_at < '2024-07-04' AND line_id < 7"), regions, *folders)
+
+    assert_rows(spark.read.parquet(folders[1]).select("reason"), [("too_few_fields",)])
+    with pytest.raises(FileExistsError):
+        ingest.backfill(lines, regions, str(tmp_path / "landing"), folders[1])
+
+
+def test_a_late_snapshot_counts_its_trains_without_delivering_them_again(spark, odd_data, tmp_path):
+    lines, folder = read_table(spark, odd_data, "feed_lines"), str(tmp_path / "polls")
+
+    ingest.ingest_new_polls(lines.where("polled_at >= '2024-11-05'"), folder)
+    log = ingest.ingest_new_polls(lines, folder)
+
+    assert_same_table(log, evaluate(definition_of(ingest.new_trains_per_poll), odd_data))
+    delivered = spark.read.parquet(f"{folder}/delivered")
+    assert delivered.count() == log.agg(F.max("seen_trains")).first()[0]
+
+
+def test_an_error_page_as_closing_snapshot_empties_its_day(spark, tmp_path):
+    folder, landing = str(tmp_path / "days"), land(tmp_path)
+    ingest.write_daily_feeds(read_snapshots(spark, landing), folder)
+    (tmp_path / "landing" / "20240703T230000Z.csv").write_text("<html>Bad Gateway</html>")
+
+    ingest.write_daily_feeds(read_snapshots(spark, landing), folder, date(2024, 7, 3))
+
+    days = ingest.read_daily_feeds(spark, folder).groupBy("day_key").count()
+    assert_rows(days, [("04_07_2024", 3)])
+
+
+def test_a_refill_closes_gaps_and_leaves_live_documents_alone(spark, model, tmp_path):
+    lines, index = read_snapshots(spark, land(tmp_path)), str(tmp_path / "index")
+    regions = region_lookup(read_region_map(spark, str(tmp_path / "regions.json")))
+    departs = datetime(2024, 7, 3, 6, tzinfo=UTC)
+    sent = [
+        message(0, departs, departs, train_id="2101", arr_delay=delay)[2] for delay in ("9", "40")
+    ]
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic" / "messages").write_bytes(b"\n".join(sent))
+    messages = FolderTopic(str(tmp_path / "topic")).stream(spark)
+    start_keyed_scoring(messages, model, index, Schedule(str(tmp_path / "checkpoint"))).wait()
+
+    for _ in range(2):
+        refill_index(lines, regions, model, index)
+
+    assert_rows(
+        read_index(spark, index).select("train_id", "arr_delay"),
+        [("2101", 40.0), ("2101", 1.0), ("580", 0.0), ("3300", None), ("4400", None), ("007", 2.5)],
+    )
+
+
+def test_the_audit_reports_a_message_that_ingest_never_sent(spark, model, tmp_path, caplog):
+    land(tmp_path)
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic" / "stray").write_text("{}")
+    topic, folders = FolderTopic(str(tmp_path / "topic")), [str(tmp_path / name) for name in "dc"]
+
+    days = run_and_audit(spark, feed_in(tmp_path), topic, model, *folders)
+
+    assert_rows(
+        days,
+        [
+            (None, 0, 0, 0, 1, 1, 0, 0, None),
+            (date(2024, 7, 3), 7, 1, 1, 5, 2, 3, 1, 5.5),
+            (date(2024, 7, 4), 4, 1, 1, 2, 0, 2, 2, 12.0),
+        ],
+    )
+    assert caplog.text.count("do not add up") == 1
+
+
 def test_scheduled_ingest_does_not_depend_on_how_polls_are_grouped(spark, odd_data, tmp_path):
     lines = read_table(spark, odd_data, "feed_lines")
     folder = str(tmp_path / "polls")

@@ -2,14 +2,13 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
 from signalbox.models.store import ModelStore
 from signalbox.operators.feed import valid_lines
-from signalbox.plans import dashboard, ingest, network, punctuality, search, stations
-from signalbox.sources import tables
-from signalbox.sources.tables import read_table
+from signalbox.plans import clusters, dashboard, ingest, network, punctuality, search, stations
+from signalbox.sources.tables import read_table, store_table
+from signalbox.streaming.ingest import unpublished
 from signalbox.streaming.scoring import score_messages
 
 
@@ -80,16 +79,40 @@ def test_matching_uses_only_equality_joins(spark, small_data, plan_of, query):
     assert not re.search("NestedLoop|Cartesian", plan_of(query(spark, small_data)))
 
 
-@pytest.mark.parametrize("row_groups", [1, 200])
-def test_raw_rows_are_dealt_out_only_if_the_scan_would_leave_cores_idle(
-    spark, small_data, plan_of, setting, tmp_path, monkeypatch, row_groups
-):
-    lines = pq.read_table(f"{small_data}/feed_lines.parquet")
-    pq.write_table(lines, tmp_path / "feed_lines.parquet", row_group_size=len(lines) // row_groups)
-    setting("spark.sql.files.maxPartitionBytes", "1000")
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 1)
-    monkeypatch.setattr(tables, "_SPREAD_BYTES", range(1, 2**40))
+def test_tables_are_read_without_a_shuffle(spark, medium_data, plan_of):
+    for name in ("feed_lines", "run_history", "run_messages"):
+        assert "Exchange" not in plan_of(read_table(spark, medium_data, name))
 
-    plan = plan_of(read_table(spark, str(tmp_path), "feed_lines"))
 
-    assert ("Exchange" in plan) == (2 * row_groups < spark.sparkContext.defaultParallelism)
+@pytest.mark.parametrize(
+    ("table", "job", "passes"),
+    [
+        ("indexed_runs", lambda rows, _: dashboard.route_scorecards(rows), 1),
+        ("run_history", lambda rows, _: clusters.sweep_cluster_counts(rows, [2, 3]), 1),
+        ("run_history", clusters.cluster_history, 1),
+        # The second pass reads only the ids, to check that no line was lost.
+        ("feed_lines", lambda rows, folder: ingest.validate_feed(rows, folder)[1], 2),
+    ],
+)
+def test_heavy_jobs_scan_their_input_once(spark, small_data, tmp_path, table, job, passes):
+    rows, scanned = read_table(spark, small_data, table), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    job(rows.mapInArrow(count, rows.schema), str(tmp_path)).collect()
+
+    assert scanned.value == passes * rows.count()
+
+
+def test_a_poll_does_not_shuffle_the_published_keys(spark, plan_of, tmp_path):
+    keys = spark.range(100).selectExpr("string(id) AS train_id", "DATE '2024-07-03' AS service_day")
+    published = store_table(keys, str(tmp_path))
+
+    plan = plan_of(unpublished(keys, published, ["train_id", "service_day"]))
+
+    above_the_scan = plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+    assert "Exchange" not in above_the_scan
+    assert re.search(r"PushedFilters: \[.*EqualTo\(service_day", plan)
