@@ -14,23 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from signalbox.catalog import named_queries
 from signalbox.functions.times import FEED_ZONE, RAILWAY_ZONE
 from signalbox.models.clustering import Clustering
-from signalbox.models.features import NothingToFit
+from signalbox.models.features import NothingToFit, UnusableModel
 from signalbox.models.linear import DEFAULT_PENALTY, Penalty
 from signalbox.models.store import ModelStore, NoSuchModel, import_mllib_model
-from signalbox.operators.documents import to_indexed_runs
+from signalbox.operators.documents import to_indexed_runs, with_typed_times
 from signalbox.operators.regions import region_lookup
-from signalbox.plans.clusters import cluster_history
+from signalbox.plans.batch_scoring import refill_index
+from signalbox.plans.clusters import cluster_history, import_clustering
+from signalbox.plans.history_tables import store_history
 from signalbox.plans.ingest import backfill
-from signalbox.plans.search import RunFilter, run_searches
+from signalbox.plans.search import RunFilter, run_searches, search_panels
+from signalbox.plans.stations import store_region_map
+from signalbox.plans.text_search import TermIndex
 from signalbox.plans.training import release_model, train_with_holdout
 from signalbox.schemas import TABLE_SCHEMAS, UNKNOWN_REGION
 from signalbox.session import build_session
 from signalbox.sources.history_csv import read_history, read_history_inferred
+from signalbox.sources.indexes import read_index
 from signalbox.sources.region_map import read_region_map
-from signalbox.sources.snapshots import read_snapshots
-from signalbox.sources.tables import read_table, store_table, stream_parquet, table_path
+from signalbox.sources.snapshots import read_snapshots, stream_feed_lines
+from signalbox.sources.tables import (
+    BATCH_BYTES_SETTING,
+    read_table,
+    store_table,
+    stream_parquet,
+    table_path,
+)
 from signalbox.sources.topics import ConsoleEcho, open_topic, stream_messages
 from signalbox.streaming import alerts, archive, feed_state, monitors, promotion, scoring
+from signalbox.streaming.audit import run_and_audit
 from signalbox.streaming.ingest import POLL_INTERVAL, Feed, start_ingest, start_live_system
 from signalbox.streaming.runner import Schedule
 from signalbox.workspace import KEEP_FOLDER_SETTING
@@ -42,6 +54,7 @@ _AT_ONCE = "0 seconds"
 _TOPIC = "kafka://host:port/name, or a folder of JSON lines"
 _SOURCE = f"{_TOPIC}, or a table of messages ending in .parquet"
 _INDEX = "es://host:port/name, or the folder of a Parquet table"
+_LOADABLE_TABLES = ("run_history", "feed_lines", "station_regions", "run_messages", "indexed_runs")
 
 _TOPIC_WATCHERS = {
     "archive": archive.start_archive,
@@ -70,9 +83,11 @@ def main(argv: Sequence[str] | None = None) -> None:
                 print(textwrap.indent(details, " " * 30))
         return
     try:
-        args.job(build_session(f"signalbox {args.command}"), args)
-    except (AnalysisException, FileExistsError, NoSuchModel, NothingToFit) as problem:
-        raise SystemExit(f"signalbox {args.command}: {problem}") from problem
+        limit = getattr(args, "batch_bytes", None)
+        settings = {BATCH_BYTES_SETTING: limit} if limit else {}
+        args.job(build_session(f"signalbox {args.command}", settings), args)
+    except (AnalysisException, FileExistsError, NoSuchModel, NothingToFit, UnusableModel) as error:
+        raise SystemExit(f"signalbox {args.command}: {error}") from error
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -123,6 +138,12 @@ def _import_model(spark: SparkSession, args: Arguments) -> None:
     print(f"published model {ModelStore(spark, args.models).publish(model)}")
 
 
+def _import_clusters(spark: SparkSession, args: Arguments) -> None:
+    """Take over a saved MLlib k-means, with dictionaries and scaling from the history."""
+    history = read_history(spark, args.history, args.multiline)
+    import_clustering(history, args.kmeans, args.clustering).show()
+
+
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Cluster the runs of the history, report sizes and centres, and save the clustering."""
     history = read_history_inferred(spark, args.history, args.multiline)
@@ -131,14 +152,21 @@ def _cluster(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of live figures, alerts or archived messages."""
-    if args.what in _FEED_WATCHERS:
-        start = _FEED_WATCHERS[args.what]
+    if args.what in _TOPIC_WATCHERS:
+        stream = stream_messages(spark, args.source)
+    elif args.source.rstrip("/").endswith(".parquet"):
         stream = stream_parquet(spark, args.source, TABLE_SCHEMAS["feed_lines"])
     else:
-        start, stream = _TOPIC_WATCHERS[args.what], stream_messages(spark, args.source)
+        stream = stream_feed_lines(spark, args.source)
+    start = (_TOPIC_WATCHERS | _FEED_WATCHERS)[args.what]
     start(stream, args.output, _schedule(args)).wait()
 
 
+def _run_state(spark: SparkSession, args: Arguments) -> None:
+    """Show or export the table that 'watch run-state' keeps."""
+    _deliver(feed_state.run_states(spark, args.table).read(), args)
+
+
 def _watch_errors(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of the serving model's error per day and category."""
     messages, model = stream_messages(spark, args.source), ModelStore(spark, args.models).load()
@@ -160,23 +188,68 @@ def _refit(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
-    """Build or replace one table of a data folder from its raw files."""
-    readers = {
-        "run_history": lambda: read_history(spark, args.path, args.multiline),
-        "feed_lines": lambda: read_snapshots(spark, args.path),
-        "station_regions": lambda: read_region_map(spark, args.path),
-        "indexed_runs": lambda: to_indexed_runs(spark.read.parquet(args.path)),
-    }
-    store_table(readers[args.table](), table_path(args.data, args.table))
+    """Build or replace one table of a data folder. Messages are added to, not replaced."""
+    target = table_path(args.data, args.table)
+    if args.table == "run_messages":
+        archive.load_topic(stream_messages(spark, args.path), args.data)
+    elif args.table == "indexed_runs":
+        documents, undated = to_indexed_runs(read_index(spark, args.path))
+        store_table(documents, target)
+        aside = table_path(args.data, "undated_runs")
+        print(f"{store_table(undated, aside).count()} runs without readable times are in {aside}")
+    elif args.table == "run_history":
+        store_table(read_history(spark, args.path, args.multiline), target)
+    else:
+        read = read_snapshots if args.table == "feed_lines" else read_region_map
+        store_table(read(spark, args.path), target)
+
+
+def _store_history(spark: SparkSession, args: Arguments) -> None:
+    """Store the history as a typed table with one folder per service day."""
+    store_history(read_history(spark, args.history, args.multiline), args.output)
+
+
+def _store_regions(spark: SparkSession, args: Arguments) -> None:
+    """Store the region map with one row per station, and show entries that contradict others."""
+    stations = store_region_map(read_region_map(spark, args.regions), args.output)
+    stations.where("conflicting").show(truncate=False)
+
+
+def _refill(spark: SparkSession, args: Arguments) -> None:
+    """Fill the gaps of a keyed index from a folder of old snapshots."""
+    regions = region_lookup(read_region_map(spark, args.regions))
+    model = ModelStore(spark, args.models).load()
+    refill_index(read_snapshots(spark, args.landing), regions, model, args.index)
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Run every stage on what has landed, and account for each line of the feed."""
+    topic, model = open_topic(args.topic), ModelStore(spark, args.models).load()
+    _deliver(run_and_audit(spark, _feed(args), topic, model, args.data, args.checkpoint), args)
 
 
 def _search(spark: SparkSession, args: Arguments) -> None:
-    """Search the indexed runs."""
-    search = RunFilter(**{field.name: getattr(args, field.name) for field in fields(RunFilter)})
-    found = run_searches(read_table(spark, args.data, "indexed_runs"), {"search": search})
+    """Search the runs of a data folder or of a live index."""
+    found = run_searches(_documents(spark, args), {"search": _filter(args)})
     _deliver(found.drop("search_name"), args)
 
 
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Chart the runs of a live index by region, category and hour."""
+    panels = search_panels(read_index(spark, args.index), {"search": _filter(args)})
+    _deliver(panels.drop("search_name").orderBy("panel", "bucket"), args)
+
+
+def _index_terms(spark: SparkSession, args: Arguments) -> None:
+    """Store the words of all indexed runs, for free-text searches."""
+    TermIndex(spark, args.terms).build(read_table(spark, args.data, "indexed_runs"))
+
+
+def _find(spark: SparkSession, args: Arguments) -> None:
+    """List the runs that best match a free text."""
+    _deliver(TermIndex(spark, args.terms).search(" ".join(args.words), args.rows), args)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on the tables of a data folder."""
     if args.keep:
@@ -184,6 +257,16 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _deliver(named_queries()[args.query](spark, args.data), args)
 
 
+def _documents(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.index:
+        return with_typed_times(read_index(spark, args.index))
+    return read_table(spark, args.data, "indexed_runs")
+
+
+def _filter(args: Arguments) -> RunFilter:
+    return RunFilter(**{field.name: getattr(args, field.name) for field in fields(RunFilter)})
+
+
 def _feed(args: Arguments) -> Feed:
     return Feed(
         args.landing,
@@ -232,8 +315,7 @@ def build_parser() -> Parser:
 
     command("ingest", _ingest, _snapshot_options, _publishing_options)
 
-    add = command("live", _live, _snapshot_options, _publishing_options, _model_option)
-    add("--index", required=True, help=_INDEX)
+    command("live", _live, _snapshot_options, _publishing_options, _model_option, _index_option)
 
     add = command("backfill", _backfill, _snapshot_options)
     add("--target", required=True, help="folder for the messages")
@@ -250,21 +332,37 @@ def build_parser() -> Parser:
     add("--regression", required=True, help="folder of a LinearRegressionModel")
     add("--indexers", required=True, nargs=3, metavar=("ORIGIN", "DESTINATION", "CATEGORY"))
 
+    add = command("import-clusters", _import_clusters, _history_options, _clustering_option)
+    add("--kmeans", required=True, help="folder of a KMeansModel")
+
     add = command("cluster", _cluster, _history_options, _clustering_option)
     add("--clusters", type=int, default=2)
 
     add = command("watch", _watch, _stream_options, _output_option)
-    add("what", choices=[*_TOPIC_WATCHERS, *_FEED_WATCHERS], help="the last two read feed lines")
+    add("what", choices=[*_TOPIC_WATCHERS, *_FEED_WATCHERS], help="the last two read snapshots")
 
     command("watch-errors", _watch_errors, _stream_options, _model_option, _output_option)
     command("label", _label, _stream_options, _clustering_option, _output_option)
     command("refit", _refit, _stream_options, _history_options, _model_option, _output_option)
 
     add = command("load", _load, _data_option, _multiline_option)
-    add("table", choices=("run_history", "feed_lines", "station_regions", "indexed_runs"))
-    add("path", help="history CSV, landing folder, region map or table of scored runs")
+    add("table", choices=_LOADABLE_TABLES)
+    add("path", help="history CSV, landing folder, region map, topic or index")
+
+    command("store-history", _store_history, _history_options, _output_option)
+    command("store-regions", _store_regions, _region_option, _output_option)
+    command("refill", _refill, _landing_options, _model_option, _index_option)
+    audit_options = _snapshot_options, _topic_options, _checkpoint_option, _model_option
+    command("audit", _audit, *audit_options, _data_option, _result_options)
 
-    command("search", _search, _data_option, _filter_options, _result_options)
+    add = command("run-state", _run_state, _result_options)
+    add("table", help="the output folder of 'watch run-state'")
+
+    command("search", _search, _data_or_index_option, _filter_options, _result_options)
+    command("dashboard", _dashboard, _index_option, _filter_options, _result_options)
+    command("index-terms", _index_terms, _data_option, _terms_option)
+    add = command("find", _find, _terms_option, _result_options)
+    add("words", nargs="+")
 
     add = command("run", _run, _data_option, _result_options)
     add("query", choices=named_queries(), metavar="query", help="a name from 'signalbox list'")
@@ -272,29 +370,46 @@ def build_parser() -> Parser:
     return parser
 
 
-def _snapshot_options(parser: Parser) -> None:
-    parser.add_argument("--landing", required=True, help="folder of CSV snapshots")
+def _region_option(parser: Parser) -> None:
     parser.add_argument("--regions", required=True, help="JSON object from stations to regions")
+
+
+def _landing_options(parser: Parser) -> None:
+    parser.add_argument("--landing", required=True, help="folder of CSV snapshots")
+    _region_option(parser)
+
+
+def _snapshot_options(parser: Parser) -> None:
+    _landing_options(parser)
     parser.add_argument("--zone", default=FEED_ZONE, help=f"such as {RAILWAY_ZONE} (%(default)s)")
     parser.add_argument("--unmapped-region", default=UNKNOWN_REGION, help="(%(default)s)")
 
 
-def _publishing_options(parser: Parser) -> None:
+def _topic_options(parser: Parser) -> None:
     add = parser.add_argument
     add("--topic", required=True, help=_TOPIC)
     add("--daily", action="store_true", help="publish each train once per service day")
-    add("--echo", action="store_const", const=ConsoleEcho(), help="also print each message")
     add("--retire-to", help="folder to move processed snapshots into")
+
+
+def _publishing_options(parser: Parser) -> None:
+    _topic_options(parser)
+    parser.add_argument("--echo", action="store_const", const=ConsoleEcho(), help="print messages")
     _schedule_options(parser, POLL_INTERVAL)
 
 
 def _stream_options(parser: Parser) -> None:
     parser.add_argument("--source", required=True, help=_SOURCE)
+    parser.add_argument("--batch-bytes", type=int, help="take about this much of a backlog at once")
     _schedule_options(parser, _AT_ONCE)
 
 
-def _schedule_options(parser: Parser, every: str) -> None:
+def _checkpoint_option(parser: Parser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+
+
+def _schedule_options(parser: Parser, every: str) -> None:
+    _checkpoint_option(parser)
     timing = parser.add_mutually_exclusive_group()
     timing.add_argument("--every", default=every, help=f"time between batches (default: {every})")
     timing.add_argument("--once", action="store_true", help="work off what is there, then stop")
@@ -330,6 +445,20 @@ def _data_option(parser: Parser) -> None:
     parser.add_argument("--data", required=True, help="folder of Parquet tables")
 
 
+def _index_option(parser: Parser) -> None:
+    parser.add_argument("--index", required=True, help=_INDEX)
+
+
+def _data_or_index_option(parser: Parser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help="folder of Parquet tables")
+    either.add_argument("--index", help=_INDEX)
+
+
+def _terms_option(parser: Parser) -> None:
+    parser.add_argument("--terms", required=True, help="folder of the stored words")
+
+
 def _result_options(parser: Parser) -> None:
     parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")

@@ -8,10 +8,12 @@ from signalbox.catalog import named_queries
 from signalbox.cli import build_parser, main
 from signalbox.definitions import definition_of
 from signalbox.schemas import WIRE_KEYS
+from signalbox.sources.indexes import read_index
+from signalbox.sources.tables import read_table
 from signalbox.workspace import KEEP_FOLDER_SETTING
 from tests.odd_tables import read_rows, write_table
 from tests.sample_feed import land, messages_in
-from tests.support import assert_rows, assert_same_table, evaluate
+from tests.support import assert_rows, assert_same_table, evaluate, rows_of
 
 
 @pytest.fixture
@@ -48,6 +50,51 @@ def test_from_raw_files_to_a_report(spark, signalbox, tmp_path):
     )
 
 
+def test_from_a_landing_folder_to_every_kind_of_report(spark, signalbox, tmp_path):
+    audit = (
+        "audit --landing @landing --regions @regions.json --topic @topic --models @models"
+        " --data @data --checkpoint @progress"
+    )
+    signalbox("release --history @history.csv --models @models")
+    signalbox(audit)
+    line = "LD,9,ALBORA,05/07/2024 08:00:00,20,BRENNOVA,05/07/2024 08:45:00,25,,"
+    (tmp_path / "landing" / "20240705T100000Z.csv").write_text(line)
+
+    def report(command, *columns):
+        name = command.split()[1].strip("-")
+        signalbox(f"{command} --output @reports/{name}")
+        return spark.read.parquet(str(tmp_path / "reports" / name)).selectExpr(*columns)
+
+    assert_rows(
+        report(audit, "line_count", "published", "indexed"), [(7, 5, 3), (4, 2, 2), (1, 1, 1)]
+    )
+    assert_rows(report("run ingest_lag --data @data", "sum(messages)", "sum(stamped)"), [(8, 8)])
+    assert b'"9"' in rows_of(read_table(spark, str(tmp_path / "data"), "run_messages"))[-1][-1]
+    late = report("dashboard --index @data/index --min-dep-delay 6", "bucket", "documents")
+    assert_rows(late, [("LD", 1), ("Zuvaria", 1), ("2024-07-05T06", 1)])
+    assert "L`ORSA" in signalbox("search --index @data/index --train-id 580")
+    signalbox("load indexed_runs @data/index --data @data")
+    routes = report("run delay_by_route --data @data", "dep_station", "mean_arr_delay")
+    assert ("ALBORA", 15.0) in rows_of(routes)
+    signalbox("index-terms --data @data --terms @terms")
+    assert_rows(report("find Torvento alto --terms @terms --rows 1", "place", "hits"), [(1, 2)])
+
+
+def test_raw_files_feed_the_run_state_and_the_stored_tables(spark, signalbox, tmp_path):
+    signalbox("watch run-state --once --source @landing --output @state --checkpoint @c")
+    signalbox("run-state @state --output @states")
+    signalbox("store-history --history @history.csv --output @history")
+    signalbox("store-regions --regions @regions.json --output @stations")
+
+    states, *tables = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("states", "history", "stations")
+    )
+    assert_rows(
+        states.where("train_id = '2101'").select("arr_delay", "line_count"), [(9, 2), (1, 1)]
+    )
+    assert [table.count() for table in tables] == [199, 3]
+
+
 def test_stages_run_as_separate_commands(spark, signalbox, tmp_path):
     signalbox(
         "ingest --once --daily --zone Europe/Rome --landing @landing --regions @regions.json"
@@ -61,7 +108,7 @@ def test_stages_run_as_separate_commands(spark, signalbox, tmp_path):
     signalbox("watch dead-letters --once --source @topic --output @dead --checkpoint @watch")
 
     assert len(messages_in(tmp_path / "topic")) == 8
-    assert spark.read.parquet(str(tmp_path / "index")).count() == 6
+    assert read_index(spark, str(tmp_path / "index")).count() == 6
     reasons = spark.read.parquet(str(tmp_path / "dead")).select("reason")
     assert_rows(reasons, [("bad_dep_delay",), ("bad_train_id",)])
 
