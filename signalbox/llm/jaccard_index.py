@@ -43,7 +43,7 @@ def take_census(texts: DataFrame, rule: Similarity) -> DataFrame:
     """
     return checkpoint(
         group_records(
-            texts,
+            texts.sortWithinPartitions("doc_id", "text"),
             partial(_scatter_segments, rule=rule),
             lambda records: _count_recurring(records)[:1],
             combine=_count_recurring,

@@ -41,7 +41,8 @@ def group_records(
     ``scatter`` yields arrays of records sorted by key, and may yield finished result rows too.
     Before every shuffle, ``combine`` settles what it can of a hot key and passes few records on, so
     that buckets fill evenly. ``gather`` gets one bucket at a time, sorted by key.
-    ``expected`` is a rough number of records.
+    ``expected`` is a rough number of records. Each partition of ``rows`` must have a fixed order,
+    so that a task which is run again after a loss makes the same packs.
     """
     bits = max((expected // BUCKET_RECORDS).bit_length(), 1)
     hops = [*range(FAN_OUT_BITS, bits, FAN_OUT_BITS), bits]
@@ -77,7 +78,8 @@ def group_records(
     packs = map_batches(rows, send, _PACKS)
     for known_bits, next_bits in pairwise(hops):
         shares = packs.withColumn("share", F.pmod(F.xxhash64("pack"), 1 << bits - known_bits))
-        by_share = _grouped(shares, "bucket", "share")
+        by_share = shares.repartition("bucket", "share")
+        by_share = by_share.sortWithinPartitions("bucket", "share", "pack")
         packs = map_batches(by_share, partial(relay, bucket_bits=next_bits), _PACKS)
     return map_batches(_grouped(packs, "bucket"), receive, schema)
 

@@ -42,10 +42,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_by(rows: DataFrame, key: str) -> DataFrame:
-    """Checkpoint ``rows`` partitioned by ``key``, so that no join on it moves them again."""
+    """Checkpoint ``rows`` partitioned and sorted by ``key``, so no join on it moves them again."""
     # An adaptive plan does not tell the checkpoint how its result is partitioned.
     with _setting(rows.sparkSession, "spark.sql.adaptive.enabled", False):
-        return checkpoint(rows.repartition(key))
+        return checkpoint(rows.repartition(key).sortWithinPartitions(key))
 
 
 @contextmanager
