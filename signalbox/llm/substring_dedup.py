@@ -32,6 +32,7 @@ CROWD = 6
 
 _SCATTER_BYTES = 4 * 1024 * 1024
 _TEXT_BYTES_PER_WORD = 6
+_GRID_STEPS = 8
 # Anchors keep this many bits more than it takes to tell the corpus's words apart.
 _SPARE_ANCHOR_BITS = 11
 
@@ -43,7 +44,7 @@ _MANY = -1
 _HITS = "doc_id long, start long, end long, source long, shift long"
 _EXCERPTS = (
     "doc_id long, digest long, start long, text binary, "
-    "source long, source_start long, source_end long"
+    "source long, source_start long, source_end long, skipped long"
 )
 _CUT = (
     "struct<n_words: long, n_removed: long, "
@@ -99,7 +100,7 @@ def _with_cuts(docs: DataFrame, window: int, id_col: str, text_col: str) -> Data
         docs.select(
             F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("doc_id"),
             F.col(id_col).isNotNull().alias("has_id"),
-            F.col(text_col).alias("text"),
+            F.col(text_col).cast("string").alias("text"),
             F.struct(*(docs[f"`{name}`"] for name in docs.drop(text_col).columns)).alias("rest"),
         ),
         "doc_id",
@@ -236,10 +237,13 @@ class _Anchors:
         least = np.minimum.reduceat(places["doc_id"], runs.offsets[:-1])
         in_least = runs.where(places["doc_id"] == np.repeat(least, runs.lengths))
         earliest = in_least.values.take(in_least.offsets[:-1])
-        return _hits(places, earliest.repeat(runs.lengths), self.window), earliest
+        return _hits(places, earliest.repeat(runs.lengths), self.window), in_least.values
 
     def excerpt_chains(self, part: pa.RecordBatch) -> Columns:
-        """Chain a document's hits, with as many words on either side as a repeat can add."""
+        """Chain a document's hits, with as many words on either side as a repeat can add.
+
+        The source's span is rounded outwards, so that even a much quoted source is asked for few.
+        """
         words, reach = Words.split(Ragged.of_binary(part["text"])), self.window - self.block
         rows, starts, ends, sources, shifts = _fields(
             part["notes"], "start", "end", "source", "shift"
@@ -250,7 +254,10 @@ class _Anchors:
         )
         owners = part["doc_id"].take(rows), part["digest"].take(rows)
         excerpts = _excerpts(words, rows, starts, ends)
-        return *owners, starts, excerpts, sources, starts + shifts, ends + shifts
+        grid = 1 << np.log2((ends - starts) // _GRID_STEPS + 1).astype(np.int64)
+        skipped = (starts + shifts) % grid
+        rounded = starts + shifts - skipped, (ends + shifts + grid - 1) // grid * grid
+        return *owners, starts, excerpts, sources, *rounded, skipped
 
     def extend(self, pairs: pa.RecordBatch) -> Columns:
         """The longest runs of equal words in aligned excerpts, where they fill a window."""
@@ -258,10 +265,10 @@ class _Anchors:
             pc.ascii_split_whitespace(pairs[name].cast(pa.binary()).view(pa.string()))
             for name in ("text", "original")
         )
-        lengths = np.minimum(own.value_lengths(), other.value_lengths())
-        own, other = (
-            side.values.take(ranges(side.offsets.to_numpy()[:-1], lengths)) for side in (own, other)
-        )
+        skipped = pairs["skipped"].to_numpy()
+        lengths = (other.value_lengths().to_numpy() - skipped).clip(0, own.value_lengths())
+        own = own.values.take(ranges(own.offsets.to_numpy()[:-1], lengths))
+        other = other.values.take(ranges(other.offsets.to_numpy()[:-1] + skipped, lengths))
         equal = pc.and_(pc.equal(own, other), pc.not_equal(own, "")).to_numpy(zero_copy_only=False)
         compared = Ragged(equal, offsets_of(lengths))
         rows = compared.owners
@@ -298,7 +305,8 @@ def _excerpts(words: Words, rows: np.ndarray, starts: np.ndarray, ends: np.ndarr
     first_byte, end_byte = np.zeros((2, len(rows)), np.int64)
     first_byte[present] = words.starts[(words.offsets[rows] + starts)[present]]
     end_byte[present] = words.ends[(words.offsets[rows] + ends - 1)[present]]
-    return Ragged.of_spans(words.data, first_byte, end_byte - first_byte).to_binary()
+    data, spans = words.data.tobytes(), zip(first_byte.tolist(), end_byte.tolist(), strict=True)
+    return pa.array([data[start:end] for start, end in spans], pa.binary())
 
 
 def _excerpt_sources(part: pa.RecordBatch) -> Columns:

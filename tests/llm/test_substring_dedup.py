@@ -54,7 +54,8 @@ def test_repeats_equal_brute_force_even_if_anchors_collide(spark, monkeypatch, w
     monkeypatch.setattr(packs, "BUCKET_RECORDS", 2000)
     monkeypatch.setattr(packs, "FAN_OUT_BITS", 4)
     rows = [*shared_passages(window), *odd_rows()]
-    rows += [(9002, rows[0][1]), (9500, edited(random.Random(0), dict(rows)[9000], 50))]
+    rows += [(9002, f"{prose(random.Random(n), n % 5)} {rows[n][1]}") for n in range(40)]
+    rows += [(9500, edited(random.Random(0), dict(rows)[9000], 50))]
 
     found = find_repeats(documents(spark, rows), window=window).collect()
 
