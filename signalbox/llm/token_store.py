@@ -22,6 +22,7 @@ from signalbox.llm.tasks import Batches, Columns, map_batches, text_slices
 from signalbox.llm.text_encoder import load_encoder
 from signalbox.llm.tokenizer_files import read_tokenizer, tokenizer_path
 from signalbox.operators.running import sum_before
+from signalbox.sources.files import Folder
 from signalbox.workspace import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -120,6 +121,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write(
         read_corpus_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), end_id=1
     )
+    Folder(spark, store.path).remove_at_exit()
     return store.documents().select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
