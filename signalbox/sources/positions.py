@@ -36,6 +36,7 @@ def place_in_file() -> Column:
             yield pa.array(places)
 
     split = F.xxhash64(*(f"_metadata.{name}" for name in _SPLIT))
+    # A split has at most one line more than it has bytes.
     return F.expr("_metadata.file_block_start * 2") + F.arrow_udf(count_lines, "bigint")(split)
 
 

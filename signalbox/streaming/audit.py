@@ -66,10 +66,11 @@ def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def _balance(spark: SparkSession, feed: Feed, outcomes: DataFrame) -> DataFrame:
+    """After a lost checkpoint, ingest notes the same snapshots again; they count once."""
     claims = feed.published(spark).read().select(*DOCUMENT_KEY, "polled_at")
     entries = _stacked(
-        feed.intake(spark).read(),
-        feed.quarantine(spark).read().selectExpr("polled_at", "1L AS rejected"),
+        feed.intake(spark).read().distinct(),
+        feed.quarantine(spark).read().distinct().selectExpr("polled_at", "1L AS rejected"),
         claims.selectExpr("polled_at", "1L AS claimed"),
         outcomes.join(claims, list(DOCUMENT_KEY), "left"),
     )
