@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.llm.arrays import Ragged
@@ -24,6 +24,7 @@ from signalbox.llm.segments import Similarity, candidate_matrix, intersection_si
 from signalbox.llm.tables import attach, checkpoint, id_and_text, read_corpus_table
 from signalbox.llm.tasks import Batches, Columns, map_batches, weighed_slices, whole_groups
 from signalbox.operators.lookup import salted_join
+from signalbox.operators.running import sum_before
 
 BLOCK_BYTES = 512 * 1024
 # A document counts as at least this long, which also bounds the rows of a block.
@@ -124,7 +125,6 @@ def _lined_up(rows: DataFrame, *order: str) -> DataFrame:
 
 def _place_in_blocks(entries: DataFrame, known: DataFrame) -> DataFrame:
     """``(node, component, block)``, such that a large component has blocks to itself."""
-    order = ("family", "component", "node")
     nodes = (
         entries.select("node", "family", "weight")
         .unionByName(known, allowMissingColumns=True)
@@ -135,10 +135,10 @@ def _place_in_blocks(entries: DataFrame, known: DataFrame) -> DataFrame:
             F.coalesce(F.min("component"), "node").alias("component"),
         )
     )
-    parts = checkpoint(nodes.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
-    filled = F.sum("weight").over(Window.partitionBy("part").orderBy(*order))
-    block = F.shiftleft(F.col("part").cast("long"), 32) + F.floor(filled / BLOCK_BYTES)
-    return parts.select("node", "component", block.alias("block"))
+    levels = {"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    lined_up = checkpoint(_lined_up(nodes, "family", "component", "node").withColumns(levels))
+    filled = sum_before(lined_up, [], list(levels), "weight", "filled")
+    return checkpoint(filled.selectExpr("node", "component", f"filled div {BLOCK_BYTES} AS block"))
 
 
 def _block_partners(placed: DataFrame) -> DataFrame:
