@@ -81,7 +81,10 @@ def group_records(
         by_share = shares.repartition("bucket", "share")
         by_share = by_share.sortWithinPartitions("bucket", "share", "pack")
         packs = map_batches(by_share, partial(relay, bucket_bits=next_bits), _PACKS)
-    return map_batches(_grouped(packs, "bucket"), receive, schema)
+    # Buckets are equally full, so dealing them out in turn is more even than hashing them.
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 << bits)
+    dealt = packs.repartitionById(tasks, F.pmod("bucket", tasks).cast("int"))
+    return map_batches(dealt.sortWithinPartitions("bucket"), receive, schema)
 
 
 def sorted_records(record: np.dtype, key: np.ndarray, **fields: np.ndarray) -> np.ndarray:
@@ -93,10 +96,6 @@ def sorted_records(record: np.dtype, key: np.ndarray, **fields: np.ndarray) -> n
     return records
 
 
-def _grouped(packs: DataFrame, *keys: str) -> DataFrame:
-    return packs.repartition(*keys).sortWithinPartitions(*keys)
-
-
 def _pack_records(records: np.ndarray, bits: int) -> Columns:
     """A pack holds byte 0 of all its records, then byte 1, and so on, which compresses well."""
     buckets = (records["key"] >> (64 - bits)).view(np.int64)
