@@ -32,7 +32,8 @@ _OWN_BAND, _LOWER_BAND, _ALREADY_COUNTED = range(3)
 _USE = np.dtype([("key", "<u8"), ("chunk", "<i8"), ("least_node", "<i8"), ("counts", "<u4", 4)])
 _LIST_SIZES = "chunk long, key long, subsets long, deletions long, least_node long"
 _ENTRIES = (
-    "node long, text binary, family long, family_size long, probes array<long>, listed array<long>"
+    "node long, text binary, family long, crowd long, crowd_size long, "
+    "probes array<long>, listed array<long>"
 )
 
 
@@ -94,7 +95,7 @@ def build_index(
 
     An entry names the lists on which the document stands and those that it ``probes``. Of two
     linked documents, the larger always probes a list of the other. ``family`` is the least node on
-    most of its lists: a hint that places likely partners side by side.
+    most of its lists, and ``crowd`` its longest list: hints that place likely partners together.
     """
     suspects = checkpoint(
         census.groupBy("doc_id")
@@ -205,9 +206,11 @@ def _entries(chunk: pa.Table, sizes: pa.Table, rule: Similarity) -> Columns:
     )
     votes = (at_whole >= 0) & (np.bincount(segment, minlength=len(whole)) > 0)
     family = _most_frequent(rows[votes], least_node[at_whole[votes]], nodes)
-    family_size = np.zeros(len(nodes), np.int64)
-    np.maximum.at(family_size, rows[votes], subsets[at_whole[votes]])
-    return nodes, chunk["text"].combine_chunks(), family, family_size, probes, listed
+    members, (crowd, crowd_size) = votes * subsets[at_whole], np.zeros((2, len(nodes)), np.int64)
+    np.maximum.at(crowd_size, rows, members)
+    longest = members == crowd_size[rows]
+    crowd[rows[longest]] = whole[longest]
+    return nodes, chunk["text"].combine_chunks(), family, crowd, crowd_size, probes, listed
 
 
 def _most_frequent(rows: np.ndarray, values: np.ndarray, defaults: np.ndarray) -> np.ndarray:

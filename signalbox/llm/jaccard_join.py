@@ -29,6 +29,7 @@ from signalbox.operators.running import sum_before
 BLOCK_BYTES = 512 * 1024
 # A document counts as at least this long, which also bounds the rows of a block.
 _LEAST_WEIGHT = 1024
+_DELEGATES = 16
 
 
 def jaccard_groups(
@@ -60,7 +61,7 @@ def jaccard_groups(
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)).cast("long")
     entries = build_index(texts, census, nodes, rule).withColumn("weight", weight)
     nearby = connected_components(_links_within_blocks(entries, rule))
-    remote = _links_between_blocks(entries, nearby, rule)
+    remote = checkpoint(_links_between_blocks(entries, nearby, rule))
     components = connected_components(nearby.union(remote).union(copies.select("doc_id", "node")))
     return rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
@@ -84,11 +85,19 @@ def _links_within_blocks(entries: DataFrame, rule: Similarity) -> DataFrame:
     """Line families up and cut them into blocks.
 
     A family that fills several blocks is lined up twice, in unrelated orders, so that the links
-    found in its blocks interlock.
+    found in its blocks interlock. A few delegates of each long list meet a third time, in case one
+    group has split into several families. Whatever this misses is found in the next step.
     """
-    is_large = F.col("family_size") * F.col("weight") > BLOCK_BYTES // 8
-    dealt = entries.withColumn("deal", F.explode(F.sequence(F.lit(0), is_large.cast("int"))))
-    dealt = dealt.withColumns({"draw": F.xxhash64("node", "deal"), "component": F.col("node")})
+    is_large = F.col("crowd_size") * F.col("weight") > BLOCK_BYTES // 8
+    is_delegate = is_large & (F.pmod(F.xxhash64("node"), F.col("crowd_size") + 1) < _DELEGATES)
+    deals = F.sequence(F.lit(0), is_large.cast("int") + is_delegate.cast("int"))
+    dealt = entries.withColumn("deal", F.explode(deals)).withColumns(
+        {
+            "family": F.expr("if(deal < 2, family, crowd)"),
+            "draw": F.xxhash64("node", "deal"),
+            "component": F.col("node"),
+        }
+    )
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for block in weighed_slices(batches, lambda rows: rows["weight"].to_numpy(), BLOCK_BYTES):

@@ -76,6 +76,24 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent, block_byte
     assert bag(found) == brute_force(rows, width, percent)
 
 
+def test_a_large_group_of_near_copies_is_linked_without_pairing_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 2**15)
+    chance, paired, block_partners = random.Random(0), [], jaccard_join._block_partners
+    original = prose(chance, 150)
+    rows = [(n, edited(chance, original, 1)) for n in range(3000)]
+
+    def watched(placed):
+        paired.append(block_partners(placed))
+        return paired[-1]
+
+    monkeypatch.setattr(jaccard_join, "_block_partners", watched)
+
+    found = jaccard_groups(documents(spark, rows))
+
+    assert bag(found.select("component_id")) == {(0,): 3000}
+    assert paired[0].count() == 0
+
+
 def test_a_tie_at_the_threshold_links_and_the_least_id_stays(spark):
     words = [f"w{n}" for n in range(23)]
     rows = [
