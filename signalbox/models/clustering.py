@@ -131,7 +131,8 @@ def read_mllib_kmeans(path: str) -> KMeansModel:
 
 def load_centres(spark: SparkSession, folder: str) -> Centres:
     """The centres in a folder's table ``saved_centres``, by cluster id."""
-    rows = collect_small(read_table(spark, folder, "saved_centres"), "centres")
+    edition = Folder(spark, folder).current_edition()
+    rows = collect_small(read_table(spark, edition, "saved_centres"), "centres")
     return {cluster_id: tuple(centre) for cluster_id, *centre in sorted(rows)}
 
 

@@ -25,6 +25,10 @@ class _Part(NamedTuple):
         return f"revisions={self.first}-{self.last}-{self.generation}"
 
 
+def _are_due_for_a_merge(parts: list[_Part]) -> bool:
+    return len(parts) >= FAN_IN and parts[-FAN_IN].generation <= parts[-1].generation
+
+
 class RevisionTable:
     """Each batch adds one Parquet folder of revisions, and ``resolve`` reduces them on reading.
 
@@ -70,8 +74,9 @@ class RevisionTable:
                 return
             number = batch.number
         parts.append(self._write(revisions, _Part(number, number, 0)))
-        while len(parts) >= FAN_IN and parts[-FAN_IN].generation <= parts[-1].generation:
+        if _are_due_for_a_merge(parts):
             self._remove_own_parts(keep=parts)
+        while _are_due_for_a_merge(parts):
             parts[-FAN_IN:] = [self._merge(parts[-FAN_IN:])]
 
     def _claim(self, query_id: str) -> None:
@@ -82,8 +87,10 @@ class RevisionTable:
             raise ValueError(f"{self.folder.path} was built from another checkpoint")
 
     def _live_parts(self) -> list[_Part]:
-        names = (path.rpartition("=")[2] for path in self.folder.paths("revisions=*"))
-        parts = [_Part(*map(int, name.split("-"))) for name in names]
+        names = [path.rpartition("/")[2].partition("=") for path in self.folder.paths("[^_.]*")]
+        if any(kind != "revisions" for kind, _, _ in names):
+            raise FileExistsError(f"{self.folder.path} holds another kind of table")
+        parts = [_Part(*map(int, numbers.split("-"))) for _, _, numbers in names]
         live: list[_Part] = []
         for part in sorted(parts, key=lambda part: (part.first, -part.last)):
             if not live or part.first > live[-1].last:

@@ -62,7 +62,15 @@ def test_parts_are_merged_and_only_the_writers_own_are_removed(
     assert_rows(table.read(), [("a", 8)])
     assert len(table.read().inputFiles()) == 1
     left = {folder.name.removeprefix("revisions=") for folder in tmp_path.iterdir()}
-    assert left == {"0-0-0", "0-3-2", "4-7-2", "0-7-3"}
+    just_replaced = {"0-3-2", "4-5-1", "6-6-0", "7-7-0", "6-7-1", "4-7-2"}
+    assert left == {"0-7-3", "0-0-0", *just_replaced}
+
+
+def test_a_folder_with_another_table_is_not_revised(open_table, rows, tmp_path):
+    rows(("a", 1)).write.parquet(str(tmp_path), mode="append")
+
+    with pytest.raises(FileExistsError, match="another kind of table"):
+        open_table().add(rows(("a", 10)))
 
 
 @pytest.mark.parametrize("step", [(Folder, "rename"), (RevisionTable, "_merge")])
