@@ -2,7 +2,8 @@
 
 Equal vectors are first reduced to one. Each hash table then puts a vector in the bucket named by
 the signs of a few projections, and cosines are computed only within buckets. A link is counted in
-the first table where its two vectors meet, so links never have to be listed.
+the first table where its two vectors meet, so links never have to be listed. Only the signs
+go to every table; a vector follows where they show that it may have a link.
 
 A crowded bucket is cut into blocks, which are compared two at a time. Most crowds are a tight
 cluster: vectors within half the threshold angle of its centre all link, by the triangle
@@ -10,19 +11,17 @@ inequality, and are counted as a clique instead of being compared.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalbox.llm.arrays import Ragged, offsets_of
-from signalbox.llm.components import connected_components, least_reachable
+from signalbox.llm.components import connected_components
+from signalbox.llm.sign_hashing import NO_CLIQUE, SignHashing, unit_vectors
 from signalbox.llm.tables import checkpoint, read_corpus_table
-from signalbox.llm.tasks import Batches, Columns, map_batches, ship_package, whole_groups
+from signalbox.llm.tasks import Columns, map_batches, ship_package, whole_groups
 from signalbox.operators.lookup import Lookup, salted_join
 
 # Signatures get as many bits as it takes to bring the mean bucket down to this size.
@@ -31,10 +30,7 @@ BLOCK_VECTORS = 1024
 # The most crowded buckets that are tried as cliques. The others are still compared in full.
 MAX_CLIQUES = 64
 
-# A bucket's key holds the table above this bit, and the signs below.
-_TABLE_SHIFT = 48
 _ANGLE_MARGIN = 1e-6
-_NO_CLIQUE = -1
 _FINDINGS = "vector_no long, n_links long, node long, partner long"
 
 
@@ -67,7 +63,8 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         .withColumn("vector_no", F.monotonically_increasing_id())
     )
-    hashing = _SignHashing.sized_for(distinct.count(), threshold, miss_rate, seed)
+    bits = max((distinct.count() // MEAN_BUCKET).bit_length(), 1)
+    hashing = SignHashing.with_bits(bits, threshold, miss_rate, seed)
     signed = _sign(distinct.drop("identity"), hashing)
     findings = checkpoint(_compare_in_buckets(signed, hashing).union(_clique_findings(signed)))
     components = connected_components(findings.where("node != partner").select("node", "partner"))
@@ -105,85 +102,22 @@ def _identified(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.withColumn("identity", F.when(usable, identity))
 
 
-@dataclass(frozen=True)
-class _SignHashing:
-    threshold: float
-    bits: int
-    tables: int
-    seed: int
-
-    @classmethod
-    def sized_for(cls, count: int, threshold: float, miss_rate: float, seed: int) -> "_SignHashing":
-        bits = max((count // MEAN_BUCKET).bit_length(), 1)
-        meet = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(threshold, bits, math.ceil(math.log(miss_rate) / math.log1p(-meet)), seed)
-
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table.
-
-        Whole numbers keep the projections exact, so every task finds the same signs.
-        """
-        planes = _hyperplanes(units.shape[1], self.tables * self.bits, self.seed)
-        signs = (np.rint(units * 2**24) @ planes > 0).reshape(len(units), self.tables, self.bits)
-        return signs @ (1 << np.arange(self.bits)) | np.arange(self.tables) << _TABLE_SHIFT
-
-    def compare(self, tile: pa.RecordBatch) -> Columns:
-        """Each vector's links within one block, or across two, and one partner for them all."""
-        [(_, units)] = _unit_vectors(tile["vector"])
-        blocks, cliques, copies, nodes = (
-            tile[name].to_numpy() for name in ("block", "clique", "copies", "node")
-        )
-        left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-        first, second = np.nonzero(units[left] @ units[right].T >= self.threshold)
-        first, second = left[first], right[second]
-        new = (blocks[first] != blocks[second]) | (first < second)
-        new &= (cliques[first] != cliques[second]) | (cliques[first] == _NO_CLIQUE)
-        first, second = first[new], second[new]
-        if len(first):
-            for earlier in self.keys(units).T[: tile["key"][0].as_py() >> _TABLE_SHIFT]:
-                new = earlier[first] != earlier[second]
-                first, second = first[new], second[new]
-
-        n_links = np.zeros(len(tile), np.int64)
-        np.add.at(n_links, first, copies[second])
-        np.add.at(n_links, second, copies[first])
-        linked = np.flatnonzero(n_links)
-        partners = nodes[least_reachable(len(tile), first, second)[linked]]
-        return tile["vector_no"].take(linked), n_links[linked], nodes[linked], partners
-
-
-@lru_cache(maxsize=4)
-def _hyperplanes(length: int, count: int, seed: int) -> np.ndarray:
-    return np.rint(np.random.default_rng([seed, length]).normal(size=(length, count)) * 2**12)
-
-
-def _unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs: the rows that have it, and their directions."""
-    vectors = Ragged.of_lists(column)
-    for length in np.unique(vectors.lengths):
-        rows = np.flatnonzero(vectors.lengths == length)
-        matrix = vectors.take(rows).values.reshape(-1, length).astype(np.float64)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _sign(distinct: DataFrame, hashing: _SignHashing) -> DataFrame:
-    """Add each vector's ``length``, its bucket ``keys`` and its ``clique``."""
-
-    def bucket_keys(column: pa.Array) -> pa.Array:
-        keys = np.empty((len(column), hashing.tables), np.int64)
-        for rows, units in _unit_vectors(column):
-            keys[rows] = hashing.keys(units)
-        return Ragged(keys.ravel(), offsets_of([hashing.tables] * len(keys))).to_lists()
-
-    keys = F.arrow_udf(bucket_keys, "array<long>").asNondeterministic()
-    signed = distinct.withColumns({"length": F.size("vector"), "keys": keys("vector")})
+def _sign(distinct: DataFrame, hashing: SignHashing) -> DataFrame:
+    """Add each vector's ``length``, ``signs``, bucket ``keys`` and ``clique``."""
+
+    def sign(vectors: pa.Array) -> pa.Array:
+        return hashing.sign(vectors)
+
+    hashed = F.arrow_udf(sign, "signs binary, keys array<long>").asNondeterministic()("vector")
+    signed = distinct.withColumn("hashed", hashed).selectExpr(
+        *distinct.columns, "size(vector) AS length", "hashed.*"
+    )
     centres = _centres_of_crowds(signed)
     least_cosine = math.cos(max(math.acos(hashing.threshold) / 2 - _ANGLE_MARGIN, 0))
 
     def first_clique(column: pa.Array) -> pa.Array:
-        cliques = np.full(len(column), _NO_CLIQUE)
-        for rows, units in _unit_vectors(column):
+        cliques = np.full(len(column), NO_CLIQUE)
+        for rows, units in unit_vectors(column):
             for number, centre in reversed(list(enumerate(centres))):
                 if len(centre) == units.shape[1]:
                     cliques[rows[units @ centre > least_cosine]] = number
@@ -210,32 +144,39 @@ def _centres_of_crowds(signed: DataFrame) -> list[np.ndarray]:
     return [centre / np.linalg.norm(centre) for centre in centres if np.linalg.norm(centre) > 1e-9]
 
 
-def _compare_in_buckets(signed: DataFrame, hashing: _SignHashing) -> DataFrame:
-    """Send each vector to one tile per block of its bucket, leaving out those of its own clique."""
-    members = signed.withColumn("key", F.explode("keys")).drop("keys")
+def _compare_in_buckets(signed: DataFrame, hashing: SignHashing) -> DataFrame:
+    """Screen every tile by signs, and send vectors only where they have a candidate."""
+    tiles = _tiles(signed.withColumn("key", F.explode("keys")).drop("keys", "vector"))
+    screened = _for_each_tile(tiles, hashing.screen, tiles.schema.toNullable().toDDL())
+    with_vectors = screened.join(signed.select("vector_no", "vector"), "vector_no")
+    return _for_each_tile(with_vectors, hashing.verify, _FINDINGS)
+
+
+def _for_each_tile(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    tile = "length", "key", "low", "high"
+    by_tile = rows.repartition(*tile).sortWithinPartitions(*tile, "node", "vector_no")
+    return map_batches(by_tile, lambda batches: map(work, whole_groups(batches, *tile)), schema)
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Put each member in one tile per block of its bucket, leaving out those of its own clique."""
     layout = Lookup.measure(checkpoint(_layout_of_crowds(members)))
     placed = layout.join(members, ["length", "key", "clique"]).fillna(
         {"first_block": 0, "blocks": 1, "all_blocks": 1}
     )
-    skipped = f"if(clique = {_NO_CLIQUE} OR all_blocks = 1, 0, blocks)"
-    tiles = (
+    skipped = f"if(clique = {NO_CLIQUE} OR all_blocks = 1, 0, blocks)"
+    return (
         placed.where(f"all_blocks > {skipped}")
         .withColumn("step", F.expr(f"explode(sequence({skipped}, all_blocks - 1))"))
         .withColumn("block", F.expr("first_block + pmod(xxhash64(vector_no), blocks)"))
         .withColumn("other", F.expr("(first_block + step) % all_blocks"))
         .selectExpr(
             *("length", "key", "least(block, other) AS low", "greatest(block, other) AS high"),
-            *("block", "clique", "copies", "node", "vector_no", "vector"),
+            *("block", "clique", "copies", "node", "vector_no", "signs"),
         )
     )
-    tile = "length", "key", "low", "high"
-
-    def compare(batches: Batches) -> Iterator[Columns]:
-        return map(hashing.compare, whole_groups(batches, *tile))
-
-    return map_batches(
-        tiles.repartition(*tile).sortWithinPartitions(*tile, "node"), compare, _FINDINGS
-    )
 
 
 def _layout_of_crowds(members: DataFrame) -> DataFrame:
@@ -253,7 +194,7 @@ def _layout_of_crowds(members: DataFrame) -> DataFrame:
 
 
 def _clique_findings(signed: DataFrame) -> DataFrame:
-    members = signed.where(F.col("clique") != _NO_CLIQUE)
+    members = signed.where(F.col("clique") != NO_CLIQUE)
     cliques = members.groupBy("clique").agg(
         F.sum("copies").alias("size"), F.min("node").alias("least")
     )
