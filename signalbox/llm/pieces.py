@@ -4,7 +4,7 @@ Ids and offsets are binary columns of little-endian unsigned 32-bit integers, wh
 code maps them into memory. ``unpack_integers`` turns either into an array column.
 """
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from signalbox.llm.arrays import Ragged, offsets_of
 from signalbox.llm.normaliser import Aligned, continues_character
 from signalbox.llm.piece_model import load_piece_model
 from signalbox.llm.tables import id_and_text, read_corpus_table
-from signalbox.llm.tasks import Columns, map_slices, text_function
+from signalbox.llm.tasks import Batches, Columns, map_batches, text_function, text_slices
 from signalbox.llm.tokenizer_files import read_tokenizer, tokenizer_path
 from signalbox.llm.word_cache import WordCache
 from signalbox.llm.words import SPACE, Words
@@ -48,15 +48,16 @@ def encode_pieces(
     if with_ends and min(processor.bos_id(), processor.eos_id()) < 0:
         raise ValueError(f"{model_path} has no begin or end id")
 
-    def encode(part: pa.RecordBatch) -> Columns:
-        codec = _codec(content)
-        ids, offsets = codec.encode(Ragged.of_binary(part["text"]), with_ends)
-        decoded = [codec.decode(ids)] if with_decoded else []
-        return part["doc_id"], ids.lengths, ids.to_binary(), offsets.to_binary(), *decoded
+    def encode(batches: Batches) -> Iterator[Columns]:
+        codec = _Codec(content)
+        for part in text_slices(batches):
+            ids, offsets = codec.encode(Ragged.of_binary(part["text"]), with_ends)
+            decoded = [codec.decode(ids)] if with_decoded else []
+            yield part["doc_id"], ids.lengths, ids.to_binary(), offsets.to_binary(), *decoded
 
     texts = id_and_text(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id long, n_tokens long, ids binary, offsets binary"
-    return map_slices(texts, encode, f"{schema}, decoded string" if with_decoded else schema)
+    return map_batches(texts, encode, f"{schema}, decoded string" if with_decoded else schema)
 
 
 def decode_pieces(ids: ColumnOrName, model_path: str) -> Column:
@@ -64,7 +65,7 @@ def decode_pieces(ids: ColumnOrName, model_path: str) -> Column:
     content = read_tokenizer(model_path)
 
     def decode(packed: pa.Array) -> pa.Array:
-        return _codec(content).decode(Ragged.of_binary(packed, "<i4"))
+        return _Codec(content).decode(Ragged.of_binary(packed, "<i4"))
 
     return text_function(SparkSession.active(), decode, "string")(ids)
 
@@ -90,6 +91,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Codec:
+    """Lives as long as a task, so that its cache does not weigh on the worker's next job."""
+
     def __init__(self, content: bytes):
         self._model = model = load_piece_model(content)
         self._cache = WordCache(lambda words: Ragged.of_rows(model.segment(words), np.int32))
@@ -120,11 +123,6 @@ class _Codec:
         return pa.array([decode(row) if len(row) else "" for row in ids], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _codec(content: bytes) -> _Codec:
-    return _Codec(content)
-
-
 def _words_with_their_spaces(texts: Ragged) -> Words:
     """Cut before each run of spaces, which no piece reaches across."""
     is_space = texts.values == SPACE

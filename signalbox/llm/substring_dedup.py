@@ -151,8 +151,9 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
         _excerpt_sources,
         "source long, source_start long, source_end long, original binary",
     )
+    # A broadcast would fuse two Python steps into one stage, doubling each executor's workers.
     return map_slices(
-        excerpts.join(originals, origin),
+        excerpts.join(originals.hint("merge"), origin),
         anchors.extend,
         "doc_id long, digest long, start long, end long",
     )

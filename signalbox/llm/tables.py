@@ -11,6 +11,11 @@ from signalbox.sources.tables import table_path
 from signalbox.workspace import materialise
 
 _BROADCAST_BYTES = 16 * 1024 * 1024
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on slices anyway; a larger batch is only held twice, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,27 +40,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     Nothing reads those shuffles again, so a job needs disk for its largest phase only.
     """
-    with _setting(
-        rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True
-    ):
+    with _settings(rows.sparkSession, _PHASE_SETTINGS):
         return materialise(rows.select("*"))
 
 
 def checkpoint_by(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint ``rows`` partitioned and sorted by ``key``, so no join on it moves them again."""
     # An adaptive plan does not tell the checkpoint how its result is partitioned.
-    with _setting(rows.sparkSession, "spark.sql.adaptive.enabled", False):
+    with _settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         return checkpoint(rows.repartition(key).sortWithinPartitions(key))
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: bool) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def attach(wide: DataFrame, notes: DataFrame, on: Sequence[str], how: str) -> DataFrame:

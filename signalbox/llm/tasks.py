@@ -65,7 +65,7 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to the Arrow batches of each partition."""
+    """Apply ``work`` to the Arrow batches of each partition, leaving the idle worker small."""
     ship_package(rows.sparkSession)
     result = arrow_schema(schema)
 
@@ -73,6 +73,7 @@ def map_batches(
         for columns in work(batches):
             if len(columns[0]):
                 yield as_batch(columns, result)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
