@@ -118,21 +118,15 @@ class Mix:
         sizes = {_sources_of(pattern): size for pattern, size in inventory.pattern_sizes.items()}
         flows = route(sizes, {source: round(size) for source, size in targets.items()}, max_epochs)
         routed = {source: sum(shares.values()) for source, shares in flows.items()}
-        return cls(
-            inventory, targets, routed, Lookup.measure(checkpoint(_cutoffs(inventory, flows)))
-        )
+        cutoffs = Lookup.measure(checkpoint(_cutoffs(inventory, flows)))
+        return cls(inventory, targets, routed, cutoffs)
 
     def sources(self) -> DataFrame:
         """``(source, source_size, target, routed)`` for every source."""
         sizes = self.inventory.source_sizes
-        return small_table(
-            self.inventory.docs.sparkSession,
-            [
-                (source, size, self.targets[source], self.routed[source])
-                for source, size in sizes.items()
-            ],
-            "source string, source_size long, target double, routed long",
-        )
+        rows = [(name, sizes[name], self.targets[name], self.routed[name]) for name in sizes]
+        schema = "source string, source_size long, target double, routed long"
+        return small_table(self.inventory.docs.sparkSession, rows, schema)
 
     def selection(self) -> DataFrame:
         """``(doc_id, sources, size, drawn_for, taken)``; ``drawn_for`` has one source per copy."""

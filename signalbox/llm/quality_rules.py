@@ -2,8 +2,8 @@
 
 Fixed base rules reject fragments and looping text. Each further rule compares one ratio with a
 cutoff, which is chosen for each stratum on labelled documents. For every possible cutoff, an exact
-binomial bound limits the share of good documents that it rejects. The bounds are corrected so that
-they all hold at once, and so any choice among them is covered too.
+binomial bound limits the share of good documents that it rejects. A Bonferroni correction over
+all strata, rules and cutoffs makes the bounds hold at once, so any choice among them is covered.
 """
 
 from collections.abc import Sequence
@@ -88,11 +88,8 @@ def calibrate(
     gain = F.col("bad_rejected") - control.rejection_cost * F.col("good_rejected")
     within_limit = F.col("good_rejected") < control.false_rejection * F.col("good")
     promising = trials.where((gain > 0) & within_limit).withColumn("gain", gain)
-    bounded = checkpoint(
-        promising.withColumn(
-            "bound", binomial_upper_bound(F.col("good_rejected"), F.col("good"), level)
-        )
-    )
+    bound = binomial_upper_bound(F.col("good_rejected"), F.col("good"), level)
+    bounded = checkpoint(promising.withColumn("bound", bound))
     best_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("gain"), F.desc("cutoff"))
     most_useful_first = Window.partitionBy("stratum").orderBy(F.desc("gain"), "rule")
     return (

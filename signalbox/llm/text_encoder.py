@@ -38,9 +38,8 @@ def load_encoder(content: bytes) -> Callable[[pa.Array], Ragged]:
 
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe, by_word = pa.array([_PROBE, *specials]), _WordEncoder(tokenizer).encode
-    return by_word if np.array_equal(
-        by_word(probe).values, whole_texts(probe).values
-    ) else whole_texts
+    agrees = np.array_equal(by_word(probe).values, whole_texts(probe).values)
+    return by_word if agrees else whole_texts
 
 
 class _WordEncoder:

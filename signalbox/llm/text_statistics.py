@@ -23,18 +23,16 @@ def text_statistics(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
     lines = F.filter(F.split(text, r"\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    duplicates = let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
     def measure(words: Column) -> Column:
+        can_repeat = F.size(words) > REPEAT_WINDOW
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": let(
-                lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
-            ),
-            "n_repeat_words": F.when(
-                F.size(words) > REPEAT_WINDOW, _repeat_words(words)
-            ).otherwise(0),
+            "n_dup_lines": duplicates,
+            "n_repeat_words": F.when(can_repeat, _repeat_words(words)).otherwise(0),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
