@@ -218,8 +218,8 @@ def _store_regions(spark: SparkSession, args: Arguments) -> None:
 def _refill(spark: SparkSession, args: Arguments) -> None:
     """Fill the gaps of a keyed index from a folder of old snapshots."""
     regions = region_lookup(read_region_map(spark, args.regions))
-    model = ModelStore(spark, args.models).load()
-    refill_index(read_snapshots(spark, args.landing), regions, model, args.index)
+    lines, model = read_snapshots(spark, args.landing), ModelStore(spark, args.models).load()
+    refill_index(lines, regions, model, args.index, args.zone, args.unmapped_region)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -351,7 +351,7 @@ def build_parser() -> Parser:
 
     command("store-history", _store_history, _history_options, _output_option)
     command("store-regions", _store_regions, _region_option, _output_option)
-    command("refill", _refill, _landing_options, _model_option, _index_option)
+    command("refill", _refill, _snapshot_options, _model_option, _index_option)
     audit_options = _snapshot_options, _topic_options, _checkpoint_option, _model_option
     command("audit", _audit, *audit_options, _data_option, _result_options)
 
@@ -374,13 +374,9 @@ def _region_option(parser: Parser) -> None:
     parser.add_argument("--regions", required=True, help="JSON object from stations to regions")
 
 
-def _landing_options(parser: Parser) -> None:
+def _snapshot_options(parser: Parser) -> None:
     parser.add_argument("--landing", required=True, help="folder of CSV snapshots")
     _region_option(parser)
-
-
-def _snapshot_options(parser: Parser) -> None:
-    _landing_options(parser)
     parser.add_argument("--zone", default=FEED_ZONE, help=f"such as {RAILWAY_ZONE} (%(default)s)")
     parser.add_argument("--unmapped-region", default=UNKNOWN_REGION, help="(%(default)s)")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.catalog import query
+from signalbox.functions.times import FEED_ZONE
 from signalbox.models.linear import DelayModel, linear_prediction, predict_delay
 from signalbox.models.store import ModelStore
 from signalbox.operators.dedupe import first_seen
@@ -15,7 +16,7 @@ from signalbox.operators.history import LABEL_FIELDS, predictable_rows, training
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.messages import typed_for_scoring
 from signalbox.operators.regions import region_lookup
-from signalbox.schemas import DOCUMENT_KEYS
+from signalbox.schemas import DOCUMENT_KEYS, UNKNOWN_REGION
 from signalbox.sources.indexes import keyed_table, upserter
 from signalbox.sources.tables import read_table, store_table, with_rows
 from signalbox.workspace import concurrently, materialise, output_folder
@@ -33,13 +34,22 @@ def store_predictions(history: DataFrame, model: DelayModel, path: str) -> DataF
     return stored.selectExpr("row_id", f"{model.model_id}L AS model_id", "* EXCEPT (row_id)")
 
 
-def refill_index(lines: DataFrame, regions: Lookup, model: DelayModel, index: str) -> None:
+def refill_index(
+    lines: DataFrame,
+    regions: Lookup,
+    model: DelayModel,
+    index: str,
+    zone: str = FEED_ZONE,
+    unmapped_region: str = UNKNOWN_REGION,
+) -> None:
     """Give a keyed index the documents that daily ingest and scoring would make of a feed.
 
     They count as older than any message, so they only fill gaps and never replace a live document.
+    Ids depend on the departure time, so ``zone`` must be the one that ingest used.
     """
     valid = valid_lines(lines).drop("measures", "variations")
-    runs = typed_for_scoring(to_events(first_seen(valid, RUN_KEY, FEED_ORDER), regions))
+    firsts = first_seen(valid, RUN_KEY, FEED_ORDER)
+    runs = typed_for_scoring(to_events(firsts, regions, zone, unmapped_region))
     offset = F.lit(_BEFORE_ANY_MESSAGE).alias("msg_offset")
     upserter(lines.sparkSession, index)(predict_delay(runs, model).select(offset, *DOCUMENT_KEYS))
 

@@ -59,10 +59,8 @@ def backfill(
     _replace_rejects(rejects, lines, quarantine)
 
     def earliest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        both = stored.withColumn("stale", F.lit(True)).unionByName(
-            fresh.withColumn("stale", F.lit(False))
-        )
-        return first_seen(both, RUN_KEY, [*FEED_ORDER, "stale"])
+        old, new = stored.withColumn("stale", F.lit(True)), fresh.withColumn("stale", F.lit(False))
+        return first_seen(old.unionByName(new), RUN_KEY, [*FEED_ORDER, "stale"])
 
     events = to_events(firsts, regions, zone, unmapped_region)
     ledger = DayTable(spark, f"{target}/_ledger/runs", events.schema)

@@ -118,14 +118,11 @@ def hold_trials(
             serving_rmse = day.incumbent_rmse if serving is baseline.incumbent else by_sums
             errors = serving_rmse, today.rmse(intercept, weights)
             promoted = rule.favours(today.row_count, *errors)
-            sizes = today.row_count, seen.row_count
-            trials.append(
-                (day.log_day, *sizes, serving.model_id, *errors, promoted, intercept, weights)
-            )
+            trial = day.log_day, today.row_count, seen.row_count, serving.model_id
+            trials.append((*trial, *errors, promoted, intercept, weights))
             if promoted:
-                serving = DelayModel(
-                    intercept, weights, baseline.dictionaries, serving.model_id + 1
-                )
+                next_id = serving.model_id + 1
+                serving = DelayModel(intercept, weights, baseline.dictionaries, next_id)
         seen += today
     return trials
 

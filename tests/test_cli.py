@@ -105,6 +105,10 @@ def test_stages_run_as_separate_commands(spark, signalbox, tmp_path):
         "score --once --mode upsert --source @topic --models @models --index @index"
         " --checkpoint @score"
     )
+    signalbox(
+        "refill --zone Europe/Rome --landing @landing --regions @regions.json --models @models"
+        " --index @index"
+    )
     signalbox("watch dead-letters --once --source @topic --output @dead --checkpoint @watch")
 
     assert len(messages_in(tmp_path / "topic")) == 8
