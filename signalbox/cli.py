@@ -29,9 +29,12 @@ from signalbox.plans.text_search import TermIndex
 from signalbox.plans.training import release_model, train_with_holdout
 from signalbox.schemas import TABLE_SCHEMAS, UNKNOWN_REGION
 from signalbox.session import build_session
+from signalbox.sources.appended import TARGET_FILE_BYTES
 from signalbox.sources.history_csv import read_history, read_history_inferred
-from signalbox.sources.indexes import read_index
+from signalbox.sources.indexes import appended_index, read_index
 from signalbox.sources.region_map import read_region_map
+from signalbox.sources.revisions import RevisionTable
+from signalbox.sources.search_index import INDEX_SCHEME
 from signalbox.sources.snapshots import read_snapshots, stream_feed_lines
 from signalbox.sources.tables import (
     BATCH_BYTES_SETTING,
@@ -222,6 +225,17 @@ def _refill(spark: SparkSession, args: Arguments) -> None:
     refill_index(lines, regions, model, args.index, args.zone, args.unmapped_region)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of an index that scoring appends to, also while it runs."""
+    if args.index.startswith(INDEX_SCHEME) or RevisionTable.lies_at(spark, args.index):
+        raise SystemExit(f"signalbox compact: {args.index} merges its own files")
+    index = appended_index(spark, args.index)
+    _deliver(index.compact(args.file_bytes).orderBy("service_day"), args)
+    if args.list_replaced:
+        for path in index.leftovers():
+            print(path)
+
+
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Run every stage on what has landed, and account for each line of the feed."""
     topic, model = open_topic(args.topic), ModelStore(spark, args.models).load()
@@ -355,6 +369,11 @@ def build_parser() -> Parser:
     audit_options = _snapshot_options, _topic_options, _checkpoint_option, _model_option
     command("audit", _audit, *audit_options, _data_option, _result_options)
 
+    add = command("compact", _compact, _result_options)
+    add("--index", required=True, help="folder of the Parquet table")
+    add("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size to aim at (%(default)s)")
+    add("--list-replaced", action="store_true", help="print the files that are no longer read")
+
     add = command("run-state", _run_state, _result_options)
     add("table", help="the output folder of 'watch run-state'")
 

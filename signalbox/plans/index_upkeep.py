@@ -1,4 +1,4 @@
-"""Cleaning, repairing, checking and summarising the index."""
+"""Cleaning, compacting, repairing, checking and summarising the index."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from signalbox.operators.history import dated_rows
 from signalbox.operators.lookup import Lookup
 from signalbox.operators.project import drop_blank
 from signalbox.operators.regions import add_region, region_lookup
+from signalbox.sources.appended import TARGET_FILE_BYTES, AppendedTable
 from signalbox.sources.day_table import DayTable
 from signalbox.sources.files import Folder
 from signalbox.sources.tables import read_table, store_table
@@ -35,6 +36,19 @@ def remove_copies(documents: DataFrame, folder: str) -> DataFrame:
     return kept
 
 
+def compact_documents(archive: AppendedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge an archive's small files. Returns each day's files, and its totals as read back."""
+    files = archive.compact(target_bytes)
+    totals = archive.read().groupBy(archive.day.alias("service_day")).agg(
+        F.count("*").alias("documents"),
+        F.count("arr_delay").alias("measured"),
+        F.max("doc_id").alias("last_doc_id"),
+        F.avg("prediction").alias("mean_prediction"),
+    )
+    on_day = F.expr("service_day <=> day")
+    return totals.join(files.withColumnRenamed("service_day", "day"), on_day).drop("day")
+
+
 def correct_times(documents: DataFrame, zone: str = RAILWAY_ZONE) -> DataFrame:
     """Replace times published under the fixed offset by true instants, and say if they moved.
 

@@ -1,8 +1,9 @@
 """Listing folders and keeping small notes, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,11 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def names_of(self, uris: Iterable[str]) -> set[str]:
+        """Where files lie below the folder, given the URIs by which Spark reports them."""
+        root = self._files.makeQualified(self._root).toUri().getPath().rstrip("/")
+        return {unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in uris}
+
     def left_untouched(self, names: Collection[str], write: Callable[[], object]) -> set[str]:
         """Run a partitioned overwrite, and return those of the named subfolders that it skipped.
 

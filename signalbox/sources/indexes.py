@@ -8,7 +8,8 @@ from signalbox.functions.times import parse_iso_time, service_day
 from signalbox.functions.wire import document_id
 from signalbox.operators.dedupe import last_seen
 from signalbox.operators.documents import DOCUMENT_KEY
-from signalbox.schemas import DOCUMENT_KEYS, SCORED_SCHEMA
+from signalbox.schemas import DOCUMENT_KEYS, SCORED_SCHEMA, TABLE_SCHEMAS
+from signalbox.sources.appended import AppendedTable
 from signalbox.sources.revisions import RevisionTable
 from signalbox.sources.search_index import INDEX_SCHEME, SearchIndex
 
@@ -23,10 +24,20 @@ def read_index(spark: SparkSession, address: str) -> DataFrame:
     if RevisionTable.lies_at(spark, address):
         scored = keyed_table(spark, address).read()
     else:
-        scored = spark.read.schema(SCORED_SCHEMA).parquet(address)
+        scored = appended_index(spark, address).read()
     return scored.select("msg_offset", *DOCUMENT_KEYS)
 
 
+def appended_index(spark: SparkSession, path: str) -> AppendedTable:
+    """The table to which scoring appends a document for every message."""
+    return AppendedTable(spark, path, SCORED_SCHEMA, service_day(parse_iso_time("dep_time")))
+
+
+def document_archive(spark: SparkSession, path: str) -> AppendedTable:
+    """A table to which batch jobs append documents shaped like ``indexed_runs``."""
+    return AppendedTable(spark, path, TABLE_SCHEMAS["indexed_runs"], service_day("dep_time"))
+
+
 def keyed_table(spark: SparkSession, path: str) -> RevisionTable:
     """A table with one document per run: the one with the highest ``msg_offset``."""
 

@@ -44,7 +44,8 @@ def start_scoring(
         return write_debug(scored, schedule)
     if index.startswith(INDEX_SCHEME):
         return StreamJob([schedule.start(SearchIndex.at(index).appender(scored))])
-    return append_to_table(scored, index, schedule)
+    appending = append_to_table(scored, index, schedule)
+    return StreamJob(appending.queries, lambda: read_index(messages.sparkSession, index))
 
 
 def start_keyed_scoring(

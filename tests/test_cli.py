@@ -1,6 +1,7 @@
 """The commands, run one after another as a user would."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,35 @@ def test_from_raw_files_to_a_report(spark, signalbox, tmp_path):
     )
 
 
+def test_scoring_carries_on_after_its_index_was_compacted(spark, signalbox, tmp_path):
+    live = (
+        "live --once --landing @landing --regions @regions.json --topic @topic"
+        " --models @models --index @index --checkpoint @live"
+    )
+    index = str(tmp_path / "index")
+
+    def score_train(number):
+        line = f"LD,{number},ALBORA,04/07/2024 08:00:00,20,BRENNOVA,04/07/2024 08:45:00,25,,"
+        (tmp_path / "landing" / f"20240705T10000{number}Z.csv").write_text(line)
+        signalbox(live)
+
+    signalbox("release --history @history.csv --models @models")
+    signalbox(live)
+    score_train(8)
+    before = rows_of(read_index(spark, index))
+
+    replaced = signalbox("compact --index @index --output @days --list-replaced").split()
+
+    assert len(replaced) > 1
+    assert_rows(read_index(spark, index), before)
+    assert len(read_index(spark, index).inputFiles()) == 2
+    for path in replaced:
+        Path(path).unlink()
+    score_train(9)
+    assert_rows(read_index(spark, index).where("train_id != '9'"), before)
+    assert read_index(spark, index).count() == len(before) + 1
+
+
 def test_from_a_landing_folder_to_every_kind_of_report(spark, signalbox, tmp_path):
     audit = (
         "audit --landing @landing --regions @regions.json --topic @topic --models @models"
