@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def take_census(texts: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
+def fingerprints(sets: Ragged) -> pa.Array:
+    """A 128-bit hash of each set of shingles."""
+    return pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
+
+
 def _scatter_segments(batches: Batches, rule: Similarity) -> Iterator[np.ndarray | Columns]:
     for part in text_slices(batches, _SCATTER_BYTES):
         sets = rule.hashed_sets(part["text"])
@@ -68,11 +74,8 @@ def _scatter_segments(batches: Batches, rule: Similarity) -> Iterator[np.ndarray
 
         needed = np.full((2, len(sets)), np.iinfo(np.int64).max)
         needed[roles, cut.rows] = cut.least_equal
-        fingerprints = [
-            xxhash.xxh3_128_digest(shingles) if len(shingles) and known else None
-            for shingles, known in zip(sets, has_id, strict=True)
-        ]
-        yield part["doc_id"], sets.lengths, fingerprints, *needed, *np.zeros_like(needed)
+        prints = pc.if_else(has_id & (sets.lengths > 0), fingerprints(sets), None)
+        yield part["doc_id"], sets.lengths, prints, *needed, *np.zeros_like(needed)
 
 
 def _count_recurring(records: np.ndarray) -> tuple[Columns, np.ndarray]:

@@ -9,8 +9,9 @@ Pairs never become rows, and no pair within one component is looked at in step 4
 copies therefore costs work in proportion to its size, and every task holds at most two blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,17 @@ from pyspark.sql import functions as F
 
 from signalbox.llm.arrays import Ragged
 from signalbox.llm.components import LINKS, connected_components, spanning_stars
-from signalbox.llm.jaccard_index import build_index, take_census
+from signalbox.llm.jaccard_index import build_index, fingerprints, take_census
 from signalbox.llm.segments import Similarity, candidate_matrix, intersection_sizes
 from signalbox.llm.tables import attach, checkpoint, id_and_text, read_corpus_table
-from signalbox.llm.tasks import Batches, Columns, map_batches, weighed_slices, whole_groups
+from signalbox.llm.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    text_function,
+    weighed_slices,
+    whole_groups,
+)
 from signalbox.operators.lookup import salted_join
 from signalbox.operators.running import sum_before
 
@@ -30,6 +38,7 @@ BLOCK_BYTES = 512 * 1024
 # A document counts as at least this long, which also bounds the rows of a block.
 _LEAST_WEIGHT = 1024
 _DELEGATES = 16
+_LINK_COUNTS = "fingerprint binary, n_links long"
 
 
 def jaccard_groups(
@@ -37,6 +46,7 @@ def jaccard_groups(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -46,6 +56,10 @@ def jaccard_groups(
     shingles, or its whole word sequence if that is shorter than one. Two texts link if their
     Jaccard similarity reaches ``threshold``; ``component_id`` is the least id reachable by links.
 
+    ``count_links`` adds ``n_links``, the number of other rows with which a row links directly.
+    Copies are counted without being compared, but a group of near copies then takes time in the
+    square of its size, in tasks of two blocks each.
+
     A null or wordless text links with nothing. Neither does a row without an id, whose component
     is null. Rows that repeat an id are one document, which links through any of its texts.
     Texts of any length are compared whole.
@@ -63,9 +77,11 @@ def jaccard_groups(
     nearby = connected_components(_links_within_blocks(entries, rule))
     remote = checkpoint(_links_between_blocks(entries, nearby, rule))
     components = connected_components(nearby.union(remote).union(copies.select("doc_id", "node")))
-    return rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
-    )
+    columns = ["doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"]
+    if count_links:
+        rows = salted_join(rows, _links_per_set(entries, sets, rule), ["fingerprint"])
+        columns.append("coalesce(n_links, 0) AS n_links")
+    return rows.join(components.toDF("doc_id", "component"), "doc_id", "left").selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
@@ -108,24 +124,55 @@ def _links_within_blocks(entries: DataFrame, rule: Similarity) -> DataFrame:
 
 def _links_between_blocks(entries: DataFrame, known: DataFrame, rule: Similarity) -> DataFrame:
     """Links between the ``known`` components, from every candidate pair that spans two."""
+    tiles = _tiles(entries, known, "component")
+    return _for_each_tile(tiles, partial(_verified_links, rule=rule), LINKS)
+
+
+def _links_per_set(entries: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """``(fingerprint, n_links)``. With every set as a component of its own, no pair is skipped."""
+    fingerprint = text_function(
+        entries.sparkSession, lambda texts: fingerprints(rule.hashed_sets(texts)), "binary"
+    ).asNondeterministic()
+    sizes = sets.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    distinct = checkpoint(
+        entries.withColumn("fingerprint", fingerprint("text"))
+        .dropDuplicates(["fingerprint"])
+        .join(sizes, "fingerprint")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    alone = distinct.selectExpr("node", "node AS component")
+    tiles = _tiles(distinct, alone, "fingerprint", "copies", "block")
+    near = _for_each_tile(tiles, partial(_counted_links, rule=rule), _LINK_COUNTS)
+    equal = sizes.selectExpr("fingerprint", "copies - 1")
+    return checkpoint(
+        near.union(equal).groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
+    )
+
+
+def _tiles(entries: DataFrame, known: DataFrame, *columns: str) -> DataFrame:
+    """Each entry once for every pair of blocks, ``low`` and ``high``, in which it may link."""
     places = _place_in_blocks(entries, known)
     placed = entries.join(places, "node")
     lists = entries.select("node", "probes", "listed").join(places, "node")
-    tiles = (
+    return (
         placed.join(_block_partners(lists), "block")
         .where("arrays_overlap(lists, concat(probes, listed))")
         .selectExpr(
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
-            *("component", "text", "probes", "listed"),
+            *(*columns, "text", "probes", "listed"),
         )
     )
 
-    def verify(batches: Batches) -> Iterator[Columns]:
-        return (_verified_links(tile, rule) for tile in whole_groups(batches, "low", "high"))
+
+def _for_each_tile(
+    tiles: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    def run(batches: Batches) -> Iterator[Columns]:
+        return map(work, whole_groups(batches, "low", "high"))
 
     by_tile = tiles.repartition("low", "high").sortWithinPartitions("low", "high")
-    return map_batches(by_tile, verify, LINKS)
+    return map_batches(by_tile, run, schema)
 
 
 def _lined_up(rows: DataFrame, *order: str) -> DataFrame:
@@ -187,13 +234,33 @@ def _block_partners(placed: DataFrame) -> DataFrame:
 
 
 def _verified_links(rows: pa.RecordBatch, rule: Similarity) -> Columns:
-    """Check the candidates among some entries on their words; at most one link per component."""
+    """The links among some entries, at most one per component."""
     components = rows["component"].to_numpy()
+    first, second = _linked_rows(rows, components, rule)
+    return spanning_stars(components[first], components[second])
+
+
+def _counted_links(tile: pa.RecordBatch, rule: Similarity) -> Columns:
+    """The rows that each set links with in a tile. Two of one block count only in its own tile."""
+    is_one_block = tile["low"][0] == tile["high"][0]
+    sides = np.arange(len(tile)) if is_one_block else tile["block"].to_numpy()
+    first, second = _linked_rows(tile, sides, rule)
+    copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    np.add.at(n_links, first, copies[second])
+    np.add.at(n_links, second, copies[first])
+    linked = np.flatnonzero(n_links)
+    return tile["fingerprint"].take(linked), n_links[linked]
+
+
+def _linked_rows(
+    rows: pa.RecordBatch, sides: np.ndarray, rule: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the candidates on different ``sides`` whose words make a link."""
     candidates = candidate_matrix(Ragged.of_lists(rows["probes"]), Ragged.of_lists(rows["listed"]))
-    candidates &= components[:, None] != components
+    candidates &= sides[:, None] != sides
     involved = np.flatnonzero(candidates.any(axis=1))
     first, second = np.nonzero(np.triu(candidates[np.ix_(involved, involved)]))
     sets = rule.exact_sets(rows["text"].take(involved))
     shared = intersection_sizes(sets, first, second)
     linked = rule.holds(shared, sets.lengths[first] + sets.lengths[second] - shared)
-    return spanning_stars(components[involved[first[linked]]], components[involved[second[linked]]])
+    return involved[first[linked]], involved[second[linked]]

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -28,22 +29,24 @@ from tests.support import assert_same_table, evaluate
 
 
 def brute_force(rows, width, percent):
+    """Each row's id, set size, group and number of links."""
+
     def shingles(text):
         words = words_of(ascii_lower(text))
         return {
             tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))
         }
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
+    linkable = [(row, own) for row, own in enumerate(sets) if own and ids[row] is not None]
     links = [
         (first, second)
-        for (first, a), (second, b) in combinations(
-            [s for s in sets if s[0] is not None and s[1]], 2
-        )
+        for (first, a), (second, b) in combinations(linkable, 2)
         if 100 * (shared := len(a & b)) >= percent * (len(a) + len(b) - shared)
     ]
-    least = least_reachable_ids([doc_id for doc_id, _ in rows], links)
-    return bag((doc_id, len(own), least[doc_id]) for doc_id, own in sets)
+    least = least_reachable_ids(ids, [(ids[first], ids[second]) for first, second in links])
+    n_links = Counter(row for link in links for row in link)
+    return [(doc_id, len(sets[row]), least[doc_id], n_links[row]) for row, doc_id in enumerate(ids)]
 
 
 def families(seed):
@@ -73,7 +76,18 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent, block_byte
 
     found = jaccard_groups(documents(spark, rows), shingle_words=width, threshold=percent / 100)
 
-    assert bag(found) == brute_force(rows, width, percent)
+    assert bag(found) == bag(row[:3] for row in brute_force(rows, width, percent))
+
+
+def test_link_counts_equal_brute_force_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 2**15)
+    rows = families(7)
+    rows += [*odd_rows(5000), (9002, rows[0][1]), (9002, edited(random.Random(0), rows[1][1], 1))]
+    rows += [(doc_id, f"{text} more") for doc_id, text in rows[:20]]
+
+    found = jaccard_groups(documents(spark, rows), count_links=True)
+
+    assert bag(found) == bag(brute_force(rows, 5, 80))
 
 
 def test_a_large_group_of_near_copies_is_linked_without_pairing_its_blocks(spark, monkeypatch):
@@ -113,8 +127,9 @@ def test_a_tie_at_the_threshold_links_and_the_least_id_stays(spark):
     assert bag(kept) == bag(docs.where("key IS DISTINCT FROM 5"))
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert jaccard_groups(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_groups(spark, count_links):
+    assert jaccard_groups(documents(spark, []), count_links=count_links).count() == 0
 
 
 def test_allocation_meets_the_pigeonhole_bound_and_avoids_crowded_segments():
