@@ -18,6 +18,10 @@ LASTING_RUNS = 3
 PATTERN_WEEKS = 4
 PATTERN_RUNS = 2
 
+# At one bit a day, two periods must fit into a bigint.
+_PERIOD_DAYS = 7 * PATTERN_WEEKS
+_WEEKLY_BITS = sum(1 << 7 * week for week in range(PATTERN_WEEKS))
+
 
 def _departures(history: DataFrame) -> DataFrame:
     """Each row's train, service day and scheduled ``minute`` of that day."""
@@ -80,19 +84,44 @@ def lasting_moves(history: DataFrame, min_runs: int = LASTING_RUNS) -> DataFrame
     )
 
 
+def _run_calendars(history: DataFrame) -> DataFrame:
+    """One row per train and four-week period in which it ran, beginning on ``first_day``.
+
+    ``calendar`` has a bit for each day of the period before and of this one, oldest lowest, set if
+    the train ran. The row answers for ``n_days``: its period, and the next if that has no run.
+    """
+    by_period = Window.partitionBy("train_id").orderBy("first_day")
+    follows = F.datediff("first_day", F.lag("first_day").over(by_period)) == _PERIOD_DAYS
+    goes_on = F.datediff(F.lead("first_day").over(by_period), "first_day") == _PERIOD_DAYS
+    earlier = F.when(follows, F.lag("runs").over(by_period)).otherwise(0)
+    return (
+        dated_rows(drop_blank(history, ["train_id"]))
+        .withColumn("place", F.pmod(F.unix_date("service_day"), _PERIOD_DAYS))
+        .groupBy("train_id", F.expr("date_sub(service_day, place) AS first_day"))
+        .agg(F.expr("bit_or(shiftleft(1L, place)) AS runs"))
+        .select(
+            "first_day",
+            F.shiftleft("runs", _PERIOD_DAYS).bitwiseOR(earlier).alias("calendar"),
+            F.when(goes_on, _PERIOD_DAYS).otherwise(2 * _PERIOD_DAYS).alias("n_days"),
+        )
+    )
+
+
 def gaps_in_weekly_pattern(history: DataFrame, until: date | None = None) -> DataFrame:
     """Per day, the trains that earlier weeks lead one to expect, and how many of them are missing.
 
     A train is expected if it ran on that weekday in two of the four weeks before. The report ends
     on ``until``, or else on the last day on which an expected train ran.
     """
+    # Calendars are unpacked straight into the daily totals: no task holds a row per train and day.
     days = (
-        dated_rows(drop_blank(history, ["train_id"]))
-        .select(*RUN_KEY)
-        .distinct()
-        .withColumn("weeks", F.explode(F.sequence(F.lit(0), F.lit(PATTERN_WEEKS))))
-        .groupBy("train_id", F.expr("date_add(service_day, 7 * weeks) AS service_day"))
-        .agg(F.expr("bool_or(weeks = 0) AS ran"), F.expr("count_if(weeks > 0) AS precedents"))
+        _run_calendars(history)
+        .withColumn("place", F.expr("explode(sequence(0, n_days - 1))"))
+        .selectExpr(
+            "date_add(first_day, place) AS service_day",
+            f"getbit(shiftright(calendar, place), {_PERIOD_DAYS}) = 1 AS ran",
+            f"bit_count(shiftright(calendar, place) & {_WEEKLY_BITS}) AS precedents",
+        )
         .where(F.col("precedents") >= PATTERN_RUNS)
         .groupBy("service_day")
         .agg(F.count("*").alias("expected"), F.expr("count_if(NOT ran) AS missing"))

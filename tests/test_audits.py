@@ -1,5 +1,7 @@
 """Audits find what was planted for them, and nothing else."""
 
+import random
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
 from signalbox.models.dictionaries import LABEL_SCHEMA, Dictionaries
@@ -64,6 +66,28 @@ def test_a_lost_yesterday_and_a_weekday_lost_twice_are_reported(spark):
     assert stalled.where("missing > 0").count() == len(lost) + 2
 
 
+def test_gaps_equal_a_count_run_by_run_across_pauses_and_the_epoch(spark):
+    chance, epoch = random.Random(7), (date(1970, 1, 1) - day(0)).days
+    runs = {
+        (str(train), epoch + n)
+        for train in range(60)
+        for n in range(-90, 90)
+        if not -train <= n < train and chance.random() < (0.05, 0.4, 1)[train % 3]
+    }
+    unnamed = [(train, epoch + n) for train in (None, "") for n in range(30)]
+    rows = [(*run, "08:00") for run in sorted(runs) + sorted(runs)[::3] + unnamed]
+
+    days = timetable.gaps_in_weekly_pattern(history_with(spark, rows), until=day(0))
+
+    weeks = range(1, timetable.PATTERN_WEEKS + 1)
+    precedents = Counter((train, n + 7 * week) for train, n in runs for week in weeks)
+    due = {run for run, count in precedents.items() if count >= timetable.PATTERN_RUNS}
+    expected, missing = Counter(n for _, n in due), Counter(n for _, n in due - runs)
+    assert_rows(
+        days, [(day(n), count, missing[n], missing[n] / count) for n, count in expected.items()]
+    )
+
+
 def test_only_ids_with_two_departure_times_on_a_day_clash(spark):
     rows = [("1", 0, "08:00"), ("1", 0, "17:30"), ("1", 1, "09:00"), *[("2", 0, "08:00")] * 2]
 

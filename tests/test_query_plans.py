@@ -1,12 +1,22 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import date
 
 import pytest
 
 from signalbox.models.store import ModelStore
 from signalbox.operators.feed import valid_lines
-from signalbox.plans import clusters, dashboard, ingest, network, punctuality, search, stations
+from signalbox.plans import (
+    clusters,
+    dashboard,
+    ingest,
+    network,
+    punctuality,
+    search,
+    stations,
+    timetable,
+)
 from signalbox.sources.tables import read_table, store_table
 from signalbox.streaming.ingest import unpublished
 from signalbox.streaming.scoring import score_messages
@@ -74,6 +84,19 @@ def test_connections_are_counted_without_any_join(spark, small_data, plan_of):
     assert "Join" not in plan_of(network.missed_connections(spark, small_data))
 
 
+def test_expected_runs_are_counted_without_being_held_per_train(
+    spark, small_data, plan_of, monkeypatch
+):
+    monkeypatch.setattr(timetable, "materialise", lambda rows: rows)
+    history = read_table(spark, small_data, "run_history")
+
+    plan = plan_of(timetable.gaps_in_weekly_pattern(history, until=date(2024, 11, 10)))
+
+    once_multiplied = plan[: plan.rindex("Generate explode")]
+    assert not re.search(r"(keys=\[|hashpartitioning\()train_id", once_multiplied)
+    assert "HashAggregate(keys=[service_day" in once_multiplied
+
+
 @pytest.mark.parametrize("query", [network.knock_on_delays, stations.unmapped_stations])
 def test_matching_uses_only_equality_joins(spark, small_data, plan_of, query):
     assert not re.search("NestedLoop|Cartesian", plan_of(query(spark, small_data)))
