Parse the history CSV once when storing it by day

Symptom: load_history_table read and typed every CSV row twice before writing it.
Evidence: The range shuffle ran the whole CSV scan a second time just to find its bounds. On 3,409,027 history rows that stage took 10 of 57 CPU seconds, and the job read 13,636,109 rows.
Fix: store_history now rebalances by service day, which needs no bounds; adaptive execution splits a busy day. Other day tables, and sessions without adaptive execution, keep equal ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 673 s, shuffle 5.15 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 4.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4702 -> 3080 s, shuffle 30.81 -> 30.66 GB, spill 0.00 -> 0.00 GB, read 50.75 -> 28.57 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 988 -> 823 s, shuffle 5.04 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 4.76 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -64,7 +64,7 @@ def store_history(history: DataFrame, path: str) -> DayTable:
         "arr_delay": strict_int("arr_delay").alias("arr_delay"),
     }
     rows = history.select("row_id", feed_day("dep_time").alias("service_day"), *typed.values())
-    table = DayTable(history.sparkSession, path, rows.schema)
+    table = DayTable(history.sparkSession, path, rows.schema, one_pass=True)
     table.replace(rows)
     return table
 

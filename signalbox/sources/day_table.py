@@ -27,15 +27,23 @@ class DayTable:
 
     Overwriting partitions is not atomic, so ``merge`` first copies the days it will change and
     notes that it has begun. If it is stopped, the next merge puts them back before it goes on.
+
+    Set ``one_pass`` if the rows to be written are dear to compute; see ``arrange_for_folders``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, day: str = "service_day"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        day: str = "service_day",
+        one_pass: bool = False,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema.toNullable()
         self.day = day
+        self.one_pass = one_pass
 
     def days(self) -> list[Day]:
         """The days that have a folder; None stands for the rows without a day."""
@@ -156,7 +164,7 @@ class DayTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.folder.require_replaceable()
-        arranged = arrange_for_folders(rows.select(*self.schema.names), self.day)
+        arranged = arrange_for_folders(rows.select(*self.schema.names), self.day, self.one_pass)
         writer = arranged.write.format("parquet").partitionBy(self.day)
         return writer.options(path=self.folder.path, **own_attempt())
 

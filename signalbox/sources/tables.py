@@ -69,11 +69,16 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
 
 
-def arrange_for_folders(rows: DataFrame, column: str) -> DataFrame:
+def arrange_for_folders(rows: DataFrame, column: str, one_pass: bool = False) -> DataFrame:
     """Shuffle rows for writing one folder per value of ``column``.
 
     Tasks get equal ranges, so a quiet folder ends up as one file and a busy one is written by many.
+    Finding the ranges computes ``rows`` a second time. With ``one_pass`` they are hashed by folder
+    instead, and adaptive execution cuts what exceeds the advisory partition size into several
+    tasks. Where that is switched off, only ranges can split a busy folder, so they are kept.
     """
+    if one_pass and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", column)
     return rows.repartitionByRange(column, F.xxhash64(*rows.columns))
 
 

@@ -10,6 +10,7 @@ from signalbox.operators.feed import valid_lines
 from signalbox.plans import (
     clusters,
     dashboard,
+    history_tables,
     ingest,
     network,
     punctuality,
@@ -113,6 +114,7 @@ def test_tables_are_read_without_a_shuffle(spark, medium_data, plan_of):
         ("indexed_runs", lambda rows, _: dashboard.route_scorecards(rows), 1),
         ("run_history", lambda rows, _: clusters.sweep_cluster_counts(rows, [2, 3]), 1),
         ("run_history", clusters.cluster_history, 1),
+        ("run_history", lambda rows, folder: history_tables.store_history(rows, folder).read(), 1),
         # The second pass reads only the ids, to check that no line was lost.
         ("feed_lines", lambda rows, folder: ingest.validate_feed(rows, folder)[1], 2),
     ],

@@ -1,7 +1,9 @@
 """Jobs that keep stored tables can be run again without harm."""
 
 from dataclasses import replace
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from signalbox.definitions import definition_of, sql_beside
@@ -11,7 +13,8 @@ from signalbox.operators.regions import region_lookup
 from signalbox.plans import history_tables, index_upkeep
 from signalbox.plans.batch_scoring import store_predictions
 from signalbox.plans.stations import store_region_map
-from signalbox.sources.tables import read_table
+from signalbox.schemas import RUN_FIELDS, TABLE_SCHEMAS
+from signalbox.sources.tables import read_table, small_table
 from tests.support import assert_rows, assert_same_table, evaluate, rows_of, select
 
 
@@ -29,6 +32,35 @@ def test_loading_the_history_again_replaces_it_and_keeps_undated_rows(spark, odd
     assert_same_table(table.read([None]).select(*expected.column_names), undated)
 
 
+def test_loading_keeps_repeated_and_blank_rows_and_takes_an_empty_history(spark, tmp_path):
+    # Both rows, with their unreadable cells, are made up for the test.
+    run = (1, "REG", "007", " A ", "3/7/2024 8:0:0", "3.7", "B", "soon", "4", "", "NULL")
+    blank = (2, *[None] * 5, *[""] * 5)
+    history = small_table(spark, [run, run, blank, blank], TABLE_SCHEMAS["run_history"])
+
+    stored = history_tables.store_history(history, str(tmp_path)).read()
+
+    typed = (1, date(2024, 7, 3), "REG", 7, " A ", run[4], None, "B", "soon", 4, None, "NULL")
+    assert_rows(stored, [typed, (2, *[None] * 11)] * 2)
+    assert history_tables.store_history(history.limit(0), str(tmp_path)).read().isEmpty()
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("dep_time", ["3/7/2024 8:0:0", ""])
+def test_a_busy_day_is_loaded_by_several_tasks(spark, setting, tmp_path, adaptive, dep_time):
+    setting("spark.sql.adaptive.enabled", adaptive)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    cells = dict.fromkeys(RUN_FIELDS, F.col("row_id").cast("string"))
+    ids = spark.range(8000, numPartitions=8).toDF("row_id")
+    history = ids.withColumns(cells | {"dep_time": F.lit(dep_time)})
+
+    table = history_tables.store_history(history, str(tmp_path))
+
+    assert len(table.days()) == 1 and len(list(tmp_path.glob("*/part-*"))) == 8
+    assert_rows(table.read().select("row_id"), rows_of(ids))
+
+
 def test_merging_the_same_or_an_older_feed_again_changes_nothing(spark, odd_data, tmp_path):
     lines = read_table(spark, odd_data, "feed_lines")
     older = lines.where("polled_at < '2024-11-06'")
