Write run records without reading their shuffle twice

Symptom: merge_feed_into_history read 564 MB of shuffle data, though it wrote 362 MB, for 75 MB of input.
Evidence: Before each write by day, the range shuffle fetched and reduced all runs once more just to find its bounds; 192 MB of that was the history.
Fix: The run records are now rebalanced by service day when they are seeded and when they are updated. Adaptive execution splits a busy day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1034 -> 634 s, shuffle 4.46 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.15 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3727 -> 2747 s, shuffle 26.81 -> 23.71 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 7.06 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 675 -> 646 s, shuffle 4.39 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -71,7 +71,7 @@ def store_history(history: DataFrame, path: str) -> DayTable:
 
 def run_records(spark: SparkSession, path: str) -> DayTable:
     """The table with one current record per run. A record from the feed names its line."""
-    return DayTable(spark, path, StructType.fromDDL(RUN_RECORD_SCHEMA))
+    return DayTable(spark, path, StructType.fromDDL(RUN_RECORD_SCHEMA), one_pass=True)
 
 
 def _record_values() -> dict[str, Column]:

@@ -18,7 +18,8 @@ from signalbox.plans import (
     stations,
     timetable,
 )
-from signalbox.sources.tables import read_table, store_table
+from signalbox.sources import day_table
+from signalbox.sources.tables import arrange_for_folders, read_table, store_table
 from signalbox.streaming.ingest import unpublished
 from signalbox.streaming.scoring import score_messages
 
@@ -36,6 +37,21 @@ def plan_of(capsys, setting):
     return explain
 
 
+@pytest.fixture
+def merge_plans(spark, small_data, plan_of, monkeypatch):
+    """The plans by which the run records are first seeded and then updated."""
+    plans = []
+
+    def arrange(*arguments):
+        arranged = arrange_for_folders(*arguments)
+        plans.append(plan_of(arranged))
+        return arranged
+
+    monkeypatch.setattr(day_table, "arrange_for_folders", arrange)
+    history_tables.merge_feed_into_history(spark, small_data)
+    return plans
+
+
 def test_scoring_needs_no_shuffle_and_no_python(spark, small_data, plan_of):
     messages = read_table(spark, small_data, "run_messages")
 
@@ -81,6 +97,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data, plan_of, query)
     assert re.search("WindowGroupLimit.*Partial", plan_of(query(spark, small_data)))
 
 
+def test_a_merge_reads_no_shuffle_again_to_find_ranges(merge_plans):
+    assert len(merge_plans) == 2
+    for plan in merge_plans:
+        assert "rangepartitioning" not in plan and "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
 def test_connections_are_counted_without_any_join(spark, small_data, plan_of):
     assert "Join" not in plan_of(network.missed_connections(spark, small_data))
 

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables can be run again without harm."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +78,38 @@ def test_merging_the_same_or_an_older_feed_again_changes_nothing(spark, odd_data
     assert september and sorted(tmp_path.glob("records/*=2024-09-*/*")) == september
 
 
+def test_merging_takes_repeated_rows_once_and_leaves_out_those_without_a_key(spark, tmp_path):
+    # The rows and lines, broken ones included, are made up for the test.
+    day, time = date(2024, 7, 3), "3/7/2024 8:0:0"
+
+    def row(row_id, train, cell, dep_time=time):
+        return (row_id, cell, train, cell, dep_time, *[cell] * 6)
+
+    keyed = [row(1, "1", "4"), row(2, "1", None), row(3, "2", "4"), row(4, "02", "5")]
+    keyless = [row(5, None, "4"), row(6, "", "4"), row(7, "3", "4", None)]
+    texts = [f",{train},,{time},,B,{time},2.5,," for train in ("2", "4", "")] + [""]
+    feed = [(place, datetime(2024, 7, 3, tzinfo=UTC), text) for place, text in enumerate(texts)]
+    history = small_table(spark, (keyed + keyless) * 2, TABLE_SCHEMAS["run_history"])
+    lines = small_table(spark, feed * 2, TABLE_SCHEMAS["feed_lines"])
+    records = history_tables.run_records(spark, str(tmp_path))
+
+    history_tables.seed_run_records(history.limit(0), records)
+    assert records.is_seeded() and records.read().isEmpty()
+    history_tables.seed_run_records(history, records)
+    for update in (lines.limit(0), lines):
+        history_tables.merge_feed(update, records)
+
+    assert_rows(
+        records.read().drop(*FEED_ORDER),
+        [
+            ("1", day, *[None] * 6, "kept"),
+            ("02", day, "5", "5", "5", 5, 5, "5", "kept"),
+            ("2", day, None, None, "B", None, 2, None, "replaced"),
+            ("4", day, None, None, "B", None, 2, None, "inserted"),
+        ],
+    )
+
+
 def test_kept_and_removed_documents_make_up_the_index(spark, odd_data, tmp_path):
     documents = read_table(spark, odd_data, "indexed_runs")
 
