Shuffle one row id per run when seeding run records

Symptom: merge_feed_into_history still shuffled 362 MB for 75 MB of input.
Evidence: Picking the newest history row of each run wrote 192 MB, while the same runs take 139 MB on their way to the day folders. Each of the six columns was picked on its own and carried its own copy of row_id.
Fix: last_seen and current_runs take wide=True to pick the columns together, and seeding uses it. Every task still reduces its copies of a run before the shuffle. Other callers keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1034 -> 634 s, shuffle 4.46 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.15 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3727 -> 2747 s, shuffle 26.81 -> 23.71 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 7.06 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 675 -> 646 s, shuffle 4.39 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -18,10 +18,18 @@ def first_seen(
 
 
 def last_seen(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    wide: bool = False,
+    **measures: Column,
 ) -> DataFrame:
-    """Each key's last row in ``order``, with any ``measures`` aggregated over all its rows."""
-    return _pick(rows, key, order, "max_by", measures)
+    """Each key's last row in ``order``, with any ``measures`` aggregated over all its rows.
+
+    Columns that are picked one by one each take a copy of the order through the shuffle. ``wide``
+    picks them together, which pays for rows with text and many columns, all of them needed.
+    """
+    return _pick(rows, key, order, "max_by", measures, wide)
 
 
 def new_runs(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,10 +43,17 @@ def _pick(
     order: Sequence[str],
     choose: str,
     measures: dict[str, Column],
+    wide: bool = False,
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in key and name not in measures]
     totals = [value.alias(name) for name, value in measures.items()]
     groups = rows.groupBy(*key)
+    if len(order) == 1 and wide:
+        (by,) = order
+        others = ", ".join(name for name in rest if name != by)
+        picked = F.expr(f"{choose}(struct({others}), {by}) AS picked")
+        chosen = groups.agg(picked, F.expr(f"{choose}({by}, {by}) AS {by}"), *totals)
+        return chosen.select("*", "picked.*").select(*key, *rest, *measures)
     if len(order) == 1:
         # Outside a struct, numbers can be aggregated in a hash table rather than by sorting.
         picks = [F.expr(f"{choose}({name}, {order[0]}) AS {name}") for name in rest]

@@ -55,9 +55,12 @@ def measured_rows(history: DataFrame) -> DataFrame:
     return evaluate_once(history, arr_delay=lenient_int("arr_delay")).where("arr_delay IS NOT NULL")
 
 
-def current_runs(history: DataFrame, **columns: Column) -> DataFrame:
-    """``columns`` of the newest row of each train and service day; corrections come last."""
+def current_runs(history: DataFrame, wide: bool = False, **columns: Column) -> DataFrame:
+    """``columns`` of the newest row of each train and service day; corrections come last.
+
+    For ``wide``, see ``last_seen``.
+    """
     rows = dated_rows(drop_blank(history, ["train_id"])).select(
         *RUN_KEY, "row_id", *(value.alias(name) for name, value in columns.items())
     )
-    return last_seen(rows, RUN_KEY, ["row_id"]).drop("row_id")
+    return last_seen(rows, RUN_KEY, ["row_id"], wide).drop("row_id")

@@ -84,7 +84,8 @@ def _record_values() -> dict[str, Column]:
 def seed_run_records(history: DataFrame, records: DayTable) -> None:
     """Replace the records by the newest history row of each run."""
     untouched = ("'kept' AS outcome", "timestamp(NULL) AS polled_at", "bigint(NULL) AS line_id")
-    records.replace(current_runs(history, **_record_values()).selectExpr("*", *untouched))
+    runs = current_runs(history, wide=True, **_record_values())
+    records.replace(runs.selectExpr("*", *untouched))
 
 
 def merge_feed(lines: DataFrame, records: DayTable) -> None:

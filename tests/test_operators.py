@@ -62,6 +62,20 @@ def test_first_and_last_rows_are_taken_whole(spark, partitions):
     assert_rows(preview(table, 2, ["line"]), [rows[0], rows[3]])
 
 
+@pytest.mark.parametrize("wide", [False, True])
+def test_wide_rows_are_picked_alike_despite_nulls_and_repeated_ids(spark, wide):
+    emptied = [("a", "old", 1, 1), ("a", None, 2, None), ("a", "no id", None, 3)]
+    tied = [(None, "z", 5, 4), (None, "y", 5, None)]
+    rows = [*emptied, *tied, ("", "no id", None, 6)]
+    table = small_table(spark, rows, "key string, note string, id int, delay int").coalesce(1)
+
+    last = last_seen(table, ["key"], ["id"], wide, copies=F.count("*"))
+
+    assert last.dtypes == [*table.dtypes, ("copies", "bigint")]
+    assert_rows(last, [(*emptied[1], 3), (*tied[1], 2), ("", None, None, None, 1)])
+    assert last_seen(table.limit(0), ["key"], ["id"], wide).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_large_lookup_gives_the_same_rows_without_a_broadcast(spark, setting, how):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")

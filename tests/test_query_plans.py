@@ -103,6 +103,12 @@ def test_a_merge_reads_no_shuffle_again_to_find_ranges(merge_plans):
         assert "rangepartitioning" not in plan and "REBALANCE_PARTITIONS_BY_COL" in plan
 
 
+def test_seeding_reduces_copies_first_and_shuffles_one_id_per_run(merge_plans):
+    seeding, _ = merge_plans
+
+    assert seeding[seeding.rindex("Exchange") :].count("partial_max_by") == 1
+
+
 def test_connections_are_counted_without_any_join(spark, small_data, plan_of):
     assert "Join" not in plan_of(network.missed_connections(spark, small_data))
 
