Double arrivals and departures after the shuffle, not before

Symptom: missed_connections shuffled 348 MB for 33 MB of input.
Evidence: count_pairs_in_window sent every event once for the tail of a time block and once for a head, which made 5,184,048 rows and 177 MB.
Fix: Events are shuffled by station and stretch of two blocks and doubled afterwards; only those on a border travel twice. So that a hub's tasks hold no more than before, fewer and narrower rows are sorted, and this shuffle keeps the session's partition count.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 714 -> 639 s, shuffle 3.47 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 806 -> 268 MB; at 6 GB of input CPU 2928 -> 2698 s, shuffle 18.90 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.44 GB, longest task 17 -> 29 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 633 -> 596 s, shuffle 3.26 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 806 -> 235 MB.

@@ -16,6 +16,8 @@ from signalbox.operators.running import sum_before
 from signalbox.workspace import materialise
 
 CROWDED_BLOCK = 20_000
+# A longer stretch sends fewer events twice, but spreads a busy key over fewer tasks.
+HALVES_PER_STRETCH = 4
 
 
 def as_of_join(
@@ -85,40 +87,61 @@ def count_pairs_in_window(
         .groupBy(*keys, "is_window", F.unix_micros("at").alias("at"), "level")
         .agg(F.count("*").alias("weight"))
     )
-    span = micros(width)
-    halves = events.withColumn("offset", F.expr(f"pmod(at, {span})")).selectExpr(
-        *keys,
-        "is_window",
-        "level",
-        "weight",
-        f"""stack(2, 'tail', at - offset, -offset,
-                     'head', at - offset + if(is_window, {span}, 0), offset
-            ) AS (half, block, reach)""",
-    )
-    half = Window.partitionBy(*keys, "half", "block")
+    halves = _in_halves(events, keys, micros(width))
+    half_key = ["half", *keys, "stretch"]
+    half = Window.partitionBy(*half_key)
+    bounds = {
+        "first_point": F.min(F.expr("if(is_window, NULL, slot)")).over(half),
+        "last_window": F.max(F.expr("if(is_window, slot, NULL)")).over(half),
+    }
     halvings = (
         halves.withColumn("slot", F.dense_rank().over(half.orderBy("reach", "is_window")) - 1)
-        .withColumn("last_window", F.max(F.expr("if(is_window, slot, 0)")).over(half))
-        .where("last_window > 0 AND slot <= last_window")
+        .withColumns(bounds)
+        .where("slot BETWEEN first_point AND last_window")
         .withColumn("depth", F.expr("explode(sequence(0, length(bin(last_window)) - 1))"))
         .where("is_window = (getbit(slot, depth) = 1)")
-        .withColumn("part", F.expr("shiftright(slot, depth + 1)"))
-    )
-    part = Window.partitionBy(*keys, "half", "block", "depth", "part").orderBy(
-        "level", F.desc("is_window")
+        .selectExpr(
+            *half_key,
+            "shiftleft(shiftright(slot, depth) | 1, depth) AS middle_slot",
+            "level",
+            "if(is_window, weight, 0) AS windows",
+            "if(is_window, 0, weight) AS points",
+        )
     )
-    points_met = F.sum(F.expr("if(is_window, 0, weight)"))
+    # A window has no points, so it comes before the points of its own level.
+    part = Window.partitionBy(*half_key, "middle_slot").orderBy("level", "points")
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
     counted = halvings.withColumns(
         {
-            "inside": points_met.over(part.rowsBetween(start, end)),
-            "lower": points_met.over(part.rowsBetween(start, Window.currentRow)),
+            "inside": F.sum("points").over(part.rowsBetween(start, end)),
+            "lower": F.sum("points").over(part.rowsBetween(start, Window.currentRow)),
         }
     )
     return (
-        counted.where("is_window AND inside > 0")
+        counted.where("windows > 0 AND inside > 0")
         .groupBy(*keys)
-        .agg(F.expr("sum(weight * inside) AS pairs"), F.expr("sum(weight * lower) AS below"))
+        .agg(F.expr("sum(windows * inside) AS pairs"), F.expr("sum(windows * lower) AS below"))
+    )
+
+
+def _in_halves(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """Give each event one row per ``half`` that it belongs to, with its ``reach`` in that half.
+
+    The head of block n is half 2n and its tail is the next, so an event's halves are neighbours.
+    Events are shuffled by key and ``stretch`` of halves and doubled afterwards. Only those on the
+    border of two stretches are sent twice.
+    """
+    offset = f"pmod(at, {span})"
+    tail = f"((at - {offset}) div {span} * 2 + 1)"
+    head = f"({tail} + if(is_window, 1, -1))"
+    stretches = F.array(*(F.expr(f"{half} div {HALVES_PER_STRETCH}") for half in (tail, head)))
+    # Rows multiply after this shuffle, so partitions that look small must not be coalesced.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        events.withColumn("stretch", F.explode(F.array_distinct(stretches)))
+        .repartition(partitions, *keys, "stretch")
+        .selectExpr("*", f"stack(2, {tail}, -{offset}, {head}, {offset}) AS (half, reach)")
+        .where(f"half div {HALVES_PER_STRETCH} <=> stretch")
     )
 
 

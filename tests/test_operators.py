@@ -245,3 +245,19 @@ def test_pairs_are_counted_without_being_listed(spark, chance):
         if key == other and start <= at <= start + 25:
             expected[key].append(own < level)
     assert_rows(counted, [(key, len(pairs), sum(pairs)) for key, pairs in expected.items()])
+
+
+def test_pairs_are_counted_on_every_border_and_despite_nulls_and_repeats(spark):
+    def count(windows, points):
+        schema = "key string, at timestamp, level double"
+        tables = (small_table(spark, rows, schema) for rows in (windows, points))
+        return count_pairs_in_window(*tables, ["key"], timedelta(seconds=25))
+
+    borders = [("borders", instant(25 * block), -1.0 * block) for block in range(-10, 10)]
+    windows = [(None, instant(0), 1.0)] * 2 + [("", instant(0), None), ("untimed", None, 1.0)]
+    points = [(key, instant(9), level) for key in (None, "", "untimed") for level in (None, 1.0)]
+
+    counted = count(borders + windows, borders + points * 3)
+
+    assert_rows(counted, [("borders", 39, 19), (None, 12, 6), ("", 6, 0)])
+    assert count(borders, []).isEmpty() and count([], borders).isEmpty()

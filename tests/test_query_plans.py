@@ -113,6 +113,14 @@ def test_connections_are_counted_without_any_join(spark, small_data, plan_of):
     assert "Join" not in plan_of(network.missed_connections(spark, small_data))
 
 
+def test_events_are_reduced_before_they_are_shuffled_and_doubled_after(spark, small_data, plan_of):
+    plan = plan_of(network.missed_connections(spark, small_data))
+
+    once_doubled, before = plan.split("Generate stack")
+    assert "Exchange" not in once_doubled[once_doubled.index("Window") :]
+    assert before.index("REPARTITION_BY_NUM") < before.index("partial_count")
+
+
 def test_expected_runs_are_counted_without_being_held_per_train(
     spark, small_data, plan_of, monkeypatch
 ):
