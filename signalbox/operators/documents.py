Shuffle one document id per run when counting connections

Symptom: missed_connections still shuffled 271 MB for 33 MB of input.
Evidence: Picking the newest document of each run wrote 102 MB. Each of its six columns carried its own copy of doc_id, and the ids were then stored with the runs although nothing reads them.
Fix: latest_documents takes wide=True to pick the columns together. The connection count uses it and drops the ids before storing the runs.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 714 -> 639 s, shuffle 3.47 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 806 -> 268 MB; at 6 GB of input CPU 2928 -> 2698 s, shuffle 18.90 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.44 GB, longest task 17 -> 29 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 633 -> 596 s, shuffle 3.26 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 806 -> 235 MB.

@@ -30,6 +30,10 @@ def to_indexed_runs(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return in_order.withColumn("doc_id", F.monotonically_increasing_id()), scored.where(undated)
 
 
-def latest_documents(documents: DataFrame, *columns: str) -> DataFrame:
-    """The key, ``doc_id`` and ``columns`` of the newest document of each train and departure."""
-    return last_seen(documents.select(*DOCUMENT_KEY, "doc_id", *columns), DOCUMENT_KEY, ["doc_id"])
+def latest_documents(documents: DataFrame, *columns: str, wide: bool = False) -> DataFrame:
+    """The key, ``doc_id`` and ``columns`` of the newest document of each train and departure.
+
+    For ``wide``, see ``last_seen``.
+    """
+    rows = documents.select(*DOCUMENT_KEY, "doc_id", *columns)
+    return last_seen(rows, DOCUMENT_KEY, ["doc_id"], wide)

@@ -114,7 +114,8 @@ def broken_connections(documents: DataFrame) -> DataFrame:
     def actual(time: Column, delay: str) -> Column:
         return (F.unix_micros(time) + F.rint(F.col(delay) * micros(MINUTE))).alias("level")
 
-    runs = scratch_table(latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay"))
+    newest = latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay", wide=True)
+    runs = scratch_table(newest.drop("doc_id", "train_id"))
     ready = shift("arr_time", MIN_CHANGE)
     arrivals = drop_blank(runs.where("arr_delay IS NOT NULL"), ["arr_station"]).select(
         F.col("arr_station").alias("station"), ready.alias("at"), actual(ready, "arr_delay")

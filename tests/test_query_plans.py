@@ -121,6 +121,17 @@ def test_events_are_reduced_before_they_are_shuffled_and_doubled_after(spark, sm
     assert before.index("REPARTITION_BY_NUM") < before.index("partial_count")
 
 
+def test_connections_shuffle_one_id_per_run_and_store_none(spark, small_data, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(network, "scratch_table", lambda rows: stored.append(rows) or rows)
+
+    network.missed_connections(spark, small_data)
+
+    (runs,) = stored
+    assert plan_of(runs).count("partial_max_by") == 1
+    assert not {"doc_id", "train_id"} & set(runs.columns)
+
+
 def test_expected_runs_are_counted_without_being_held_per_train(
     spark, small_data, plan_of, monkeypatch
 ):
