Shuffle arrival and departure times as offsets

Symptom: missed_connections still shuffled 243 MB for 33 MB of input.
Evidence: The two shuffles of arrivals and departures wrote 69 and 100 MB. Every row carried its scheduled and its actual time in full, and those hardly compress.
Fix: Rows now carry their delay and, in the second shuffle, their offset within the stretch of time they are sent to. The full times are worked out afterwards. count_pairs_in_window takes relative=True for this.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 714 -> 639 s, shuffle 3.47 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 806 -> 268 MB; at 6 GB of input CPU 2928 -> 2698 s, shuffle 18.90 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.44 GB, longest task 17 -> 29 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 633 -> 596 s, shuffle 3.26 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 806 -> 235 MB.

@@ -70,12 +70,18 @@ def _in_shares(requests: DataFrame, openings: DataFrame, block: list[str], at: s
 
 
 def count_pairs_in_window(
-    windows: DataFrame, points: DataFrame, keys: Sequence[str], width: timedelta
+    windows: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    width: timedelta,
+    relative: bool = False,
 ) -> DataFrame:
     """Per key, count ``pairs`` of a window and a point inside it, and those ``below`` its level.
 
     Both inputs have the keys, an instant ``at`` and a number ``level``. A window runs from its
     ``at`` for ``width``, both ends included; a pair is below if the point's level is the lower.
+    With ``relative``, each level is given in microseconds after its own ``at``. Such offsets repeat
+    far more often than instants, so they take less room in a compressed shuffle.
 
     With time cut into blocks of ``width``, a window is the tail of one block and the head of the
     next. Within such a half, the instants are numbered and halved again and again. A point and a
@@ -88,6 +94,8 @@ def count_pairs_in_window(
         .agg(F.count("*").alias("weight"))
     )
     halves = _in_halves(events, keys, micros(width))
+    if relative:
+        halves = halves.withColumn("level", F.expr("at + level"))
     half_key = ["half", *keys, "stretch"]
     half = Window.partitionBy(*half_key)
     bounds = {
@@ -129,17 +137,20 @@ def _in_halves(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
 
     The head of block n is half 2n and its tail is the next, so an event's halves are neighbours.
     Events are shuffled by key and ``stretch`` of halves and doubled afterwards. Only those on the
-    border of two stretches are sent twice.
+    border of two stretches are sent twice. Instants travel as offsets from their stretch's start.
     """
     offset = f"pmod(at, {span})"
     tail = f"((at - {offset}) div {span} * 2 + 1)"
     head = f"({tail} + if(is_window, 1, -1))"
     stretches = F.array(*(F.expr(f"{half} div {HALVES_PER_STRETCH}") for half in (tail, head)))
+    start = F.col("stretch") * (span * HALVES_PER_STRETCH // 2)
     # Rows multiply after this shuffle, so partitions that look small must not be coalesced.
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         events.withColumn("stretch", F.explode(F.array_distinct(stretches)))
+        .withColumn("at", F.col("at") - start)
         .repartition(partitions, *keys, "stretch")
+        .withColumn("at", F.col("at") + start)
         .selectExpr("*", f"stack(2, {tail}, -{offset}, {head}, {offset}) AS (half, reach)")
         .where(f"half div {HALVES_PER_STRETCH} <=> stretch")
     )

@@ -111,20 +111,21 @@ def trace_delay_chains(documents: DataFrame) -> DataFrame:
 def broken_connections(documents: DataFrame) -> DataFrame:
     """Per station, the timetabled connections and those that delays left too little time for."""
 
-    def actual(time: Column, delay: str) -> Column:
-        return (F.unix_micros(time) + F.rint(F.col(delay) * micros(MINUTE))).alias("level")
+    def late_by(delay: str) -> Column:
+        return F.rint(F.col(delay) * micros(MINUTE)).alias("level")
 
     newest = latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay", wide=True)
     runs = scratch_table(newest.drop("doc_id", "train_id"))
     ready = shift("arr_time", MIN_CHANGE)
     arrivals = drop_blank(runs.where("arr_delay IS NOT NULL"), ["arr_station"]).select(
-        F.col("arr_station").alias("station"), ready.alias("at"), actual(ready, "arr_delay")
+        F.col("arr_station").alias("station"), ready.alias("at"), late_by("arr_delay")
     )
     leaves = F.col("dep_time")
     departures = drop_blank(runs, ["dep_station"]).select(
-        F.col("dep_station").alias("station"), leaves.alias("at"), actual(leaves, "dep_delay")
+        F.col("dep_station").alias("station"), leaves.alias("at"), late_by("dep_delay")
     )
-    counted = count_pairs_in_window(arrivals, departures, ["station"], MAX_CHANGE - MIN_CHANGE)
+    width = MAX_CHANGE - MIN_CHANGE
+    counted = count_pairs_in_window(arrivals, departures, ["station"], width, relative=True)
     return counted.selectExpr(
         "station", "pairs AS connections", "below AS missed", "below / pairs AS missed_share"
     )

@@ -261,3 +261,20 @@ def test_pairs_are_counted_on_every_border_and_despite_nulls_and_repeats(spark):
 
     assert_rows(counted, [("borders", 39, 19), (None, 12, 6), ("", 6, 0)])
     assert count(borders, []).isEmpty() and count([], borders).isEmpty()
+
+
+def test_relative_levels_count_like_the_instants_they_stand_for(spark):
+    seconds = [-51, -50, -25, -1, 0, 24, 25, 49, 50, 10**10, 10**10 + 1]
+    offsets = [None, -0.0, 0.0, 1.0, 1e6, -25e6, 1e30, float("inf"), float("nan")]
+    times = [None, *map(instant, seconds)]
+    rows = [(key, at, offset) for key in (None, "", "a") for at in times for offset in offsets]
+    events = small_table(spark, rows * 2, "key string, at timestamp, level double")
+    whole = events.withColumn("level", F.expr("unix_micros(at) + level"))
+    width = timedelta(seconds=25)
+
+    counted = count_pairs_in_window(events, events, ["key"], width, relative=True)
+
+    expected = rows_of(count_pairs_in_window(whole, whole, ["key"], width))
+    assert len(expected) == 3
+    assert_rows(counted, expected)
+    assert count_pairs_in_window(events, events.limit(0), ["key"], width, relative=True).isEmpty()

@@ -121,6 +121,14 @@ def test_events_are_reduced_before_they_are_shuffled_and_doubled_after(spark, sm
     assert before.index("REPARTITION_BY_NUM") < before.index("partial_count")
 
 
+def test_events_are_shuffled_with_offsets_instead_of_whole_times(spark, small_data, plan_of):
+    plan = plan_of(network.missed_connections(spark, small_data))
+
+    after, before = plan.split("REPARTITION_BY_NUM")
+    assert re.search(r"\+ level#\d+\) AS level", after) and "+ rint(" not in before
+    assert re.search(r"at#\d+L - \(stretch#", before)
+
+
 def test_connections_shuffle_one_id_per_run_and_store_none(spark, small_data, plan_of, monkeypatch):
     stored = []
     monkeypatch.setattr(network, "scratch_table", lambda rows: stored.append(rows) or rows)
