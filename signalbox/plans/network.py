Store runs with their ids again when counting connections

Symptom: On 14 million documents, the stage of missed_connections that scans the stored runs needed 48 MB a task.
Evidence: Without their ids, more runs fit into one split and its partial aggregate. Spark's event log shows 29 MB with the ids.
Fix: The ids are stored with the runs again, and the plan test expects that. The other columns are still picked together.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 714 -> 639 s, shuffle 3.47 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 806 -> 268 MB; at 6 GB of input CPU 2928 -> 2698 s, shuffle 18.90 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.44 GB, longest task 17 -> 29 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 633 -> 596 s, shuffle 3.26 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 806 -> 235 MB.

@@ -115,7 +115,7 @@ def broken_connections(documents: DataFrame) -> DataFrame:
         return F.rint(F.col(delay) * micros(MINUTE)).alias("level")
 
     newest = latest_documents(documents, *ROUTE, "dep_delay", "arr_time", "arr_delay", wide=True)
-    runs = scratch_table(newest.drop("doc_id", "train_id"))
+    runs = scratch_table(newest)
     ready = shift("arr_time", MIN_CHANGE)
     arrivals = drop_blank(runs.where("arr_delay IS NOT NULL"), ["arr_station"]).select(
         F.col("arr_station").alias("station"), ready.alias("at"), late_by("arr_delay")

@@ -129,15 +129,15 @@ def test_events_are_shuffled_with_offsets_instead_of_whole_times(spark, small_da
     assert re.search(r"at#\d+L - \(stretch#", before)
 
 
-def test_connections_shuffle_one_id_per_run_and_store_none(spark, small_data, plan_of, monkeypatch):
+def test_connections_pick_a_run_whole_beside_its_id(spark, small_data, plan_of, monkeypatch):
     stored = []
     monkeypatch.setattr(network, "scratch_table", lambda rows: stored.append(rows) or rows)
 
     network.missed_connections(spark, small_data)
 
     (runs,) = stored
-    assert plan_of(runs).count("partial_max_by") == 1
-    assert not {"doc_id", "train_id"} & set(runs.columns)
+    assert plan_of(runs).count("partial_max_by") == 2
+    assert {"doc_id", "train_id"} <= set(runs.columns)
 
 
 def test_expected_runs_are_counted_without_being_held_per_train(
